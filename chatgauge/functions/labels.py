@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatgauge.functions.common import ColumnOrName
 from chatgauge.functions.text import trim_space
 
 # Each labelling task, with the label of a message that could not be scored.
@@ -13,9 +12,13 @@ FALLBACK_LABELS = {"emotion": "neutral", "toxicity": "unknown", "interaction_typ
 TASKS = tuple(FALLBACK_LABELS)
 
 
-def normalize_label(label: ColumnOrName) -> Column:
-    """Trim and lower-case a label, since models and annotators differ in case and padding."""
-    return F.lower(trim_space(label))
+def normalize_label(column: str) -> Column:
+    """Trim and lower-case a label, since models and annotators differ in case and padding.
+
+    Nearly all labels start and end with a visible ASCII character, and so skip the much slower Unicode trim.
+    """
+    is_unpadded = F.expr(f"{column} BETWEEN '!' AND '~' AND substring({column}, -1) BETWEEN '!' AND '~'")
+    return F.lower(F.when(is_unpadded, F.expr(column)).otherwise(trim_space(column)))
 
 
 def normalized_labels() -> dict[str, Column]:

@@ -13,6 +13,8 @@ from chatgauge.functions.common import ColumnOrName, as_column
 from chatgauge.functions.text import WORD
 
 _WORD_RUN = re.compile(r"\w+")
+# Deeper expressions would overflow the planner's stack, so further passes run in a loop over groups of this size.
+_MAX_NESTED_PASSES = 32
 
 
 @dataclass
@@ -31,13 +33,14 @@ class _Pass:
         )
 
     def apply(self, text: Column) -> Column:
-        """Replace the terms where they start and end at a word boundary."""
+        """Replace the terms where they start and end at a word boundary. A cheap test of initials comes first."""
         first = self.terms[0]
+        initials = "".join(sorted({re.escape(term[0]) for term in self.terms}))
         before = f"(?<!{WORD})" if _WORD_RUN.match(first[0]) else f"(?<={WORD})"
         after = f"(?!{WORD})" if _WORD_RUN.match(first[-1]) else f"(?={WORD})"
         stretched = "|".join(re.escape(term) + "++" for term in self.terms)
         literal = self.replacement.replace("\\", "\\\\").replace("$", "\\$")
-        return F.regexp_replace(text, f"{before}(?iu:{stretched}){after}", literal)
+        return F.regexp_replace(text, f"(?=(?iu:[{initials}])){before}(?iu:{stretched}){after}", literal)
 
 
 def _passes(entries: Mapping[str, str]) -> list[_Pass]:
@@ -50,13 +53,26 @@ def _passes(entries: Mapping[str, str]) -> list[_Pass]:
     return passes
 
 
+def _nested(text: Column, passes: list[_Pass]) -> Column:
+    for scan in passes:
+        text = scan.apply(text)
+    return text
+
+
 def tag_slang(text: ColumnOrName, entries: Mapping[str, str]) -> Column:
     """Apply ``entries`` (term to replacement) in order, ignoring case and repeats of a term's last character.
 
     The result is that of one scan per entry, so an earlier entry wins an overlap. Neighbouring entries share a
     scan wherever that cannot change the result, which leaves a handful of scans for a typical dictionary.
     """
-    text = as_column(text)
-    for scan in _passes(entries):
-        text = scan.apply(text)
-    return text
+    passes = _passes(entries)
+    if len(passes) <= _MAX_NESTED_PASSES:
+        return _nested(as_column(text), passes)
+
+    def apply_from(so_far: Column, first: Column) -> Column:
+        cases = F.when(first == 0, _nested(so_far, passes[:_MAX_NESTED_PASSES]))
+        for start in range(_MAX_NESTED_PASSES, len(passes), _MAX_NESTED_PASSES):
+            cases = cases.when(first == start, _nested(so_far, passes[start : start + _MAX_NESTED_PASSES]))
+        return cases
+
+    return F.aggregate(F.expr(f"sequence(0, {len(passes) - 1}, {_MAX_NESTED_PASSES})"), text, apply_from)

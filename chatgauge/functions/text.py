@@ -36,6 +36,8 @@ EMOTICONS = {
     "<LAUGH>": (r"[:=-]-?\)++", r"[:=-]-?\]++", r"xd++", r"\^_?\^", r":>++", r"haha++", r"hihi++", r"kk++"),
     "<SAD>": (r"(?:[:=]-?\(++)++", r":<++", r"t_t|tt_tt|;_;|tot", r":'\(", r"huhu++", r"hix++"),
 }
+# Testing for these first characters spares the JVM from trying every pattern at every position.
+_EMOTICON_START = "[-:=;^xhkt]"
 
 
 def trim_space(text: ColumnOrName) -> Column:
@@ -77,13 +79,13 @@ def strip_links_and_mentions(text: ColumnOrName) -> Column:
 def tag_emoticons(text: ColumnOrName) -> Column:
     """Replace emoticons, in any case and even inside words, by their tag with a space on each side."""
     for tag, patterns in EMOTICONS.items():
-        text = F.regexp_replace(text, "(?iu)" + "|".join(patterns), f" {tag} ")
+        text = F.regexp_replace(text, f"(?iu)(?={_EMOTICON_START})(?:{'|'.join(patterns)})", f" {tag} ")
     return text
 
 
 def collapse_letter_runs(text: ColumnOrName) -> Column:
     """Shorten a stretched lower-case letter to two, which keeps the emphasis but merges the spellings."""
-    return F.regexp_replace(text, rf"([{STRETCHABLE_LETTERS}])\1\1++", "$1$1")
+    return F.regexp_replace(text, rf"(.)\1(?=[{STRETCHABLE_LETTERS}])\1++", "$1$1")
 
 
 def collapse_emoji_runs(text: ColumnOrName) -> Column:

@@ -25,7 +25,7 @@ VARIANTS = {"none": (), "keyboard": ("keyboard",), "delete": ("delete",), "both"
 
 def _test_predictions(rows: DataFrame, classifiers: Mapping[str, TextClassifier], name_column: str) -> DataFrame:
     scorer = combined_scorer(rows.sparkSession, classifiers)
-    predictions = (F.struct(F.lit(name).alias(name_column), scorer.predicted(name).alias("predicted")) for name in classifiers)
+    predictions = (F.struct(F.lit(name).alias(name_column), scorer[name].label.alias("predicted")) for name in classifiers)
     scored = scorer.score(rows.where(IS_TEST), text_features())
     return scored.select("dataset", "row_id", "label", F.inline(F.array(*predictions)))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from chatgauge.functions.times import DAY, HOUR
 from chatgauge.models.labeler import Labeler
 from chatgauge.operators.history import drop_replayed, needs_relabelling, relabel
-from chatgauge.operators.signals import window_counts
 from chatgauge.sources.storage import write_and_read
 from chatgauge.sources.tables import SCHEMAS
 from chatgauge.stores.signal_table import SignalTable
@@ -26,7 +25,7 @@ def hourly_signal_table(spark: SparkSession, path: str) -> SignalTable:
 
 def load_signals(table: SignalTable, messages: DataFrame, load_id: str) -> None:
     """Add a load of labelled messages to a signal table. A load that is delivered again changes nothing."""
-    table.add(window_counts(messages, table.keys, table.seconds), Commit(f"load-{load_id}"))
+    table.add(messages, Commit(f"load-{load_id}"))
 
 
 def repairable_history(spark: SparkSession, path: str) -> MergeTable:
@@ -37,7 +36,7 @@ def repairable_history(spark: SparkSession, path: str) -> MergeTable:
 def copy_history(history: DataFrame, path: str) -> MergeTable:
     """Write a working copy of the history, unless ``path`` already holds one."""
     table = repairable_history(history.sparkSession, path)
-    table.replace([], history.withColumn("relabelled", F.lit(False)), Commit("copy"))
+    table.replace(table.periods_of(history), history.withColumn("relabelled", F.lit(False)), Commit("copy"))
     return table
 
 

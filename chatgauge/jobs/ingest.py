@@ -27,7 +27,7 @@ def publish_history(history: DataFrame, destination: Topics, topic: str = DEFAUL
 
 def audit_records(records: DataFrame, output: str) -> DataFrame:
     """Write the malformed records to ``quarantine``, with position and raw bytes, and each topic's ``report``."""
-    with cached(record_faults(decode_records(records))) as faults:
+    with cached(record_faults(decode_records(records, keep_bytes=True))) as faults:
         malformed = faults.where("malformed").selectExpr(*POSITION, "arrived_at", "record_key", "record_value")
         malformed.hint("rebalance").write.parquet(f"{output}/quarantine")
         return write_and_read(fault_summary(faults), f"{output}/report")

@@ -16,11 +16,12 @@ from chatgauge.models.focal import FocalSettings, fit_focal
 from chatgauge.models.heads import fit_head
 from chatgauge.models.stored import sentence_vectors
 from chatgauge.operators.cleaning import clean_text
-from chatgauge.operators.lexicon import Lexicon
+from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.operators.metrics import example_losses
 from chatgauge.operators.outputs import apply_heads
 from chatgauge.operators.splitting import IS_TEST, IS_TRAIN, split_rows
 from chatgauge.sources.storage import materialize, write_and_read
+from chatgauge.sources.tables import table_path
 
 HEAD_TASKS = ("toxicity", "emotion")
 
@@ -31,7 +32,7 @@ def train_and_predict(rows: DataFrame, output: str, design: str = DEFAULT_DESIGN
     classifier.save(rows.sparkSession, output)
     scorer = combined_scorer(rows.sparkSession, {design: classifier})
     return scorer.score(rows, text_features()).select(
-        *rows.columns, scorer.predicted(design).alias("predicted"), scorer.confidence(design).alias("confidence")
+        *rows.columns, scorer[design].label.alias("predicted"), scorer[design].confidence.alias("confidence")
     )
 
 
@@ -48,7 +49,7 @@ def focal_learning_curve(rows: DataFrame, output: str, settings: FocalSettings =
 
     labels = models[-1].head.labels
     scorer = combined_scorer(spark, {str(epoch): model for epoch, model in enumerate(models)})
-    logits = F.array(*(scorer.scores(str(epoch)) for epoch in range(len(models))))
+    logits = F.array(*(scorer[str(epoch)].scores for epoch in range(len(models))))
     scored = scorer.score(rows.withColumn("label_index", label_index(labels)), text_features())
     per_epoch = scored.select("split_name", "label_index", F.posexplode(logits).alias("epoch", "logits"))
     losses = (
@@ -81,8 +82,9 @@ def refit_heads(corpus: DataFrame, tokens: DataFrame, output: str, tasks: Sequen
     return apply_heads(stack(rows), write_and_read(stack(heads), output))
 
 
-def train_labelers(corpus: DataFrame, lexicon: Lexicon, output: str, design: str = DEFAULT_DESIGN) -> None:
+def train_labelers(corpus: DataFrame, lexicon_entries: DataFrame, output: str, design: str = DEFAULT_DESIGN) -> None:
     """Fit a classifier per task on all hand-labelled rows, and save the three for ``TrainedModels`` to serve."""
+    lexicon = load_lexicon(write_and_read(lexicon_entries, table_path(output, "lexicon")))
     cleaned = materialize(clean_text(corpus, lexicon).drop("message"), "cleaned-corpus")
 
     def train(task: str) -> None:

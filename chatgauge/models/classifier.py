@@ -13,14 +13,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.functions.labels import FALLBACK_LABELS, TASKS
+from chatgauge.functions.labels import TASKS
 from chatgauge.functions.text import ANY_TAG, NOT_SPACE
 from chatgauge.models.labeler import ModelLoadError
-from chatgauge.models.linear import Head, LinearScorer
+from chatgauge.models.linear import Head, LinearScorer, side_by_side
 from chatgauge.models.token_vectors import BroadcastVectors
 from chatgauge.operators.cleaning import clean_text
-from chatgauge.operators.lexicon import Lexicon
+from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.sources.storage import Folder
+from chatgauge.sources.tables import read_table
 
 _WEIGHTS_FILE = "weights.parquet"
 _LABELS_FILE = "label_map.json"
@@ -73,17 +74,20 @@ def combined_scorer(spark: SparkSession, classifiers: Mapping[str, TextClassifie
         block[:, pc.index_in(model.vocabulary, vocabulary).to_numpy()] = model.weights
         blocks.append(block)
     heads = {name: model.head for name, model in classifiers.items()}
-    return LinearScorer(BroadcastVectors(spark, vocabulary, np.vstack(blocks)), heads)
+    return LinearScorer(BroadcastVectors(spark, vocabulary, np.vstack(blocks), side_by_side(heads)), heads)
 
 
 class TrainedModels:
-    """Labels messages with three saved classifiers, one subfolder per task. It cleans text as training did."""
+    """Labels messages with three saved classifiers, one subfolder per task.
 
-    def __init__(self, spark: SparkSession, path: str, lexicon: Lexicon):
+    Text is cleaned with the lexicon that was saved beside them, so serving cannot drift from training.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self._scorer = combined_scorer(spark, {task: TextClassifier.load(spark, f"{path}/{task}") for task in TASKS})
-        self._lexicon = lexicon
+        self._lexicon = load_lexicon(read_table(spark, path, "lexicon"))
 
     def label(self, messages: DataFrame) -> DataFrame:
         cleaned = clean_text(messages, self._lexicon, output="_cleaned")
         features = F.when(F.isnotnull("message"), text_features("_cleaned"))
-        return self._scorer.predict(cleaned, features).drop("_cleaned").fillna(FALLBACK_LABELS)
+        return self._scorer.label(cleaned, features).drop("_cleaned")

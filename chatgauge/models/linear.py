@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.common import constant
+from chatgauge.functions.labels import FALLBACK_LABELS
 from chatgauge.functions.vectors import softmax, top_class
-from chatgauge.models.token_vectors import TokenVectors
+from chatgauge.models.token_vectors import Pooling, TokenVectors
 
 MAX_CLASSES = 1_000
 
@@ -23,43 +25,59 @@ class Head:
     bias: list[float]
     length_power: float = 0.0
 
-    def scores(self, offset: int) -> str:
-        """SQL for the class scores, given where this model's classes begin in ``token_sum``."""
-        sums = f"slice(token_sum, {offset + 1}, {len(self.bias)})"
-        biases = f"cast(array({', '.join(f'{float(bias)!r}D' for bias in self.bias)}) AS array<double>)"
-        divisor = f"pow(greatest(token_count, 1), {self.length_power}D)"
-        return f"zip_with({sums}, {biases}, (total, bias) -> total / {divisor} + bias)"
+
+def side_by_side(heads: Mapping[str, Head], max_tokens: int | None = None) -> Pooling:
+    """The pooling that gives the class scores of all the heads in one vector, in their order."""
+    classes = [(bias, head.length_power) for head in heads.values() for bias in head.bias]
+    return Pooling([bias for bias, _ in classes], [power for _, power in classes], max_tokens)
+
+
+class Prediction:
+    """One model's results, as columns of a frame from :meth:`LinearScorer.score`. All are null for a null text."""
+
+    def __init__(self, labels: list[str], offset: int):
+        self._labels = labels
+        self.scores = F.expr(f"slice(bag.pooled, {offset + 1}, {len(labels)})")
+
+    @cached_property
+    def class_index(self) -> Column:
+        """The position of the top class."""
+        return top_class(self.scores)
+
+    @cached_property
+    def label(self) -> Column:
+        """The name of the top class."""
+        return F.get(constant(self._labels, "array<string>"), self.class_index)
+
+    @cached_property
+    def probabilities(self) -> Column:
+        """The probability of every class, in class order."""
+        return softmax(self.scores)
+
+    @cached_property
+    def confidence(self) -> Column:
+        """The probability of the top class."""
+        return F.array_max(self.probabilities)
 
 
 class LinearScorer:
-    """Named models whose token weights lie side by side, in the order of ``heads``, in one set of vectors."""
+    """Named models over one set of token vectors, which is pooled as :func:`side_by_side` says."""
 
     def __init__(self, vectors: TokenVectors, heads: Mapping[str, Head]):
         self._vectors = vectors
-        self._heads = heads
-
-    def score(self, frame: DataFrame, tokens: Column, max_tokens: int | None = None) -> DataFrame:
-        """Add ``token_count``, ``inference_error`` and the scores that the other methods read."""
-        counted = frame.withColumn("_tokens", tokens).withColumn("token_count", F.array_size("_tokens"))
-        scores, offset = {}, 0
-        for name, head in self._heads.items():
-            scores[self.scores(name)] = F.expr(head.scores(offset))
+        self._predictions, offset = {}, 0
+        for name, head in heads.items():
+            self._predictions[name] = Prediction(head.labels, offset)
             offset += len(head.labels)
-        return self._vectors.with_sums(counted, "_tokens", max_tokens).withColumns(scores).drop("_tokens", "token_sum")
-
-    def scores(self, name: str) -> str:
-        """The column with a model's scores in class order; it is null for a null text."""
-        return f"_scores_{list(self._heads).index(name)}"
 
-    def predicted(self, name: str) -> Column:
-        """The label of a model's top class."""
-        return F.get(constant(self._heads[name].labels, "array<string>"), top_class(self.scores(name)))
+    def __getitem__(self, name: str) -> Prediction:
+        return self._predictions[name]
 
-    def confidence(self, name: str) -> Column:
-        """The probability of a model's top class."""
-        return F.array_max(softmax(self.scores(name)))
+    def score(self, frame: DataFrame, tokens: Column) -> DataFrame:
+        """Add the column ``bag``, from which every model's :class:`Prediction` is read."""
+        return self._vectors.with_bag(frame, tokens)
 
-    def predict(self, frame: DataFrame, tokens: Column, max_tokens: int | None = None) -> DataFrame:
-        """Set one column per model, named after it, to its top label, and add ``inference_error``."""
-        scored = self.score(frame, tokens, max_tokens).withColumns({name: self.predicted(name) for name in self._heads})
-        return scored.drop("token_count", *map(self.scores, self._heads))
+    def label(self, frame: DataFrame, tokens: Column) -> DataFrame:
+        """For models named after tasks: set each task's label column, and add ``inference_error``."""
+        labels = {task: F.coalesce(self[task].label, F.lit(FALLBACK_LABELS[task])) for task in self._predictions}
+        return self.score(frame, tokens).withColumns({**labels, "inference_error": F.expr("bag.error")}).drop("bag")

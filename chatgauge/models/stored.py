@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from chatgauge.frames import collect_bounded
 from chatgauge.functions.common import ColumnOrName, constant
-from chatgauge.functions.labels import FALLBACK_LABELS, TASKS, normalize_label
+from chatgauge.functions.labels import TASKS, normalize_label
 from chatgauge.functions.text import lower_or_empty, split_words
 from chatgauge.functions.vectors import dot, doubles
 from chatgauge.models.labeler import MAX_TOKENS, ModelLoadError
-from chatgauge.models.linear import MAX_CLASSES, Head, LinearScorer
-from chatgauge.models.token_vectors import MAX_BROADCAST_VALUES, load_token_vectors
+from chatgauge.models.linear import MAX_CLASSES, Head, LinearScorer, side_by_side
+from chatgauge.models.token_vectors import MAX_BROADCAST_VALUES, Pooling, load_token_vectors
 
 VECTOR_COLUMNS = {"emotion": "emotion_vector", "toxicity": "toxicity_vector", "interaction_type": "interaction_vector"}
 
@@ -57,19 +57,17 @@ class StoredModels:
         """With ``truncate`` off, a message that is too long for the models is an inference error."""
         classes = _classes_by_task(heads, tasks)
         vector = F.concat(*(_token_scores(task, found) for task, found in classes.items()))
-        width = sum(map(len, classes.values()))
-        self.scorer = LinearScorer(
-            load_token_vectors(tokens.withColumn("vector", vector), width, max_broadcast_values),
-            {
-                task: Head([row["class_name"] for row in found], [row["bias"] for row in found], length_power=1.0)
-                for task, found in classes.items()
-            },
-        )
+        named_heads = {
+            task: Head([row["class_name"] for row in found], [row["bias"] for row in found], length_power=1.0)
+            for task, found in classes.items()
+        }
+        entries = tokens.select("token", vector.alias("vector"))
+        vectors = load_token_vectors(entries, side_by_side(named_heads, MAX_TOKENS), max_broadcast_values)
+        self.scorer = LinearScorer(vectors, named_heads)
         self._tokens = (model_input if truncate else split_words)(F.lower("message"))
-        self._fallback = {task: FALLBACK_LABELS[task] for task in tasks}
 
     def label(self, messages: DataFrame) -> DataFrame:
-        return self.scorer.predict(messages, self._tokens, MAX_TOKENS).fillna(self._fallback)
+        return self.scorer.label(messages, self._tokens)
 
 
 def sentence_vectors(messages: DataFrame, tokens: DataFrame, task: str) -> DataFrame:
@@ -78,7 +76,7 @@ def sentence_vectors(messages: DataFrame, tokens: DataFrame, task: str) -> DataF
     any_entry = entries.first()
     if any_entry is None:
         raise ModelLoadError(f"the {task} encoder has no tokens")
-    tokenised = messages.withColumn("_tokens", model_input(lower_or_empty("message")))
-    summed = load_token_vectors(entries, len(any_entry["vector"])).with_sums(tokenised, "_tokens")
-    mean = "transform(token_sum, total -> total / greatest(size(_tokens), 1)) AS sentence_vector"
-    return summed.selectExpr(*messages.columns, mean)
+    width = len(any_entry["vector"])
+    vectors = load_token_vectors(entries, Pooling(bias=[0.0] * width, length_power=[1.0] * width))
+    pooled = vectors.with_bag(messages, model_input(lower_or_empty("message")))
+    return pooled.selectExpr("* EXCEPT (bag)", "bag.pooled AS sentence_vector")

@@ -1,110 +1,139 @@
-"""The sum of the vectors of a text's tokens: the one step of a bag-of-tokens model that needs its vocabulary."""
+"""Pooling the vectors of a text's tokens: the one step of a bag-of-tokens model that needs its vocabulary."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.frames import collect_if_small
+from chatgauge.functions.common import constant
 from chatgauge.functions.vectors import vector_sum
-from chatgauge.models.labeler import ModelLoadError, Outcome, isolate_failures
+from chatgauge.models.labeler import ModelLoadError, isolate_failures
 from chatgauge.operators.dictionary import JoinedDictionary
 
 # 128 MiB of doubles in each Python worker.
 MAX_BROADCAST_VALUES = 1 << 24
 
 
+@dataclass(frozen=True)
+class Pooling:
+    """Per dimension, a text's value is ``bias + sum / token_count ** length_power``.
+
+    A text of more than ``max_tokens`` tokens is an inference error.
+    """
+
+    bias: list[float]
+    length_power: list[float]
+    max_tokens: int | None = None
+
+    @property
+    def width(self) -> int:
+        return len(self.bias)
+
+
 class TokenVectors(Protocol):
     """A vector of fixed width for each listed token. Other tokens count as zeros."""
 
-    def with_sums(self, frame: DataFrame, tokens: str, max_tokens: int | None = None) -> DataFrame:
-        """Add ``token_sum`` over the array column ``tokens``, and ``inference_error``.
+    def with_bag(self, frame: DataFrame, tokens: Column) -> DataFrame:
+        """Add the struct ``bag``: the ``pooled`` vector, the ``token_count`` and an ``error``.
 
-        A text of more than ``max_tokens`` tokens is an error. The sum is null for errors and for null texts.
+        The vector is null for a null text and after an error.
         """
 
 
 def listed_tokens(texts: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every listed token of a batch of tokenised texts: its text's position, and its own in the vocabulary."""
     ids = pc.index_in(texts.flatten(), vocabulary).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).fill_null(0).to_numpy())
+    rows = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
     return rows[ids >= 0], ids[ids >= 0]
 
 
 def sum_by_row(matrix: np.ndarray, rows: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    """Add up the matrix's columns ``ids`` for each of ``size`` rows, in token order, one dimension at a time."""
+    """Add up the matrix's columns ``ids`` for each of ``size`` rows.
+
+    A row is summed in token order, so its result never depends on the rest of the batch, and one dimension at a
+    time, so memory does not grow with the width.
+    """
     sums = np.zeros((size, len(matrix)))
     for dimension, values in enumerate(matrix):
         sums[:, dimension] = np.bincount(rows, values[ids], size)
     return sums
 
 
-def _sum_batch(texts: pa.ListArray, vocabulary: pa.Array, matrix: np.ndarray, max_tokens: int | None) -> pa.ListArray:
-    longest = pc.max(pc.list_value_length(texts)).as_py() or 0
-    if max_tokens is not None and longest > max_tokens:
-        raise ValueError(f"more than {max_tokens} tokens")
+def _pool(texts: pa.ListArray, vocabulary: pa.Array, matrix: np.ndarray, pooling: Pooling) -> pa.ListArray:
+    counts = texts.value_lengths().fill_null(0).to_numpy()
+    if pooling.max_tokens is not None and (counts > pooling.max_tokens).any():
+        raise ValueError(f"more than {pooling.max_tokens} tokens")
     sums = sum_by_row(matrix, *listed_tokens(texts, vocabulary), len(texts))
-    offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(matrix)
-    return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=texts.is_null())
+    pooled = sums / counts.clip(1)[:, None] ** np.array(pooling.length_power) + pooling.bias
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * pooling.width
+    return pa.ListArray.from_arrays(offsets, pooled.ravel(), mask=texts.is_null())
 
 
-def _as_struct(outcome: Outcome) -> pa.StructArray:
-    sums = pa.nulls(outcome.size, pa.list_(pa.float64())) if outcome.error else outcome.result
-    errors = pa.repeat(pa.scalar(outcome.error, pa.string()), outcome.size)
-    return pa.StructArray.from_arrays([sums, errors], ["token_sum", "inference_error"])
+def _bags(texts: pa.ListArray, vocabulary: pa.Array, matrix: np.ndarray, pooling: Pooling) -> pa.StructArray:
+    parts = list(isolate_failures(lambda part: _pool(part, vocabulary, matrix, pooling), texts))
+    pooled = [pa.nulls(part.size, pa.list_(pa.float64())) if part.error else part.result for part in parts]
+    errors = [pa.repeat(pa.scalar(part.error, pa.string()), part.size) for part in parts]
+    return pa.StructArray.from_arrays(
+        [pa.concat_arrays(pooled), texts.value_lengths(), pa.concat_arrays(errors)], ["pooled", "token_count", "error"]
+    )
 
 
 class BroadcastVectors:
-    """A vocabulary that every worker holds. Texts are summed where they lie, an Arrow batch at a time."""
+    """A vocabulary that every worker holds. Texts are pooled where they lie, an Arrow batch at a time."""
 
-    def __init__(self, spark: SparkSession, vocabulary: pa.Array, matrix: np.ndarray):
+    def __init__(self, spark: SparkSession, vocabulary: pa.Array, matrix: np.ndarray, pooling: Pooling):
         """``matrix`` has one row per dimension and one column per token."""
         if matrix.size > MAX_BROADCAST_VALUES:
             raise ModelLoadError(f"{matrix.size:,} values are too many to broadcast")
         if not np.isfinite(matrix).all():
             raise ModelLoadError("a vector holds a null or infinite value, or does not fit the weights")
-        self._shared = spark.sparkContext.broadcast((vocabulary, np.ascontiguousarray(matrix, np.float64)))
+        shared = spark.sparkContext.broadcast((vocabulary, np.ascontiguousarray(matrix, np.float64)))
 
-    def with_sums(self, frame: DataFrame, tokens: str, max_tokens: int | None = None) -> DataFrame:
-        shared = self._shared
+        @F.arrow_udf("pooled array<double>, token_count int, error string")
+        def pool_token_vectors(texts: pa.Array) -> pa.Array:
+            return _bags(texts, *shared.value, pooling)
 
-        @F.arrow_udf("token_sum array<double>, inference_error string")
-        def sum_token_vectors(texts: pa.Array) -> pa.Array:
-            outcomes = isolate_failures(lambda part: _sum_batch(part, *shared.value, max_tokens), texts)
-            return pa.concat_arrays([_as_struct(outcome) for outcome in outcomes])
+        self._pool_token_vectors = pool_token_vectors
 
-        summed = frame.drop("token_sum", "inference_error").withColumn("_summed", sum_token_vectors(tokens))
-        return summed.selectExpr("* EXCEPT (_summed)", "_summed.*")
+    def with_bag(self, frame: DataFrame, tokens: Column) -> DataFrame:
+        return frame.withColumn("bag", self._pool_token_vectors(tokens))
 
 
 class JoinedVectors:
     """A vocabulary of any size, which stays a table and meets the tokens in a join."""
 
-    def __init__(self, entries: DataFrame, width: int):
-        if not entries.where(f"size(vector) != {width} OR exists(vector, value -> value IS NULL)").isEmpty():
+    def __init__(self, entries: DataFrame, pooling: Pooling):
+        if not entries.where(f"size(vector) != {pooling.width} OR exists(vector, value -> value IS NULL)").isEmpty():
             raise ModelLoadError("a vector holds a null value, or does not fit the weights")
         self._dictionary = JoinedDictionary(entries.selectExpr("token AS key", "vector AS value"))
-        self._width = width
-
-    def with_sums(self, frame: DataFrame, tokens: str, max_tokens: int | None = None) -> DataFrame:
-        error = F.when(F.array_size(tokens) > F.lit(max_tokens), f"ValueError: more than {max_tokens} tokens")
-        token_sum = F.when(F.isnull(error), vector_sum(F.array_compact("token_sum"), self._width))
-        found = self._dictionary.look_up(frame, F.col(tokens), "token_sum")
-        return found.withColumns({"token_sum": token_sum, "inference_error": error})
-
-
-def load_token_vectors(entries: DataFrame, width: int, max_values: int = MAX_BROADCAST_VALUES) -> TokenVectors:
-    """Pick the lookup that suits the size of a table of unique ``token`` and its ``vector`` of ``width`` doubles."""
-    small = collect_if_small(entries.select("token", "vector"), max_values // max(width, 1))
+        count = F.array_size("_vectors")
+        bias, power = (constant(values, "array<double>") for values in (pooling.bias, pooling.length_power))
+        pooled = F.transform(
+            vector_sum(F.array_compact("_vectors"), pooling.width),
+            lambda total, at: total / F.pow(F.greatest(count, F.lit(1)), power[at]) + bias[at],
+        )
+        error = F.when(count > F.lit(pooling.max_tokens), f"ValueError: more than {pooling.max_tokens} tokens")
+        fields = {"pooled": F.when(F.isnull(error), pooled), "token_count": count, "error": error}
+        self._bag = F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def with_bag(self, frame: DataFrame, tokens: Column) -> DataFrame:
+        return self._dictionary.look_up(frame, tokens, "_vectors").withColumn("bag", self._bag).drop("_vectors")
+
+
+def load_token_vectors(entries: DataFrame, pooling: Pooling, max_values: int = MAX_BROADCAST_VALUES) -> TokenVectors:
+    """Pick the lookup that suits the size of a table of unique ``token`` and its ``vector`` of doubles."""
+    small = collect_if_small(entries, max_values // pooling.width)
     if small is None:
-        return JoinedVectors(entries, width)
+        return JoinedVectors(entries, pooling)
     values = small["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    if len(values) != small.num_rows * width:
-        raise ModelLoadError(f"every token needs a vector of {width} values")
-    matrix = values.reshape(small.num_rows, width).T
-    return BroadcastVectors(entries.sparkSession, small["token"].combine_chunks(), matrix)
+    if len(values) != small.num_rows * pooling.width:
+        raise ModelLoadError(f"every token needs a vector of {pooling.width} values")
+    matrix = values.reshape(small.num_rows, pooling.width).T
+    return BroadcastVectors(entries.sparkSession, small["token"].combine_chunks(), matrix, pooling)

@@ -18,7 +18,7 @@ def _label_both_forms(messages: DataFrame, lexicon: Lexicon, models: StoredModel
     """Add ``raw_<task>`` and ``cleaned_<task>`` to the messages that have text. Cleaned text keeps its tags' case."""
     labelled = clean_text(messages.where("message IS NOT NULL"), lexicon)
     for form, text in zip(TEXT_FORMS, (F.lower("message"), F.col("cleaned")), strict=True):
-        predicted = {f"{form}_{task}": models.scorer.predicted(task) for task in TASKS}
+        predicted = {f"{form}_{task}": models.scorer[task].label for task in TASKS}
         labelled = models.scorer.score(labelled, model_input(text)).withColumns(predicted)
     return labelled
 

@@ -87,19 +87,16 @@ def window_counts(
     return flagged.groupBy(*keys, slot_start(time_column, seconds).alias("window_start")).agg(*message_counts())
 
 
-def sliding_counts(
-    labelled: DataFrame, keys: Sequence[str], seconds: int, slide_seconds: int, time_column: str = "ts"
-) -> DataFrame:
-    """The six counts per key for windows of ``seconds`` that start every ``slide_seconds``.
-
-    Messages are counted once per slide, and only those counts are copied into the overlapping windows.
-    """
-    if slide_seconds < 1 or seconds % slide_seconds:
-        raise ValueError("the window length must be a multiple of the slide")
-    offsets = f"sequence(0, {seconds - slide_seconds}, {slide_seconds})"
-    starts = F.expr(f"explode(transform({offsets}, back -> timestamp_seconds(unix_seconds(window_start) - back)))")
-    per_slide = window_counts(labelled, keys, slide_seconds, time_column)
-    return per_slide.withColumn("window_start", starts).groupBy(*keys, "window_start").agg(*summed_counts())
+def unit_counts(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each message as its keys and its own six counts of 0 or 1, to be summed along with stored counts."""
+    flags = (f"bigint({flag}) AS {count}" for flag, count in _FLAG_COUNTS.items())
+    return flag_messages(labelled).selectExpr(*keys, "1L AS total_messages", *flags)
+
+
+def in_overlapping_windows(rows: DataFrame, seconds: int, slide_seconds: int) -> DataFrame:
+    """Copy each row, whose ``window_start`` is that of a slide, into all the windows of ``seconds`` that hold it."""
+    copies = rows.withColumn("_age", F.expr(f"explode(sequence(0, {seconds - slide_seconds}, {slide_seconds}))"))
+    return copies.withColumn("window_start", F.expr("timestamp_seconds(unix_seconds(window_start) - _age)")).drop("_age")
 
 
 def _rounded(numerator: str, denominator: str) -> Column:

@@ -65,13 +65,13 @@ def format_readings(readings: DataFrame, time_column: str) -> DataFrame:
     return readings.withColumns({"clock": utc_clock(time_column), "total_text": total, **texts})
 
 
-def dashboard_tiles(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The six tiles of each key's newest poll: value, display text and alert status."""
-    tiles = alert_statuses(newest_polls(readings), ["cache_key", "polled_at", "total_messages"], thresholds)
+def dashboard_tiles(readings: DataFrame, time_column: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The six tiles of each decoded snapshot: value, display text and alert status."""
+    tiles = alert_statuses(readings, ["cache_key", time_column, "total_messages"], thresholds)
     is_share = F.col("signal_name").isin(*(signal.name for signal in SIGNALS if signal.is_share))
     display = F.when(is_share, share_text("signal_value")).otherwise(rate_text("signal_value"))
     return tiles.withColumn("display", display).selectExpr(
-        "cache_key", "signal_name", "polled_at", "total_messages", "signal_value", "display", "is_alert", "status"
+        "cache_key", "signal_name", time_column, "total_messages", "signal_value", "display", "is_alert", "status"
     )
 
 

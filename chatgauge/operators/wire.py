@@ -37,8 +37,8 @@ def encode_records(messages: DataFrame) -> DataFrame:
     ).drop(*MESSAGE_COLUMNS)
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Add the six message columns and ``is_malformed``. No record is dropped, and none can fail the job.
+def decode_records(records: DataFrame, keep_bytes: bool = False) -> DataFrame:
+    """Turn key and value into the six message columns and ``is_malformed``. No record is dropped or fails the job.
 
     Writers disagree on whether the id is called ``id`` or ``message_id``, so both are accepted.
     """
@@ -54,7 +54,7 @@ def decode_records(records: DataFrame) -> DataFrame:
             "platform": F.expr("_fields.platform"),
             "is_malformed": F.expr("_fields IS NULL"),
         }
-    ).drop("_fields")
+    ).drop("_fields", *(() if keep_bytes else ("record_key", "record_value")))
 
 
 def is_on_time(allowance_seconds: int = LATE_AFTER_SECONDS) -> Column:

@@ -29,7 +29,7 @@ def signal_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_status(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The dashboard's six tiles for every topic: its newest snapshot, formatted and held against the thresholds."""
-    return snapshots.dashboard_tiles(snapshot_read(spark, data_dir), thresholds)
+    return snapshots.dashboard_tiles(snapshots.newest_polls(snapshot_read(spark, data_dir)), "polled_at", thresholds)
 
 
 def dashboard_trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,21 +35,25 @@ def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_order(read_table(spark, data_dir, "chat_pages"))
 
 
+def _read_back(topics: FileTopics) -> DataFrame:
+    """Published records decoded, beside their key and value as text."""
+    return decode_records(topics.read(), keep_bytes=True).selectExpr(
+        "topic", "string(record_key) AS record_key", "string(record_value) AS record_value", *MESSAGE_COLUMNS
+    )
+
+
 def chat_ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived chat of every live capture to its topic, and read the records back."""
     topics = FileTopics(spark, work_folder(spark, "published"))
     publish_archive(spark, data_dir, topics)
-    published = decode_records(topics.read()).selectExpr("topic", "string(record_key) AS record_key", *MESSAGE_COLUMNS)
-    return published.withColumnRenamed("id", "message_id")
+    return _read_back(topics).drop("record_value").withColumnRenamed("id", "message_id")
 
 
 def chat_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored messages again as records keyed by video, and read the records back."""
     topics = FileTopics(spark, work_folder(spark, "published"))
     publish_history(read_spread(spark, data_dir, "chat_history"), topics)
-    return decode_records(topics.read()).selectExpr(
-        "string(record_key) AS record_key", "string(record_value) AS record_value", *MESSAGE_COLUMNS
-    )
+    return _read_back(topics).drop("topic")
 
 
 def chat_decode(spark: SparkSession, data_dir: str) -> DataFrame:

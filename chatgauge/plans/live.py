@@ -16,49 +16,49 @@ from chatgauge.operators.snapshots import KEY_PREFIX, decode_snapshots
 from chatgauge.operators.wire import POSITION
 from chatgauge.plans import inputs
 from chatgauge.sources.storage import work_folder
-from chatgauge.sources.tables import table_path
+from chatgauge.sources.tables import read_table, table_path
 from chatgauge.sources.topics import FileTopics
 from chatgauge.stores.episode_table import EpisodeTable
 from chatgauge.stores.signal_table import SignalTable
-from chatgauge.stores.tables import AppendTable, MergeTable
+from chatgauge.stores.tables import AppendTable
 from chatgauge.streaming import drills, monitoring, windows
 from chatgauge.streaming.dedup import FirstArrivals
-from chatgauge.streaming.live import LiveJob, LiveTables, Sinks, run_live_job, store_messages
+from chatgauge.streaming.live import LiveTables, message_history, run_live_job, store_messages
 from chatgauge.streaming.replay import DEFAULT_TRIGGERS
 
 
 def chat_stream_source(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """What every topic partition delivered when read from its start under a rate limit, lost offsets included."""
     folder = work_folder(spark, "offsets")
-    offsets = MergeTable(spark, f"{folder}/offsets", monitoring.OFFSETS_SCHEMA)
+    offsets = monitoring.offset_table(spark, f"{folder}/offsets")
     records = inputs.recorded_topics(spark, data_dir, triggers).stream()
     monitoring.track_offsets(records, offsets, f"{folder}/checkpoint")
     return offsets.read()
 
 
-def live_signals_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
-    """The whole live job; returns its signal history, one row per topic and two-second batch."""
+def _after_live_job(spark: SparkSession, data_dir: str, triggers: int) -> LiveTables:
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "live")
     source = inputs.recorded_topics(spark, data_dir, triggers)
-    tables = run_live_job(source, models, folder, f"{folder}/checkpoint", period_seconds=DAY)
-    return tables.signals.read().selectExpr("topic", "window_start AS batch_start", *READING_COLUMNS)
+    return run_live_job(source, models, folder, f"{folder}/checkpoint", period_seconds=DAY)
+
+
+def live_signals_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+    """The whole live job; returns its signal history, one row per topic and two-second batch."""
+    batches = _after_live_job(spark, data_dir, triggers).signals.read()
+    return batches.selectExpr("topic", "window_start AS batch_start", *READING_COLUMNS)
 
 
 def live_chat_history_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """The live job's message history: every streamed record with its three labels."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "live")
-    history = LiveTables.under(spark, folder).messages
+    history = message_history(spark, f"{folder}/messages")
     store_messages(inputs.recorded_topics(spark, data_dir, triggers).stream(), models, history, f"{folder}/checkpoint")
     return history.read().selectExpr(*HISTORY_COLUMNS)
 
 
 def live_snapshot_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """The live job's latest-value store: each topic's newest batch, decoded from its JSON snapshot."""
-    models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "live")
-    tables = LiveTables.under(spark, folder, period_seconds=DAY)
-    job = LiveJob(models, tables.signals, Sinks(snapshots=[tables.snapshots]))
-    job.run(inputs.recorded_topics(spark, data_dir, triggers).stream(), f"{folder}/checkpoint")
-    return decode_snapshots(tables.snapshots.read()).drop("batch_start")
+    return decode_snapshots(_after_live_job(spark, data_dir, triggers).snapshots.read()).drop("batch_start")
 
 
 def _history_totals(tables: LiveTables) -> DataFrame:
@@ -104,26 +104,28 @@ def live_stream_sink_failure(spark: SparkSession, data_dir: str, triggers: int =
 def stream_window_signals(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """Live signals per video and minute of the messages' own time; records over two minutes late are set aside."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "window-signals")
-    minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, DAY)
+    minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, period_seconds=DAY)
     set_aside = AppendTable(spark, f"{folder}/set_aside", windows.SET_ASIDE_SCHEMA)
     records = inputs.recorded_topics(spark, data_dir, triggers).stream()
-    windows.track_window_signals(records, models, minutes, set_aside, f"{folder}/checkpoint")
+    windows.track_window_signals(records, models, minutes, f"{folder}/checkpoint", set_aside)
     return minutes.read()
 
 
 def stream_sliding_signals(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """Live signals over the last 60 seconds of each topic, refreshed every five seconds."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "sliding-signals")
-    signals = SignalTable(spark, f"{folder}/windows", ["topic"], MINUTE, DAY)
+    signals = SignalTable(
+        spark, f"{folder}/windows", ["topic"], MINUTE, slide_seconds=windows.SLIDE_SECONDS, period_seconds=DAY
+    )
     records = inputs.recorded_topics(spark, data_dir, triggers).stream()
-    windows.track_sliding_signals(records, models, signals, f"{folder}/checkpoint")
+    windows.track_window_signals(records, models, signals, f"{folder}/checkpoint")
     return signals.read()
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """Toxic attacks and viral moments tracked live, one row per episode."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "alert-episodes")
-    minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, DAY)
+    minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, period_seconds=DAY)
     episodes = EpisodeTable(spark, f"{folder}/episodes")
     records = inputs.recorded_topics(spark, data_dir, triggers).stream()
     windows.track_alert_episodes(records, models, minutes, episodes, f"{folder}/checkpoint")
@@ -149,9 +151,9 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, triggers: int = DEF
 
 def train_and_serve_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
     """Train three classifiers from the hand labels, save them, and label the stream with the reloaded models."""
-    lexicon, folder = inputs.lexicon(spark, data_dir), work_folder(spark, "trained-labels")
-    train_labelers(read_chat_corpus(spark, data_dir), lexicon, f"{folder}/models")
-    models = TrainedModels(spark, f"{folder}/models", lexicon)
-    history = LiveTables.under(spark, folder).messages
+    folder = work_folder(spark, "trained-labels")
+    train_labelers(read_chat_corpus(spark, data_dir), read_table(spark, data_dir, "lexicon"), f"{folder}/models")
+    models = TrainedModels(spark, f"{folder}/models")
+    history = message_history(spark, f"{folder}/messages")
     store_messages(inputs.recorded_topics(spark, data_dir, triggers).stream(), models, history, f"{folder}/checkpoint")
     return history.read().selectExpr(*POSITION, *TASKS)

@@ -42,10 +42,10 @@ def classify_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = inputs.served_models(spark, data_dir, [task]).scorer
     return scorer.score(read_spread(spark, data_dir, "labeled_chat"), model_input(F.lower("message"))).select(
         "row_id",
-        "token_count",
-        vectors.top_class(scorer.scores(task)).alias("class_index"),
-        scorer.predicted(task).alias("predicted"),
-        scorer.confidence(task).alias("confidence"),
+        "bag.token_count",
+        scorer[task].class_index.alias("class_index"),
+        scorer[task].label.alias("predicted"),
+        scorer[task].confidence.alias("confidence"),
     )
 
 
@@ -54,7 +54,7 @@ def classify_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = ["toxicity", "emotion"]
     scorer = inputs.served_models(spark, data_dir, tasks).scorer
     return scorer.score(read_spread(spark, data_dir, "labeled_chat"), model_input(F.lower("message"))).select(
-        "row_id", *(vectors.softmax(scorer.scores(task)).alias(f"{task}_probabilities") for task in tasks)
+        "row_id", *(scorer[task].probabilities.alias(f"{task}_probabilities") for task in tasks)
     )
 
 

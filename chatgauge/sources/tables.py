@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatgauge.sources.storage import Folder
 
@@ -51,6 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def deal_out(scan: DataFrame, tasks: int) -> DataFrame:
+    """Spread a Parquet scan evenly. Rows go by their place in the file, which spares the sort of a plain repartition."""
+    return scan.repartition(tasks, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for heavy work on every row, such as parsing, cleaning or scoring.
 
@@ -60,4 +66,4 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     size = Folder(spark, table_path(data_dir, name)).size()
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 2 else table
+    return deal_out(table, tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 2 else table

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.frames import cached
-from chatgauge.functions.times import HOUR, MINUTE
-from chatgauge.operators.signals import COUNT_COLUMNS, SIGNAL_COLUMNS, summed_counts, window_readings, with_signals
-from chatgauge.stores.tables import Commit, MergeTable
+from chatgauge.functions.times import HOUR, MINUTE, slot_start
+from chatgauge.operators.signals import (
+    COUNT_COLUMNS,
+    SIGNAL_COLUMNS,
+    in_overlapping_windows,
+    summed_counts,
+    unit_counts,
+    window_readings,
+    with_signals,
+)
+from chatgauge.stores.tables import Commit, Draft, MergeTable
 
 
 class SignalTable:
@@ -20,54 +26,70 @@ class SignalTable:
 
     The table is the only state of the streams that feed it. They hold nothing in memory between triggers and need no
     watermark, which would make a result depend on how the stream happened to be cut.
+
+    Windows last ``seconds`` of the messages' ``time_column``. With ``slide_seconds`` they overlap, one starting at
+    every multiple of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], seconds: int, period_seconds: int = HOUR):
-        self.keys = list(keys)
-        self.seconds = seconds
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        seconds: int,
+        time_column: str = "ts",
+        slide_seconds: int | None = None,
+        period_seconds: int = HOUR,
+    ):
+        self._keys = list(keys)
+        self._seconds = seconds
+        self._time_column = time_column
+        self._slide_seconds = slide_seconds or seconds
+        if self._slide_seconds < 1 or seconds % self._slide_seconds:
+            raise ValueError("a window must last a whole number of slides, each of at least a second")
         columns = [
             *(f"{key} string" for key in keys),
             "window_start timestamp",
             *(f"{count} bigint" for count in COUNT_COLUMNS),
             *(f"{signal} double" for signal in SIGNAL_COLUMNS),
+            "changed boolean",
         ]
         self._table = MergeTable(spark, path, ", ".join(columns), "window_start", period_seconds)
 
     def has(self, commit: Commit) -> bool:
-        """Whether this commit's counts have been added."""
+        """Whether this commit's messages have been added."""
         return self._table.has(commit)
 
     def read(self) -> DataFrame:
         """The current signal rows."""
-        return window_readings(self._table.read(), self.keys, self.seconds)
+        return window_readings(self._table.read(), self._keys, self._seconds)
 
-    def add(self, counts: DataFrame, commit: Commit) -> None:
-        """Add counts per key and ``window_start``, unless this commit was added before."""
+    def add(self, labelled: DataFrame, commit: Commit) -> None:
+        """Count labelled messages into their windows, unless this commit was added before."""
         if not self.has(commit):
-            with cached(counts):
-                periods = self._table.periods_of(counts)
-                self._table.replace(periods, self._merged(counts, periods), commit)
+            self.draft(labelled, commit).publish()
 
-    @contextmanager
-    def adding(self, counts: DataFrame, commit: Commit) -> Iterator[DataFrame]:
-        """Yield the changed rows with their new totals, and commit them if the block ends without an error.
+    def draft(self, labelled: DataFrame, commit: Commit) -> Draft:
+        """Prepare an :meth:`add` for a commit that is new. The draft reads as the rows that it changes.
 
-        Sinks that are written inside the block are thereby written again if the trigger has to be redone.
+        The messages are scanned twice, the first time only for their times.
         """
-        if self.has(commit):
-            raise ValueError(f"{commit} has already been added")
-        with cached(counts):
-            periods = self._table.periods_of(counts)
-            with cached(self._merged(counts, periods)) as merged:
-                yield merged.where("changed")
-                self._table.replace(periods, merged, commit)
+        timed = labelled.where(f"{self._time_column} IS NOT NULL")
+        slotted = timed.withColumn("window_start", slot_start(self._time_column, self._slide_seconds))
+        window = [*self._keys, "window_start"]
+        starts, counts = slotted, unit_counts(slotted, window)
+        if self._slide_seconds < self._seconds:
+            # Messages are counted once per slide, and only those counts are copied into the overlapping windows.
+            per_slide = counts.groupBy(*window).agg(*summed_counts())
+            starts, counts = (in_overlapping_windows(rows, self._seconds, self._slide_seconds) for rows in (starts, per_slide))
 
-    def _merged(self, counts: DataFrame, periods: list[int]) -> DataFrame:
-        columns = [*self.keys, "window_start", *COUNT_COLUMNS]
-        stored = self._table.read(periods).selectExpr(*columns, "false AS changed")
+        periods = self._table.periods_of(starts)
         totals = (
-            stored.union(counts.selectExpr(*columns, "true AS changed"))
-            .groupBy(*self.keys, "window_start")
+            self._table.read(periods)
+            .selectExpr(*window, *COUNT_COLUMNS, "false AS changed")
+            .union(counts.selectExpr("*", "true AS changed"))
+            .groupBy(*window)
             .agg(*summed_counts(), F.expr("bool_or(changed) AS changed"))
         )
-        return with_signals(totals, Fraction(self.seconds, MINUTE))
+        merged = self._table.draft(periods, with_signals(totals, Fraction(self._seconds, MINUTE)), commit)
+        return Draft(lambda: window_readings(merged.read().where("changed"), self._keys, self._seconds), merged.publish)

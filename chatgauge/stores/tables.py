@@ -1,8 +1,8 @@
 """Parquet tables that take every write exactly once, however often a trigger or a load is redone.
 
-Plain Parquet has neither an idempotent append nor an upsert. Both tables here write to a new folder and then make
-it visible with one rename, so they need what a streaming checkpoint needs: a file system whose rename is atomic,
-and one writing job at a time.
+Plain Parquet has neither an idempotent append nor an upsert. Both tables here write a draft to a new folder and
+then make it visible with one rename, so they need what a streaming checkpoint needs: a file system whose rename is
+atomic, and one writing job at a time.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections import deque
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chatgauge.frames import collect_bounded, empty_frame
@@ -23,6 +22,8 @@ from chatgauge.functions.times import HOUR
 from chatgauge.sources.storage import Folder
 
 MAX_PERIODS = 1_000_000
+# Up to this many periods, every task writes a file to each. Beyond it, rows are first regrouped by period.
+_MAX_FILES_PER_TASK = 4
 # The period of rows without a time, and of every row of a table that has no time column.
 _TIMELESS = -(1 << 62)
 
@@ -35,6 +36,17 @@ class Commit:
     number: int = 0
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet visible.
+
+    Reading them back lets a job derive its other outputs without caching or computing anything twice.
+    """
+
+    read: Callable[[], DataFrame]
+    publish: Callable[[], None]
+
+
 class Appender(Protocol):
     """Anything that rows can be appended to."""
 
@@ -50,19 +62,35 @@ class AppendTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
 
-    def append(self, rows: DataFrame, commit: Commit) -> None:
-        """Add the rows, unless this commit has been stored before."""
-        name = f"commit={commit.writer}-{commit.number:010d}"
-        if not self._folder.holds(name):
-            draft = self._folder.draft_name()
-            rows.selectExpr(*self._schema.names).write.parquet(f"{self._folder.path}/{draft}")
-            self._folder.publish(draft, name)
+    def has(self, commit: Commit) -> bool:
+        """Whether this commit is already part of the table."""
+        return self._folder.holds(self._subfolder(commit))
 
     def read(self) -> DataFrame:
         """All committed rows."""
         if not self._folder.exists():
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder.path).drop("commit")
+        return self._scan(self._folder.path).drop("commit")
+
+    def append(self, rows: DataFrame, commit: Commit) -> None:
+        """Add the rows, unless this commit has been stored before."""
+        self.draft(rows, commit).publish()
+
+    def draft(self, rows: DataFrame, commit: Commit) -> Draft:
+        """Prepare an append. For a commit that has been stored before, the draft is its stored rows."""
+        name = self._subfolder(commit)
+        if self.has(commit):
+            return Draft(lambda: self._scan(f"{self._folder.path}/{name}"), lambda: None)
+        draft = self._folder.draft_name()
+        rows.selectExpr(*self._schema.names).write.parquet(f"{self._folder.path}/{draft}")
+        return Draft(lambda: self._scan(f"{self._folder.path}/{draft}"), lambda: self._folder.publish(draft, name))
+
+    @staticmethod
+    def _subfolder(commit: Commit) -> str:
+        return f"commit={commit.writer}-{commit.number:010d}"
+
+    def _scan(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -100,7 +128,7 @@ class MergeTable:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._schema = StructType.fromDDL(schema)
-        self._time_column = time_column
+        self._time_column = time_column or "NULL"
         self._blank = _Version(period_seconds)
         self._retained = retained
         self._own_versions: deque[_Version] = deque()
@@ -115,38 +143,40 @@ class MergeTable:
         return sorted(int(period) for period in self._current().folders)
 
     def periods_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of the periods that these rows fall in."""
-        touched = rows.select(self._period(self._current()).alias("period")).distinct()
+        """The numbers of the periods that these rows fall in. Only their time column is read."""
+        touched = rows.selectExpr(self._period(self._current())).distinct()
         return sorted(row["period"] for row in collect_bounded(touched, MAX_PERIODS, "periods in one commit"))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all periods or of the given ones."""
+        """The current rows, of all periods or of the given ones. Later commits do not change the returned frame."""
         folders = self._current().folders
         wanted = folders if periods is None else folders.keys() & map(str, periods)
-        paths = [f"{self._data.path}/{folders[period]}/period={period}" for period in sorted(wanted)]
-        if not paths:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._scan({period: folders[period] for period in wanted})
 
     def replace(self, periods: Collection[int], rows: DataFrame, commit: Commit) -> None:
         """Put ``rows`` in the place of everything stored in ``periods``, unless this commit was made before."""
+        if not self.has(commit):
+            self.draft(periods, rows, commit).publish()
+
+    def draft(self, periods: Collection[int], rows: DataFrame, commit: Commit) -> Draft:
+        """Prepare a :meth:`replace` for a commit that is new."""
         if self.has(commit):
-            return
+            raise ValueError(f"{commit} is already part of the table")
         before = self._current()
         folder = f"{before.number + 1:012d}-{uuid.uuid4().hex}"
-        written = self._write(rows.selectExpr(*self._schema.names).withColumn("period", self._period(before)), folder)
+        filed = rows.selectExpr(*self._schema.names, self._period(before))
+        if len(periods) > _MAX_FILES_PER_TASK:
+            filed = filed.hint("rebalance", "period")
+        filed.write.partitionBy("period").parquet(f"{self._data.path}/{folder}")
+
+        names = Folder(self._spark, f"{self._data.path}/{folder}").names()
+        written = {name.removeprefix("period="): folder for name in names}
         kept = {period: before.folders[period] for period in before.folders.keys() - map(str, periods)}
-        if kept.keys() & written:
+        if kept.keys() & written.keys():
             raise ValueError("some rows fall in stored periods that are not being replaced")
-        after = _Version(
-            before.period_seconds,
-            before.number + 1,
-            before.commits | {commit.writer: commit.number},
-            kept | dict.fromkeys(written, folder),
-        )
-        self._versions.create(after.file_name, json.dumps(asdict(after)).encode())
-        self._own_versions.append(after)
-        self._discard_superseded()
+        commits = before.commits | {commit.writer: commit.number}
+        after = _Version(before.period_seconds, before.number + 1, commits, kept | written)
+        return Draft(lambda: self._scan(written), lambda: self._publish(after, folder))
 
     def _current(self) -> _Version:
         if self._own_versions:
@@ -154,21 +184,22 @@ class MergeTable:
         names = self._versions.names()
         return _Version(**json.loads(self._versions.read(names[-1]))) if names else self._blank
 
-    def _period(self, version: _Version) -> Column:
-        if self._time_column is None:
-            return F.lit(_TIMELESS)
-        return F.expr(f"coalesce(floor(unix_seconds({self._time_column}) / {version.period_seconds}), {_TIMELESS})")
+    def _period(self, version: _Version) -> str:
+        return f"coalesce(floor(unix_seconds({self._time_column}) / {version.period_seconds}), {_TIMELESS}) AS period"
 
-    def _write(self, rows: DataFrame, folder: str) -> set[str]:
-        """Rebalancing gives a small period one file and splits a large one over many tasks."""
-        self._own_folders.add(folder)
-        rows.hint("rebalance", "period").write.partitionBy("period").parquet(f"{self._data.path}/{folder}")
-        return {name.removeprefix("period=") for name in Folder(self._spark, f"{self._data.path}/{folder}").names()}
+    def _scan(self, folders: dict[str, str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, self._schema)
+        paths = sorted(f"{self._data.path}/{folder}/period={period}" for period, folder in folders.items())
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _discard_superseded(self) -> None:
+    def _publish(self, version: _Version, folder: str) -> None:
+        self._versions.create(version.file_name, json.dumps(asdict(version)).encode())
+        self._own_versions.append(version)
+        self._own_folders.add(folder)
         if len(self._own_versions) > self._retained:
             self._versions.discard(self._own_versions.popleft().file_name)
-            in_use = set().union(*(version.folders.values() for version in self._own_versions))
-            for folder in self._own_folders - in_use:
-                self._data.discard(folder)
+            in_use = set().union(*(retained.folders.values() for retained in self._own_versions))
+            for superseded in self._own_folders - in_use:
+                self._data.discard(superseded)
             self._own_folders &= in_use

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chatgauge.operators.wire import decode_records
 from chatgauge.sources.tables import ARRIVAL_SCHEMA, MESSAGE_SCHEMA
-from chatgauge.stores.tables import AppendTable
-from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
+from chatgauge.stores.tables import AppendTable, Commit
+from chatgauge.streaming.runner import DRAIN, Schedule, advance_state, run_stream
 
 _ARRIVAL = "arrived_at, topic, partition_no, record_offset"
 
@@ -44,7 +44,13 @@ class FirstArrivals:
 
     def track(self, records: DataFrame, checkpoint: str, schedule: Schedule = DRAIN) -> None:
         """Fill the table from a stream. Malformed records are left out, and records without an id are all kept."""
-        run_stream(_new_first_arrivals(records), self._table.append, checkpoint, schedule, output_mode="update")
+        run_stream(_new_first_arrivals(records), self._store, checkpoint, schedule, output_mode="update")
+
+    def _store(self, arrivals: DataFrame, commit: Commit) -> None:
+        if self._table.has(commit):
+            advance_state(arrivals)
+        else:
+            self._table.append(arrivals, commit)
 
     def read(self) -> DataFrame:
         """The kept records."""

@@ -14,7 +14,7 @@ from chatgauge.models.labeler import Labeler
 from chatgauge.sources.storage import Folder, work_folder
 from chatgauge.sources.topics import FileTopics
 from chatgauge.stores.tables import Commit
-from chatgauge.streaming.live import LiveJob, LiveTables, Sinks, run_live_job
+from chatgauge.streaming.live import LiveJob, LiveTables, Mirrors, run_live_job
 from chatgauge.streaming.replay import split_recording
 from chatgauge.streaming.runner import Schedule
 
@@ -57,6 +57,6 @@ def sink_failure_drill(source: FileTopics, labeler: Labeler) -> LiveTables:
     """Run the live job with a dead snapshot store, and fail one signal write after its messages were stored."""
     folder = work_folder(source.spark, "sink-failure-drill")
     tables = LiveTables.under(source.spark, folder, period_seconds=DAY)
-    sinks = Sinks(snapshots=[DeadSnapshotStore()], messages=[tables.messages], signals=[FailsOnce()])
-    LiveJob(labeler, tables.signals, sinks).run(source.stream(), f"{folder}/checkpoint", Schedule(restarts=1))
+    job = LiveJob(labeler, replace(tables, snapshots=DeadSnapshotStore()), Mirrors(signals=[FailsOnce()]))
+    job.run(source.stream(), f"{folder}/checkpoint", Schedule(restarts=1, pause_seconds=0))
     return tables

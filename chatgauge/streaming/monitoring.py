@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.frames import cached
@@ -12,9 +12,9 @@ from chatgauge.models.labeler import Labeler
 from chatgauge.operators.signals import flag_messages
 from chatgauge.operators.wire import decode_records, offset_summary
 from chatgauge.stores.tables import Appender, Commit, MergeTable
-from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
+from chatgauge.streaming.runner import DRAIN, Schedule, advance_state, run_stream
 
-OFFSETS_SCHEMA = (
+_OFFSETS_SCHEMA = (
     "topic string, partition_no int, record_count bigint, first_offset bigint, last_offset bigint, "
     "missing_offsets bigint, value_bytes bigint"
 )
@@ -24,11 +24,19 @@ METRICS_SCHEMA = (
 )
 
 
+def offset_table(spark: SparkSession, path: str) -> MergeTable:
+    """The table that :func:`track_offsets` keeps."""
+    return MergeTable(spark, path, _OFFSETS_SCHEMA)
+
+
 def track_offsets(records: DataFrame, offsets: MergeTable, checkpoint: str, schedule: Schedule = DRAIN) -> None:
     """Keep a running account of every topic partition. The state is one row for each."""
 
     def publish(totals: DataFrame, commit: Commit) -> None:
-        offsets.replace(offsets.periods(), totals, commit)
+        if offsets.has(commit):
+            advance_state(totals)
+        else:
+            offsets.replace(offsets.periods(), totals, commit)
 
     run_stream(offset_summary(records), publish, checkpoint, schedule, output_mode="complete")
 

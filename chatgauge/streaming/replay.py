@@ -7,6 +7,7 @@ import math
 from pyspark.sql import SparkSession
 
 from chatgauge.sources.storage import Folder, work_folder
+from chatgauge.sources.tables import deal_out
 from chatgauge.sources.topics import FileTopics
 
 DEFAULT_TRIGGERS = 3
@@ -18,7 +19,7 @@ def split_recording(recording: FileTopics, path: str, triggers: int) -> FileTopi
     size = Folder(recording.spark, recording.path).size()
     cores = recording.spark.sparkContext.defaultParallelism
     files_per_trigger = max(1, min(cores, size // (triggers * _LEAST_FILE_BYTES)))
-    recording.read().repartition(triggers * files_per_trigger).write.parquet(path)
+    deal_out(recording.read(), triggers * files_per_trigger).write.parquet(path)
     return FileTopics(recording.spark, path, files_per_trigger)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,11 +21,13 @@ TriggerHandler = Callable[[DataFrame, Commit], None]
 class Schedule:
     """Trigger every ``interval_seconds`` until interrupted, or, without an interval, drain what is there and stop.
 
-    A failed query is started again from its checkpoint up to ``restarts`` times, which redoes the failed trigger.
+    A failed query is started again from its checkpoint, which redoes the failed trigger. That happens up to
+    ``restarts`` times in a row, each after ``pause_seconds``.
     """
 
     interval_seconds: int | None = None
     restarts: int = 0
+    pause_seconds: float = 5.0
 
     @property
     def trigger(self) -> dict[str, object]:
@@ -46,6 +49,11 @@ def skipping_empty(handle: TriggerHandler) -> TriggerHandler:
     return handle_if_filled
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Compute a stateful operator's output without storing it. Spark only saves the state of batches that are read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def run_stream(
     stream: DataFrame, handle: TriggerHandler, checkpoint: str, schedule: Schedule = DRAIN, output_mode: str = "append"
 ) -> None:
@@ -54,20 +62,26 @@ def run_stream(
     A trigger's commit is named after the query's id, which lives in the checkpoint. A redone trigger therefore has
     the same commit, while a query with a new checkpoint is never mistaken for a redo.
     """
+    failures, newest_trigger = 0, -1
 
     def on_trigger(batch: DataFrame, number: int) -> None:
+        nonlocal failures, newest_trigger
+        if number > newest_trigger:
+            failures, newest_trigger = 0, number
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Commit(query_id, number))
 
     writer = stream.writeStream.foreachBatch(on_trigger).outputMode(output_mode).trigger(**schedule.trigger)
-    for restarts_left in range(schedule.restarts, -1, -1):
+    while True:
         query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
             return
         except StreamingQueryException:
-            if not restarts_left:
+            failures += 1
+            if failures > schedule.restarts:
                 raise
             logger.warning("the stream failed and starts again from %s", checkpoint, exc_info=True)
         finally:
             query.stop()
+        time.sleep(schedule.pause_seconds)

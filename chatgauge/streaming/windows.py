@@ -8,7 +8,6 @@ from chatgauge.frames import cached
 from chatgauge.models.labeler import Labeler
 from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.episodes import minute_episodes
-from chatgauge.operators.signals import sliding_counts, window_counts
 from chatgauge.operators.wire import LATE_AFTER_SECONDS, decode_records, is_on_time
 from chatgauge.sources.tables import ARRIVAL_SCHEMA, MESSAGE_SCHEMA
 from chatgauge.stores.episode_table import EpisodeTable
@@ -22,43 +21,34 @@ SET_ASIDE_SCHEMA = f"{ARRIVAL_SCHEMA}, {MESSAGE_SCHEMA}, reason string"
 _REASON = "CASE WHEN is_malformed THEN 'malformed' WHEN ts IS NULL THEN 'no_time' ELSE 'late' END AS reason"
 
 
-def track_window_signals(
-    records: DataFrame,
-    labeler: Labeler,
-    signals: SignalTable,
-    set_aside: Appender,
-    checkpoint: str,
-    allowance_seconds: int = LATE_AFTER_SECONDS,
-    schedule: Schedule = DRAIN,
-) -> None:
-    """Keep tumbling windows of the on-time records current. The other records go to ``set_aside`` with a reason."""
-    on_time = is_on_time(allowance_seconds)
-
-    def update(batch: DataFrame, commit: Commit) -> None:
-        with cached(decode_records(batch).drop("record_key", "record_value")) as decoded:
-            set_aside.append(decoded.where(~on_time).selectExpr("*", _REASON).hint("rebalance"), commit)
-            labelled = labeler.label(decoded.where(on_time))
-            signals.add(window_counts(labelled, signals.keys, signals.seconds), commit)
-
-    run_stream(records, skipping_empty(update), checkpoint, schedule)
+def _on_time_messages(records: DataFrame, allowance_seconds: int) -> DataFrame:
+    return decode_records(records).where(is_on_time(allowance_seconds)).select("topic", "video_id", "ts", "message")
 
 
-def track_sliding_signals(
+def track_window_signals(
     records: DataFrame,
     labeler: Labeler,
     signals: SignalTable,
     checkpoint: str,
-    slide_seconds: int = SLIDE_SECONDS,
+    set_aside: Appender | None = None,
     allowance_seconds: int = LATE_AFTER_SECONDS,
     schedule: Schedule = DRAIN,
 ) -> None:
-    """Keep overlapping windows of the on-time records current, one starting every ``slide_seconds``."""
+    """Keep the windows of the on-time records current, per topic or video.
+
+    The other records go to ``set_aside`` with a reason, if that is given.
+    """
+    on_time = is_on_time(allowance_seconds)
 
-    def update(batch: DataFrame, commit: Commit) -> None:
-        labelled = labeler.label(decode_records(batch).where(is_on_time(allowance_seconds)))
-        signals.add(sliding_counts(labelled, signals.keys, signals.seconds, slide_seconds), commit)
+    def update(messages: DataFrame, commit: Commit) -> None:
+        with cached(messages):
+            if set_aside is not None:
+                set_aside.append(messages.where(~on_time).selectExpr("*", _REASON), commit)
+                messages = messages.where(on_time)
+            signals.add(labeler.label(messages), commit)
 
-    run_stream(records, skipping_empty(update), checkpoint, schedule)
+    stream = _on_time_messages(records, allowance_seconds) if set_aside is None else decode_records(records)
+    run_stream(stream, skipping_empty(update), checkpoint, schedule)
 
 
 def track_alert_episodes(
@@ -73,10 +63,12 @@ def track_alert_episodes(
 ) -> None:
     """Keep one row per toxic attack and viral moment current. ``minutes`` holds the signals per video and minute."""
 
-    def update(batch: DataFrame, commit: Commit) -> None:
-        if not minutes.has(commit):
-            labelled = labeler.label(decode_records(batch).where(is_on_time(allowance_seconds)))
-            with minutes.adding(window_counts(labelled), commit) as changed:
-                episodes.absorb(minute_episodes(changed, thresholds), commit)
+    def update(messages: DataFrame, commit: Commit) -> None:
+        if minutes.has(commit):
+            return
+        with cached(messages):
+            changed = minutes.draft(labeler.label(messages), commit)
+        episodes.absorb(minute_episodes(changed.read(), thresholds), commit)
+        changed.publish()
 
-    run_stream(records, skipping_empty(update), checkpoint, schedule)
+    run_stream(_on_time_messages(records, allowance_seconds), skipping_empty(update), checkpoint, schedule)

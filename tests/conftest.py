@@ -4,9 +4,9 @@ import os
 
 import pytest
 
+from chatgauge.models.stored import StoredModels
 from chatgauge.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.keyword_models import model_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def keyword_models(spark):
+    """Stored models that go by single words; see ``tests.keyword_models``."""
+    return StoredModels(*model_tables(spark))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import glob
+import json
 import math
 import os
 from contextlib import contextmanager
@@ -8,6 +9,9 @@ from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chatgauge.frames import small_frame
 from chatgauge.sources.tables import SCHEMAS, table_path
@@ -25,6 +29,18 @@ def table(spark, name, rows):
     return small_frame(spark, rows, SCHEMAS[name])
 
 
+def write_rows(path, name, rows):
+    """Write one Parquet file with the schema of an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
+def record(offset, message, arrived_at, topic="t", ts=None, **fields):
+    """A made-up row of ``chat_wire``. Its message was scraped when it arrived, unless ``ts`` says otherwise."""
+    usual = {"message_id": f"m{offset}", "video_id": "v", "message": message, "timestamp": (ts or arrived_at).isoformat()}
+    return (topic, 0, offset, arrived_at, None, json.dumps({**usual, **fields}).encode())
+
+
 def records_of(frame):
     """The frame's rows as dictionaries, with times in UTC."""
     return frame.toArrow().to_pylist()
@@ -46,7 +62,7 @@ def settings(spark, values):
     """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
-        spark.conf.set(key, value)
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
@@ -90,3 +106,10 @@ def assert_same_rows(actual, expected):
     differing = [pair for pair in zip(left, right) if not _is_close(*pair)]
     assert differing[:2] == []
     assert len(left) == len(right)
+
+
+def assert_has_rank(value, values, share, error=0.001):
+    """The value is one of ``values`` and lies at that share of them."""
+    assert value in values
+    assert sum(other < value for other in values) / len(values) <= share + error
+    assert sum(other <= value for other in values) / len(values) >= share - error
