@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -86,9 +85,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def in_parallel(work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+def in_parallel(work: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
     """Run a few independent series of Spark jobs side by side, so that one's short stages fill another's gaps."""
     inheriting = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheriting(work), item) for item in items]
-    return [future.result() for future in futures]
+    with ThreadPoolExecutor(len(names)) as pool:
+        futures = {name: pool.submit(inheriting(work), name) for name in names}
+    return {name: future.result() for name, future in futures.items()}

@@ -9,7 +9,7 @@ from chatgauge.functions.common import ColumnOrName, as_column
 
 
 def rate_text(value: ColumnOrName) -> Column:
-    """``1230`` as ``1230.00``. Decimals round the number as it is written; only huge values need the formatter."""
+    """``1230`` as ``1230.00``. The cast goes by the number as written; only huge values need the formatter."""
     value = as_column(value)
     return F.coalesce(value.try_cast("decimal(38, 2)").cast("string"), F.format_string("%.2f", value))
 

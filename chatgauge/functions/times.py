@@ -12,9 +12,9 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-_TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
+# Groups: year, month, day, hour, minute, second, fraction and zone, with or without separators.
+_ISO_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def slot_start(instant: ColumnOrName, seconds: int) -> Column:
@@ -46,14 +46,11 @@ def utc_clock(instant: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """Read an ISO 8601 date-time to the microsecond. No zone means UTC, and anything unreadable is null.
 
-    The patterns keep out what a plain cast would also take, such as a bare year or a time without a date.
+    Other spellings are rewritten to the usual one. A plain cast would take a bare year or a time without a date,
+    and would read a time without a zone in the session's.
     """
     text = as_column(text)
-    with_seconds = F.regexp_replace(text, f"^{_TO_THE_MINUTE}", "$0:00")
-    complete = (
-        F.when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}{_ZONE}\z"), with_seconds)
-        .when(text.rlike(rf"^{_TO_THE_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-    )
-    return complete.try_cast("timestamp")
+    separated = F.regexp_replace(F.upper(text), _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7 $8")
+    completed = F.regexp_replace(F.replace(separated, F.lit(":."), F.lit(":00.")), " $", "Z")
+    usual = F.when(text.rlike(_USUAL_INSTANT), text).when(F.upper(text).rlike(_ISO_INSTANT), completed)
+    return usual.try_cast("timestamp")

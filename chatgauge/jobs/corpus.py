@@ -18,12 +18,10 @@ from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.operators.splitting import split_rows
 from chatgauge.sources.labeled_csv import empty_as_null
 from chatgauge.sources.storage import materialize, write_and_read
-from chatgauge.sources.tables import read_table
+from chatgauge.sources.tables import read_spread, read_table, spread_tasks
 
 logger = logging.getLogger(__name__)
 
-TRAINING_SET_COLUMNS = ("dataset", "row_id", "split_name", "label", "label_id", "cleaned", "input_ids", "attention_mask")
-
 
 def prepare_corpus(loaded: DataFrame, output: str) -> DataFrame:
     """Write the prepared chat ``corpus`` under ``output``, with a ``profile`` of its size and label frequencies."""
@@ -34,12 +32,14 @@ def prepare_corpus(loaded: DataFrame, output: str) -> DataFrame:
 
 
 def read_chat_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared chat corpus straight from the ``labeled_chat`` table, with the same rows as by way of CSV."""
-    return prepare_chat_corpus(empty_as_null(read_table(spark, data_dir, CHAT.table)))
+    """The prepared chat corpus, spread for cleaning. It has the same rows as if the table had come by way of CSV."""
+    corpus = prepare_chat_corpus(empty_as_null(read_table(spark, data_dir, CHAT.table)))
+    tasks = spread_tasks(spark, data_dir, CHAT.table)
+    return corpus.repartition(tasks, "row_id") if tasks else corpus
 
 
 def _labelled_rows(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    source = read_chat_corpus(spark, data_dir) if dataset is CHAT else read_table(spark, data_dir, dataset.table)
+    source = read_chat_corpus(spark, data_dir) if dataset is CHAT else read_spread(spark, data_dir, dataset.table)
     return dataset.harmonize(source).where("label IS NOT NULL")
 
 
@@ -57,7 +57,9 @@ def split_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
 
     def split(dataset: Dataset) -> DataFrame:
         own = cleaned.where(F.col("dataset") == dataset.name)
-        return own.withColumnRenamed("given_split", "split_name") if dataset.split else split_rows(own.drop("given_split"))
+        if dataset.split:
+            return own.withColumnRenamed("given_split", "split_name")
+        return split_rows(own.drop("given_split"))
 
     return {dataset.name: split(dataset) for dataset in datasets}
 
@@ -69,5 +71,6 @@ def build_training_sets(
     rows = stack(split_datasets(spark, data_dir, names).values())
     labels = write_and_read(label_map(rows), f"{output}/label_maps")
     vocabulary = load_vocabulary(read_table(spark, data_dir, "model_tokens"))
-    encoded = encode_tokens(rows.join(labels, ["dataset", "label"]), vocabulary)
-    return write_and_read(encoded.selectExpr(*TRAINING_SET_COLUMNS), f"{output}/sets", "dataset", "split_name")
+    columns = ["dataset", "row_id", "split_name", "label", "label_id", "cleaned"]
+    encoded = encode_tokens(rows.join(labels, ["dataset", "label"]).select(columns), vocabulary)
+    return write_and_read(encoded, f"{output}/sets", "dataset", "split_name")

@@ -1,21 +1,21 @@
 """Experiments that train several classifiers and score them on the same test rows.
 
-Every reported figure is computed from the predictions as they were written, so the two cannot disagree.
+Every reported score is computed from the predictions as they were written, so the two cannot disagree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.frames import in_parallel, stack
+from chatgauge.frames import in_parallel, small_frame, stack
 from chatgauge.functions.augment import add_typos, delete_words
 from chatgauge.models.classifier import TextClassifier, combined_scorer, text_features
-from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS, fit_classifier, fit_design
-from chatgauge.models.examples import prepared_examples
-from chatgauge.operators.metrics import SCORE_COLUMNS, class_report, class_tallies, overall_scores
+from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS, fit_design
+from chatgauge.models.examples import label_counts, prepared_examples
+from chatgauge.operators.metrics import class_report, class_tallies, overall_scores
 from chatgauge.operators.splitting import IS_TEST, IS_TRAIN
 from chatgauge.sources.storage import write_and_read
 
@@ -25,9 +25,9 @@ VARIANTS = {"none": (), "keyboard": ("keyboard",), "delete": ("delete",), "both"
 
 def _test_predictions(rows: DataFrame, classifiers: Mapping[str, TextClassifier], name_column: str) -> DataFrame:
     scorer = combined_scorer(rows.sparkSession, classifiers)
-    predictions = (F.struct(F.lit(name).alias(name_column), scorer[name].label.alias("predicted")) for name in classifiers)
+    each = [F.struct(F.lit(name).alias(name_column), scorer[name].label.alias("predicted")) for name in classifiers]
     scored = scorer.score(rows.where(IS_TEST), text_features())
-    return scored.select("dataset", "row_id", "label", F.inline(F.array(*predictions)))
+    return scored.select("dataset", "row_id", "label", F.inline(F.array(*each)))
 
 
 def _tallies(predictions: DataFrame, keys: list[str]) -> DataFrame:
@@ -35,8 +35,8 @@ def _tallies(predictions: DataFrame, keys: list[str]) -> DataFrame:
     return class_tallies(predictions.where("predicted IS NOT NULL"), keys)
 
 
-def _split_sizes() -> list[Column]:
-    return [F.expr(f"count_if({IS_TRAIN}) AS train_rows"), F.expr(f"count_if({IS_TEST}) AS test_rows")]
+def _with_scores(sizes: DataFrame, tallies: DataFrame, keys: list[str]) -> DataFrame:
+    return sizes.join(overall_scores(tallies, keys), keys, "left").drop("example_count")
 
 
 def compare_models(datasets: Mapping[str, DataFrame], models: Mapping[str, str], output: str) -> DataFrame:
@@ -47,33 +47,34 @@ def compare_models(datasets: Mapping[str, DataFrame], models: Mapping[str, str],
     if not models or not DESIGNS.keys() >= set(models.values()):
         raise ValueError(f"choose one or more designs from {list(DESIGNS)}, not {list(models.values())}")
 
-    def run(dataset: str) -> DataFrame:
+    def run(dataset: str) -> tuple[DataFrame, tuple]:
         rows = datasets[dataset]
         with prepared_examples(rows.where(IS_TRAIN)) as examples:
-            fitted = dict(zip(models, in_parallel(lambda design: fit_design(examples, design), models.values())))
+            fitted = in_parallel(lambda name: fit_design(examples, models[name]), models)
         for name, classifier in fitted.items():
             classifier.save(rows.sparkSession, f"{output}/models/{dataset}/{name}")
-        return _test_predictions(rows, fitted, "model_name")
+        test_counts = label_counts(rows.where(IS_TEST))
+        facts = (dataset, list(models), examples.size, sum(test_counts.values()), [*{*examples.labels, *test_counts}])
+        return _test_predictions(rows, fitted, "model_name"), facts
 
+    predictions, facts = zip(*in_parallel(run, datasets).values(), strict=True)
     keys = ["dataset", "model_name"]
-    tallies = _tallies(write_and_read(stack(in_parallel(run, datasets)), f"{output}/predictions"), keys)
-    each_model = F.explode(F.lit(list(models)))
-    classes = stack(datasets.values()).select("dataset", "label").distinct().withColumn("model_name", each_model)
+    tallies = _tallies(write_and_read(stack(predictions), f"{output}/predictions"), keys)
+    schema = "dataset string, model_name array<string>, train_rows bigint, test_rows bigint, labels array<string>"
+    runs = small_frame(tallies.sparkSession, facts, schema).withColumn("model_name", F.explode("model_name"))
+    classes = runs.selectExpr(*keys, "explode(labels) AS label")
     class_report(tallies, classes, keys).write.parquet(f"{output}/class_report")
-
-    class_count = F.expr("int(count(DISTINCT label)) AS class_count")
-    sizes = stack(rows.agg(F.lit(name).alias("dataset"), *_split_sizes(), class_count) for name, rows in datasets.items())
-    report = sizes.withColumn("model_name", each_model).join(overall_scores(tallies, keys), keys, "left")
-    return report.selectExpr(*keys, "train_rows", "test_rows", "class_count", *SCORE_COLUMNS, "majority_pct")
+    return _with_scores(runs.selectExpr("* EXCEPT (labels)", "size(labels) AS class_count"), tallies, keys)
 
 
 def augmented(train: DataFrame, keyboard: Mapping[str, str], variant: str) -> DataFrame:
     """The train rows plus the changed copies that one of :data:`VARIANTS` asks for."""
-    augmenters = {
-        "keyboard": lambda: add_typos("cleaned", "row_id", keyboard),
-        "delete": lambda: delete_words("cleaned", "row_id"),
-    }
-    return train.withColumn("cleaned", F.explode(F.array("cleaned", *(augmenters[name]() for name in VARIANTS[variant]))))
+    texts = [F.col("cleaned")]
+    if "keyboard" in VARIANTS[variant]:
+        texts.append(add_typos("cleaned", "row_id", keyboard))
+    if "delete" in VARIANTS[variant]:
+        texts.append(delete_words("cleaned", "row_id"))
+    return train.withColumn("cleaned", F.explode(F.array(*texts)))
 
 
 def compare_augmentation(
@@ -83,11 +84,15 @@ def compare_augmentation(
 
     The rows are split already, so no copy of a test text can reach training.
     """
-    train = rows.where(IS_TRAIN)
-    fitted = in_parallel(lambda variant: fit_classifier(augmented(train, keyboard, variant), design), VARIANTS)
-    predictions = write_and_read(_test_predictions(rows, dict(zip(VARIANTS, fitted)), "variant"), f"{output}/predictions")
-
-    train_sizes = ", ".join(f"'{variant}', train_rows * {1 + len(copies)}" for variant, copies in VARIANTS.items())
-    sizes = rows.agg(*_split_sizes()).selectExpr(f"explode(map({train_sizes})) AS (variant, train_rows)", "test_rows")
-    report = sizes.join(overall_scores(_tallies(predictions, ["variant"]), ["variant"]), "variant", "left")
-    return report.selectExpr(*sizes.columns, *SCORE_COLUMNS, "majority_pct")
+
+    def train(variant: str) -> tuple[TextClassifier, int]:
+        with prepared_examples(augmented(rows.where(IS_TRAIN), keyboard, variant)) as examples:
+            return fit_design(examples, design), examples.size
+
+    trained = in_parallel(train, VARIANTS)
+    predictions = _test_predictions(rows, {variant: model for variant, (model, _) in trained.items()}, "variant")
+    tallies = _tallies(write_and_read(predictions, f"{output}/predictions"), ["variant"])
+    test_rows = rows.where(IS_TEST).count()
+    sizes = [(variant, train_rows, test_rows) for variant, (_, train_rows) in trained.items()]
+    schema = "variant string, train_rows bigint, test_rows bigint"
+    return _with_scores(small_frame(rows.sparkSession, sizes, schema), tallies, ["variant"])

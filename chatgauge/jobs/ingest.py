@@ -10,13 +10,13 @@ from chatgauge.functions.links import VideoSite
 from chatgauge.operators.archive import collected_messages
 from chatgauge.operators.wire import POSITION, decode_records, encode_records, fault_summary, record_faults
 from chatgauge.sources.storage import write_and_read
-from chatgauge.sources.tables import read_table
+from chatgauge.sources.tables import read_spread, read_table
 from chatgauge.sources.topics import DEFAULT_TOPIC, Topics
 
 
 def publish_archive(spark: SparkSession, archive_dir: str, destination: Topics, site: VideoSite = VideoSite()) -> None:
     """Publish the messages in an archive's ``captures`` and ``chat_pages``, each to its capture's topic."""
-    captures, pages = (read_table(spark, archive_dir, name) for name in ("captures", "chat_pages"))
+    captures, pages = read_table(spark, archive_dir, "captures"), read_spread(spark, archive_dir, "chat_pages")
     destination.publish(encode_records(collected_messages(captures, pages, site)))
 
 

@@ -78,7 +78,7 @@ def refit_heads(corpus: DataFrame, tokens: DataFrame, output: str, tasks: Sequen
         rows = split_rows(materialize(slim, "sentence-vectors"))
         return rows, fit_head(rows.where(IS_TRAIN), task)
 
-    rows, heads = zip(*in_parallel(refit, tasks), strict=True)
+    rows, heads = zip(*in_parallel(refit, tasks).values(), strict=True)
     return apply_heads(stack(rows), write_and_read(stack(heads), output))
 
 

@@ -17,19 +17,20 @@ from chatgauge.functions.labels import TASKS
 from chatgauge.functions.text import ANY_TAG, NOT_SPACE
 from chatgauge.models.labeler import ModelLoadError
 from chatgauge.models.linear import Head, LinearScorer, side_by_side
-from chatgauge.models.token_vectors import BroadcastVectors
+from chatgauge.models.token_vectors import distribute_token_vectors
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.sources.storage import Folder
 from chatgauge.sources.tables import read_table
 
+_FEATURE = rf"[\p{{L}}\p{{M}}\p{{N}}_]++|(?=<)(?:{ANY_TAG})|{NOT_SPACE}"
 _WEIGHTS_FILE = "weights.parquet"
 _LABELS_FILE = "label_map.json"
 
 
 def text_features(cleaned: str = "cleaned") -> Column:
     """The distinct tags, words and other symbols of a whole cleaned text."""
-    return F.array_distinct(F.regexp_extract_all(cleaned, F.lit(rf"{ANY_TAG}|[\p{{L}}\p{{M}}\p{{N}}_]++|{NOT_SPACE}"), 0))
+    return F.array_distinct(F.regexp_extract_all(cleaned, F.lit(_FEATURE), 0))
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def combined_scorer(spark: SparkSession, classifiers: Mapping[str, TextClassifie
         block[:, pc.index_in(model.vocabulary, vocabulary).to_numpy()] = model.weights
         blocks.append(block)
     heads = {name: model.head for name, model in classifiers.items()}
-    return LinearScorer(BroadcastVectors(spark, vocabulary, np.vstack(blocks), side_by_side(heads)), heads)
+    return LinearScorer(distribute_token_vectors(spark, vocabulary, np.vstack(blocks), side_by_side(heads)), heads)
 
 
 class TrainedModels:

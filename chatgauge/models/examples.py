@@ -17,7 +17,8 @@ from chatgauge.functions.common import constant
 from chatgauge.models.classifier import TextClassifier, text_features
 from chatgauge.models.linear import MAX_CLASSES, Head
 
-# The size of one model. Its vocabulary is the most widespread tokens that fit, given the number of classes.
+# The size of one model. Its vocabulary is the most widespread tokens that fit both limits.
+MAX_VOCABULARY = 1 << 17
 MAX_WEIGHTS = 1 << 21
 # A token must occur in this many training texts to get weights.
 MIN_TEXTS_PER_TOKEN = 2
@@ -64,14 +65,14 @@ class Examples:
 @contextmanager
 def prepared_examples(train: DataFrame) -> Iterator[Examples]:
     """Fit the vocabulary on rows of ``cleaned`` and ``label``, and keep the examples cached for the block."""
-    counts = label_counts(train)
-    tokenised = train.select(label_index(list(counts)).alias("label_index"), text_features().alias("tokens"))
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_TEXTS_PER_TOKEN,
-        vocabSize=MAX_WEIGHTS // max(len(counts), 1),
-    ).fit(tokenised)
-    with cached(vectorizer.transform(tokenised)) as rows:
+    with cached(train.select("label", text_features().alias("tokens"))) as tokenised:
+        counts = label_counts(tokenised)
+        vectorizer = CountVectorizer(
+            inputCol="tokens",
+            outputCol="features",
+            binary=True,
+            minDF=MIN_TEXTS_PER_TOKEN,
+            vocabSize=min(MAX_VOCABULARY, MAX_WEIGHTS // max(len(counts), 1)),
+        ).fit(tokenised)
+        rows = vectorizer.transform(tokenised).withColumn("label_index", label_index(list(counts)))
         yield Examples(rows, counts, pa.array(vectorizer.vocabulary, pa.string()))

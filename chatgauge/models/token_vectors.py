@@ -85,13 +85,11 @@ def _bags(texts: pa.ListArray, vocabulary: pa.Array, matrix: np.ndarray, pooling
     )
 
 
-class BroadcastVectors:
+class _BroadcastVectors:
     """A vocabulary that every worker holds. Texts are pooled where they lie, an Arrow batch at a time."""
 
     def __init__(self, spark: SparkSession, vocabulary: pa.Array, matrix: np.ndarray, pooling: Pooling):
         """``matrix`` has one row per dimension and one column per token."""
-        if matrix.size > MAX_BROADCAST_VALUES:
-            raise ModelLoadError(f"{matrix.size:,} values are too many to broadcast")
         if not np.isfinite(matrix).all():
             raise ModelLoadError("a vector holds a null or infinite value, or does not fit the weights")
         shared = spark.sparkContext.broadcast((vocabulary, np.ascontiguousarray(matrix, np.float64)))
@@ -106,7 +104,7 @@ class BroadcastVectors:
         return frame.withColumn("bag", self._pool_token_vectors(tokens))
 
 
-class JoinedVectors:
+class _JoinedVectors:
     """A vocabulary of any size, which stays a table and meets the tokens in a join."""
 
     def __init__(self, entries: DataFrame, pooling: Pooling):
@@ -131,9 +129,18 @@ def load_token_vectors(entries: DataFrame, pooling: Pooling, max_values: int = M
     """Pick the lookup that suits the size of a table of unique ``token`` and its ``vector`` of doubles."""
     small = collect_if_small(entries, max_values // pooling.width)
     if small is None:
-        return JoinedVectors(entries, pooling)
+        return _JoinedVectors(entries, pooling)
     values = small["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     if len(values) != small.num_rows * pooling.width:
         raise ModelLoadError(f"every token needs a vector of {pooling.width} values")
     matrix = values.reshape(small.num_rows, pooling.width).T
-    return BroadcastVectors(entries.sparkSession, small["token"].combine_chunks(), matrix, pooling)
+    return _BroadcastVectors(entries.sparkSession, small["token"].combine_chunks(), matrix, pooling)
+
+
+def distribute_token_vectors(
+    spark: SparkSession, vocabulary: pa.Array, matrix: np.ndarray, pooling: Pooling
+) -> TokenVectors:
+    """Pick the lookup that suits the size of a matrix with one row per dimension and one column per token."""
+    if matrix.size <= MAX_BROADCAST_VALUES:
+        return _BroadcastVectors(spark, vocabulary, matrix, pooling)
+    return _JoinedVectors(spark.createDataFrame(pa.table({"token": vocabulary, "vector": list(matrix.T)})), pooling)

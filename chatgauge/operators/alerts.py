@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.functions.common import constant
-from chatgauge.operators.signals import SIGNAL_COLUMNS, Signal, one_row_per_signal
+from chatgauge.operators.signals import Signal, one_row_per_signal
 
 
 @dataclass(frozen=True)
@@ -102,10 +102,11 @@ def threshold_sweep(minutes: DataFrame, steps: int = 20) -> DataFrame:
 def signal_percentiles(minutes: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Percentiles of each signal over all minutes, from fixed-size sketches with a rank error of 1 in 10,000."""
     shares = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "found")
     return (
         one_row_per_signal(minutes, [])
         .groupBy("signal_name")
         .agg(F.expr("count(*) AS minute_count"), F.percentile_approx("signal_value", shares, 10_000).alias("found"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "found")).alias("percentile", "approx_value"))
+        .select("*", F.explode(by_percentile).alias("percentile", "approx_value"))
         .selectExpr("signal_name", "percentile", "minute_count", "approx_value")
     )

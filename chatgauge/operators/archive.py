@@ -24,7 +24,8 @@ def resolve_videos(captures: DataFrame, site: VideoSite = VideoSite()) -> DataFr
 def find_live_chats(captures: DataFrame) -> DataFrame:
     """Add each capture's active ``chat_id``, and an ``outcome`` that says why there is none."""
     response = F.when(F.expr("http_status = 200"), parse_object("video_response", "items array<string>"))
-    chat_id = F.expr(f"nullif(from_json(get(_response.items, 0), '{_VIDEO}').liveStreamingDetails.activeLiveChatId, '')")
+    first_video = f"from_json(get(_response.items, 0), '{_VIDEO}')"
+    chat_id = F.expr(f"nullif({first_video}.liveStreamingDetails.activeLiveChatId, '')")
     outcome = F.expr(
         """CASE WHEN _response IS NULL THEN 'api_error'
                 WHEN _response.items IS NULL OR size(_response.items) = 0 THEN 'not_found'
@@ -47,25 +48,25 @@ def _is_present(part: str) -> str:
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per complete item of each good page, with its ``item_no`` and message columns.
+    """One message per complete item of each good page, with its page, its ``item_no`` there, and its capture.
 
-    A page that was archived twice counts once. Other columns of the pages are carried along.
+    A page that was archived twice counts once. The copies are dropped last, so the bulky bodies are never shuffled.
     """
-    distinct_pages = pages.where("http_status = 200").dropDuplicates(["page_id"])
-    texts = good_pages(distinct_pages, "items array<string>").selectExpr(
-        "* EXCEPT (page)", "posexplode(page.items) AS (item_no, item_text)"
-    )
+    texts = good_pages(pages, "items array<string>").selectExpr("*", "posexplode(page.items) AS (item_no, item_text)")
     return (
         with_column_once(texts, "item", F.from_json("item_text", _ITEM))
         .where(f"item.id IS NOT NULL AND {_is_present('snippet')} AND {_is_present('authorDetails')}")
         .selectExpr(
-            "* EXCEPT (item, item_text)",
+            "page_id",
+            "item_no",
+            "capture_id",
             "item.id AS message_id",
             "item.authorDetails.displayName AS author",
             "item.snippet.displayMessage AS message",
             "fetched_at AS ts",
             f"'{PLATFORM}' AS platform",
         )
+        .distinct()
     )
 
 

@@ -1,8 +1,4 @@
-"""Toxic attacks and viral moments: unbroken runs of alerting minutes.
-
-The windows here run over a video's minutes, never its messages. However hot a video is, it has at most 1,440 of
-them a day.
-"""
+"""Toxic attacks and viral moments: unbroken runs of alerting minutes."""
 
 from __future__ import annotations
 
@@ -12,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatgauge.frames import join_null_safe, top_per_group
-from chatgauge.functions.times import MINUTE, seconds_between, seconds_later, slot_start
+from chatgauge.functions.times import DAY, MINUTE, seconds_between, seconds_later, slot_start
 from chatgauge.operators.alerts import RULES, Thresholds
-from chatgauge.operators.signals import ENGAGEMENT_HEAT, TOXIC_PRESSURE, flag_messages
+from chatgauge.operators.signals import ENGAGEMENT_HEAT, TOXIC_PRESSURE, Signal, flag_messages
 
 EPISODE_SIGNALS = (TOXIC_PRESSURE, ENGAGEMENT_HEAT)
 EPISODE_SCHEMA = (
@@ -23,27 +19,19 @@ EPISODE_SCHEMA = (
 )
 
 
-def _with_run_start(spans: DataFrame, keys: Sequence[str], start: str, end: Column) -> DataFrame:
-    """Add ``run_start``: where the run of touching or overlapping spans that holds this one begins."""
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col(start) <= reached, None).otherwise(F.col(start))
-    return spans.withColumn("run_start", opening).withColumn("run_start", F.max("run_start").over(in_order))
-
-
-def _minutes_with_episode_start(alerting_minutes: DataFrame) -> DataFrame:
-    runs = _with_run_start(alerting_minutes, ["video_id"], "window_start", seconds_later("window_start", MINUTE))
-    return runs.withColumnRenamed("run_start", "episode_start")
-
-
-def minute_episodes(minutes: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def minute_episodes(
+    minutes: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    signals: Sequence[Signal] = EPISODE_SIGNALS,
+    totals: Sequence[str] = (),
+) -> DataFrame:
     """Every alerting minute as an episode of its own, ready for :func:`join_episodes`."""
     alerts = [
         F.when(
             thresholds.exceeded(signal),
             F.struct(F.lit(RULES[signal.name].alerting).alias("alert"), F.expr(f"{signal.name} AS peak_value")),
         )
-        for signal in EPISODE_SIGNALS
+        for signal in signals
     ]
     return minutes.select(
         "video_id",
@@ -52,48 +40,73 @@ def minute_episodes(minutes: DataFrame, thresholds: Thresholds = Thresholds()) -
         seconds_later("window_start", MINUTE).alias("episode_end"),
         F.expr("1L AS minute_count"),
         F.expr("window_start AS peak_start"),
+        *totals,
     )
 
 
-def join_episodes(episodes: DataFrame) -> DataFrame:
-    """Join the episodes of one video and alert that touch or overlap. The peak is the earliest of the highest."""
+def join_episodes(episodes: DataFrame, totals: Sequence[str] = (), within: Column | None = None) -> DataFrame:
+    """Join the episodes of one video and alert that touch or overlap. The peak is the earliest of the highest.
+
+    The columns in ``totals`` are added up. With ``within``, only episodes that agree in it are joined.
+    """
+    keys = ["video_id", "alert", "scope"]
+    in_order = Window.partitionBy(*keys).orderBy("episode_start")
+    reached = F.max("episode_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _with_run_start(episodes, ["video_id", "alert"], "episode_start", F.col("episode_end"))
-        .groupBy("video_id", "alert", "run_start")
-        .agg(F.expr("max(episode_end) AS episode_end"), F.expr("min(struct(-peak_value AS depth, peak_start)) AS peak"))
+        episodes.withColumn("scope", F.lit(0) if within is None else within)
+        .withColumn("reached", reached)
+        .withColumn("run_start", F.expr("max(if(episode_start <= reached, NULL, episode_start))").over(in_order))
+        .groupBy(*keys, "run_start")
+        .agg(
+            F.expr("max(episode_end) AS episode_end"),
+            F.expr("min(struct(-peak_value AS negated, peak_start)) AS peak"),
+            *(F.expr(f"sum({name}) AS {name}") for name in totals),
+        )
         .selectExpr(
             "video_id",
             "alert",
             "run_start AS episode_start",
             "episode_end",
             f"(unix_seconds(episode_end) - unix_seconds(run_start)) div {MINUTE} AS minute_count",
-            "-peak.depth AS peak_value",
+            "-peak.negated AS peak_value",
             "peak.peak_start",
+            *totals,
         )
     )
 
 
-def alert_episodes(minutes: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One row per run of consecutive alerting minutes, with its start, end and peak. A silent minute ends a run."""
-    return join_episodes(minute_episodes(minutes, thresholds))
+def alert_episodes(
+    minutes: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    signals: Sequence[Signal] = EPISODE_SIGNALS,
+    totals: Sequence[str] = (),
+) -> DataFrame:
+    """One row per run of consecutive alerting minutes, with its start, end and peak. A silent minute ends a run.
+
+    Runs are found within each day, among at most 1,440 rows however hot or long-lived the video. Only the runs that
+    touch midnight, at most two a day, then meet to be joined across days.
+    """
+    singles = minute_episodes(minutes, thresholds, signals, totals)
+    daily = join_episodes(singles, totals, within=slot_start("episode_start", DAY))
+    touches_midnight = f"0 IN (pmod(unix_seconds(episode_start), {DAY}), pmod(unix_seconds(episode_end), {DAY}))"
+    return join_episodes(daily, totals, within=F.expr(f"if({touches_midnight}, NULL, episode_start)"))
 
 
 def viral_highlights(minutes: DataFrame, thresholds: Thresholds = Thresholds(), per_video: int = 3) -> DataFrame:
     """Each video's hottest viral moments, as clip positions in seconds from the first minute of its chat."""
-    chat_start = F.min("window_start").over(Window.partitionBy("video_id").orderBy("window_start"))
-    timed = minutes.where("video_id != ''").withColumn("chat_start", chat_start)
-    moments = (
-        _minutes_with_episode_start(timed.where(thresholds.exceeded(ENGAGEMENT_HEAT)))
-        .groupBy("video_id", "episode_start")
-        .agg(
-            F.max(ENGAGEMENT_HEAT.name).alias("peak_value"),
-            F.min(seconds_between("chat_start", "window_start")).alias("clip_start_seconds"),
-            F.max(seconds_between("chat_start", "window_end")).alias("clip_end_seconds"),
-            F.expr("sum(total_messages) AS total_messages"),
-        )
-    )
+    of_videos = minutes.where("video_id != ''")
+    moments = alert_episodes(of_videos, thresholds, [ENGAGEMENT_HEAT], ["total_messages"])
     hottest = top_per_group(moments, ["video_id"], [F.desc("peak_value"), "episode_start"], per_video)
-    return hottest.selectExpr("video_id", "place", "* EXCEPT (video_id, place)")
+    chat_starts = of_videos.groupBy("video_id").agg(F.expr("min(window_start) AS chat_start"))
+    return hottest.join(chat_starts, "video_id").select(
+        "video_id",
+        "place",
+        "episode_start",
+        "peak_value",
+        seconds_between("chat_start", "episode_start").alias("clip_start_seconds"),
+        seconds_between("chat_start", "episode_end").alias("clip_end_seconds"),
+        "total_messages",
+    )
 
 
 def attack_authors(labelled: DataFrame, thresholds: Thresholds = Thresholds(), per_attack: int = 5) -> DataFrame:
@@ -102,23 +115,25 @@ def attack_authors(labelled: DataFrame, thresholds: Thresholds = Thresholds(), p
     Messages are tallied per author and minute first. An attack is a set of whole minutes, so the tallies meet it
     in an equi-join on the minute rather than a range join over the video.
     """
+    toxic = flag_messages(labelled).where("is_toxic AND ts IS NOT NULL")
+    by_minute = toxic.withColumn("window_start", slot_start("ts", MINUTE))
+    minute = ["video_id", "window_start"]
+    pressure = by_minute.groupBy(*minute).agg(
+        F.expr(f"count(*) AS {TOXIC_PRESSURE.name}"), F.expr("count(*) AS episode_toxic")
+    )
+    attack_minutes = (
+        alert_episodes(pressure, thresholds, [TOXIC_PRESSURE], ["episode_toxic"])
+        .withColumn("minute_no", F.expr("explode(sequence(0, minute_count - 1))"))
+        .withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(episode_start) + minute_no * {MINUTE})"))
+    )
     tallies = (
-        flag_messages(labelled)
-        .where("is_toxic AND ts IS NOT NULL")
-        .groupBy("video_id", slot_start("ts", MINUTE).alias("window_start"), "author")
+        by_minute.where("author IS NOT NULL")
+        .groupBy(*minute, "author")
         .agg(F.expr("count(*) AS toxic_messages"), F.expr("min(ts) AS first_ts"))
     )
-    alerting = (
-        tallies.groupBy("video_id", "window_start")
-        .agg(F.sum("toxic_messages").alias(TOXIC_PRESSURE.name))
-        .where(thresholds.exceeded(TOXIC_PRESSURE))
-    )
     attack = ["video_id", "episode_start"]
-    attack_minutes = _minutes_with_episode_start(alerting).withColumn(
-        "episode_toxic", F.sum(TOXIC_PRESSURE.name).over(Window.partitionBy(*attack))
-    )
     authors = (
-        join_null_safe(tallies.where("author IS NOT NULL"), attack_minutes, ["video_id", "window_start"])
+        join_null_safe(tallies, attack_minutes, minute)
         .groupBy(*attack, "episode_toxic", "author")
         .agg(F.expr("sum(toxic_messages) AS toxic_messages"), F.expr("min(first_ts) AS first_ts"))
     )

@@ -96,7 +96,8 @@ def unit_counts(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
 def in_overlapping_windows(rows: DataFrame, seconds: int, slide_seconds: int) -> DataFrame:
     """Copy each row, whose ``window_start`` is that of a slide, into all the windows of ``seconds`` that hold it."""
     copies = rows.withColumn("_age", F.expr(f"explode(sequence(0, {seconds - slide_seconds}, {slide_seconds}))"))
-    return copies.withColumn("window_start", F.expr("timestamp_seconds(unix_seconds(window_start) - _age)")).drop("_age")
+    start = F.expr("timestamp_seconds(unix_seconds(window_start) - _age)")
+    return copies.withColumn("window_start", start).drop("_age")
 
 
 def _rounded(numerator: str, denominator: str) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.frames import stack
 from chatgauge.functions.labels import TASKS
-from chatgauge.jobs.corpus import build_training_sets, prepare_corpus, read_chat_corpus
+from chatgauge.jobs.corpus import build_training_sets, prepare_corpus
 from chatgauge.operators import corpus
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.datasets import CHAT, EMOTION, SENTIMENT
 from chatgauge.operators.encoding import encode_labels, label_map
 from chatgauge.operators.splitting import split_rows
 from chatgauge.plans import inputs
-from chatgauge.sources.labeled_csv import read_labeled_csv, write_labeled_csv
+from chatgauge.sources.labeled_csv import empty_as_null, read_labeled_csv, write_labeled_csv
 from chatgauge.sources.storage import work_folder, write_and_read
 from chatgauge.sources.tables import read_spread, read_table
 
@@ -53,7 +53,8 @@ def chat_corpus_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_head(spark: SparkSession, data_dir: str, size: int = 13_000) -> DataFrame:
     """The first rows of the prepared corpus in file order, for experiments of a fixed size."""
-    return corpus.first_rows(read_chat_corpus(spark, data_dir), size)
+    loaded = empty_as_null(read_table(spark, data_dir, "labeled_chat"))
+    return corpus.first_rows(corpus.prepare_chat_corpus(loaded), size)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatgauge.jobs import history as upkeep
 from chatgauge.operators import audience, history
@@ -44,12 +45,15 @@ def top_viewer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the hourly signal table from the whole history in three overlapping loads, the last delivered twice."""
+    """Build the hourly signal table from the whole history in three overlapping loads, the last delivered twice.
+
+    A row's content decides its load, so every row is in exactly one, however the table is scanned.
+    """
     table = upkeep.hourly_signal_table(spark, work_folder(spark, "hourly-signals"))
-    messages = read_table(spark, data_dir, "chat_history").drop("id", "author", "message", "platform")
-    loads = list(enumerate(messages.randomSplit([1.0, 1.0, 1.0], seed=42)))
-    for number, load in [*loads, loads[-1]]:
-        upkeep.load_signals(table, load, load_id=str(number))
+    messages = read_table(spark, data_dir, "chat_history")
+    load_of_row = F.expr(f"width_bucket(hash(ts), {-(2**31)}, {2**31}, 3)")
+    for load in (1, 2, 3, 3):
+        upkeep.load_signals(table, messages.where(load_of_row == load), load_id=str(load))
     return table.read().selectExpr("video_id", "window_start AS hour_start", *READING_COLUMNS)
 
 

@@ -68,7 +68,8 @@ TOP_REQUESTS = f"""
 
 HOURLY_SIGNALS = f"""
     WITH {HISTORY}
-    SELECT video_id, {slot("ts", 3600)} AS hour_start, {readings("60")} FROM history WHERE ts IS NOT NULL GROUP BY 1, 2"""
+    SELECT video_id, {slot("ts", 3600)} AS hour_start, {readings("60")}
+    FROM history WHERE ts IS NOT NULL GROUP BY 1, 2"""
 
 REPAIRED_HISTORY = f"""
     WITH {_STORED},

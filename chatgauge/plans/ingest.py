@@ -25,9 +25,7 @@ def live_chat_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One chat message per complete item of the archived polls."""
-    return archive.flatten_pages(read_table(spark, data_dir, "chat_pages")).selectExpr(
-        "page_id", "item_no", "capture_id", "message_id", "author", "message", "ts", "platform"
-    )
+    return archive.flatten_pages(read_spread(spark, data_dir, "chat_pages"))
 
 
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:

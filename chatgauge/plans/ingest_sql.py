@@ -63,7 +63,8 @@ PAGE_CHAINS = f"""
         SELECT page_id, page_id AS first_page_id, 0::BIGINT AS depth, page_token IS NULL AS from_start
         FROM links WHERE predecessor IS NULL
         UNION ALL
-        SELECT links.page_id, first_page_id, depth + 1, from_start FROM chains JOIN links ON predecessor = chains.page_id
+        SELECT links.page_id, first_page_id, depth + 1, from_start
+        FROM chains JOIN links ON predecessor = chains.page_id
     )
     SELECT page_id, capture_id, first_page_id, depth, coalesce(from_start, false) AS from_start
     FROM links LEFT JOIN chains USING (page_id)"""

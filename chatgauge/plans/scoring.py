@@ -90,7 +90,8 @@ def classify_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
 def softmax_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forward pass's logits as probabilities, with the top class, its confidence and its name."""
     outputs, heads = (read_table(spark, data_dir, name) for name in ("model_outputs", "model_heads"))
-    return read_logits(outputs, heads).selectExpr("output_id", "probabilities", "class_index", "confidence", "predicted")
+    classified = read_logits(outputs, heads)
+    return classified.selectExpr("output_id", "probabilities", "class_index", "confidence", "predicted")
 
 
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:

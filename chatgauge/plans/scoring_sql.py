@@ -58,7 +58,8 @@ LOGIT_CLASSES = f"""
         FROM model_outputs
     )
     SELECT output_id,
-           list_transform(odds, lambda odd: if(odd / list_sum(odds) < 1e-300, 0, odd / list_sum(odds))) AS probabilities,
+           list_transform(odds, lambda odd: if(odd / list_sum(odds) < 1e-300, 0, odd / list_sum(odds)))
+               AS probabilities,
            class_index, 1 / list_sum(odds) AS confidence, {trimmed("class_name")} AS predicted
     FROM weighted LEFT JOIN model_heads USING (task, class_index)"""
 

@@ -6,7 +6,9 @@ Spark jobs. The tests compare the two. Times are returned as UTC timestamps with
 
 SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
-SIGNALS = "s1_chat_load, s2_tech_health, s3_demand_pressure, s4_backseat_pressure, s5_toxic_pressure, s6_engagement_heat"
+SIGNALS = (
+    "s1_chat_load, s2_tech_health, s3_demand_pressure, s4_backseat_pressure, s5_toxic_pressure, s6_engagement_heat"
+)
 IS_TOXIC = "toxicity IN ('aggressive_toxic', 'severe_toxic')"
 IS_ENGAGED = "interaction_type = 'reaction' OR emotion = 'excitement'"
 
@@ -83,7 +85,8 @@ def scored(texts: str) -> str:
     class_scores AS (
         SELECT text, task, token_count, class_index, label, bias::DOUBLE + coalesce(product, 0) AS score,
                exp(score) / sum(exp(score)) OVER (PARTITION BY text_no, task) AS probability
-        FROM (SELECT text, text_no, len(tokens) AS token_count, unnest(['emotion', 'toxicity', 'interaction_type']) AS task
+        FROM (SELECT text, text_no, len(tokens) AS token_count,
+                     unnest(['emotion', 'toxicity', 'interaction_type']) AS task
               FROM model_inputs)
         JOIN (SELECT *, {normal("class_name")} AS label FROM model_heads) USING (task)
         LEFT JOIN products USING (text_no, task, class_index)
@@ -128,7 +131,8 @@ DECODED = rf"""
         SELECT topic, partition_no, record_offset, {utc("arrived_at")} AS arrived_at,
                coalesce(document ->> 'id', document ->> 'message_id') AS id,
                document ->> 'video_id' AS video_id, document ->> 'author' AS author, document ->> 'message' AS message,
-               CASE WHEN regexp_matches(stamp, '\d:\d\d.*(Z|[+-]\d\d:?\d\d)$') THEN {utc("try_cast(stamp AS TIMESTAMPTZ)")}
+               CASE WHEN regexp_matches(stamp, '\d:\d\d.*(Z|[+-]\d\d:?\d\d)$')
+                        THEN {utc("try_cast(stamp AS TIMESTAMPTZ)")}
                     WHEN regexp_matches(stamp, '\d:\d\d') THEN try_cast(stamp AS TIMESTAMP) END AS ts,
                document ->> 'platform' AS platform, document IS NULL AS is_malformed
         FROM (SELECT *, document ->> 'timestamp' AS stamp FROM documents_on_wire)

@@ -74,7 +74,7 @@ def batch_signals_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_replay_signals(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The archived polls taken all the way to minute signals with toxic and viral alerts."""
-    messages = collected_messages(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "chat_pages"))
+    messages = collected_messages(read_table(spark, data_dir, "captures"), read_spread(spark, data_dir, "chat_pages"))
     minutes = signals.window_signals(inputs.served_models(spark, data_dir).label(messages))
     return minutes.drop("window_end").withColumns(
         {

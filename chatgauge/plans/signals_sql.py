@@ -52,7 +52,8 @@ ATTACK_AUTHORS = f"""
         WHERE alert = 'TOXIC ATTACK' AND {IS_TOXIC} GROUP BY e.video_id, episode_start, author
     )
     SELECT video_id, episode_start,
-           (row_number() OVER (PARTITION BY video_id, episode_start ORDER BY toxic_messages DESC, author))::INT AS place,
+           (row_number() OVER (PARTITION BY video_id, episode_start ORDER BY toxic_messages DESC, author))::INT
+               AS place,
            author, toxic_messages, first_ts, episode_toxic
     FROM authors WHERE author IS NOT NULL QUALIFY place <= 5"""
 

@@ -26,7 +26,8 @@ def _squeezed(text: str) -> str:
 
 
 def _without_links(text: str) -> str:
-    return f"regexp_replace(regexp_replace({text}, '(http|www)[^{SPACES}]+', '', 'g'), '@[{WORD_CHARACTERS}]+', '', 'g')"
+    text = f"regexp_replace({text}, '(http|www)[^{SPACES}]+', '', 'g')"
+    return f"regexp_replace({text}, '@[{WORD_CHARACTERS}]+', '', 'g')"
 
 
 def _with_emoticon_tags(text: str) -> str:

@@ -39,7 +39,7 @@ SCHEMAS = {
 
 # A scan cannot be split finer than a Parquet row group, and a task needs some input to repay its start.
 _ROW_GROUP_BYTES = 128 << 20
-_LEAST_TASK_BYTES = 128 << 10
+_LEAST_TASK_BYTES = 96 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,18 +52,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def deal_out(scan: DataFrame, tasks: int) -> DataFrame:
-    """Spread a Parquet scan evenly. Rows go by their place in the file, which spares the sort of a plain repartition."""
-    return scan.repartition(tasks, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
+def spread_tasks(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """How many tasks a table should be dealt out to before heavy work on every row, such as parsing or scoring.
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy work on every row, such as parsing, cleaning or scoring.
-
-    A table with too few row groups to occupy the cores is dealt out over them. A large table is never shuffled.
+    That only pays for a table with too few row groups to occupy the cores. For any other the answer is ``None``.
     """
-    table = read_table(spark, data_dir, name)
     size = Folder(spark, table_path(data_dir, name)).size()
     cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return deal_out(table, tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 2 else table
+    return tasks if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 2 else None
+
+
+def deal_out(scan: DataFrame, tasks: int) -> DataFrame:
+    """Spread a Parquet scan evenly. Going by place in the file spares the sort that a plain repartition does."""
+    return scan.repartition(tasks, F.xxhash64("_metadata.file_size", "_metadata.row_index"))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for heavy work on every row. A small one is dealt out to the cores; a large one never is."""
+    table, tasks = read_table(spark, data_dir, name), spread_tasks(spark, data_dir, name)
+    return deal_out(table, tasks) if tasks else table

@@ -81,7 +81,8 @@ class SignalTable:
         if self._slide_seconds < self._seconds:
             # Messages are counted once per slide, and only those counts are copied into the overlapping windows.
             per_slide = counts.groupBy(*window).agg(*summed_counts())
-            starts, counts = (in_overlapping_windows(rows, self._seconds, self._slide_seconds) for rows in (starts, per_slide))
+            counts = in_overlapping_windows(per_slide, self._seconds, self._slide_seconds)
+            starts = in_overlapping_windows(slotted, self._seconds, self._slide_seconds)
 
         periods = self._table.periods_of(starts)
         totals = (

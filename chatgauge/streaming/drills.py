@@ -13,8 +13,9 @@ from chatgauge.functions.times import DAY
 from chatgauge.models.labeler import Labeler
 from chatgauge.sources.storage import Folder, work_folder
 from chatgauge.sources.topics import FileTopics
-from chatgauge.stores.tables import Commit
-from chatgauge.streaming.live import LiveJob, LiveTables, Mirrors, run_live_job
+from chatgauge.stores.signal_table import SignalTable
+from chatgauge.stores.tables import Commit, Draft
+from chatgauge.streaming.live import LiveJob, LiveTables, run_live_job
 from chatgauge.streaming.replay import split_recording
 from chatgauge.streaming.runner import Schedule
 
@@ -26,16 +27,21 @@ class DeadSnapshotStore:
         raise ConnectionError("drill: the snapshot store is down")
 
 
-class FailsOnce:
-    """A history sink whose first write fails."""
+class FlakySignalTable:
+    """A signal history whose first write fails."""
 
-    def __init__(self) -> None:
+    def __init__(self, table: SignalTable):
+        self.has = table.has
+        self._table = table
         self._has_failed = False
 
-    def append(self, rows: DataFrame, commit: Commit) -> None:
-        if not self._has_failed:
-            self._has_failed = True
-            raise OSError(f"drill: the history write of trigger {commit.number} failed")
+    def draft(self, labelled: DataFrame, commit: Commit) -> Draft:
+        draft = self._table.draft(labelled, commit)
+        return draft if self._has_failed else replace(draft, publish=self._fail)
+
+    def _fail(self) -> None:
+        self._has_failed = True
+        raise OSError("drill: the history write failed")
 
 
 def restart_drill(recording: FileTopics, labeler: Labeler) -> LiveTables:
@@ -57,6 +63,6 @@ def sink_failure_drill(source: FileTopics, labeler: Labeler) -> LiveTables:
     """Run the live job with a dead snapshot store, and fail one signal write after its messages were stored."""
     folder = work_folder(source.spark, "sink-failure-drill")
     tables = LiveTables.under(source.spark, folder, period_seconds=DAY)
-    job = LiveJob(labeler, replace(tables, snapshots=DeadSnapshotStore()), Mirrors(signals=[FailsOnce()]))
-    job.run(source.stream(), f"{folder}/checkpoint", Schedule(restarts=1, pause_seconds=0))
+    faulty = replace(tables, snapshots=DeadSnapshotStore(), signals=FlakySignalTable(tables.signals))
+    LiveJob(labeler, faulty).run(source.stream(), f"{folder}/checkpoint", Schedule(restarts=1, pause_seconds=0))
     return tables

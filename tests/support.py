@@ -4,6 +4,7 @@ import glob
 import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatgauge.frames import small_frame
+from chatgauge.plans.catalog import QUERIES
 from chatgauge.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 3, 9, 23, 58, tzinfo=timezone.utc)
@@ -37,7 +39,8 @@ def write_rows(path, name, rows):
 
 def record(offset, message, arrived_at, topic="t", ts=None, **fields):
     """A made-up row of ``chat_wire``. Its message was scraped when it arrived, unless ``ts`` says otherwise."""
-    usual = {"message_id": f"m{offset}", "video_id": "v", "message": message, "timestamp": (ts or arrived_at).isoformat()}
+    scraped_at = (ts or arrived_at).isoformat()
+    usual = {"message_id": f"m{offset}", "video_id": "v", "message": message, "timestamp": scraped_at}
     return (topic, 0, offset, arrived_at, None, json.dumps({**usual, **fields}).encode())
 
 
@@ -80,6 +83,16 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def run_selected_queries(request, spark, data_dir):
+    """For a fixture: the future results of the queries that its selected tests name.
+
+    Small queries mostly wait on planning, so running a few at once saves much of the suite's time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value

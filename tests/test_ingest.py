@@ -120,6 +120,7 @@ def test_instants(spark):
     half_past = datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc)
     same = ["2024-03-10T02:30:00Z", "2024-03-10T02:30:00", "2024-03-10T09:30:00+07:00", "2024-03-09T23:00:00-0330"]
     same += ["2024-03-10T02:30", "2024-03-10T03:30+01", "2024-03-10T02:30:00.0000009Z"]
+    same += ["20240310T023000Z", "2024-03-10t02:30:00,0z", "2024-03-10 02:30:00+00:00"]
     unreadable = [None, "", "now", "2024", "1710037800", "02:30:00", "2024-13-45T25:61:00Z", "2024-02-30T00:00:00Z"]
     parsed = apply_to_texts(spark, parse_instant("text"), [*same, *unreadable, "2024-03-10T02:30:00.000001"])
     assert parsed == [half_past] * len(same) + [None] * len(unreadable) + [half_past.replace(microsecond=1)]

@@ -7,14 +7,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chatgauge.operators.history import HISTORY_COLUMNS
 from chatgauge.plans.catalog import QUERIES
 from chatgauge.sources.tables import SCHEMAS, table_path
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_selected_queries, run_sql
 from tests.test_queries_against_sql import EXPECTED
 
 NULLABLE = {
     "chat_wire": ["record_key", "record_value"],
-    "chat_history": ["id", "video_id", "author", "message", "ts", "platform", "emotion", "toxicity", "interaction_type"],
+    "chat_history": HISTORY_COLUMNS,
     "captures": ["video_input", "http_status", "video_response"],
     "chat_pages": ["page_token", "http_status", "body"],
     "signal_polls": ["payload"],
@@ -33,7 +34,8 @@ def altered_copy(source, target, alter):
     for name in SCHEMAS:
         if name in NULLABLE:
             original = pq.read_table(table_path(source, name))
-            pq.write_table(pa.Table.from_pylist(alter(name, original.to_pylist()), original.schema), table_path(target, name))
+            altered = pa.Table.from_pylist(alter(name, original.to_pylist()), original.schema)
+            pq.write_table(altered, table_path(target, name))
         else:
             shutil.copyfile(table_path(source, name), table_path(target, name))
     return str(target)
@@ -56,13 +58,19 @@ def dirty_dir(tiny_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tiny_dir, tmp_path_factory):
-    return altered_copy(tiny_dir, tmp_path_factory.mktemp("empty"), lambda name, rows: [])
+def dirty_results(request, spark, dirty_dir):
+    return run_selected_queries(request, spark, dirty_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tiny_dir, tmp_path_factory):
+    empty_dir = altered_copy(tiny_dir, tmp_path_factory.mktemp("empty"), lambda name, rows: [])
+    return run_selected_queries(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", TABLE_QUERIES)
-def test_dirty_tables(spark, dirty_dir, name):
-    result = QUERIES[name](spark, dirty_dir).toArrow()
+def test_dirty_tables(dirty_results, dirty_dir, name):
+    result = dirty_results[name].result()
     if name in EXPECTED:
         assert_same_rows(result, run_sql(EXPECTED[name], dirty_dir))
     else:
@@ -70,5 +78,5 @@ def test_dirty_tables(spark, dirty_dir, name):
 
 
 @pytest.mark.parametrize("name", TABLE_QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_empty_tables(empty_results, name):
+    assert empty_results[name].result().num_rows == FIXED_SIZES.get(name, 0)

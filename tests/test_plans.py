@@ -36,7 +36,15 @@ def at_scale(spark, data_dir, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    ["chat_decode", "clean_text", "token_encode", "augment_keyboard", "snapshot_read", "softmax_argmax", "train_test_split"],
+    [
+        "chat_decode",
+        "clean_text",
+        "token_encode",
+        "augment_keyboard",
+        "snapshot_read",
+        "softmax_argmax",
+        "train_test_split",
+    ],
 )
 def test_row_by_row_work_neither_shuffles_nor_leaves_the_jvm(at_scale, name):
     plan = at_scale(name)
@@ -62,7 +70,11 @@ def test_rankings_are_cut_in_every_task_before_the_shuffle(at_scale, name):
 
 @pytest.mark.parametrize(
     ("name", "costly"),
-    [("snapshot_read", "StructField(documents"), ("chat_pages_flatten", "StructField(documents"), ("top_viewer_requests", "http|www")],
+    [
+        ("snapshot_read", "StructField(documents"),
+        ("chat_pages_flatten", "StructField(documents"),
+        ("top_viewer_requests", "http|www"),
+    ],
 )
 def test_filters_do_not_repeat_costly_expressions(at_scale, name, costly):
     assert at_scale(name).count(costly) == 1

@@ -13,8 +13,7 @@ from chatgauge.plans import (
     signals_sql,
     text_sql,
 )
-from chatgauge.plans.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_selected_queries, run_sql
 
 EXPECTED = {
     "video_id_resolve": ingest_sql.VIDEO_IDS,
@@ -100,8 +99,13 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected_queries(request, spark, data_dir)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_sql(spark, data_dir, name):
+def test_query_matches_sql(results, data_dir, name):
     expected = run_sql(EXPECTED[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)

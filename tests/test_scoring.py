@@ -41,7 +41,8 @@ def test_softmax_and_losses_stay_finite_for_huge_logits(spark):
 
 
 def test_ties_go_to_the_first_class_and_unknown_tasks_to_null(spark):
-    heads = table(spark, "model_heads", [("t", 1, "B\r", [1.0], 0.5), ("t", 2, "C", [1.0], 0.5), ("t", 0, "A", [9.0], 0.0)])
+    classes = [("t", 1, "B\r", [1.0], 0.5), ("t", 2, "C", [1.0], 0.5), ("t", 0, "A", [9.0], 0.0)]
+    heads = table(spark, "model_heads", classes)
     rows = [("t", [0.0], [1.0, 3.0, 3.0]), ("unknown", [0.0], [1.0])]
     outputs = small_frame(spark, rows, "task string, sentence_vector array<double>, logits array<float>")
     assert tuples_of(apply_heads(outputs, heads), "class_index", "predicted") == [(None, None), (1, "B")]
@@ -51,7 +52,8 @@ def test_ties_go_to_the_first_class_and_unknown_tasks_to_null(spark):
 def test_hand_worked_metrics(spark):
     pairs = [(0, 0), (0, 0), (0, 1), (1, 1), (2, 1), (None, 0), (-100, 0), (4, 0)]
     rows = [(label, [float(index == predicted) for index in range(4)]) for label, predicted in pairs]
-    tallies = metrics.class_tallies(labelled_examples(small_frame(spark, rows, "label_index int, logits array<float>")), [])
+    outputs = small_frame(spark, rows, "label_index int, logits array<float>")
+    tallies = metrics.class_tallies(labelled_examples(outputs), [])
     assert tuples_of(metrics.overall_scores(tallies, []), "*") == [(5, 60, 43.33, 58, 60)]
     report = metrics.class_report(tallies, spark.range(4).toDF("label"), [])
     assert tuples_of(report, "label", "precision_score", "recall_score", "f1_score") == [
@@ -79,7 +81,8 @@ def test_labels_of_odd_messages(spark, max_broadcast_values):
 
 
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_labels_and_errors(spark, data_dir):
-    tokens, heads, chat = (read_table(spark, data_dir, name) for name in ("model_tokens", "model_heads", "labeled_chat"))
+    tokens, heads = (read_table(spark, data_dir, name) for name in ("model_tokens", "model_heads"))
+    chat = read_table(spark, data_dir, "labeled_chat")
     messages = chat.union(table(spark, "labeled_chat", [(-1, "x " * 513, None, None, None)]))
     joined = StoredModels(tokens, heads, truncate=False, max_broadcast_values=100).label(messages)
     assert_same_rows(joined, StoredModels(tokens, heads, truncate=False).label(messages))

@@ -1,5 +1,7 @@
 """Signals, alerts, episodes and snapshots on hand-worked cases. All rows and payloads are made up."""
 
+import math
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -73,7 +75,7 @@ def test_a_signal_alerts_only_strictly_above_its_threshold(spark):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"s1_chat_load": 100.5}, {"s2_tech_health": 1.01}, {"s5_toxic_pressure": -1}, {"s6_engagement_heat": float("nan")}],
+    [{"s1_chat_load": 100.5}, {"s2_tech_health": 1.01}, {"s5_toxic_pressure": -1}, {"s6_engagement_heat": math.nan}],
 )
 def test_thresholds_outside_their_range_are_rejected(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
@@ -93,6 +95,19 @@ def test_episodes_cross_midnight_and_end_at_quiet_or_silent_minutes(spark):
     ]
 
 
+def test_episodes_equal_a_walk_over_the_minutes_of_many_days(spark):
+    chooser, minute, runs = random.Random(11), 2, []
+    for length in [1440, 3 * 1440, *chooser.choices([1, 2, 50, 700, 1500], k=30)]:
+        runs.append({minute + step: chooser.randrange(6, 40) for step in range(length)})
+        minute += length + chooser.choice([1, 2, 900])
+    rows = [("v", at(minute), float(value), 0.0) for run in runs for minute, value in run.items()]
+    schema = "video_id string, window_start timestamp, s5_toxic_pressure double, s6_engagement_heat double"
+    assert tuples_of(episodes.alert_episodes(small_frame(spark, rows, schema)), "*") == [
+        ("v", "TOXIC ATTACK", at(min(run)), at(max(run) + 1), len(run), max(run.values()), at(max(run, key=run.get)))
+        for run in runs
+    ]
+
+
 def test_attack_authors_count_unnamed_authors_only_in_the_total(spark):
     first = [messages(2, 0, TOXIC, None, author) for author in ("b", "Z", None)]
     rows = history(spark, *first, messages(6, 1, TOXIC, None, "c"), messages(9, 5, TOXIC, None, None))
@@ -133,7 +148,8 @@ def test_snapshots_read_missing_and_mistyped_numbers_as_zero(spark):
         "{}",
         '{"total_messages": 2.5, "S1_Chat_Load": "7", "S2_Tech_Health": [1], "S6_Engagement_Heat": 3, "timestamp": 5}',
         '{"total_messages": 4, "S1_Chat_Load": "NaN", "s2_tech_health": 0.5, "S6_Engagement_Heat": 1e-2}',
-        '{"total_messages": 99999999999999999999, "S1_Chat_Load": true, "S2_Tech_Health": "", "S6_Engagement_Heat": {}}',
+        '{"total_messages": 99999999999999999999, "S1_Chat_Load": true, "S2_Tech_Health": "",'
+        ' "S6_Engagement_Heat": {}}',
         *[None, "", "[]", '{"total_messages": 4, "S1_Chat_Load": 34.', '{"total_messages": "4"'],
     ]
     polls = table(spark, "signal_polls", [(number, "k", at(), payload) for number, payload in enumerate(payloads)])

@@ -119,8 +119,16 @@ def test_database_rows_carry_their_commit(spark, monkeypatch):
 def test_kafka_topics_speak_the_connector_s_columns_and_options(spark, monkeypatch):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     seen = {}
-    monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: seen.update(options) or empty_frame(spark, connector))
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: seen.update(options, sent=writer._df.columns))
+
+    def load(reader, **options):
+        seen.update(options)
+        return empty_frame(spark, connector)
+
+    def save(writer, **options):
+        seen.update(options, sent=writer._df.columns)
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
     topics = KafkaTopics(spark, "broker.invalid:9092", records_per_trigger=16)
     assert topics.stream(["a", "b"]).dtypes == empty_frame(spark, SCHEMAS["chat_wire"]).dtypes
     reading = {"subscribe": "a,b", "startingOffsets": "earliest", "failOnDataLoss": False, "maxOffsetsPerTrigger": 16}

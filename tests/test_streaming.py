@@ -2,6 +2,7 @@
 
 import json
 import os
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from chatgauge.stores.signal_table import SignalTable
 from chatgauge.stores.tables import AppendTable
 from chatgauge.streaming import monitoring, windows
 from chatgauge.streaming.dedup import FirstArrivals
-from chatgauge.streaming.drills import DeadSnapshotStore, FailsOnce
+from chatgauge.streaming.drills import DeadSnapshotStore
 from chatgauge.streaming.live import LiveTables, Mirrors, run_live_job
 from chatgauge.streaming.replay import replay
 from chatgauge.streaming.runner import Schedule, run_stream
@@ -96,7 +97,8 @@ def test_idle_restarts_other_topics_and_redone_triggers_write_nothing(feed, keyw
 
 def test_a_failed_history_write_is_redone_without_duplicates(spark, feed, keyword_models, caplog):
     feed.add(record(0, "a", at()), record(1, "b", at()))
-    mirrors = Mirrors(snapshots=[DeadSnapshotStore()], signals=[FailsOnce()])
+    database = Mock(**{"append.side_effect": [OSError("made-up history write error"), None]})
+    mirrors = Mirrors(snapshots=[DeadSnapshotStore()], signals=[database])
     with pytest.raises(StreamingQueryException, match="history write"):
         feed.run_live_job(keyword_models, mirrors=mirrors)
     tables = LiveTables.under(spark, feed.output)
@@ -105,6 +107,7 @@ def test_a_failed_history_write_is_redone_without_duplicates(spark, feed, keywor
     feed.run_live_job(keyword_models, mirrors=mirrors)
     assert tuples_of(tables.messages.read(), "record_offset") == [(0,), (1,)]
     assert tuples_of(tables.signals.read(), "total_messages") == [(2,)]
+    assert_same_rows(database.append.call_args.args[0], tables.signals.read())
 
 
 def test_restarts_are_counted_per_trigger_and_a_paced_query_stops_cleanly(spark, feed):
@@ -148,7 +151,8 @@ def test_sliding_windows_reach_back_into_the_previous_period(spark, feed, keywor
 
 def test_later_records_extend_raise_and_join_episodes_across_midnight(spark, feed, keyword_models):
     def track(*toxic_per_minute):
-        feed.add(*(record(0, "noob", at(minute)) for minute, count in enumerate(toxic_per_minute) for _ in range(count)))
+        times = [at(minute) for minute, count in enumerate(toxic_per_minute) for _ in range(count)]
+        feed.add(*(record(offset, "noob", time) for offset, time in enumerate(times)))
         minutes = SignalTable(spark, f"{feed.output}/minutes", ["video_id"], MINUTE)
         episodes = EpisodeTable(spark, f"{feed.output}/episodes")
         windows.track_alert_episodes(feed.topics.stream(), keyword_models, minutes, episodes, feed.checkpoint)
@@ -163,8 +167,9 @@ def test_later_records_extend_raise_and_join_episodes_across_midnight(spark, fee
 
 def test_the_earliest_arrival_wins_in_whatever_trigger_it_is_read(spark, feed):
     nameless = [record(offset, "same", at(), message_id=None) for offset in (10, 11, 12)]
-    feed.add(record(0, "a", at(days=9), message_id="m"), record(1, "a", at(), message_id="n", video_id=None), *nameless[:2])
-    feed.add(record(2, "a", at(1), "z", message_id="m"), record(3, "a", at(1), message_id="n", video_id=None), nameless[2])
+    videoless = [record(offset, "a", at(offset), message_id="n", video_id=None) for offset in (1, 3)]
+    feed.add(record(0, "a", at(days=9), message_id="m"), videoless[0], *nameless[:2])
+    feed.add(record(2, "a", at(1), "z", message_id="m"), videoless[1], nameless[2])
     kept = FirstArrivals(spark, feed.output)
     kept.track(feed.topics.stream(), feed.checkpoint)
     feed.forget_last_commit()

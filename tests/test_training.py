@@ -39,10 +39,13 @@ def lead_over_majority(pairs):
     return (hits - max(Counter(label for label, _ in pairs).values())) / len(pairs)
 
 
-def test_classifier_beats_the_majority_and_predicts_the_same_after_reloading(spark, datasets, tmp_path):
+def test_classifier_beats_the_majority_and_scores_alike_when_reloaded_and_joined(
+    spark, datasets, tmp_path, monkeypatch
+):
     predicted = training.train_and_predict(datasets["chat"], str(tmp_path))
     assert lead_over_majority(tuples_of(predicted.where(IS_TEST), "label", "predicted")) > 0.2
     assert predicted.where("confidence > 0 AND confidence <= 1").count() == datasets["chat"].count()
+    monkeypatch.setattr("chatgauge.models.token_vectors.MAX_BROADCAST_VALUES", 10)
     scorer = combined_scorer(spark, {"saved": TextClassifier.load(spark, str(tmp_path))})
     again = scorer.score(datasets["chat"], text_features()).select("row_id", scorer["saved"].label.alias("predicted"))
     assert_same_rows(again, predicted.select("row_id", "predicted"))
