@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import difflib
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+import signal
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from chatgauge.functions.links import VideoSite
@@ -15,7 +18,7 @@ from chatgauge.jobs import corpus, experiments, ingest, training
 from chatgauge.models.classifier import TrainedModels
 from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS
 from chatgauge.models.exported import ExportedModels
-from chatgauge.models.labeler import Labeler
+from chatgauge.models.labeler import Labeler, ModelLoadError
 from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.datasets import DATASETS
 from chatgauge.operators.signals import SIGNAL_COLUMNS
@@ -80,6 +83,10 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _live(spark: SparkSession, options: Namespace) -> None:
     """Label the chat topics and keep snapshots, message history and signal history."""
+    schedule = Schedule(None if options.drain else max(options.batch_seconds, 1), options.restarts)
+    if not options.drain:
+        for interruption in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(interruption, lambda *_: schedule.stop.set())
     run_live_job(
         _topics(spark, options, options.per_trigger),
         _labeler(spark, options),
@@ -87,7 +94,7 @@ def _live(spark: SparkSession, options: Namespace) -> None:
         options.checkpoint,
         options.topics,
         options.batch_seconds,
-        Schedule(None if options.drain else max(options.batch_seconds, 1), options.restarts),
+        schedule,
         _mirrors(options),
     )
 
@@ -97,6 +104,8 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     thresholds = Thresholds(*(getattr(options, name) for name in SIGNAL_COLUMNS))
     if options.live_output:
         snapshots = LiveTables.under(spark, options.live_output).snapshots.read()
+        if snapshots.isEmpty():
+            raise ValueError(f"no live job has stored a snapshot under {options.live_output} yet")
         tiles = dashboard_tiles(decode_snapshots(snapshots), "batch_start", thresholds)
     else:
         tiles = dashboard_status(spark, options.data, thresholds)
@@ -111,7 +120,7 @@ def _prepare_corpus(spark: SparkSession, options: Namespace) -> None:
 
 def _training_sets(spark: SparkSession, options: Namespace) -> None:
     """Write encoded train and test sets with their label maps."""
-    corpus.build_training_sets(spark, options.data, options.output, options.datasets)
+    corpus.build_training_sets(spark, options.data, options.output, options.datasets, options.tokenizer)
 
 
 def _compare(spark: SparkSession, options: Namespace) -> None:
@@ -127,6 +136,13 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training.train_labelers(chat, read_table(spark, options.data, "lexicon"), options.output, options.design)
 
 
+def _query_name(name: str) -> str:
+    if name not in QUERIES:
+        closest = difflib.get_close_matches(name, QUERIES, cutoff=0)
+        raise ArgumentTypeError(f"there is no query {name!r}; the closest are {', '.join(closest)}")
+    return name
+
+
 def _add_topic_options(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
@@ -165,7 +181,7 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     query = command("query", _query, "--data")
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("name", type=_query_name)
     query.add_argument("--output", metavar="PATH")
 
     publish = command("ingest", _ingest, "--data")
@@ -187,6 +203,7 @@ def build_parser() -> ArgumentParser:
     prepare.add_argument("--crlf", action="store_true", help="rows end with a carriage return and a line feed")
 
     training_sets = command("training-sets", _training_sets, "--data", "--output")
+    training_sets.add_argument("--tokenizer", metavar="PATH", help="a tokenizer.json to use instead of model_tokens")
     compare = command("compare", _compare, "--data", "--output")
     compare.add_argument("--designs", nargs="+", choices=DESIGNS, default=list(DESIGNS))
     command("train", _train, "--data", "--output").add_argument("--design", choices=DESIGNS, default=DEFAULT_DESIGN)
@@ -200,11 +217,14 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        print("".join(f"{name:28}{query.__doc__.splitlines()[0]}\n" for name, query in QUERIES.items()), end="")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chatgauge").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(f"chatgauge {options.command}"), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(f"chatgauge {options.command}"), options)
+    except (AnalysisException, ModelLoadError, ValueError) as error:
+        parser.exit(1, f"chatgauge {options.command}: {error}\n")

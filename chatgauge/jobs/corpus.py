@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatgauge.frames import stack
 from chatgauge.functions.labels import TASKS
+from chatgauge.models.subwords import encode_subwords
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.corpus import label_distribution, prepare_chat_corpus
 from chatgauge.operators.datasets import CHAT, DATASETS, Dataset
@@ -53,7 +54,7 @@ def split_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     datasets = [DATASETS[name] for name in dict.fromkeys(names)]
     rows = stack(_labelled_rows(spark, data_dir, dataset) for dataset in datasets)
     lexicon = load_lexicon(read_table(spark, data_dir, "lexicon"))
-    cleaned = materialize(clean_text(rows, lexicon, "text").drop("text"), "cleaned-datasets")
+    cleaned = materialize(clean_text(rows, lexicon, "text").drop("text"), "cleaned-datasets", "dataset")
 
     def split(dataset: Dataset) -> DataFrame:
         own = cleaned.where(F.col("dataset") == dataset.name)
@@ -65,12 +66,22 @@ def split_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
 
 
 def build_training_sets(
-    spark: SparkSession, data_dir: str, output: str, names: Sequence[str] = tuple(DATASETS)
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    names: Sequence[str] = tuple(DATASETS),
+    tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Write ``label_maps`` and ``sets``, the latter with a folder of encoded rows per dataset and split."""
+    """Write ``label_maps`` and ``sets``, the latter with a folder of encoded rows per dataset and split.
+
+    Text is encoded with the served models' vocabulary, or with a subword tokenizer if its file is given.
+    """
     rows = stack(split_datasets(spark, data_dir, names).values())
     labels = write_and_read(label_map(rows), f"{output}/label_maps")
-    vocabulary = load_vocabulary(read_table(spark, data_dir, "model_tokens"))
     columns = ["dataset", "row_id", "split_name", "label", "label_id", "cleaned"]
-    encoded = encode_tokens(rows.join(labels, ["dataset", "label"]).select(columns), vocabulary)
+    numbered = rows.join(labels, ["dataset", "label"]).select(columns)
+    if tokenizer_file:
+        encoded = encode_subwords(numbered, tokenizer_file)
+    else:
+        encoded = encode_tokens(numbered, load_vocabulary(read_table(spark, data_dir, "model_tokens")))
     return write_and_read(encoded, f"{output}/sets", "dataset", "split_name")

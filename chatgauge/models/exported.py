@@ -24,11 +24,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from chatgauge.functions.labels import FALLBACK_LABELS, TASKS, normalize_label
 from chatgauge.models.labeler import MAX_TOKENS, ModelLoadError, isolate_failures
+from chatgauge.models.subwords import load_tokenizer
 
 # The classes of the interaction model, in the order of its logits.
 INTERACTION_LABELS = ("technical_issue", "performance_feedback", "viewer_request", "reaction", "other")
-# Padding tokens of the common tokenizer families.
-_PADDING_TOKENS = ("<pad>", "[PAD]")
 _RESULT_FIELDS = (*TASKS, "inference_error")
 _ROWS_PER_CALL = 10_000
 
@@ -48,12 +47,7 @@ class _TextNetwork:
     """A subword tokenizer and the network that reads its ids."""
 
     def __init__(self, folder: Path):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
-        self._tokenizer.enable_truncation(MAX_TOKENS)
-        padding_ids = (self._tokenizer.token_to_id(token) for token in _PADDING_TOKENS)
-        self._tokenizer.enable_padding(pad_id=next((found for found in padding_ids if found is not None), 0))
+        self._tokenizer = load_tokenizer((folder / "tokenizer.json").read_bytes(), MAX_TOKENS)
         self._session = _open_session(folder / "model.onnx")
 
     def run(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

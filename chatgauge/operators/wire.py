@@ -24,7 +24,7 @@ _LAG = "unix_micros(arrived_at) - unix_micros(ts)"
 
 
 def encode_records(messages: DataFrame) -> DataFrame:
-    """Replace the six message columns by ``record_key`` and ``record_value``.
+    """Add ``record_key`` and ``record_value``, made from the six message columns.
 
     The key is the video id, which keeps a video's messages in order on the topic.
     """
@@ -34,7 +34,7 @@ def encode_records(messages: DataFrame) -> DataFrame:
             "record_key": F.expr("cast(nullif(video_id, '') AS binary)"),
             "record_value": F.to_json(fields, _JSON_STYLE).cast("binary"),
         }
-    ).drop(*MESSAGE_COLUMNS)
+    )
 
 
 def decode_records(records: DataFrame, keep_bytes: bool = False) -> DataFrame:
@@ -112,7 +112,7 @@ def fault_summary(faults: DataFrame) -> DataFrame:
 def lag_percentiles(decoded: DataFrame, goal_seconds: int = LATENCY_GOAL_SECONDS) -> DataFrame:
     """Per topic, the median and tail of the microseconds from scrape to arrival, and how often the goal was met.
 
-    Every task sends one fixed-size sketch per topic, with a rank error of 1 in 10,000.
+    Every task sends one fixed-size sketch per topic, with a rank error of 1 in 2,000.
     """
     return (
         decoded.selectExpr("topic", f"{_LAG} AS lag")
@@ -120,7 +120,7 @@ def lag_percentiles(decoded: DataFrame, goal_seconds: int = LATENCY_GOAL_SECONDS
         .agg(
             F.expr("count(lag) AS record_count"),
             F.expr(f"count_if(lag < {goal_seconds * MICROS}) AS under_goal"),
-            F.expr("approx_percentile(lag, array(0.5, 0.95, 0.99), 10000) AS lags"),
+            F.expr("approx_percentile(lag, array(0.5, 0.95, 0.99), 2000) AS lags"),
         )
         .where("record_count > 0")
         .selectExpr("* EXCEPT (lags)", "lags[0] AS lag_p50", "lags[1] AS lag_p95", "lags[2] AS lag_p99")

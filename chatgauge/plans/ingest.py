@@ -30,7 +30,7 @@ def chat_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived page's place in its capture's polling order, which exposes breaks in the archive."""
-    return chain_order(read_table(spark, data_dir, "chat_pages"))
+    return chain_order(read_spread(spark, data_dir, "chat_pages"))
 
 
 def _read_back(topics: FileTopics) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatgauge.functions import text as steps
 from chatgauge.functions.augment import add_typos, delete_words
 from chatgauge.functions.slang import tag_slang
+from chatgauge.models.subwords import encode_subwords
 from chatgauge.operators import cleaning
 from chatgauge.operators.encoding import encode_tokens, load_vocabulary
 from chatgauge.plans import inputs
@@ -91,6 +94,15 @@ def token_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_tokens(clean_text(spark, data_dir), vocabulary).drop("cleaned")
 
 
+def subword_encode(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Cleaned messages as 128 subword ids with an attention mask, for training a transformer elsewhere.
+
+    The default tokenizer is the byte-level one in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or f"{os.environ.get('TOKENIZER_DIR', data_dir)}/byte_bpe_50k.json"
+    return encode_subwords(clean_text(spark, data_dir), tokenizer_file).drop("cleaned")
+
+
 def augment_keyboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned messages beside a copy with neighbouring-key typos."""
     lexicon = inputs.lexicon(spark, data_dir)

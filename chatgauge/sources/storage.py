@@ -32,13 +32,13 @@ def write_and_read(frame: DataFrame, path: str, *partition_by: str) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Cut the lineage with a table in a work folder.
 
     The table outlives any executor, later passes read only the columns they need, and Catalyst knows its real size
     when it decides whether to broadcast it.
     """
-    return write_and_read(frame, work_folder(frame.sparkSession, purpose))
+    return write_and_read(frame, work_folder(frame.sparkSession, purpose), *partition_by)
 
 
 class Folder:
@@ -82,7 +82,7 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Write a small new file that readers see either whole or not at all."""
-        draft = self.draft_name()
+        draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._child(draft), False)
         try:
             stream.write(content)
@@ -92,8 +92,8 @@ class Folder:
 
     @staticmethod
     def draft_name() -> str:
-        """A new name that Spark's readers skip."""
-        return f"_draft-{uuid.uuid4().hex}"
+        """A name for a new subfolder that readers of this folder skip."""
+        return f"_drafts/{uuid.uuid4().hex}"
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must be free."""

@@ -33,12 +33,15 @@ class FileTopics:
     files_per_trigger: int = 1_000
 
     def publish(self, records: DataFrame) -> None:
-        """Write a new folder. Records are stored by topic, so a reader of one topic skips the others' pages."""
+        """Write a new folder. Records are stored by topic, so a reader of one topic skips the others' pages.
+
+        A record arrives at its message's ``ts``, so the live job sees a replayed chat at its original pace.
+        """
         records.sortWithinPartitions("topic").selectExpr(
             "topic",
             "spark_partition_id() AS partition_no",
             "monotonically_increasing_id() AS record_offset",
-            "current_timestamp() AS arrived_at",
+            "coalesce(ts, current_timestamp()) AS arrived_at",
             "record_key",
             "record_value",
         ).write.parquet(self.path)

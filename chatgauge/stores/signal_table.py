@@ -8,14 +8,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.functions.times import HOUR, MINUTE, slot_start
+from chatgauge.functions.times import HOUR, MINUTE, seconds_later, slot_start
 from chatgauge.operators.signals import (
     COUNT_COLUMNS,
+    READING_COLUMNS,
     SIGNAL_COLUMNS,
     in_overlapping_windows,
     summed_counts,
     unit_counts,
-    window_readings,
     with_signals,
 )
 from chatgauge.stores.tables import Commit, Draft, MergeTable
@@ -49,12 +49,14 @@ class SignalTable:
             raise ValueError("a window must last a whole number of slides, each of at least a second")
         columns = [
             *(f"{key} string" for key in keys),
-            "window_start timestamp",
+            "window_start timestamp, window_end timestamp",
             *(f"{count} bigint" for count in COUNT_COLUMNS),
             *(f"{signal} double" for signal in SIGNAL_COLUMNS),
             "changed boolean",
         ]
-        self._table = MergeTable(spark, path, ", ".join(columns), "window_start", period_seconds)
+        meaning = f"windows of {seconds} s of {time_column} every {self._slide_seconds} s per {', '.join(keys)}"
+        self._table = MergeTable(spark, path, ", ".join(columns), "window_start", period_seconds, meaning)
+        self._published = [*keys, "window_start", "window_end", *READING_COLUMNS]
 
     def has(self, commit: Commit) -> bool:
         """Whether this commit's messages have been added."""
@@ -62,7 +64,7 @@ class SignalTable:
 
     def read(self) -> DataFrame:
         """The current signal rows."""
-        return window_readings(self._table.read(), self._keys, self._seconds)
+        return self._table.read().selectExpr(*self._published)
 
     def add(self, labelled: DataFrame, commit: Commit) -> None:
         """Count labelled messages into their windows, unless this commit was added before."""
@@ -91,6 +93,7 @@ class SignalTable:
             .union(counts.selectExpr("*", "true AS changed"))
             .groupBy(*window)
             .agg(*summed_counts(), F.expr("bool_or(changed) AS changed"))
+            .withColumn("window_end", seconds_later("window_start", self._seconds))
         )
         merged = self._table.draft(periods, with_signals(totals, Fraction(self._seconds, MINUTE)), commit)
-        return Draft(lambda: window_readings(merged.read().where("changed"), self._keys, self._seconds), merged.publish)
+        return Draft(lambda: merged.read().where("changed").selectExpr(*self._published), merged.publish)

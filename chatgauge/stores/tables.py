@@ -98,6 +98,7 @@ class _Version:
     """The state of a :class:`MergeTable`: each writer's last commit, and the folder that holds each period."""
 
     period_seconds: int
+    meaning: str
     number: int = 0
     commits: dict[str, int] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
@@ -111,8 +112,9 @@ class MergeTable:
     """A table whose rows can change. It is cut into periods of time, and a commit rewrites only those it touches.
 
     The cost of a commit therefore follows the span of time that it covers, not the age of the table.
-    ``period_seconds`` only applies to a new table. Superseded files stay for ``retained`` commits, so that readers
-    who started on them can finish; after that the object that wrote them removes them.
+    ``period_seconds`` only applies to a new table. ``meaning`` says what a row stands for, and a writer that means
+    something else is refused. Superseded files stay for ``retained`` commits, so that readers who started on them
+    can finish; after that the object that wrote them removes them.
     """
 
     def __init__(
@@ -122,6 +124,7 @@ class MergeTable:
         schema: str,
         time_column: str | None = None,
         period_seconds: int = HOUR,
+        meaning: str = "",
         retained: int = 150,
     ):
         self._spark = spark
@@ -129,7 +132,7 @@ class MergeTable:
         self._versions = Folder(spark, f"{path}/versions")
         self._schema = StructType.fromDDL(schema)
         self._time_column = time_column or "NULL"
-        self._blank = _Version(period_seconds)
+        self._blank = _Version(period_seconds, meaning)
         self._retained = retained
         self._own_versions: deque[_Version] = deque()
         self._own_folders: set[str] = set()
@@ -163,6 +166,8 @@ class MergeTable:
         if self.has(commit):
             raise ValueError(f"{commit} is already part of the table")
         before = self._current()
+        if before.meaning != self._blank.meaning:
+            raise ValueError(f"the table holds {before.meaning}, not {self._blank.meaning}")
         folder = f"{before.number + 1:012d}-{uuid.uuid4().hex}"
         filed = rows.selectExpr(*self._schema.names, self._period(before))
         if len(periods) > _MAX_FILES_PER_TASK:
@@ -175,7 +180,7 @@ class MergeTable:
         if kept.keys() & written.keys():
             raise ValueError("some rows fall in stored periods that are not being replaced")
         commits = before.commits | {commit.writer: commit.number}
-        after = _Version(before.period_seconds, before.number + 1, commits, kept | written)
+        after = _Version(before.period_seconds, before.meaning, before.number + 1, commits, kept | written)
         return Draft(lambda: self._scan(written), lambda: self._publish(after, folder))
 
     def _current(self) -> _Version:

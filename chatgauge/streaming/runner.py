@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import time
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ TriggerHandler = Callable[[DataFrame, Commit], None]
 
 @dataclass(frozen=True)
 class Schedule:
-    """Trigger every ``interval_seconds`` until interrupted, or, without an interval, drain what is there and stop.
+    """Trigger every ``interval_seconds`` until ``stop`` is set, or, without an interval, drain what is there.
 
     A failed query is started again from its checkpoint, which redoes the failed trigger. That happens up to
     ``restarts`` times in a row, each after ``pause_seconds``.
@@ -28,6 +28,7 @@ class Schedule:
     interval_seconds: int | None = None
     restarts: int = 0
     pause_seconds: float = 5.0
+    stop: threading.Event = field(default_factory=threading.Event)
 
     @property
     def trigger(self) -> dict[str, object]:
@@ -72,11 +73,12 @@ def run_stream(
         handle(batch, Commit(query_id, number))
 
     writer = stream.writeStream.foreachBatch(on_trigger).outputMode(output_mode).trigger(**schedule.trigger)
-    while True:
+    while not schedule.stop.is_set():
         query = writer.start(checkpointLocation=checkpoint)
         try:
-            query.awaitTermination()
-            return
+            while not schedule.stop.is_set():
+                if query.awaitTermination(timeout=1):
+                    return
         except StreamingQueryException:
             failures += 1
             if failures > schedule.restarts:
@@ -84,4 +86,4 @@ def run_stream(
             logger.warning("the stream failed and starts again from %s", checkpoint, exc_info=True)
         finally:
             query.stop()
-        time.sleep(schedule.pause_seconds)
+        schedule.stop.wait(schedule.pause_seconds)

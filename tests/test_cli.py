@@ -39,9 +39,19 @@ def test_from_archive_and_hand_labels_to_the_dashboard(spark, tiny_dir, tmp_path
     assert "High Load" in capsys.readouterr().out
 
 
-def test_the_dashboard_rejects_a_threshold_out_of_range(tiny_dir):
-    with pytest.raises(ValueError, match="s2_tech_health"):
-        run(f"dashboard --data {tiny_dir} --s2 10")
+@pytest.mark.parametrize(
+    ("line", "explanation"),
+    [
+        ("dashboard --data {folder} --s2 10", "s2_tech_health must lie between 0 and 1"),
+        ("dashboard --live-output {folder}", "no live job has stored a snapshot"),
+        ("query alert_episode --data {folder}", "the closest are alert_episodes"),
+        ("query alert_episodes --data {folder}", "chat_history.parquet"),
+    ],
+)
+def test_mistakes_fail_with_an_explanation(tmp_path, capsys, line, explanation):
+    with pytest.raises(SystemExit) as stopped:
+        run(line.format(folder=tmp_path))
+    assert stopped.value.code != 0 and explanation in capsys.readouterr().err
 
 
 def test_corpus_commands(spark, tiny_dir, tmp_path, capsys):

@@ -27,7 +27,8 @@ NULLABLE = {
 MAY_REPEAT = ("chat_history", "chat_pages")
 # The queries that return rows whatever their input.
 FIXED_SIZES = {"threshold_sweep": 126, "train_focal_loss": 7, "train_with_augmentation": 4, "compare_models": 9}
-TABLE_QUERIES = [name for name in QUERIES if name != "label_with_exported_models"]
+# The queries that need no model files besides the tables.
+TABLE_QUERIES = [name for name in QUERIES if name not in ("label_with_exported_models", "subword_encode")]
 
 
 def altered_copy(source, target, alter):

@@ -95,6 +95,17 @@ def test_idle_restarts_other_topics_and_redone_triggers_write_nothing(feed, keyw
         assert files_under(feed.output) == written
 
 
+def test_the_batch_length_of_an_existing_history_cannot_change(spark, feed, keyword_models):
+    feed.add(record(0, "a", at()))
+    feed.run_live_job(keyword_models, batch_seconds=10)
+    feed.add(record(1, "a", at()))
+    with pytest.raises(StreamingQueryException, match="holds windows of 10 s"):
+        feed.run_live_job(keyword_models)
+    tables = LiveTables.under(spark, feed.output)
+    assert tuples_of(tables.signals.read(), "window_end", "s1_chat_load") == [(at(seconds=10), 6)]
+    assert tables.messages.read().count() == 1
+
+
 def test_a_failed_history_write_is_redone_without_duplicates(spark, feed, keyword_models, caplog):
     feed.add(record(0, "a", at()), record(1, "b", at()))
     database = Mock(**{"append.side_effect": [OSError("made-up history write error"), None]})
@@ -110,7 +121,7 @@ def test_a_failed_history_write_is_redone_without_duplicates(spark, feed, keywor
     assert_same_rows(database.append.call_args.args[0], tables.signals.read())
 
 
-def test_restarts_are_counted_per_trigger_and_a_paced_query_stops_cleanly(spark, feed):
+def test_restarts_are_counted_per_trigger(spark, feed):
     for offset in range(3):
         feed.add(record(offset, "a", at()))
     attempts = []
@@ -127,6 +138,13 @@ def test_restarts_are_counted_per_trigger_and_a_paced_query_stops_cleanly(spark,
     assert spark.streams.active == []
 
 
+def test_a_paced_query_runs_until_it_is_told_to_stop(spark, feed):
+    feed.add(record(0, "a", at()))
+    schedule = Schedule(interval_seconds=1)
+    run_stream(feed.topics.stream(), lambda batch, commit: schedule.stop.set(), feed.checkpoint, schedule)
+    assert spark.streams.active == []
+
+
 def test_lateness_is_judged_per_record_even_after_a_time_far_in_the_future(spark, feed, keyword_models):
     feed.add(record(0, "a", at(0), ts=at(days=400)), record(1, "a", at(2), ts=at(0)))
     feed.add(record(2, "a", at(0)), record(3, "a", at(2, 0.000001), ts=at(0)), record(4, "a", at(), timestamp="soon"))
