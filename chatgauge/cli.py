@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from chatgauge.functions.links import VideoSite
+from chatgauge.functions.times import HOUR
 from chatgauge.jobs import corpus, experiments, ingest, training
 from chatgauge.models.classifier import TrainedModels
 from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS
@@ -96,6 +97,7 @@ def _live(spark: SparkSession, options: Namespace) -> None:
         options.batch_seconds,
         schedule,
         _mirrors(options),
+        options.period_seconds,
     )
 
 
@@ -158,6 +160,7 @@ def _add_live_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--topics", nargs="+", help="default: all")
     parser.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS)
+    parser.add_argument("--period-seconds", type=int, default=HOUR, help="span of signal history rewritten at a time")
     parser.add_argument("--per-trigger", type=int, help="most Kafka records, or files, to read in one trigger")
     parser.add_argument("--drain", action="store_true", help="stop once the topics are read to their end")
     parser.add_argument("--restarts", type=int, default=3, help="how often to redo a failing trigger")

@@ -59,6 +59,14 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
     return table.to_pylist()
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a join side for broadcast once a count has shown it to be small; otherwise leave it to be shuffled.
+
+    This is for sides that Catalyst takes to be large, such as a few rows filtered from a huge table.
+    """
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is going to be filtered on.
 

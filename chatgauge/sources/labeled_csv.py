@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.sources.tables import LABEL_SCHEMA, SCHEMAS
+from chatgauge.functions.labels import TASKS
+from chatgauge.sources.tables import SCHEMAS
 
 # A file whose fields may hold line ends cannot be split, so a corpus is written as many files of moderate size.
 ROWS_PER_FILE = 1_000_000
@@ -24,14 +25,12 @@ def write_labeled_csv(corpus: DataFrame, path: str) -> None:
     corpus.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def _read(spark: SparkSession, path: str, schema: str, line_end: str) -> DataFrame:
+def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     """The line end is stated, since a guessed one would also be rewritten inside quoted text.
 
     A header that differs from the schema, or a row that does not fit it, fails the job rather than shifting columns.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, lineSep=line_end, multiLine=True)
-    rows = reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
-    return empty_as_null(rows)
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def empty_as_null(rows: DataFrame) -> DataFrame:
@@ -43,12 +42,12 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
 
 def read_labeled_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Load files with the columns ``row_id``, ``message`` and the three labels. Empty fields load as null."""
-    return _read(spark, path, SCHEMAS["labeled_chat"], line_end)
+    return empty_as_null(_reader(spark, line_end).csv(path, SCHEMAS["labeled_chat"]))
 
 
 def read_unnumbered_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Load one file with only ``message`` and the three labels, and number its rows from 0 in file order."""
-    rows = _read(spark, path, f"message string, {LABEL_SCHEMA}", line_end)
+    """Load ``message`` and the three labels from one file, by name, and number its rows from 0 in file order."""
+    rows = _reader(spark, line_end).csv(path)
     if len(rows.inputFiles()) > 1:
         raise ValueError("several files have no common order; give them a row_id column")
-    return rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return empty_as_null(rows.select(F.monotonically_increasing_id().alias("row_id"), "message", *TASKS))

@@ -133,9 +133,9 @@ class MergeTable:
         self._schema = StructType.fromDDL(schema)
         self._time_column = time_column or "NULL"
         self._blank = _Version(period_seconds, meaning)
-        self._retained = retained
+        self._retained = max(retained, 1)
         self._own_versions: deque[_Version] = deque()
-        self._own_folders: set[str] = set()
+        self._own_folders: dict[str, int] = {}
 
     def has(self, commit: Commit) -> bool:
         """Whether this commit is already part of the table."""
@@ -201,10 +201,11 @@ class MergeTable:
     def _publish(self, version: _Version, folder: str) -> None:
         self._versions.create(version.file_name, json.dumps(asdict(version)).encode())
         self._own_versions.append(version)
-        self._own_folders.add(folder)
+        self._own_folders[folder] = version.number
         if len(self._own_versions) > self._retained:
             self._versions.discard(self._own_versions.popleft().file_name)
-            in_use = set().union(*(retained.folders.values() for retained in self._own_versions))
-            for superseded in self._own_folders - in_use:
+            oldest = self._own_versions[0]
+            earlier = {own for own, number in self._own_folders.items() if number < oldest.number}
+            for superseded in earlier - set(oldest.folders.values()):
                 self._data.discard(superseded)
-            self._own_folders &= in_use
+                del self._own_folders[superseded]

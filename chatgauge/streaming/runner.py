@@ -76,9 +76,11 @@ def run_stream(
     while not schedule.stop.is_set():
         query = writer.start(checkpointLocation=checkpoint)
         try:
-            while not schedule.stop.is_set():
-                if query.awaitTermination(timeout=1):
-                    return
+            while query.isActive and not schedule.stop.is_set():
+                query.awaitTermination(timeout=1)
+            if failure := query.exception():
+                raise failure
+            return
         except StreamingQueryException:
             failures += 1
             if failures > schedule.restarts:

@@ -38,6 +38,12 @@ def test_a_spreadsheet_export_is_numbered_in_file_order(spark, tmp_path):
     ]
 
 
+def test_an_export_may_hold_further_columns_in_any_order(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("toxicity,author,interaction_type,emotion,message\nmild,someone,other,joy,007\n")
+    assert tuples_of(read_unnumbered_csv(spark, str(path)), "*") == [(0, "007", "joy", "mild", "other")]
+
+
 def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
     path = tmp_path / "swapped.csv"
     path.write_text("row_id,message,toxicity,emotion,interaction_type\n1,a,mild,joy,other\n")
