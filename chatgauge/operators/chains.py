@@ -2,13 +2,14 @@
 
 Each page points at its predecessor, so the order is each page's distance from the root of its chain. That is list
 ranking, solved by pointer jumping: a page repeatedly adopts its ancestor's ancestor, and a chain of length n is
-done after log2(n) steps. Pages of one capture are first jumped within blocks of bounded size, which leaves the
-cluster-wide joins only the links between blocks. No task ever holds a whole capture.
+done after log2(n) steps. Each step first jumps within blocks of bounded size, which leaves the cluster-wide join
+only the links between blocks. Most archives need one or two steps, and no task has to hold a whole capture.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from chatgauge.frames import join_null_safe, stack
 from chatgauge.operators.archive import good_pages
 from chatgauge.sources.storage import materialize
 
+# About 35 MB of links in a Python worker.
+BLOCK_ROWS = 1_000_000
+
 
 def _links(pages: DataFrame) -> DataFrame:
     """Each good page with its predecessor as ``ancestor``. A root is its own ancestor and is ``rooted`` already."""
@@ -45,22 +49,27 @@ def _links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _jump_within_blocks(links: DataFrame) -> DataFrame:
-    """Follow links as far as they stay inside one Arrow batch of neighbouring pages."""
+def _jump_within_blocks(links: DataFrame, block_rows: int) -> DataFrame:
+    """Follow links as far as they stay inside one block of neighbouring pages."""
+
+    def jump(block: pa.Table) -> pa.RecordBatch:
+        columns = {name: block[name].to_numpy().copy() for name in block.schema.names}
+        # The position of each page's ancestor in the block, or -1 once there is nothing left to follow here.
+        at = np.where(columns["rooted"], -1, pc.index_in(block["ancestor"], block["page_id"]).fill_null(-1))
+        for _ in range(block.num_rows.bit_length() + 1):
+            moving = np.flatnonzero(at >= 0)
+            columns["depth"][moving] += columns["depth"][at[moving]]
+            for values in (columns["ancestor"], columns["rooted"], columns["from_start"], at):
+                values[moving] = values[at[moving]]
+        return pa.RecordBatch.from_pydict(columns, block.schema)
 
-    def jump(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = {name: np.array(batch[name]) for name in batch.schema.names}
-            for _ in range(batch.num_rows.bit_length() + 1):
-                at = np.array(pc.index_in(columns["ancestor"], batch["page_id"]).fill_null(-1))
-                moving = np.flatnonzero((at >= 0) & ~columns["rooted"])
-                columns["depth"][moving] += columns["depth"][at[moving]]
-                for name in ("ancestor", "rooted", "from_start"):
-                    columns[name][moving] = columns[name][at[moving]]
-            yield pa.RecordBatch.from_pydict(columns, batch.schema)
+    def jump_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            further = islice(batches, max(block_rows // max(first.num_rows, 1) - 1, 0))
+            yield jump(pa.Table.from_batches([first, *further]))
 
     in_order = links.repartitionByRange("capture_id", "page_id").sortWithinPartitions("capture_id", "page_id")
-    return in_order.mapInArrow(jump, links.schema)
+    return in_order.mapInArrow(jump_blocks, links.schema.toNullable())
 
 
 def _jump_across_blocks(open_links: DataFrame, all_links: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def _jump_across_blocks(open_links: DataFrame, all_links: DataFrame) -> DataFram
         "page_id",
         "capture_id",
         "onward.ancestor",
-        "try_add(depth, onward.depth) AS depth",
+        "coalesce(try_add(depth, onward.depth), 0) AS depth",
         "onward.rooted",
         "onward.from_start",
     )
@@ -83,17 +92,18 @@ def _store(links: DataFrame) -> tuple[DataFrame, int]:
     return stored, tally.get["open"]
 
 
-def chain_order(pages: DataFrame) -> DataFrame:
+def chain_order(pages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per good page: the first page of its chain, its ``depth`` in it, and whether it goes back to a first poll.
 
     A chain that does not is evidence of a gap in the archive. Pages on or behind a cycle get no first page.
     """
-    links, open_count = _store(_jump_within_blocks(_links(pages)))
+    links, open_count = _store(_jump_within_blocks(_links(pages), block_rows))
     settled: list[DataFrame] = []
     open_before = None
     # Every step roots at least one page of each chain that has a root, so a step without progress leaves cycles.
     while open_count not in (0, open_before):
-        jumped = _jump_across_blocks(links.where("NOT rooted"), stack([links, *settled]))
+        shortened = _jump_within_blocks(links.where("NOT rooted"), block_rows)
+        jumped = _jump_across_blocks(shortened, stack([links, *settled]))
         settled.append(links.where("rooted"))
         open_before = open_count
         links, open_count = _store(jumped)

@@ -208,4 +208,4 @@ def test_chain_order_equals_walking_the_links(spark, block_rows):
     rows += [*rows[:20], (-1, 1, "c300", at(), 500, '{"nextPageToken": "c301"}')]
     rows += [(-2, 1, "c300", at(), 200, '{"nextPageToken": "c301", "items": [')]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": block_rows}):
-        assert tuples_of(chain_order(table(spark, "chat_pages", rows)), "*") == walk_chains(pages)
+        assert tuples_of(chain_order(table(spark, "chat_pages", rows), block_rows), "*") == walk_chains(pages)
