@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 250_000
+
 Result = TypeVar("Result")
 
 
@@ -59,11 +61,8 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
     return table.to_pylist()
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a join side for broadcast once a count has shown it to be small; otherwise leave it to be shuffled.
-
-    This is for sides that Catalyst takes to be large, such as a few rows filtered from a huge table.
-    """
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow join side for broadcast once a count has shown it to be small; otherwise it is shuffled."""
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.frames import stack
+from chatgauge.frames import broadcast_if_small, stack
 from chatgauge.functions.labels import TASKS
 from chatgauge.models.subwords import encode_subwords
 from chatgauge.operators.cleaning import clean_text
@@ -79,7 +79,7 @@ def build_training_sets(
     rows = stack(split_datasets(spark, data_dir, names).values())
     labels = write_and_read(label_map(rows), f"{output}/label_maps")
     columns = ["dataset", "row_id", "split_name", "label", "label_id", "cleaned"]
-    numbered = rows.join(labels, ["dataset", "label"]).select(columns)
+    numbered = rows.join(broadcast_if_small(labels), ["dataset", "label"]).select(columns)
     if tokenizer_file:
         encoded = encode_subwords(numbered, tokenizer_file)
     else:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatgauge.frames import broadcast_if_small
 from chatgauge.functions.text import split_words_and_tags
 from chatgauge.operators.dictionary import Dictionary, load_dictionary
 
@@ -40,10 +41,8 @@ def label_map(rows: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
 
 
 def encode_labels(rows: DataFrame, labels: DataFrame, keys: Sequence[str] = ("dataset",)) -> DataFrame:
-    """Add each row's ``label_id`` and its key's ``class_count``.
-
-    Pass a label map that has been written and read back: Catalyst then knows its size and broadcasts it.
-    """
+    """Add each row's ``label_id`` and its key's ``class_count``. The label map is read more than once; store it."""
     sizes = labels.groupBy(*keys).agg(F.expr("int(count(*)) AS class_count"))
-    encoded = rows.join(labels, [*keys, "label"], "left").join(sizes, list(keys), "left")
+    numbered = rows.join(broadcast_if_small(labels), [*keys, "label"], "left")
+    encoded = numbered.join(broadcast_if_small(sizes), list(keys), "left")
     return encoded.selectExpr(*rows.columns, "label_id", "coalesce(class_count, 0) AS class_count")

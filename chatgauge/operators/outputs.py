@@ -1,7 +1,6 @@
 """From the raw outputs of a model to named classes.
 
-``heads`` has one row per ``task`` and ``class_index``, with its ``class_name``, ``weights`` and ``bias``. The joins
-carry no hint: Catalyst broadcasts that table because its files are small.
+``heads`` has one row per ``task`` and ``class_index``, with its ``class_name``, ``weights`` and ``bias``.
 """
 
 from __future__ import annotations
@@ -9,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.frames import broadcast_if_small
 from chatgauge.functions.text import trim_space
 from chatgauge.functions.vectors import dot, softmax, top_class
 
+_MAX_BROADCAST_HEADS = 100
+
 
 def name_classes(rows: DataFrame, heads: DataFrame, index: str, output: str) -> DataFrame:
     """Add the trimmed name of the row's task's class at position ``index``, or null if there is none."""
     names = heads.select("task", F.col("class_index").alias(index), trim_space("class_name").alias(output))
-    return rows.join(names, ["task", index], "left").selectExpr(*rows.columns, output)
+    return rows.join(broadcast_if_small(names), ["task", index], "left").selectExpr(*rows.columns, output)
 
 
 def read_logits(outputs: DataFrame, heads: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def apply_heads(rows: DataFrame, heads: DataFrame) -> DataFrame:
     per_task = heads.groupBy("task").agg(F.sort_array(F.collect_list(one_class)).alias("_classes"))
     scores = F.transform("_classes", lambda head: head["bias"] + dot(head["weights"], "sentence_vector"))
     return (
-        rows.join(per_task, "task", "left")
+        rows.join(broadcast_if_small(per_task, _MAX_BROADCAST_HEADS), "task", "left")
         .withColumn("_scores", scores)
         .withColumn("_best", F.get("_classes", top_class("_scores")))
         .selectExpr(*rows.columns, "_best.class_index", "_best.predicted")

@@ -60,4 +60,4 @@ class FirstArrivals:
             "video_id AS its_video", "id AS its_id", f"struct({_ARRIVAL}) AS its_arrival"
         )
         is_displaced = F.expr(f"video_id <=> its_video AND id = its_id AND its_arrival < struct({_ARRIVAL})")
-        return written.join(broadcast_if_small(displacers, 250_000), is_displaced, "left_anti").drop("displaces")
+        return written.join(broadcast_if_small(displacers), is_displaced, "left_anti").drop("displaces")

@@ -7,8 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from chatgauge.operators.archive import collected_messages
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.dictionary import JoinedDictionary
+from chatgauge.operators.episodes import attack_authors
+from chatgauge.operators.fallback import fall_back
 from chatgauge.operators.wire import decode_records
 from chatgauge.plans import inputs
 from chatgauge.plans.catalog import QUERIES
@@ -80,19 +83,56 @@ def test_filters_do_not_repeat_costly_expressions(at_scale, name, costly):
     assert at_scale(name).count(costly) == 1
 
 
-def test_a_flood_of_one_text_is_split_in_the_dictionary_join(spark):
-    texts = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 'gg', string(id)) AS text")
-    dictionary = JoinedDictionary(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
-    small_cluster = {
+def looked_up_texts(rows):
+    dictionary = JoinedDictionary(rows.selectExpr("string(id) AS key", "id AS value"))
+    return dictionary.look_up(rows, F.expr("array(string(hot_key))"), "found")
+
+
+def messages_of_captures(rows):
+    response = '{"items": [{"liveStreamingDetails": {"activeLiveChatId": "c"}}]}'
+    body = '{"items": [{"id": "%d", "snippet": {}, "authorDetails": {}}]}'
+    answered = rows.selectExpr("*", "200 AS http_status", "'v' AS video_input", "'t' AS topic", "ts AS fetched_at")
+    return collected_messages(
+        answered.selectExpr("*", "id AS capture_id", f"'{response}' AS video_response"),
+        answered.selectExpr("*", "id AS page_id", "hot_key AS capture_id", f"printf('{body}', id) AS body"),
+    )
+
+
+def authors_of_attacks(rows):
+    labels = ["'' AS emotion", "'severe_toxic' AS toxicity", "'' AS interaction_type"]
+    return attack_authors(rows.selectExpr("string(hot_key) AS video_id", "string(id) AS author", "ts", *labels))
+
+
+def messages_of_failed_batches(rows):
+    labelled = rows.selectExpr("*", "'' AS emotion", "'' AS toxicity", "'' AS interaction_type")
+    return fall_back(labelled, rows.selectExpr("id AS hot_key"), ["hot_key"])
+
+
+@pytest.mark.parametrize(
+    "join", [looked_up_texts, messages_of_captures, authors_of_attacks, messages_of_failed_batches]
+)
+def test_a_join_key_with_a_third_of_the_rows_is_split(spark, join):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id div 20) AS hot_key", "timestamp_seconds(0) AS ts"
+    )
+    in_miniature = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.2,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    with settings(spark, small_cluster):
-        found = dictionary.look_up(texts, F.split("text", " "), "found")
-        assert found.toArrow().num_rows == 60_000
-        assert "skew=true" in plan_of(found)
+    with settings(spark, in_miniature):
+        joined = join(rows)
+        assert joined.toArrow().num_rows > 10_000
+        assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("name", ["classify_embedding", "softmax_argmax", "label_encode"])
+def test_heads_and_label_maps_are_broadcast_whatever_the_session_s_threshold(spark, at_scale, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "SortMergeJoin" not in at_scale(name)
 
 
 def test_decoding_cleaning_and_labelling_work_directly_on_a_stream(spark, tiny_dir, tmp_path):
