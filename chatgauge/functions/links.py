@@ -20,8 +20,8 @@ _VIDEO_PATH = r"^/(?:live|shorts)/([^/]*+)"
 class VideoSite:
     """The host names of a video site's full and short links."""
 
-    host: str = "vidtube.example"
-    short_host: str = "vdt.example"
+    host: str = "youtube.com"
+    short_host: str = "youtu.be"
 
 
 def _decode_parameter(value: Column) -> Column:

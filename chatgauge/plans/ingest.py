@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatgauge.functions.links import VideoSite
 from chatgauge.jobs.ingest import audit_records, publish_archive, publish_history
 from chatgauge.operators import archive
 from chatgauge.operators.chains import chain_order
 from chatgauge.operators.wire import MESSAGE_COLUMNS, POSITION, decode_records, lag_percentiles
+from chatgauge.plans.inputs import ARCHIVED_SITE
 from chatgauge.sources.storage import work_folder
 from chatgauge.sources.tables import read_spread, read_table
 from chatgauge.sources.topics import FileTopics
 
 
-def video_id_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_id_resolve(spark: SparkSession, data_dir: str, site: VideoSite = ARCHIVED_SITE) -> DataFrame:
     """The video id behind the link or bare id that each capture was started with."""
-    return archive.resolve_videos(read_table(spark, data_dir, "captures")).select("capture_id", "video_id")
+    return archive.resolve_videos(read_table(spark, data_dir, "captures"), site).select("capture_id", "video_id")
 
 
 def live_chat_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +42,10 @@ def _read_back(topics: FileTopics) -> DataFrame:
     )
 
 
-def chat_ingest_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_ingest_publish(spark: SparkSession, data_dir: str, site: VideoSite = ARCHIVED_SITE) -> DataFrame:
     """Publish the archived chat of every live capture to its topic, and read the records back."""
     topics = FileTopics(spark, work_folder(spark, "published"))
-    publish_archive(spark, data_dir, topics)
+    publish_archive(spark, data_dir, topics, site)
     return _read_back(topics).drop("record_value").withColumnRenamed("id", "message_id")
 
 

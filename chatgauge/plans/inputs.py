@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from chatgauge.functions.labels import TASKS
+from chatgauge.functions.links import VideoSite
 from chatgauge.models.stored import StoredModels
 from chatgauge.operators.lexicon import Lexicon, load_lexicon
 from chatgauge.sources.tables import read_table, table_path
 from chatgauge.sources.topics import FileTopics
 from chatgauge.streaming.replay import DEFAULT_TRIGGERS, replay
 
+# The video site that the links in ``captures`` point to, unless a query is told otherwise.
+ARCHIVED_SITE = VideoSite("vidtube.example", "vdt.example")
+
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The dictionaries in the ``lexicon`` table."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.functions.labels import TASKS
+from chatgauge.functions.links import VideoSite
 from chatgauge.operators import alerts, episodes, signals
 from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.archive import collected_messages
@@ -72,9 +73,12 @@ def batch_signals_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.selectExpr("topic", "window_start AS batch_start", *signals.READING_COLUMNS)
 
 
-def archive_replay_signals(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def archive_replay_signals(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds(), site: VideoSite = inputs.ARCHIVED_SITE
+) -> DataFrame:
     """The archived polls taken all the way to minute signals with toxic and viral alerts."""
-    messages = collected_messages(read_table(spark, data_dir, "captures"), read_spread(spark, data_dir, "chat_pages"))
+    captures, pages = read_table(spark, data_dir, "captures"), read_spread(spark, data_dir, "chat_pages")
+    messages = collected_messages(captures, pages, site)
     minutes = signals.window_signals(inputs.served_models(spark, data_dir).label(messages))
     return minutes.drop("window_end").withColumns(
         {

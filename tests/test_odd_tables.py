@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from chatgauge.sources.tables import SCHEMAS, table_path
 from tests.support import assert_same_rows, run_selected_queries, run_sql
 from tests.test_queries_against_sql import EXPECTED
 
+CATALOG = Path(__file__).parents[1] / "docs" / "queries.md"
 NULLABLE = {
     "chat_wire": ["record_key", "record_value"],
     "chat_history": HISTORY_COLUMNS,
@@ -79,5 +81,8 @@ def test_dirty_tables(dirty_results, dirty_dir, name):
 
 
 @pytest.mark.parametrize("name", TABLE_QUERIES)
-def test_empty_tables(empty_results, name):
-    assert empty_results[name].result().num_rows == FIXED_SIZES.get(name, 0)
+def test_empty_tables_give_no_rows_but_the_documented_columns(empty_results, name):
+    result = empty_results[name].result()
+    assert result.num_rows == FIXED_SIZES.get(name, 0)
+    (entry,) = (line for line in CATALOG.read_text().splitlines() if line.startswith(f"| `{name}` |"))
+    assert entry.endswith(f"| {', '.join(result.column_names)} |")
