@@ -71,7 +71,11 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 
 def collected_messages(captures: DataFrame, pages: DataFrame, site: VideoSite = VideoSite()) -> DataFrame:
-    """Every message of the captures that found an active chat, with the ``topic`` that it belongs on."""
+    """Every message of the captures that found an active chat, with the ``topic`` that it belongs on.
+
+    Captures grow with the archive, so the join carries no broadcast hint. Once they are too many to broadcast,
+    adaptive execution splits the messages of a huge capture over many tasks.
+    """
     live = resolve_videos(find_live_chats(captures).where("chat_id IS NOT NULL"), site)
     return (
         flatten_pages(pages)

@@ -38,7 +38,10 @@ def clean_text(
     prepared = steps.collapse_letter_runs(steps.tag_emoticons(prepared))
     if denoise:
         prepared = steps.blank_noise(steps.collapse_emoji_runs(prepared))
-    frame = replace_words(frame, prepared, lexicon.gamer, output, ignore_case=True)
-    frame = replace_words(frame, output, lexicon.teencode, output)
+    if lexicon.plain_words:
+        frame = replace_words(frame, prepared, lexicon.plain_words, output)
+    else:
+        frame = replace_words(frame, prepared, lexicon.gamer, output, ignore_case=True)
+        frame = replace_words(frame, output, lexicon.teencode, output)
     finished = steps.tighten_tags(steps.collapse_word_runs(tag_slang(output, lexicon.slang)))
     return frame.withColumn(output, steps.squeeze_space(finished))

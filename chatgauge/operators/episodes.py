@@ -113,7 +113,8 @@ def attack_authors(labelled: DataFrame, thresholds: Thresholds = Thresholds(), p
     """The authors who sent the most toxic messages during each toxic attack.
 
     Messages are tallied per author and minute first. An attack is a set of whole minutes, so the tallies meet it
-    in an equi-join on the minute rather than a range join over the video.
+    in an equi-join on the minute rather than a range join over the video, and adaptive execution can split the
+    minute of a raid.
     """
     toxic = flag_messages(labelled).where("is_toxic AND ts IS NOT NULL")
     by_minute = toxic.withColumn("window_start", slot_start("ts", MINUTE))

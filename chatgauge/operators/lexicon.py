@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -9,17 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.frames import collect_bounded, collect_if_small
+from chatgauge.functions.text import SPACE_CHARACTERS, TAGS
 from chatgauge.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary, InlineDictionary, load_dictionary
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Gaming terms and chat abbreviations to plain words, slang to tags, and keys to their neighbours."""
+    """Gaming terms and chat abbreviations to plain words, slang to tags, and keys to their neighbours.
+
+    A small lexicon also has ``plain_words``, which does the work of the first two in one lookup.
+    """
 
     gamer: Dictionary
     teencode: Dictionary
     slang: dict[str, str]
     keyboard: dict[str, str]
+    plain_words: Dictionary | None = None
 
 
 def _by_kind(entries: list[dict]) -> dict[str, dict[str, str]]:
@@ -30,6 +36,16 @@ def _by_kind(entries: list[dict]) -> dict[str, dict[str, str]]:
     return kinds
 
 
+def _chained(gamer: dict[str, str], teencode: dict[str, str]) -> dict[str, str]:
+    """What both word dictionaries in turn make of each word of a text that is lower-case but for its tags."""
+
+    def expand(word: str) -> str:
+        parts = re.findall(f"[^{SPACE_CHARACTERS}]+", gamer.get(word.lower(), word))
+        return " ".join(teencode.get(part, part) for part in parts)
+
+    return {word: expand(word) for word in (*gamer, *teencode, *TAGS)}
+
+
 def _word_dictionary(entries: DataFrame, kind: str, max_inline: int) -> Dictionary:
     of_kind = entries.where(F.col("kind") == kind)
     latest = of_kind.groupBy(F.expr("term AS key")).agg(F.expr("max_by(replacement, entry_no) AS value"))
@@ -43,11 +59,14 @@ def load_lexicon(entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> Le
     ``max_inline`` entries, together with the keyboard.
     """
     small = collect_if_small(entries, max_inline)
-    if small is not None:
-        kinds = _by_kind(small.to_pylist())
-        gamer, teencode = (InlineDictionary(kinds[kind], "string") for kind in ("gamer", "teencode"))
-    else:
+    if small is None:
         rules = entries.where("kind IN ('slang', 'keyboard')")
         kinds = _by_kind(collect_bounded(rules, max_inline, "slang and keyboard entries"))
         gamer, teencode = (_word_dictionary(entries, kind, max_inline) for kind in ("gamer", "teencode"))
-    return Lexicon(gamer, teencode, kinds["slang"], kinds["keyboard"])
+        return Lexicon(gamer, teencode, kinds["slang"], kinds["keyboard"])
+    kinds = _by_kind(small.to_pylist())
+    gamer, teencode = (InlineDictionary(kinds[kind], "string") for kind in ("gamer", "teencode"))
+    chained = _chained(kinds["gamer"], kinds["teencode"])
+    # A word that is replaced by blanks only vanishes when the text is split a second time.
+    plain_words = InlineDictionary(chained, "string") if all(chained.values()) else None
+    return Lexicon(gamer, teencode, kinds["slang"], kinds["keyboard"], plain_words)

@@ -8,6 +8,8 @@ from chatgauge.models.stored import StoredModels
 from chatgauge.session import build_session
 from tests.keyword_models import model_tables
 
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
             # Lets the many short streaming queries share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             # Half an hour off the full hour and with daylight saving, to expose any use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

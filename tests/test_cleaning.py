@@ -21,7 +21,7 @@ PIECES = [
     *"aáđkKxdDhiuto2²\u0301😀🏽𝐳⭐",
     *["ha", "hi", "hu", "tt", "www", "http", "zel", "ZEL", "zel ", "vam ", "qo", " qo ", "aaa", "😀😀", ":(", "t_t"],
 ]
-GAMER = {"qo": "vam  zel", "<laugh>": "<LAUGH>", "two words": "never", "UP": "never"}
+GAMER = {"qo": "vam  zel", "<laugh>": "<LAUGH>", "two words": "never", "<SAD>": "never"}
 TEENCODE = {"vam": "vamos dik", "zel": "zeal", "<SAD>": "< SAD >", "QO": "never"}
 SLANG = {"dik zeal": "<INTENSITY>", "dik": "<PROFANITY>", "zeal~": "<INTENSITY>"}
 
@@ -137,6 +137,10 @@ def test_whole_cleaner_follows_its_rules_with_either_lookup(spark, max_inline, k
     assert cleaned(spark, lexicon, texts) == [plain_cleaner.clean(text, GAMER, TEENCODE, SLANG) for text in texts]
 
 
+def test_a_word_replaced_by_blanks_leaves_no_gap(spark):
+    assert cleaned(spark, lexicon_of(spark, gamer=[("um", "\t")]), ["go um go"]) == ["go"]
+
+
 def test_floods_of_any_length(spark):
     texts = ["spam " * 100_000, "a" * 500_000, ":(" * 100_000, "!" * 500_000, " " * 500_000]
     assert cleaned(spark, lexicon_of(spark), texts) == ["spam", "aa", "<SAD>", "!" * 500_000, ""]

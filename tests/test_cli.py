@@ -1,10 +1,17 @@
 """The commands, chained as a user would run them."""
 
+import json
+import shelve
+import sys
+from types import SimpleNamespace
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chatgauge.cli import main
 from chatgauge.plans.catalog import QUERIES
 from chatgauge.streaming.live import LiveTables
+from tests.support import at, record, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -39,6 +46,31 @@ def test_from_archive_and_hand_labels_to_the_dashboard(spark, tiny_dir, tmp_path
     assert "High Load" in capsys.readouterr().out
 
 
+def test_the_live_job_feeds_a_key_value_store_and_a_database(tiny_dir, tmp_path, monkeypatch):
+    """Both stores, their addresses and the login are made up."""
+    values_path, appended = str(tmp_path / "values"), {}
+
+    def from_url(url, **_):
+        values = shelve.open(values_path)
+        return SimpleNamespace(get=values.get, mset=values.update, close=values.close)
+
+    def jdbc(writer, url, table, mode, properties):
+        appended[table] = (writer._df.count(), properties["user"])
+
+    monkeypatch.setitem(sys.modules, "redis", SimpleNamespace(Redis=SimpleNamespace(from_url=from_url)))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    monkeypatch.setenv("CHATGAUGE_JDBC_USER", "nobody")
+    (tmp_path / "topics").mkdir()
+    write_rows(tmp_path / "topics" / "0.parquet", "chat_wire", [record(0, "a", at()), record(1, "b", at())])
+    run(
+        f"live --topics-folder {tmp_path}/topics --model-tables {tiny_dir} --output {tmp_path}/live --drain"
+        f" --checkpoint {tmp_path}/checkpoint --redis-url redis://cache.invalid --jdbc-url jdbc:none://db.invalid"
+    )
+    assert appended == {"message_history": (2, "nobody"), "signal_history": (1, "nobody")}
+    with shelve.open(values_path) as values:
+        assert json.loads(values["live_signals_t"])["total_messages"] == 2
+
+
 @pytest.mark.parametrize(
     ("line", "explanation"),
     [
