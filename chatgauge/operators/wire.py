@@ -11,6 +11,10 @@ from chatgauge.functions.times import MICROS, parse_instant
 
 POSITION = ("topic", "partition_no", "record_offset")
 MESSAGE_COLUMNS = ("id", "video_id", "author", "message", "ts", "platform")
+OFFSETS_SCHEMA = (
+    "topic string, partition_no int, record_count bigint, first_offset bigint, last_offset bigint, "
+    "missing_offsets bigint, value_bytes bigint"
+)
 
 BATCH_SECONDS = 2
 LATE_AFTER_SECONDS = 120
@@ -65,16 +69,26 @@ def is_on_time(allowance_seconds: int = LATE_AFTER_SECONDS) -> Column:
     return F.expr(f"coalesce({_LAG} <= {allowance_seconds * MICROS}, false)")
 
 
-def offset_summary(records: DataFrame) -> DataFrame:
-    """What each topic partition delivered: records, offset range, gaps and bytes. Also works on a stream."""
+def add_to_offsets(offsets: DataFrame, records: DataFrame) -> DataFrame:
+    """Add records to an account of what each topic partition delivered: records, offset range, gaps and bytes."""
+    singly = records.selectExpr(
+        "topic",
+        "partition_no",
+        "1L AS record_count",
+        "record_offset AS first_offset",
+        "record_offset AS last_offset",
+        "coalesce(octet_length(record_value), 0L) AS value_bytes",
+    )
     return (
-        records.groupBy("topic", "partition_no")
+        offsets.drop("missing_offsets")
+        .unionByName(singly)
+        .groupBy("topic", "partition_no")
         .agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("min(record_offset) AS first_offset"),
-            F.expr("max(record_offset) AS last_offset"),
-            F.expr("max(record_offset) - min(record_offset) + 1 - count(*) AS missing_offsets"),
-            F.expr("sum(coalesce(octet_length(record_value), 0)) AS value_bytes"),
+            F.expr("sum(record_count) AS record_count"),
+            F.expr("min(first_offset) AS first_offset"),
+            F.expr("max(last_offset) AS last_offset"),
+            F.expr("max(last_offset) - min(first_offset) + 1 - sum(record_count) AS missing_offsets"),
+            F.expr("sum(value_bytes) AS value_bytes"),
         )
     )
 

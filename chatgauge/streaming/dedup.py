@@ -16,7 +16,7 @@ from chatgauge.frames import broadcast_if_small
 from chatgauge.operators.wire import decode_records
 from chatgauge.sources.tables import ARRIVAL_SCHEMA, MESSAGE_SCHEMA
 from chatgauge.stores.tables import AppendTable, Commit
-from chatgauge.streaming.runner import DRAIN, Schedule, advance_state, run_stream
+from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
 
 _ARRIVAL = "arrived_at, topic, partition_no, record_offset"
 
@@ -49,7 +49,8 @@ class FirstArrivals:
 
     def _store(self, arrivals: DataFrame, commit: Commit) -> None:
         if self._table.has(commit):
-            advance_state(arrivals)
+            # A redone trigger has nothing to store, but Spark only saves the state of a batch that is read.
+            arrivals.write.format("noop").mode("append").save()
         else:
             self._table.append(arrivals, commit)
 

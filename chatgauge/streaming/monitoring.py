@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from chatgauge.frames import cached
 from chatgauge.models.labeler import Labeler
 from chatgauge.operators.signals import flag_messages
-from chatgauge.operators.wire import decode_records, offset_summary
+from chatgauge.operators.wire import OFFSETS_SCHEMA, add_to_offsets, decode_records
 from chatgauge.stores.tables import Appender, Commit, MergeTable
-from chatgauge.streaming.runner import DRAIN, Schedule, advance_state, run_stream
+from chatgauge.streaming.runner import DRAIN, Schedule, run_stream, skipping_empty
 
-_OFFSETS_SCHEMA = (
-    "topic string, partition_no int, record_count bigint, first_offset bigint, last_offset bigint, "
-    "missing_offsets bigint, value_bytes bigint"
-)
 METRICS_SCHEMA = (
     "trigger_id bigint, elapsed_seconds double, topic string, record_count bigint, malformed bigint, "
     "toxic_messages bigint"
@@ -26,19 +22,16 @@ METRICS_SCHEMA = (
 
 def offset_table(spark: SparkSession, path: str) -> MergeTable:
     """The table that :func:`track_offsets` keeps."""
-    return MergeTable(spark, path, _OFFSETS_SCHEMA)
+    return MergeTable(spark, path, OFFSETS_SCHEMA)
 
 
 def track_offsets(records: DataFrame, offsets: MergeTable, checkpoint: str, schedule: Schedule = DRAIN) -> None:
-    """Keep a running account of every topic partition. The state is one row for each."""
+    """Keep a running account of every topic partition."""
 
-    def publish(totals: DataFrame, commit: Commit) -> None:
-        if offsets.has(commit):
-            advance_state(totals)
-        else:
-            offsets.replace(offsets.periods(), totals, commit)
+    def update(batch: DataFrame, commit: Commit) -> None:
+        offsets.replace(offsets.periods(), add_to_offsets(offsets.read(), batch), commit)
 
-    run_stream(offset_summary(records), publish, checkpoint, schedule, output_mode="complete")
+    run_stream(records, update, checkpoint, schedule)
 
 
 def track_trigger_metrics(
@@ -46,24 +39,22 @@ def track_trigger_metrics(
 ) -> None:
     """Log each non-empty trigger's counts per topic, with the time that it took to decode and label them all."""
 
-    def measure(batch: DataFrame, commit: Commit) -> None:
-        per_topic = (
-            flag_messages(labeler.label(decode_records(batch)))
-            .groupBy("topic")
-            .agg(
+    def measure(decoded: DataFrame, commit: Commit) -> None:
+        with cached(flag_messages(labeler.label(decoded)).select("topic", "is_malformed", "is_toxic")) as labelled:
+            started = time.monotonic()
+            if not labelled.count():
+                return
+            elapsed = time.monotonic() - started
+            per_topic = labelled.groupBy("topic").agg(
+                F.lit(commit.number).cast("long").alias("trigger_id"),
+                F.lit(elapsed).alias("elapsed_seconds"),
                 F.expr("count(*) AS record_count"),
                 F.expr("count_if(is_malformed) AS malformed"),
                 F.expr("count_if(is_toxic) AS toxic_messages"),
             )
-        )
-        with cached(per_topic):
-            started = time.monotonic()
-            if per_topic.count():
-                elapsed = time.monotonic() - started
-                timing = {"trigger_id": F.lit(commit.number).cast("long"), "elapsed_seconds": F.lit(elapsed)}
-                metrics.append(per_topic.withColumns(timing), commit)
+            metrics.append(per_topic, commit)
 
-    run_stream(records, measure, checkpoint, schedule)
+    run_stream(decode_records(records).select("topic", "message", "is_malformed"), measure, checkpoint, schedule)
 
 
 def topic_totals(metrics: DataFrame) -> DataFrame:

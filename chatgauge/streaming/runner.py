@@ -50,11 +50,6 @@ def skipping_empty(handle: TriggerHandler) -> TriggerHandler:
     return handle_if_filled
 
 
-def advance_state(batch: DataFrame) -> None:
-    """Compute a stateful operator's output without storing it. Spark only saves the state of batches that are read."""
-    batch.write.format("noop").mode("append").save()
-
-
 def run_stream(
     stream: DataFrame, handle: TriggerHandler, checkpoint: str, schedule: Schedule = DRAIN, output_mode: str = "append"
 ) -> None:
