@@ -100,11 +100,14 @@ class _EmbeddingClassifier:
 
 
 def _load(location: str, task: str) -> _SequenceClassifier | _EmbeddingClassifier:
+    """A trial run exposes parts that do not fit together, which would otherwise give every message the fallback."""
     folder = Path(SparkFiles.get(Path(location).name) if urlparse(location).scheme else location)
     try:
-        return _SequenceClassifier(folder) if task == "interaction_type" else _EmbeddingClassifier(folder, task)
+        model = _SequenceClassifier(folder) if task == "interaction_type" else _EmbeddingClassifier(folder, task)
+        model.labels(["a", "a b"])
     except Exception as error:
         raise ModelLoadError(f"the {task} model in {location} cannot be loaded: {error}") from error
+    return model
 
 
 def _in_passes(infer: Callable[[np.ndarray], np.ndarray], texts: np.ndarray, pass_size: int) -> np.ndarray:

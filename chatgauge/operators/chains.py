@@ -14,7 +14,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.frames import join_null_safe, stack
@@ -87,9 +87,8 @@ def _jump_across_blocks(open_links: DataFrame, all_links: DataFrame) -> DataFram
 
 def _store(links: DataFrame) -> tuple[DataFrame, int]:
     """Write one step's links, and count those that have not reached a root."""
-    tally = Observation()
-    stored = materialize(links.observe(tally, F.expr("count_if(NOT rooted) AS open")), "page-links")
-    return stored, tally.get["open"]
+    stored = materialize(links, "page-links")
+    return stored, stored.where("NOT rooted").count()
 
 
 def chain_order(pages: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.frames import stack
@@ -62,7 +62,8 @@ def label_distribution(corpora: Mapping[str, tuple[DataFrame, Sequence[str]]]) -
         for name, (corpus, columns) in corpora.items()
     )
     counts = cells.groupBy("label_column", "label").agg(F.expr("count(*) AS label_rows"))
-    of_column = Window.partitionBy("label_column")
-    return counts.withColumns(
-        {"table_rows": F.sum("label_rows").over(of_column), "distinct_labels": F.count("label").over(of_column)}
-    ).where("label IS NOT NULL")
+    totals = counts.groupBy("label_column").agg(
+        F.expr("sum(label_rows) AS table_rows"), F.expr("count(label) AS distinct_labels")
+    )
+    # The totals have one row per label column that the caller named, however large the corpora.
+    return counts.where("label IS NOT NULL").join(F.broadcast(totals), "label_column")

@@ -24,8 +24,8 @@ def model_folder(tmp_path, monkeypatch):
     for name in ("interaction_model_onnx", "emotion_encoder_onnx", "toxicity_encoder_onnx"):
         (tmp_path / name).mkdir()
         tokenizer.save(str(tmp_path / name / "tokenizer.json"))
-    (tmp_path / "emotion_labels.txt").write_bytes(b"Calm\r\nJoy \r\nAnger\r\n")
-    (tmp_path / "toxicity_labels.txt").write_text("non_toxic\nmild_toxic\nsevere_toxic")
+    (tmp_path / "emotion_labels.txt").write_bytes(b"Calm\r\nJoy \r\nAnger\r\nFear\r\nDoubt\r\n")
+    (tmp_path / "toxicity_labels.txt").write_text("non_toxic\nmild_toxic\nsevere_toxic\naggressive_toxic\nunclear")
 
     def encoder(feed):
         return [np.eye(5)[feed["input_ids"]]]
@@ -74,3 +74,9 @@ def test_an_unreadable_tokenizer_fails_at_the_start(spark, model_folder):
     (model_folder / "emotion_encoder_onnx" / "tokenizer.json").write_text("{")
     with pytest.raises(ModelLoadError, match="emotion"):
         ExportedModels(spark, str(model_folder))
+
+
+def test_parts_that_do_not_fit_together_fail_at_the_start(spark, model_folder):
+    (model_folder / "toxicity_labels.txt").write_text("only one label")
+    with pytest.raises(ModelLoadError, match="toxicity"):
+        ExportedModels(spark, str(model_folder))
