@@ -75,6 +75,14 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def filter_late(frame: DataFrame, condition: str) -> DataFrame:
+    """Filter a frame without letting Catalyst push the condition into the steps before it.
+
+    Those steps are then computed once, and all users of the frame can share their scan and shuffle.
+    """
+    return with_column_once(frame, "_keep", F.expr(condition)).where("_keep").drop("_keep")
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in ``place``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatgauge.frames import top_per_group, with_column_once
+from chatgauge.frames import filter_late, top_per_group
 from chatgauge.functions.times import utc_date
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.history import at_three_grains
@@ -60,10 +60,9 @@ def approximate_chatters(history: DataFrame) -> DataFrame:
 
 def top_requests(history: DataFrame, lexicon: Lexicon, per_video: int = 10) -> DataFrame:
     """Each video's most frequent viewer requests, with spelling variants merged by the cleaner."""
-    requests = clean_text(flag_messages(history).where("is_request"), lexicon)
+    requests = clean_text(flag_messages(history).where("is_request"), lexicon, output="request")
     counts = (
-        with_column_once(requests, "request", F.col("cleaned"))
-        .where("request != ''")
+        filter_late(requests, "request != ''")
         .groupBy("video_id", "request")
         .agg(F.expr("count(*) AS message_count"), F.expr("count(DISTINCT author) AS author_count"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatgauge.frames import stack
+from chatgauge.frames import filter_late, stack
 
 # An interaction type that annotators sometimes entered in the emotion column.
 MISPLACED_EMOTION = "viewer_request"
@@ -66,4 +66,4 @@ def label_distribution(corpora: Mapping[str, tuple[DataFrame, Sequence[str]]]) -
         F.expr("sum(label_rows) AS table_rows"), F.expr("count(label) AS distinct_labels")
     )
     # The totals have one row per label column that the caller named, however large the corpora.
-    return counts.where("label IS NOT NULL").join(F.broadcast(totals), "label_column")
+    return filter_late(counts, "label IS NOT NULL").join(F.broadcast(totals), "label_column")

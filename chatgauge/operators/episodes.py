@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatgauge.frames import join_null_safe, top_per_group
+from chatgauge.frames import filter_late, join_null_safe, top_per_group
 from chatgauge.functions.times import DAY, MINUTE, seconds_between, seconds_later, slot_start
 from chatgauge.operators.alerts import RULES, Thresholds
 from chatgauge.operators.signals import ENGAGEMENT_HEAT, TOXIC_PRESSURE, Signal, flag_messages
@@ -116,25 +116,25 @@ def attack_authors(labelled: DataFrame, thresholds: Thresholds = Thresholds(), p
     in an equi-join on the minute rather than a range join over the video, and adaptive execution can split the
     minute of a raid.
     """
-    toxic = flag_messages(labelled).where("is_toxic AND ts IS NOT NULL")
-    by_minute = toxic.withColumn("window_start", slot_start("ts", MINUTE))
     minute = ["video_id", "window_start"]
-    pressure = by_minute.groupBy(*minute).agg(
-        F.expr(f"count(*) AS {TOXIC_PRESSURE.name}"), F.expr("count(*) AS episode_toxic")
+    tallies = (
+        flag_messages(labelled)
+        .where("is_toxic AND ts IS NOT NULL")
+        .groupBy("video_id", slot_start("ts", MINUTE), "author")
+        .agg(F.expr("count(*) AS toxic_messages"), F.expr("min(ts) AS first_ts"))
+        .withColumn("window_start", slot_start("first_ts", MINUTE))
+    )
+    pressure = tallies.groupBy(*minute).agg(
+        F.expr(f"sum(toxic_messages) AS {TOXIC_PRESSURE.name}"), F.expr("sum(toxic_messages) AS episode_toxic")
     )
     attack_minutes = (
         alert_episodes(pressure, thresholds, [TOXIC_PRESSURE], ["episode_toxic"])
         .withColumn("minute_no", F.expr("explode(sequence(0, minute_count - 1))"))
         .withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(episode_start) + minute_no * {MINUTE})"))
     )
-    tallies = (
-        by_minute.where("author IS NOT NULL")
-        .groupBy(*minute, "author")
-        .agg(F.expr("count(*) AS toxic_messages"), F.expr("min(ts) AS first_ts"))
-    )
     attack = ["video_id", "episode_start"]
     authors = (
-        join_null_safe(tallies, attack_minutes, minute)
+        join_null_safe(filter_late(tallies, "author IS NOT NULL"), attack_minutes, minute)
         .groupBy(*attack, "episode_toxic", "author")
         .agg(F.expr("sum(toxic_messages) AS toxic_messages"), F.expr("min(first_ts) AS first_ts"))
     )

@@ -83,6 +83,15 @@ def test_filters_do_not_repeat_costly_expressions(at_scale, name, costly):
     assert at_scale(name).count(costly) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"), [("toxic_attack_authors", 1), ("label_trend_daily", 1), ("label_distribution", 3)]
+)
+def test_both_sides_of_a_join_with_its_own_totals_share_one_scan(spark, data_dir, name, tables):
+    result = QUERIES[name](spark, data_dir)
+    result.collect()
+    assert plan_of(result).split("Initial Plan")[0].count("FileScan") == tables
+
+
 def looked_up_texts(rows):
     dictionary = JoinedDictionary(rows.selectExpr("string(id) AS key", "id AS value"))
     return dictionary.look_up(rows, F.expr("array(string(hot_key))"), "found")
