@@ -89,6 +89,7 @@ class TrainedModels:
         self._lexicon = load_lexicon(read_table(spark, path, "lexicon"))
 
     def label(self, messages: DataFrame) -> DataFrame:
+        """Set the three labels from the cleaned ``message``."""
         cleaned = clean_text(messages, self._lexicon, output="_cleaned")
         features = F.when(F.isnotnull("message"), text_features("_cleaned"))
         return self._scorer.label(cleaned, features).drop("_cleaned")

@@ -45,10 +45,12 @@ class Examples:
 
     @property
     def labels(self) -> list[str]:
+        """The labels in class order."""
         return list(self.label_counts)
 
     @property
     def size(self) -> int:
+        """The number of examples."""
         return sum(self.label_counts.values())
 
     @property

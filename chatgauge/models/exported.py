@@ -162,6 +162,7 @@ class ExportedModels:
         )
 
     def label(self, messages: DataFrame) -> DataFrame:
+        """Set the three labels from the raw ``message``."""
         labels = {task: normalize_label(f"_result.{task}") for task in TASKS}
         scored = messages.withColumn("_result", _of_message(self._label))
         named = scored.withColumns({**labels, "inference_error": F.col("_result.inference_error")})

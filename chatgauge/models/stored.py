@@ -67,6 +67,7 @@ class StoredModels:
         self._tokens = (model_input if truncate else split_words)(F.lower("message"))
 
     def label(self, messages: DataFrame) -> DataFrame:
+        """Set each task's label from the raw ``message``."""
         return self.scorer.label(messages, self._tokens)
 
 

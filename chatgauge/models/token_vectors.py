@@ -34,6 +34,7 @@ class Pooling:
 
     @property
     def width(self) -> int:
+        """The number of dimensions."""
         return len(self.bias)
 
 

@@ -29,6 +29,7 @@ class InlineDictionary:
         self._value_type = value_type
 
     def look_up(self, frame: DataFrame, keys: Column, output: str) -> DataFrame:
+        """Add the values of ``keys`` by a projection."""
         return frame.withColumn(output, F.transform(keys, lookup_function(self._entries, self._value_type)))
 
 
@@ -43,6 +44,7 @@ class JoinedDictionary:
         self._entries = entries.select("key", "value")
 
     def look_up(self, frame: DataFrame, keys: Column, output: str) -> DataFrame:
+        """Add the values of ``keys`` by joins, which read the frame twice."""
         keyed = frame.withColumn("_keys", keys).withColumn("_digest", F.expr("unhex(sha2(to_json(_keys), 256))"))
         texts = keyed.select("_digest", "_keys").distinct()
         found = (

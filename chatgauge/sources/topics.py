@@ -51,6 +51,7 @@ class FileTopics:
         return self.spark.read.schema(SCHEMAS["chat_wire"]).parquet(self.path)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """Files are read oldest first, and new ones are picked up as they appear."""
         reader = self.spark.readStream.schema(SCHEMAS["chat_wire"]).option("maxFilesPerTrigger", self.files_per_trigger)
         records = reader.parquet(self.path)
         return records if topics is None else records.where(F.col("topic").isin(list(topics)))
@@ -65,6 +66,7 @@ class KafkaTopics:
     records_per_trigger: int = 1_000_000
 
     def publish(self, records: DataFrame) -> None:
+        """Records go out in compressed batches and count as sent once all replicas have them."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.acks": "all",

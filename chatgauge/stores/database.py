@@ -25,6 +25,7 @@ class DatabaseTable:
     connections: int = 16
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
+        """Insert the rows with their ``stream_id`` and ``trigger_id``, creating the table if need be."""
         stamped = rows.withColumns({"stream_id": F.lit(commit.writer), "trigger_id": F.lit(commit.number).cast("long")})
         properties = {"numPartitions": str(self.connections), **self.properties}
         stamped.write.jdbc(self.url, self.table, mode="append", properties=properties)

@@ -29,6 +29,7 @@ class SnapshotTable:
         return self._table.read()
 
     def upsert(self, entries: DataFrame, commit: Commit) -> None:
+        """Store each entry unless its key holds a later batch. A batch that has grown replaces itself."""
         self._merge(entries, commit, ["batch_start", "is_update"])
 
     def overwrite(self, entries: DataFrame, commit: Commit) -> None:
@@ -53,6 +54,7 @@ class KeyValueSnapshots:
         self._connect = connect
 
     def upsert(self, entries: DataFrame, commit: Commit) -> None:
+        """Store each entry unless its key holds a later batch, with one connection per task."""
         connect = self._connect
 
         def store(rows: Iterator[Row]) -> None:

@@ -24,6 +24,7 @@ class DeadSnapshotStore:
     """A snapshot store that is down."""
 
     def upsert(self, entries: DataFrame, commit: Commit) -> None:
+        """Fail."""
         raise ConnectionError("drill: the snapshot store is down")
 
 
@@ -36,6 +37,7 @@ class FlakySignalTable:
         self._has_failed = False
 
     def draft(self, labelled: DataFrame, commit: Commit) -> Draft:
+        """The table's own draft, except that the first one cannot be published."""
         draft = self._table.draft(labelled, commit)
         return draft if self._has_failed else replace(draft, publish=self._fail)
 

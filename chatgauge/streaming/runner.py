@@ -32,6 +32,7 @@ class Schedule:
 
     @property
     def trigger(self) -> dict[str, object]:
+        """The arguments for ``DataStreamWriter.trigger``."""
         if self.interval_seconds is None:
             return {"availableNow": True}
         return {"processingTime": f"{self.interval_seconds} seconds"}

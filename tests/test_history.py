@@ -118,6 +118,14 @@ def test_repair_rewrites_only_damaged_periods_and_only_once(spark, keyword_model
     ]
 
 
+def test_a_load_that_spans_years_gets_one_file_per_period(spark, tmp_path):
+    times = [at(days=1_500 * step) for step in range(-20, 20)]
+    rows = stored(spark, *({"ts": time, "video_id": video} for time in times for video in "abcde"))
+    load_signals(hourly_signal_table(spark, str(tmp_path)), rows.repartition(4), "everything")
+    assert hourly_signal_table(spark, str(tmp_path)).read().count() == 200
+    assert len(list(tmp_path.rglob("*.parquet"))) == 40
+
+
 def test_loads_add_to_stored_hours_and_any_of_them_may_come_again(spark, tmp_path):
     loads = {
         "b": stored(spark, {"interaction_type": "technical_issue"}, {"ts": None}),

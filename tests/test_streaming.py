@@ -8,18 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatgauge.functions.times import MINUTE
+from chatgauge.operators.wire import decode_records
 from chatgauge.plans import live, live_sql
 from chatgauge.sources.topics import FileTopics
 from chatgauge.stores.episode_table import EpisodeTable
 from chatgauge.stores.signal_table import SignalTable
-from chatgauge.stores.tables import AppendTable
+from chatgauge.stores.tables import AppendTable, Commit
 from chatgauge.streaming import monitoring, windows
 from chatgauge.streaming.dedup import FirstArrivals
 from chatgauge.streaming.drills import DeadSnapshotStore
-from chatgauge.streaming.live import LiveTables, Mirrors, run_live_job
+from chatgauge.streaming.live import LiveJob, LiveTables, Mirrors, run_live_job
 from chatgauge.streaming.replay import replay
 from chatgauge.streaming.runner import Schedule, run_stream
-from tests.support import assert_same_rows, at, record, run_sql, tuples_of, write_rows
+from tests.support import assert_same_rows, at, record, run_sql, table, tuples_of, write_rows
 
 
 class Feed:
@@ -95,6 +96,17 @@ def test_idle_restarts_other_topics_and_redone_triggers_write_nothing(feed, keyw
         assert files_under(feed.output) == written
 
 
+def test_a_backfill_adds_to_the_live_tables_once(spark, feed, keyword_models):
+    feed.add(record(0, "a", at()))
+    tables = feed.run_live_job(keyword_models)
+    missed = decode_records(table(spark, "chat_wire", [record(1, "a", at()), record(2, "a", at(days=-3))]))
+    for _ in range(2):
+        LiveJob(keyword_models, tables).process(missed, Commit("backfill"))
+    assert tuples_of(tables.signals.read(), "window_start", "total_messages") == [(at(days=-3), 1), (at(), 2)]
+    assert tuples_of(tables.snapshots.read(), "batch_start") == [(at(),)]
+    assert tables.messages.read().count() == 3
+
+
 def test_the_batch_length_of_an_existing_history_cannot_change(spark, feed, keyword_models):
     feed.add(record(0, "a", at()))
     feed.run_live_job(keyword_models, batch_seconds=10)
