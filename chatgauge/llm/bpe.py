@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -28,7 +29,7 @@ from chatgauge.sources.storage import Folder
 MAX_FILE_BYTES = 64 << 20
 
 # How byte-level tokenizers split a text into the pieces that are encoded separately.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # The bytes that such a vocabulary writes as themselves; the others, in order, are written as U+0100 and up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _REMEMBERED = 1 << 17
@@ -91,7 +92,7 @@ class Vocabulary:
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Read a ``tokenizer.json`` from any file system that Spark can reach. It is sent to every task, so it is bounded."""
+    """Read a ``tokenizer.json`` from any file system that Spark can reach. Every task gets it, so it is bounded."""
     if Folder(spark, path).size() > MAX_FILE_BYTES:
         raise ValueError(f"{path} has more than {MAX_FILE_BYTES:,} bytes")
     folder, _, name = path.rpartition("/")
@@ -114,6 +115,19 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         raise ValueError("only plain byte-level BPE is supported: no normalizer, prefix space, affixes or dropout")
 
 
+def _pieces_of(text: str) -> list[str]:
+    """Split a text before encoding.
+
+    Regular-expression engines disagree on whether the newest characters of Unicode are letters. The rare text with
+    one that Python does not know is split by the engine that ``tokenizer.json`` files are written for.
+    """
+    if text.isascii() or text.isprintable() or "Cn" not in map(unicodedata.category, text):
+        return _PIECES.findall(text)
+    from tokenizers import Regex, pre_tokenizers
+
+    return [piece for piece, _ in pre_tokenizers.Split(Regex(_PIECES.pattern), "isolated").pre_tokenize_str(text)]
+
+
 class Codec:
     """Encodes and decodes in one task. The automaton and its bounded caches are built on first use."""
 
@@ -144,7 +158,7 @@ class Codec:
 
     @cached_property
     def _encode_fragment(self) -> Callable[[bytes], bytes]:
-        added, encode_piece, find_pieces = self.vocabulary.added, self._encode_piece, regex.compile(_PIECES).findall
+        added, encode_piece = self.vocabulary.added, self._encode_piece
         longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         split_at_added = regex.compile(f"({longest_first})").split
 
@@ -152,7 +166,7 @@ class Codec:
         def encode_fragment(fragment: bytes) -> bytes:
             ids = []
             for part in split_at_added(fragment.decode(errors="replace")):
-                ids += [added[part].to_bytes(4, "little")] if part in added else map(encode_piece, find_pieces(part))
+                ids += [added[part].to_bytes(4, "little")] if part in added else map(encode_piece, _pieces_of(part))
             return b"".join(ids)
 
         return encode_fragment
