@@ -31,8 +31,9 @@ _COUNTER_BITS = 22
 # A code sets a class apart if it is this many times as frequent there, with at least this log-likelihood ratio.
 _LEAST_RATIO, _LEAST_EVIDENCE = 10, 8
 _SEGMENT_BYTES = 32
-# zstandard stores a block raw unless compression gains a few bytes, and never matches at the very ends of its input.
-_LEAD, _TRAIL = b"\0" * 24, b"\1" * 9
+# zstandard stores a block raw unless compression gains a few bytes, and never matches at the very end of its input.
+# So a window stands between a run that always compresses and a tail that never does.
+_LEAD, _TRAIL = bytes(32), bytes(range(2, 14))
 _RIDGE, _NEWTON_STEPS, _BINS_PER_DOUBLING = 0.1, 100, 4
 
 
@@ -150,7 +151,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor that uses a dictionary's content, but not its entropy tables, which would differ by chance."""
     dictionary = zstandard.ZstdCompressionDict(b"\n" * 8 + content + b"\n" * 8, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, min_match=4, hash_log=18, window_log=20, target_length=1
+        strategy=zstandard.STRATEGY_FAST, min_match=5, hash_log=18, window_log=20, target_length=1
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
