@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatgauge.sources.storage import Folder, work_folder, write_and_read
+from chatgauge.sources.storage import Folder, work_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -20,9 +20,10 @@ def _write(frame: DataFrame, path: str) -> DataFrame:
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return write_and_read(frame, path)
+        frame.write.parquet(path)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def lasting(frame: DataFrame) -> DataFrame:
