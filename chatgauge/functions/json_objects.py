@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,24 +11,63 @@ from chatgauge.functions.common import ColumnOrName, bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
 
+# A field whose value is, or may hold, a number that the parser would spell differently.
+_RESPELLED = r'"\s*+:\s*+(?:-0|-?\d++[.eE]|[\[{])'
+# Everything from the last match up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """A struct of ``fields`` (DDL), or null unless the text is exactly one well-formed JSON object.
 
-    A field of the wrong type is null, except that a string field takes any value as its JSON text. Declare a list
-    whose elements may vary as ``array<string>`` and parse them one by one.
+    A field of the wrong type is null, except that a string field takes any value as JSON. Declare a list whose
+    elements may vary as ``array<string>`` and parse them one by one.
+
+    ``from_json`` alone returns the leading fields of a cut-off object and ignores whatever follows a complete one. So
+    the text is put in a list, between two seals that hold its hash. Either fault changes that list, and no text can
+    forge a seal, since it would have to contain its own hash.
+    """
+
+    def parse(document: Column) -> Column:
+        digest = F.xxhash64(document)
+        seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+        listed = F.concat(seal, F.lit(","), document, F.lit(","), seal)
+        envelope = F.concat(F.lit('{"documents":['), listed, F.lit('],"closed":true}'))
+        parsed = F.from_json(envelope, f"documents array<struct<{fields}, _seal bigint>>, problem string", _STRICT)
+        # Only rows that reported a problem get this second parse, which tells bad syntax from a mistyped field.
+        syntax_is_sound = F.from_json(envelope, "closed boolean", _STRICT)["closed"]
+
+        def only_document(result: Column) -> Column:
+            first, only, last = (F.get(result["documents"], place) for place in range(3))
+            sealed = (F.size(result["documents"]) == 3) & (first["_seal"] == digest) & (last["_seal"] == first["_seal"])
+            return F.when(sealed & (F.isnull(result["problem"]) | syntax_is_sound), only.dropFields("_seal"))
 
-    ``from_json`` alone returns the leading fields of a cut-off object and ignores whatever follows a complete one.
-    Inside an envelope, both faults keep the parser from reaching the closing field.
+        return bind(parsed, only_document)
+
+    return bind(text, parse)
+
+
+def parse_texts(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """:func:`parse_object` for string fields, in which a number keeps the very characters that it was written with.
+
+    The parser passes fractions through a double, which would make one id of ``1.5`` and ``1.50``. In the rare text
+    with such a value, every number is first wrapped in a marked string, and is unwrapped afterwards.
     """
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"documents array<struct<{fields}>>, closed boolean, problem string", _STRICT)
-    # Only rows that reported a problem get this second parse, which tells bad syntax from a mistyped field.
-    syntax_is_sound = F.from_json(envelope, "closed boolean", _STRICT)["closed"]
+    fields = ", ".join(f"{name} string" for name in names)
+
+    def parse(document: Column) -> Column:
+        mark = F.concat(F.lit("#"), F.hex(F.xxhash64(document)), F.lit("#"))
+        wrapped = F.regexp_replace(document, _NEXT_NUMBER, F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+        wrapping = F.concat(F.lit('"?'), mark, F.lit("([^#]*)"), mark, F.lit('"?'))
+
+        def unwrap(parsed: Column) -> Column:
+            values = (F.regexp_replace(parsed[name], wrapping, "$1").alias(name) for name in names)
+            return F.when(parsed.isNotNull(), F.struct(*values))
 
-    def only_document(result: Column) -> Column:
-        documents = result["documents"]
-        complete = result["closed"] & (F.size(documents) == 1)
-        return F.when(complete & (F.isnull(result["problem"]) | syntax_is_sound), F.get(documents, 0))
+        exactly = bind(parse_object(wrapped, fields), unwrap)
+        return F.when(document.rlike(_RESPELLED), exactly).otherwise(parse_object(document, fields))
 
-    return bind(parsed, only_document)
+    return bind(text, parse)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatgauge.frames import with_column_once
-from chatgauge.functions.json_objects import parse_object
+from chatgauge.functions.json_objects import parse_texts
 from chatgauge.functions.times import MICROS, parse_instant
 
 POSITION = ("topic", "partition_no", "record_offset")
@@ -20,9 +20,7 @@ BATCH_SECONDS = 2
 LATE_AFTER_SECONDS = 120
 LATENCY_GOAL_SECONDS = 5
 
-_FIELDS = (
-    "id string, message_id string, video_id string, author string, message string, timestamp string, platform string"
-)
+_FIELDS = ("id", "message_id", "video_id", "author", "message", "timestamp", "platform")
 _JSON_STYLE = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 _LAG = "unix_micros(arrived_at) - unix_micros(ts)"
 
@@ -47,7 +45,7 @@ def decode_records(records: DataFrame, keep_bytes: bool = False) -> DataFrame:
     Writers disagree on whether the id is called ``id`` or ``message_id``, so both are accepted.
     """
     text = F.expr("try_validate_utf8(cast(record_value AS string))")
-    parsed = with_column_once(records, "_fields", parse_object(text, _FIELDS))
+    parsed = with_column_once(records, "_fields", parse_texts(text, _FIELDS))
     return parsed.withColumns(
         {
             "id": F.expr("coalesce(_fields.id, _fields.message_id)"),
