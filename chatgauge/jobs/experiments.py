@@ -14,7 +14,7 @@ from chatgauge.frames import in_parallel, small_frame, stack
 from chatgauge.functions.augment import add_typos, delete_words
 from chatgauge.models.classifier import TextClassifier, combined_scorer, text_features
 from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS, fit_design
-from chatgauge.models.examples import label_counts, prepared_examples
+from chatgauge.models.examples import ModelSize, label_counts, prepared_examples
 from chatgauge.operators.metrics import class_report, class_tallies, overall_scores
 from chatgauge.operators.splitting import IS_TEST, IS_TRAIN
 from chatgauge.sources.storage import write_and_read
@@ -26,7 +26,7 @@ VARIANTS = {"none": (), "keyboard": ("keyboard",), "delete": ("delete",), "both"
 def _test_predictions(rows: DataFrame, classifiers: Mapping[str, TextClassifier], name_column: str) -> DataFrame:
     scorer = combined_scorer(rows.sparkSession, classifiers)
     each = [F.struct(F.lit(name).alias(name_column), scorer[name].label.alias("predicted")) for name in classifiers]
-    scored = scorer.score(rows.where(IS_TEST), text_features())
+    scored = scorer.score(rows.where(IS_TEST), text_features(next(iter(classifiers.values())).slots))
     return scored.select("dataset", "row_id", "label", F.inline(F.array(*each)))
 
 
@@ -39,7 +39,9 @@ def _with_scores(sizes: DataFrame, tallies: DataFrame, keys: list[str]) -> DataF
     return sizes.join(overall_scores(tallies, keys), keys, "left").drop("example_count")
 
 
-def compare_models(datasets: Mapping[str, DataFrame], models: Mapping[str, str], output: str) -> DataFrame:
+def compare_models(
+    datasets: Mapping[str, DataFrame], models: Mapping[str, str], output: str, size: ModelSize = ModelSize()
+) -> DataFrame:
     """Train each of ``models`` (name to design) on each split dataset, and return one row of test scores for each.
 
     Writes ``models/<dataset>/<name>``, ``predictions`` and ``class_report`` under ``output``.
@@ -49,11 +51,11 @@ def compare_models(datasets: Mapping[str, DataFrame], models: Mapping[str, str],
 
     def run(dataset: str) -> tuple[DataFrame, tuple]:
         rows = datasets[dataset]
-        with prepared_examples(rows.where(IS_TRAIN)) as examples:
+        with prepared_examples(rows.where(IS_TRAIN), size) as examples:
             fitted = in_parallel(lambda name: fit_design(examples, models[name]), models)
         for name, classifier in fitted.items():
             classifier.save(rows.sparkSession, f"{output}/models/{dataset}/{name}")
-        test_counts = label_counts(rows.where(IS_TEST))
+        test_counts = label_counts(rows.where(IS_TEST), size.max_classes)
         facts = (dataset, list(models), examples.size, sum(test_counts.values()), [*{*examples.labels, *test_counts}])
         return _test_predictions(rows, fitted, "model_name"), facts
 
@@ -78,7 +80,11 @@ def augmented(train: DataFrame, keyboard: Mapping[str, str], variant: str) -> Da
 
 
 def compare_augmentation(
-    rows: DataFrame, keyboard: Mapping[str, str], output: str, design: str = DEFAULT_DESIGN
+    rows: DataFrame,
+    keyboard: Mapping[str, str],
+    output: str,
+    design: str = DEFAULT_DESIGN,
+    size: ModelSize = ModelSize(),
 ) -> DataFrame:
     """Train one design once per augmentation variant, write the test ``predictions`` and return their scores.
 
@@ -86,7 +92,7 @@ def compare_augmentation(
     """
 
     def train(variant: str) -> tuple[TextClassifier, int]:
-        with prepared_examples(augmented(rows.where(IS_TRAIN), keyboard, variant)) as examples:
+        with prepared_examples(augmented(rows.where(IS_TRAIN), keyboard, variant), size) as examples:
             return fit_design(examples, design), examples.size
 
     trained = in_parallel(train, VARIANTS)

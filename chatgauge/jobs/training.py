@@ -11,7 +11,7 @@ from chatgauge.frames import in_parallel, small_frame, stack
 from chatgauge.functions.labels import TASKS, normalize_label
 from chatgauge.models.classifier import combined_scorer, text_features
 from chatgauge.models.designs import DEFAULT_DESIGN, fit_classifier
-from chatgauge.models.examples import label_counts, label_index, prepared_examples
+from chatgauge.models.examples import ModelSize, label_counts, label_index, prepared_examples
 from chatgauge.models.focal import FocalSettings, fit_focal
 from chatgauge.models.heads import fit_head
 from chatgauge.models.stored import sentence_vectors
@@ -26,31 +26,35 @@ from chatgauge.sources.tables import table_path
 HEAD_TASKS = ("toxicity", "emotion")
 
 
-def train_and_predict(rows: DataFrame, output: str, design: str = DEFAULT_DESIGN) -> DataFrame:
+def train_and_predict(
+    rows: DataFrame, output: str, design: str = DEFAULT_DESIGN, size: ModelSize = ModelSize()
+) -> DataFrame:
     """Fit a classifier from ``cleaned`` to ``label`` and save it; add ``predicted`` and ``confidence`` to every row."""
-    classifier = fit_classifier(rows.where(IS_TRAIN), design)
+    classifier = fit_classifier(rows.where(IS_TRAIN), design, size)
     classifier.save(rows.sparkSession, output)
     scorer = combined_scorer(rows.sparkSession, {design: classifier})
-    return scorer.score(rows, text_features()).select(
+    return scorer.score(rows, text_features(size.slots)).select(
         *rows.columns, scorer[design].label.alias("predicted"), scorer[design].confidence.alias("confidence")
     )
 
 
-def focal_learning_curve(rows: DataFrame, output: str, settings: FocalSettings = FocalSettings()) -> DataFrame:
+def focal_learning_curve(
+    rows: DataFrame, output: str, settings: FocalSettings = FocalSettings(), size: ModelSize = ModelSize()
+) -> DataFrame:
     """Train under focal loss and save the final model; return each split's mean loss from epoch 0 on.
 
     The models of all epochs are scored together, in one pass over the rows.
     """
     spark = rows.sparkSession
-    test_counts = label_counts(rows.where(IS_TEST))
-    with prepared_examples(rows.where(IS_TRAIN)) as examples:
+    test_counts = label_counts(rows.where(IS_TEST), size.max_classes)
+    with prepared_examples(rows.where(IS_TRAIN), size) as examples:
         models = fit_focal(examples, settings, [label for label in test_counts if label not in examples.labels])
     models[-1].save(spark, output)
 
     labels = models[-1].head.labels
     scorer = combined_scorer(spark, {str(epoch): model for epoch, model in enumerate(models)})
     logits = F.array(*(scorer[str(epoch)].scores for epoch in range(len(models))))
-    scored = scorer.score(rows.withColumn("label_index", label_index(labels)), text_features())
+    scored = scorer.score(rows.withColumn("label_index", label_index(labels)), text_features(size.slots))
     per_epoch = scored.select("split_name", "label_index", F.posexplode(logits).alias("epoch", "logits"))
     losses = (
         example_losses(per_epoch, settings.alpha, settings.gamma)
@@ -82,12 +86,18 @@ def refit_heads(corpus: DataFrame, tokens: DataFrame, output: str, tasks: Sequen
     return apply_heads(stack(rows), write_and_read(stack(heads), output))
 
 
-def train_labelers(corpus: DataFrame, lexicon_entries: DataFrame, output: str, design: str = DEFAULT_DESIGN) -> None:
+def train_labelers(
+    corpus: DataFrame,
+    lexicon_entries: DataFrame,
+    output: str,
+    design: str = DEFAULT_DESIGN,
+    size: ModelSize = ModelSize(),
+) -> None:
     """Fit a classifier per task on all hand-labelled rows, and save the three for ``TrainedModels`` to serve."""
     lexicon = load_lexicon(write_and_read(lexicon_entries, table_path(output, "lexicon")))
     cleaned = materialize(clean_text(corpus, lexicon).drop("message"), "cleaned-corpus")
 
     def train(task: str) -> None:
-        fit_classifier(_labelled_for(cleaned, task), design).save(corpus.sparkSession, f"{output}/{task}")
+        fit_classifier(_labelled_for(cleaned, task), design, size).save(corpus.sparkSession, f"{output}/{task}")
 
     in_parallel(train, TASKS)

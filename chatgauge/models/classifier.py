@@ -23,35 +23,44 @@ from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.sources.storage import Folder
 from chatgauge.sources.tables import read_table
 
-_FEATURE = rf"[\p{{L}}\p{{M}}\p{{N}}_]++|(?=<)(?:{ANY_TAG})|{NOT_SPACE}"
+FEATURE_SLOTS = 1 << 18
+
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}_]++|(?=<)(?:{ANY_TAG})|{NOT_SPACE}"
 _WEIGHTS_FILE = "weights.parquet"
 _LABELS_FILE = "label_map.json"
 
 
-def text_features(cleaned: str = "cleaned") -> Column:
-    """The distinct tags, words and other symbols of a whole cleaned text."""
-    return F.array_distinct(F.regexp_extract_all(cleaned, F.lit(_FEATURE), 0))
+def text_features(slots: int = FEATURE_SLOTS, cleaned: str = "cleaned") -> Column:
+    """The distinct slots that the tags, words and other symbols of a whole cleaned text hash to, as decimal strings.
+
+    Every token has a slot, however many different ones a corpus has, and so a model's size is known in advance.
+    """
+    tokens = F.regexp_extract_all(cleaned, F.lit(_TOKEN), 0)
+    return F.array_distinct(F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(slots)).cast("string")))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """``weights`` has one row per class of the head and one column per token of the vocabulary.
+    """``weights`` has one row per class of the head and one column per entry of the vocabulary.
 
-    A classifier that saw no training rows has no classes and predicts null.
+    The vocabulary lists those of the ``slots`` that any training text used. A classifier that saw no training rows
+    has no classes and predicts null.
     """
 
     head: Head
     vocabulary: pa.Array
     weights: np.ndarray
+    slots: int
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights and then the label map, whose presence marks a complete model."""
         per_class = {f"class_{index}": row for index, row in enumerate(self.weights)}
         buffer = pa.BufferOutputStream()
-        pq.write_table(pa.table({"token": self.vocabulary, **per_class}), buffer)
+        pq.write_table(pa.table({"slot": self.vocabulary, **per_class}), buffer)
         folder = Folder(spark, path)
         folder.create(_WEIGHTS_FILE, buffer.getvalue().to_pybytes())
-        folder.create(_LABELS_FILE, json.dumps(asdict(self.head), ensure_ascii=False, indent=1).encode())
+        settings = asdict(self.head) | {"slots": self.slots}
+        folder.create(_LABELS_FILE, json.dumps(settings, ensure_ascii=False, indent=1).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextClassifier:
@@ -59,15 +68,20 @@ class TextClassifier:
         folder = Folder(spark, path)
         if not folder.holds(_LABELS_FILE):
             raise ModelLoadError(f"there is no complete model at {path}")
-        head = Head(**json.loads(folder.read(_LABELS_FILE)))
-        tokens, *per_class = pq.read_table(pa.BufferReader(folder.read(_WEIGHTS_FILE))).columns
+        settings = json.loads(folder.read(_LABELS_FILE))
+        if "slots" not in settings:
+            raise ModelLoadError(f"the model at {path} does not say how its tokens were hashed; train it again")
+        slots, head = settings.pop("slots"), Head(**settings)
+        used, *per_class = pq.read_table(pa.BufferReader(folder.read(_WEIGHTS_FILE))).columns
         if len(per_class) != len(head.labels):
             raise ModelLoadError(f"the weights at {path} do not fit the label map")
-        return cls(head, tokens.combine_chunks(), np.array(per_class).reshape(len(per_class), len(tokens)))
+        return cls(head, used.combine_chunks(), np.array(per_class).reshape(len(per_class), len(used)), slots)
 
 
 def combined_scorer(spark: SparkSession, classifiers: Mapping[str, TextClassifier]) -> LinearScorer:
     """One scorer for several classifiers, so that a text is tokenised and looked up once for them all."""
+    if len({model.slots for model in classifiers.values()}) > 1:
+        raise ModelLoadError("classifiers that are served together must have the same number of slots")
     vocabulary = pa.concat_arrays([model.vocabulary for model in classifiers.values()]).unique()
     blocks = []
     for model in classifiers.values():
@@ -85,11 +99,12 @@ class TrainedModels:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._scorer = combined_scorer(spark, {task: TextClassifier.load(spark, f"{path}/{task}") for task in TASKS})
+        classifiers = {task: TextClassifier.load(spark, f"{path}/{task}") for task in TASKS}
+        self._scorer, self._slots = combined_scorer(spark, classifiers), classifiers[TASKS[0]].slots
         self._lexicon = load_lexicon(read_table(spark, path, "lexicon"))
 
     def label(self, messages: DataFrame) -> DataFrame:
         """Set the three labels from the cleaned ``message``."""
         cleaned = clean_text(messages, self._lexicon, output="_cleaned")
-        features = F.when(F.isnotnull("message"), text_features("_cleaned"))
+        features = F.when(F.isnotnull("message"), text_features(self._slots, "_cleaned"))
         return self._scorer.label(cleaned, features).drop("_cleaned")

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import DataFrame
 
 from chatgauge.models.classifier import TextClassifier
-from chatgauge.models.examples import Examples, prepared_examples
+from chatgauge.models.examples import Examples, ModelSize, prepared_examples
 from chatgauge.models.focal import fit_focal
 from chatgauge.models.linear import Head
 
@@ -16,7 +16,7 @@ from chatgauge.models.linear import Head
 def _naive_bayes(examples: Examples) -> TextClassifier:
     """Token counts per class: a single pass over the data."""
     fitted = NaiveBayes(labelCol="label_index").fit(examples.rows)
-    return TextClassifier(Head(examples.labels, fitted.pi.tolist()), examples.vocabulary, fitted.theta.toArray())
+    return examples.classifier(Head(examples.labels, fitted.pi.tolist()), fitted.theta.toArray())
 
 
 def _logistic(examples: Examples) -> TextClassifier:
@@ -29,7 +29,7 @@ def _logistic(examples: Examples) -> TextClassifier:
         maxIter=25,
     ).fit(examples.rows)
     head = Head(examples.labels, fitted.interceptVector.toArray().tolist())
-    return TextClassifier(head, examples.vocabulary, fitted.coefficientMatrix.toArray())
+    return examples.classifier(head, fitted.coefficientMatrix.toArray())
 
 
 def _focal(examples: Examples) -> TextClassifier:
@@ -50,7 +50,7 @@ def fit_design(examples: Examples, design: str) -> TextClassifier:
     return examples.prior_classifier() if examples.is_trivial else DESIGNS[design](examples)
 
 
-def fit_classifier(train: DataFrame, design: str = DEFAULT_DESIGN) -> TextClassifier:
-    """Fit one classifier to rows of ``cleaned`` text and non-null ``label``."""
-    with prepared_examples(train) as examples:
+def fit_classifier(train: DataFrame, design: str = DEFAULT_DESIGN, size: ModelSize = ModelSize()) -> TextClassifier:
+    """Fit one classifier to rows of ``row_id``, ``cleaned`` text and non-null ``label``."""
+    with prepared_examples(train, size) as examples:
         return fit_design(examples, design)

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from chatgauge.frames import cached, collect_bounded
 from chatgauge.functions.common import constant
-from chatgauge.models.classifier import TextClassifier, text_features
+from chatgauge.models.classifier import FEATURE_SLOTS, TextClassifier, text_features
 from chatgauge.models.linear import MAX_CLASSES, Head
 
-# The size of one model. Its vocabulary is the most widespread tokens that fit both limits.
-MAX_VOCABULARY = 1 << 17
-MAX_WEIGHTS = 1 << 21
-# A token must occur in this many training texts to get weights.
-MIN_TEXTS_PER_TOKEN = 2
 
+@dataclass(frozen=True)
+class ModelSize:
+    """What bounds a model: tokens are hashed to ``slots``, and more than ``max_classes`` labels are an error."""
+
+    slots: int = FEATURE_SLOTS
+    max_classes: int = MAX_CLASSES
 
-def label_counts(rows: DataFrame) -> dict[str, int]:
+
+def label_counts(rows: DataFrame, max_classes: int = MAX_CLASSES) -> dict[str, int]:
     """The number of rows per ``label``, in code point order of the labels."""
-    counts = collect_bounded(rows.groupBy("label").count(), MAX_CLASSES, "distinct labels")
+    counts = collect_bounded(rows.groupBy("label").count(), max_classes, "distinct labels")
     return dict(sorted((row["label"], row["count"]) for row in counts))
 
 
@@ -37,11 +39,12 @@ def label_index(labels: list[str]) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` holds each text's ``label_index``, its ``tokens``, and those as the sparse vector ``features``."""
+    """``rows`` holds each text's ``row_id``, its ``label_index``, and its slots as the sparse vector ``features``."""
 
     rows: DataFrame
     label_counts: dict[str, int]
     vocabulary: pa.Array
+    slots: int
 
     @property
     def labels(self) -> list[str]:
@@ -58,23 +61,24 @@ class Examples:
         """Whether there is nothing to tell apart, or nothing to tell it by."""
         return len(self.label_counts) < 2 or len(self.vocabulary) == 0
 
+    def classifier(self, head: Head, weights: np.ndarray) -> TextClassifier:
+        """A classifier with these weights on the examples' features."""
+        return TextClassifier(head, self.vocabulary, weights, self.slots)
+
     def prior_classifier(self) -> TextClassifier:
         """The classifier that ignores the text and goes by how common each label is."""
         head = Head(self.labels, np.log(list(self.label_counts.values())).tolist())
-        return TextClassifier(head, self.vocabulary, np.zeros((len(self.labels), len(self.vocabulary))))
+        return self.classifier(head, np.zeros((len(self.labels), len(self.vocabulary))))
 
 
 @contextmanager
-def prepared_examples(train: DataFrame) -> Iterator[Examples]:
-    """Fit the vocabulary on rows of ``cleaned`` and ``label``, and keep the examples cached for the block."""
-    with cached(train.select("label", text_features().alias("tokens"))) as tokenised:
-        counts = label_counts(tokenised)
-        vectorizer = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            binary=True,
-            minDF=MIN_TEXTS_PER_TOKEN,
-            vocabSize=min(MAX_VOCABULARY, MAX_WEIGHTS // max(len(counts), 1)),
-        ).fit(tokenised)
-        rows = vectorizer.transform(tokenised).withColumn("label_index", label_index(list(counts)))
-        yield Examples(rows, counts, pa.array(vectorizer.vocabulary, pa.string()))
+def prepared_examples(train: DataFrame, size: ModelSize = ModelSize()) -> Iterator[Examples]:
+    """Turn rows of ``row_id``, ``cleaned`` and ``label`` into examples, which stay cached for the block.
+
+    Every slot that a text uses becomes a feature. Leaving out the unused ones keeps a small model small.
+    """
+    with cached(train.select("row_id", "label", text_features(size.slots).alias("slots"))) as hashed:
+        counts = label_counts(hashed, size.max_classes)
+        used = CountVectorizer(inputCol="slots", outputCol="features", binary=True, vocabSize=size.slots).fit(hashed)
+        rows = used.transform(hashed).withColumn("label_index", label_index(list(counts)))
+        yield Examples(rows, counts, pa.array(used.vocabulary, pa.string()), size.slots)

@@ -1,10 +1,10 @@
 """Training under focal loss, which MLlib does not offer.
 
-An epoch is one Spark job. Every partition runs mini-batches over its own rows, starting from the current model,
-and Spark averages the results (iterative parameter mixing; McDonald, Hall and Mann, 2010). Only that average,
-which has the bounded size of the model, is collected.
+Every step is one Spark job. The tasks compute the gradient of their rows of a mini-batch, Spark adds these up per
+feature, and one shared AdaGrad step follows. A row's mini-batch depends only on its ``row_id`` and the epoch, so the
+model is the same, up to rounding, for any number of partitions and cores.
 
-A model in training is a matrix with one row per class, one column per token, and a last column for the bias.
+A model in training is a matrix with one row per class, one column per feature, and a last column for the bias.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,25 +21,23 @@ from chatgauge.frames import cached
 from chatgauge.models.classifier import TextClassifier
 from chatgauge.models.examples import Examples
 from chatgauge.models.linear import Head
-from chatgauge.models.token_vectors import listed_tokens, sum_by_row
+from chatgauge.models.token_vectors import sum_by_row
 from chatgauge.operators.metrics import FOCAL_ALPHA, FOCAL_GAMMA
 
 _LENGTH_POWER = 0.5
-# Models are averaged in blocks, so that many tasks share the work for a large one.
-_BLOCK_VALUES = 1 << 16
-# Averaging shards with fewer rows than this would slow learning down more than it speeds up the pass.
-_LEAST_SHARD_ROWS = 20_000
+# What AdaGrad's sums of squares start from. It keeps a feature of one or two texts from taking full steps.
+_DAMPING = 0.1
 
 
 @dataclass(frozen=True)
 class FocalSettings:
-    """The loss is ``-alpha * (1 - p) ** gamma * ln(p)``. AdaGrad steps shrink from epoch to epoch."""
+    """The loss is ``-alpha * (1 - p) ** gamma * ln(p)``. An epoch reads every row once, in ``steps_per_epoch``."""
 
     epochs: int = 6
     alpha: float = FOCAL_ALPHA
     gamma: float = FOCAL_GAMMA
-    learning_rate: float = 0.5
-    batch_size: int = 300
+    learning_rate: float = 2.0
+    steps_per_epoch: int = 2
     seed: int = 42
 
 
@@ -54,56 +50,34 @@ def logit_gradient(logits: np.ndarray, labels: np.ndarray, alpha: float, gamma:
     return alpha * (1 - p) ** (gamma - 1) * (gamma * p * np.log(p) - (1 - p)) * (is_label - probabilities)
 
 
-def _gradient(
-    model: np.ndarray, batch: pa.RecordBatch, vocabulary: pa.Array, settings: FocalSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The model's columns that a mini-batch touches, bias included, and the gradient for them."""
-    rows, ids = listed_tokens(batch["tokens"], vocabulary)
-    scale = batch["tokens"].value_lengths().to_numpy().clip(1)[:, None] ** -_LENGTH_POWER
-    logits = sum_by_row(model, rows, ids, batch.num_rows) * scale + model[:, -1]
-    by_logit = logit_gradient(logits, batch["label_index"].to_numpy(), settings.alpha, settings.gamma)
-    columns, slots = np.unique(ids, return_inverse=True)
-    by_token = sum_by_row((by_logit * scale).T, slots, rows, len(columns))
-    return np.append(columns, -1), np.vstack([by_token, by_logit.sum(axis=0)]).T
-
-
-def _train_shard(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, start: np.ndarray, epoch: int, settings: FocalSettings
+def _task_gradient(
+    batches: Iterator[pa.RecordBatch], model: np.ndarray, settings: FocalSettings
 ) -> Iterator[pa.RecordBatch]:
-    model, squares, seen = start.copy(), np.full(start.shape[1], 1e-4), 0
-    random = np.random.default_rng([settings.seed, epoch])
+    """The gradient of one task's rows, for the columns of the model that they touch."""
+    gradient = np.zeros(model.T.shape)
     for batch in batches:
-        mixed = batch.take(random.permutation(batch.num_rows))
-        for offset in range(0, mixed.num_rows, settings.batch_size):
-            columns, gradient = _gradient(model, mixed.slice(offset, settings.batch_size), vocabulary, settings)
-            squares[columns] += np.square(gradient).sum(axis=0)
-            model[:, columns] -= settings.learning_rate / epoch * gradient / np.sqrt(squares[columns])
-        seen += batch.num_rows
-    for block, offset in enumerate(range(0, model.size if seen else 0, _BLOCK_VALUES)):
-        values = model.ravel()[offset : offset + _BLOCK_VALUES]
-        yield pa.record_batch({"block": [block], "rows": [float(seen)], "values": [values]})
-
-
-def _run_epoch(
-    shards: DataFrame, vocabulary: pa.Array, model: np.ndarray, epoch: int, settings: FocalSettings
-) -> np.ndarray:
-    shared = shards.sparkSession.sparkContext.broadcast((vocabulary, model))
-    trained = shards.mapInArrow(
-        lambda batches: _train_shard(batches, *shared.value, epoch, settings),
-        "block bigint, rows double, values array<double>",
-    )
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values")), F.col("rows")))
-    blocks = trained.groupBy("block").agg(mean.alias("values")).toArrow().sort_by("block")
+        lengths, columns = batch["columns"].value_lengths().to_numpy(), batch["columns"].flatten().to_numpy()
+        rows, scale = np.repeat(np.arange(batch.num_rows), lengths), lengths.clip(1)[:, None] ** -_LENGTH_POWER
+        logits = sum_by_row(model, rows, columns, batch.num_rows) * scale + model[:, -1]
+        by_logit = logit_gradient(logits, batch["label_index"].to_numpy(), settings.alpha, settings.gamma)
+        gradient[:-1] += sum_by_row((by_logit * scale).T, columns, rows, len(gradient) - 1)
+        gradient[-1] += by_logit.sum(axis=0)
+    touched = np.flatnonzero(gradient.any(axis=1))
+    per_class = {f"class_{index}": gradient[touched, index] for index in range(len(model))}
+    yield pa.record_batch({"feature": touched, **per_class})
+
+
+def _gradient(rows: DataFrame, model: np.ndarray, settings: FocalSettings) -> np.ndarray:
+    """The gradient of the rows' summed loss. What is collected is no larger than the model."""
+    classes = [f"class_{index}" for index in range(len(model))]
+    schema = ", ".join(["feature bigint", *(f"{name} double" for name in classes)])
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    partial = rows.mapInArrow(lambda batches: _task_gradient(batches, shared.value, settings), schema)
+    features, *sums = partial.groupBy("feature").sum(*classes).toArrow().columns
     shared.unpersist()
-    return blocks["values"].combine_chunks().flatten().to_numpy().reshape(model.shape) if blocks.num_rows else model
-
-
-def _shards(examples: Examples, seed: int) -> DataFrame:
-    """Deal the rows out evenly and mix them, since a corpus may well be sorted by label."""
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, examples.size // _LEAST_SHARD_ROWS))
-    dealt = examples.rows.select("tokens", "label_index").repartition(count)
-    return dealt.sortWithinPartitions(F.xxhash64(F.lit(seed), "tokens"))
+    gradient = np.zeros_like(model)
+    gradient[:, features.to_numpy()] = [values.to_numpy() for values in sums]
+    return gradient
 
 
 def fit_focal(
@@ -114,11 +88,15 @@ def fit_focal(
     ``unseen_labels`` are further classes that the model must have although no example shows them.
     """
     labels = [*examples.labels, *unseen_labels]
-    history = [np.zeros((len(labels), len(examples.vocabulary) + 1))]
-    with cached(_shards(examples, settings.seed)) as shards:
-        for epoch in range(1, settings.epochs + 1):
-            history.append(_run_epoch(shards, examples.vocabulary, history[-1], epoch, settings))
-    return [
-        TextClassifier(Head(labels, model[:, -1].tolist(), _LENGTH_POWER), examples.vocabulary, model[:, :-1])
-        for model in history
-    ]
+    model = np.zeros((len(labels), len(examples.vocabulary) + 1))
+    squares, history = np.full(model.shape[1], _DAMPING), [model]
+    columns = F.unwrap_udt("features")["indices"].alias("columns")
+    with cached(examples.rows.select("row_id", "label_index", columns)) as rows:
+        for epoch in range(settings.epochs):
+            turn = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(epoch), "row_id"), F.lit(settings.steps_per_epoch))
+            for step in range(settings.steps_per_epoch if examples.size else 0):
+                gradient = _gradient(rows.where(turn == step).drop("row_id"), model, settings)
+                squares += np.square(gradient).sum(axis=0)
+                model = model - settings.learning_rate * gradient / np.sqrt(squares)
+            history.append(model)
+    return [examples.classifier(Head(labels, each[:, -1].tolist(), _LENGTH_POWER), each[:, :-1]) for each in history]

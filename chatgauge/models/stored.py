@@ -24,9 +24,9 @@ def model_input(text: ColumnOrName) -> Column:
     return F.slice(split_words(text), 1, MAX_TOKENS)
 
 
-def _classes_by_task(heads: DataFrame, tasks: Sequence[str]) -> dict[str, list[dict]]:
+def _classes_by_task(heads: DataFrame, tasks: Sequence[str], max_classes: int) -> dict[str, list[dict]]:
     named = heads.withColumn("class_name", normalize_label("class_name"))
-    rows = sorted(collect_bounded(named, MAX_CLASSES, "model classes"), key=lambda row: row["class_index"])
+    rows = sorted(collect_bounded(named, max_classes, "model classes"), key=lambda row: row["class_index"])
     classes = {task: [row for row in rows if row["task"] == task] for task in tasks}
     for task, found in classes.items():
         if not found or [row["class_index"] for row in found] != list(range(len(found))):
@@ -53,9 +53,10 @@ class StoredModels:
         tasks: Sequence[str] = TASKS,
         truncate: bool = True,
         max_broadcast_values: int = MAX_BROADCAST_VALUES,
+        max_classes: int = MAX_CLASSES,
     ):
         """With ``truncate`` off, a message that is too long for the models is an inference error."""
-        classes = _classes_by_task(heads, tasks)
+        classes = _classes_by_task(heads, tasks, max_classes)
         vector = F.concat(*(_token_scores(task, found) for task, found in classes.items()))
         named_heads = {
             task: Head([row["class_name"] for row in found], [row["bias"] for row in found], length_power=1.0)

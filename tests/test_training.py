@@ -12,7 +12,8 @@ from chatgauge.functions.labels import TASKS
 from chatgauge.jobs import experiments, training
 from chatgauge.jobs.corpus import read_chat_corpus, split_datasets
 from chatgauge.models.classifier import TextClassifier, TrainedModels, combined_scorer, text_features
-from chatgauge.models.designs import DESIGNS
+from chatgauge.models.designs import DESIGNS, fit_classifier
+from chatgauge.models.examples import ModelSize
 from chatgauge.models.focal import FocalSettings, logit_gradient
 from chatgauge.models.labeler import ModelLoadError
 from chatgauge.models.stored import StoredModels
@@ -20,7 +21,7 @@ from chatgauge.operators.splitting import IS_TEST, IS_TRAIN
 from chatgauge.operators.wire import POSITION
 from chatgauge.plans import inputs, live, scoring
 from chatgauge.sources.tables import read_table
-from tests.support import assert_same_rows, records_of, table, tuples_of
+from tests.support import apply_to_texts, assert_same_rows, records_of, table, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -59,14 +60,15 @@ def test_nothing_is_learned_from_test_rows(spark, tmp_path, design):
     training.train_and_predict(split_frame(spark, train), str(tmp_path / "without"), design)
     with_test, without = (TextClassifier.load(spark, str(tmp_path / name)) for name in ("with", "without"))
     assert with_test.head.labels == ["joy", "sad"]
-    assert sorted(with_test.vocabulary.to_pylist()) == ["<SAD>", "bad", "good"]
+    (train_slots,) = apply_to_texts(spark, text_features(cleaned="text"), ["good 😀 so ! bad <SAD> ,"])
+    assert sorted(with_test.vocabulary.to_pylist()) == sorted(train_slots)
     assert np.sort(with_test.weights) == pytest.approx(np.sort(without.weights))
     assert all(label == guess for label, guess in tuples_of(predicted.where("label != 'fear'"), "label", "predicted"))
 
 
 @pytest.mark.parametrize(
     ("train", "expected"),
-    [([], (None, None)), ([("a", "x")], ("x", 1.0)), ([("a", "x"), ("", "y"), ("b", "y"), ("c", "y")], ("y", 0.75))],
+    [([], (None, None)), ([("a", "x")], ("x", 1.0)), ([("", "x"), ("", "y"), (" ", "y"), ("", "y")], ("y", 0.75))],
 )
 def test_training_sets_with_nothing_to_learn(spark, tmp_path, train, expected):
     predicted = training.train_and_predict(split_frame(spark, train, [("a", "z")]), str(tmp_path), "logistic")
@@ -96,7 +98,7 @@ def test_focal_loss_starts_at_chance_and_falls(spark, datasets, tmp_path):
     assert len(TextClassifier.load(spark, str(tmp_path)).head.labels) == classes
 
 
-def test_focal_training_averages_many_shards_of_rows_sorted_by_label(spark, tmp_path):
+def test_focal_training_copes_with_many_rows_sorted_by_label(spark, tmp_path):
     rows = spark.range(150_000).selectExpr(
         "id AS row_id",
         "string(id div 50000) AS label",
@@ -107,6 +109,29 @@ def test_focal_training_averages_many_shards_of_rows_sorted_by_label(spark, tmp_
     assert curve[2][1] < curve[1][1] < 0.1 * curve[0][1]
 
 
+def test_the_focal_curve_does_not_depend_on_the_partitions(spark, datasets, tmp_path):
+    def curve(partitions):
+        rows = datasets["chat"].repartition(partitions)
+        return training.focal_learning_curve(rows, f"{tmp_path}/{partitions}", FocalSettings(epochs=2))
+
+    assert_same_rows(curve(1), curve(8))
+
+
+def test_every_one_of_200_000_tokens_is_learned_from_and_the_slots_are_saved(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS row_id", "string(id % 2) AS label", "concat('token', id) AS cleaned")
+    fit_classifier(rows, size=ModelSize(slots=1 << 30)).save(spark, str(tmp_path))
+    saved = TextClassifier.load(spark, str(tmp_path))
+    features = text_features(saved.slots)
+    assert {slot for (slot,) in tuples_of(rows, F.explode(features))} == set(saved.vocabulary.to_pylist())
+    scorer = combined_scorer(spark, {"saved": saved})
+    assert scorer.score(rows, features).where(scorer["saved"].label == F.col("label")).count() > 199_900
+
+
+def test_more_classes_than_allowed_are_an_error(spark):
+    with pytest.raises(ValueError, match="at most 2 distinct labels"):
+        fit_classifier(split_frame(spark, [("a", label) for label in "xyz"]), size=ModelSize(max_classes=2))
+
+
 def test_refitted_heads_beat_the_majority_and_can_be_served(spark, data_dir, tmp_path):
     chat, tokens = read_chat_corpus(spark, data_dir), read_table(spark, data_dir, "model_tokens")
     predicted = training.refit_heads(chat, tokens, str(tmp_path / "heads"))
@@ -151,9 +176,10 @@ def test_augmentation_variants_share_their_test_rows(spark, data_dir, datasets,
     rows, keyboard = datasets["chat"], inputs.lexicon(spark, data_dir).keyboard
     report = records_of(experiments.compare_augmentation(rows, keyboard, str(tmp_path)))
     written = accuracies(spark, tmp_path, "variant")
-    assert sorted(row["variant"] for row in report) == ["both", "delete", "keyboard", "none"]
+    t = rows.where(IS_TRAIN).count()
+    sizes = {row["variant"]: row["train_rows"] for row in report}
+    assert sizes == {"none": t, "keyboard": 2 * t, "delete": 2 * t, "both": 3 * t}
     for row in report:
-        assert row["train_rows"] == experiments.augmented(rows.where(IS_TRAIN), keyboard, row["variant"]).count()
         assert row["test_rows"] == rows.where(IS_TEST).count()
         assert row["accuracy"] == pytest.approx(written[row["variant"],], abs=0.0051)
         assert row["accuracy"] > row["majority_pct"] + 20
