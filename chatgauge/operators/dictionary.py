@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chatgauge.frames import collect_if_small, join_null_safe
 from chatgauge.functions.common import lookup_function
 
 MAX_INLINE_ENTRIES = 50_000
 
+# Into how many groups a trigger's looked-up tokens are dealt, to be put back into their texts.
+_STREAM_GROUPS = 1_024
+
 
 class Dictionary(Protocol):
     """Values by string key."""
@@ -37,7 +43,7 @@ class JoinedDictionary:
     """A dictionary of any size, given as rows of a unique ``key`` and its ``value``.
 
     Each distinct text is looked up once, and no group is longer than one text. Both joins shuffle both of their
-    sides, which lets adaptive execution split a very common word or a flood of one text.
+    sides, which lets adaptive execution split a very common word or a flood of one text. It works on streams too.
     """
 
     def __init__(self, entries: DataFrame):
@@ -45,6 +51,8 @@ class JoinedDictionary:
 
     def look_up(self, frame: DataFrame, keys: Column, output: str) -> DataFrame:
         """Add the values of ``keys`` by joins, which read the frame twice."""
+        if frame.isStreaming:
+            return self._look_up_in_stream(frame, keys, output)
         keyed = frame.withColumn("_keys", keys).withColumn("_digest", F.expr("unhex(sha2(to_json(_keys), 256))"))
         texts = keyed.select("_digest", "_keys").distinct()
         found = (
@@ -57,6 +65,29 @@ class JoinedDictionary:
         joined = join_null_safe(keyed, found, ["_digest"], "left")
         return joined.withColumn(output, values).drop("_keys", "_digest", "_values")
 
+    def _look_up_in_stream(self, frame: DataFrame, keys: Column, output: str) -> DataFrame:
+        """An aggregate would need a watermark. A grouped map runs within each trigger and keeps no state."""
+        rows = frame.select(F.struct("*").alias("row"), keys.alias("keys"), F.expr("uuid() AS text_id"))
+        # Each text travels as a head, which carries the row, followed by its keys.
+        pieces = rows.selectExpr("*", "posexplode_outer(concat(array(NULL), keys)) AS (position, key)").selectExpr(
+            "text_id", "position", "key", "if(coalesce(position, 0) = 0, row, NULL) AS row"
+        )
+        found = pieces.join(self._entries, "key", "left").drop("key")
+        schema = found.selectExpr("row", "array(value) AS found").schema.toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def regroup(group):
+            group = group.sort_by([("text_id", "ascending"), ("position", "ascending")])
+            is_head = group["row"].is_valid().to_numpy()
+            heads, values = group.filter(is_head), group["value"].filter(~is_head).combine_chunks()
+            offsets = np.append(np.flatnonzero(is_head), len(group)) - np.arange(len(heads) + 1)
+            lists = pa.ListArray.from_arrays(offsets, values, mask=heads["position"].is_null().combine_chunks())
+            return pa.table({"row": heads["row"], "found": lists}).cast(arrow_schema)
+
+        grouped = found.withColumn("part", F.expr(f"pmod(hash(text_id), {_STREAM_GROUPS})")).groupBy("part")
+        whole = grouped.applyInArrow(regroup, schema)
+        return whole.select(F.col("row").withField(output, F.col("found")).alias("row")).select("row.*")
+
 
 def load_dictionary(entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> Dictionary:
     """Pick the lookup that suits the size of a table of unique ``key`` and ``value``."""

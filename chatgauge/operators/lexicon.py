@@ -13,6 +13,8 @@ from chatgauge.frames import collect_bounded, collect_if_small
 from chatgauge.functions.text import SPACE_CHARACTERS, TAGS
 from chatgauge.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary, InlineDictionary, load_dictionary
 
+MAX_RULES = 50_000
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -52,16 +54,16 @@ def _word_dictionary(entries: DataFrame, kind: str, max_inline: int) -> Dictiona
     return load_dictionary(latest, max_inline)
 
 
-def load_lexicon(entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> Lexicon:
+def load_lexicon(entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES, max_rules: int = MAX_RULES) -> Lexicon:
     """Load rows of ``entry_no``, ``kind``, ``term`` and ``replacement``.
 
-    The two word dictionaries may be of any size. Slang is compiled to patterns, so it must stay within
-    ``max_inline`` entries, together with the keyboard.
+    The two word dictionaries may be of any size, on tables and on streams; beyond ``max_inline`` entries they are
+    joined. Slang is compiled to patterns, so more than ``max_rules`` slang and keyboard entries are an error.
     """
     small = collect_if_small(entries, max_inline)
     if small is None:
         rules = entries.where("kind IN ('slang', 'keyboard')")
-        kinds = _by_kind(collect_bounded(rules, max_inline, "slang and keyboard entries"))
+        kinds = _by_kind(collect_bounded(rules, max_rules, "slang and keyboard entries"))
         gamer, teencode = (_word_dictionary(entries, kind, max_inline) for kind in ("gamer", "teencode"))
         return Lexicon(gamer, teencode, kinds["slang"], kinds["keyboard"])
     kinds = _by_kind(small.to_pylist())
