@@ -32,4 +32,6 @@ class Dataset:
 CHAT = Dataset("chat", "labeled_chat", "message", "emotion")
 SENTIMENT = Dataset("sentiment", "sentiment_corpus", "data_text", "class_label", "split_name")
 EMOTION = Dataset("emotion", "emotion_corpus", "sentence", "emotion")
+# A user's own prepared corpus, wherever it lies.
+OWN = Dataset("own", "corpus", "message", "emotion")
 DATASETS = {dataset.name: dataset for dataset in (CHAT, SENTIMENT, EMOTION)}

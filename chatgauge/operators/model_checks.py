@@ -1,15 +1,21 @@
-"""Checks on the served models. They were trained on cleaned text but score raw text, so both forms are measured."""
+"""Checks on the served models: how well they label raw and cleaned text, what they lack, and what a swap would do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatgauge.frames import broadcast_if_small, with_column_once
 from chatgauge.functions.labels import TASKS, normalize_label
+from chatgauge.functions.text import split_words_and_tags
+from chatgauge.functions.times import MINUTE, slot_start
+from chatgauge.models.labeler import Labeler
 from chatgauge.models.stored import StoredModels, model_input
+from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.lexicon import Lexicon
 from chatgauge.operators.metrics import SCORE_COLUMNS, class_tallies, overall_scores
+from chatgauge.operators.signals import FLAG_COLUMNS, SIGNALS, flag_messages, with_signals
 
 TEXT_FORMS = ("raw", "cleaned")
 
@@ -46,3 +52,65 @@ def label_shift(messages: DataFrame, lexicon: Lexicon, models: StoredModels) ->
         .groupBy("task", "raw_label", "clean_label")
         .agg(F.expr("count(*) AS message_count"))
     )
+
+
+def unknown_tokens(messages: DataFrame, lexicon: Lexicon, model_tokens: DataFrame) -> DataFrame:
+    """Every token of the cleaned messages that the models do not list, and how far and when it has spread.
+
+    All counts are reduced inside every task first, and the distinct ones are dealt by author and by video as well as
+    by token, so a token in a third of all messages is no hot key.
+    """
+    cleaned = clean_text(messages.select("video_id", "author", "ts", "message"), lexicon)
+    # A message gives one row per use of a token, and one more per distinct token, which counts the message.
+    split = with_column_once(cleaned, "tokens", split_words_and_tags("cleaned")).withColumn("uses", F.size("tokens"))
+    uses = split.selectExpr("*", "posexplode(tokens || array_distinct(tokens)) AS (at, token)")
+    return (
+        uses.join(broadcast_if_small(model_tokens.select("token")), "token", "anti")
+        .groupBy("token")
+        .agg(
+            F.expr("count_if(at < uses) AS occurrences"),
+            F.expr("count_if(at >= uses) AS message_count"),
+            F.expr("count(DISTINCT author) AS author_count"),
+            F.expr("count(DISTINCT video_id) + max(int(video_id IS NULL)) AS video_count"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
+        )
+    )
+
+
+def swap_backtest(history: DataFrame, new_models: Labeler, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Per video and label-driven signal, what labelling the history anew would do to its messages and alert minutes.
+
+    The history is read once and is not changed.
+    """
+    driven = dict(zip(SIGNALS[1:], FLAG_COLUMNS, strict=True))
+    stored = flag_messages(history.where("ts IS NOT NULL")).withColumn("stored", F.struct(*FLAG_COLUMNS))
+    both = flag_messages(new_models.label(stored.select("video_id", "ts", "message", "stored")))
+
+    def counted(condition: str) -> Column:
+        counts = (f"count_if({condition.format(flag)}) AS {signal.count}" for signal, flag in driven.items())
+        return F.struct(*map(F.expr, counts))
+
+    minutes = both.groupBy("video_id", slot_start("ts", MINUTE).alias("window_start")).agg(
+        F.expr("count(*) AS total_messages"),
+        counted("stored.{0}").alias("stored"),
+        counted("{0}").alias("new"),
+        counted("stored.{0} != {0}").alias("changed"),
+    )
+    for side in ("stored", "new"):
+        counts = {signal.count: F.col(side)[signal.count] for signal in driven}
+        alerts = F.struct(*(thresholds.exceeded(signal).alias(signal.count) for signal in driven))
+        minutes = with_signals(minutes.withColumns(counts)).withColumn(f"{side}_alert", alerts)
+    parts = ["stored", "new", "changed", "stored_alert", "new_alert"]
+    rows = [", ".join([f"'{signal.name}'", *(f"{part}.{signal.count}" for part in parts)]) for signal in driven]
+    return (
+        minutes.selectExpr("video_id", _stack(rows, ", ".join(["signal_name", *parts])))
+        .groupBy("video_id", "signal_name")
+        .agg(
+            F.expr("count(*) AS active_minutes"),
+            *(F.expr(f"sum({part}) AS {part}_messages") for part in parts[:3]),
+            F.expr("count_if(stored_alert AND new_alert) AS kept_alerts"),
+            F.expr("count_if(stored_alert AND NOT new_alert) AS lost_alerts"),
+            F.expr("count_if(new_alert AND NOT stored_alert) AS gained_alerts"),
+        )
+    )

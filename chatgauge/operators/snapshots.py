@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from chatgauge.frames import top_per_group, with_column_once
 from chatgauge.functions.formats import rate_text, share_text
 from chatgauge.functions.json_objects import parse_object
-from chatgauge.functions.times import utc_clock
+from chatgauge.functions.times import DAY, utc_clock
 from chatgauge.operators.alerts import Thresholds, alert_statuses
 from chatgauge.operators.signals import SIGNALS, newest_per_key
+from chatgauge.operators.wire import LATENCY_GOAL_SECONDS
 
 KEY_PREFIX = "live_signals_"
 CHART_POINTS = 60
 
+_CLOCK = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 _FIELDS = ", ".join(["timestamp string", "total_messages bigint", *(f"{s.json_field} double" for s in SIGNALS)])
 
 
@@ -80,3 +82,27 @@ def trailing_points(rows: DataFrame, key: str, order: list[str], points: int = C
     newest = top_per_group(rows, [key], [F.desc(name) for name in order], points)
     point_no = F.max("place").over(Window.partitionBy(key)) - F.expr("place - 1")
     return newest.withColumn("point_no", point_no).drop("place")
+
+
+def snapshot_freshness(polls: DataFrame, goal_seconds: int = LATENCY_GOAL_SECONDS) -> DataFrame:
+    """Per key, how many polls found no snapshot, one without a readable clock, a fresh one and a stale one.
+
+    A clock has no date, so a snapshot's age is taken to lie within twelve hours either side of its poll.
+    """
+    shown = "60 * (60 * int(left(clock, 2)) + int(substr(clock, 4, 2))) + int(right(clock, 2))"
+    age = F.expr(f"pmod(unix_seconds(polled_at) - ({shown}) + {DAY // 2}, {DAY}) - {DAY // 2}")
+    return (
+        with_column_once(polls, "snapshot", parse_object("payload", "timestamp string"))
+        .withColumn("clock", F.col("snapshot.timestamp"))
+        .withColumn("age", F.when(F.col("clock").rlike(_CLOCK), age))
+        .groupBy("cache_key")
+        .agg(
+            F.expr("count(*) AS poll_count"),
+            F.expr("count_if(snapshot IS NULL) AS blank_polls"),
+            F.expr("count_if(snapshot IS NOT NULL AND age IS NULL) AS undated_polls"),
+            F.expr(f"count_if(age < {goal_seconds:d}) AS fresh_polls"),
+            F.expr(f"count_if(age >= {goal_seconds:d}) AS stale_polls"),
+            F.expr("max(age) AS max_age_seconds"),
+            F.expr("min_by(polled_at, struct(-age, polled_at)) FILTER (WHERE age IS NOT NULL) AS stalest_at"),
+        )
+    )

@@ -38,6 +38,11 @@ def dashboard_trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.selectExpr("cache_key", "point_no", "poll_id", "polled_at", *SIGNAL_COLUMNS)
 
 
+def dashboard_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the snapshots were that dashboards showed, per topic, against the five-second latency goal."""
+    return snapshots.snapshot_freshness(read_spread(spark, data_dir, "signal_polls"))
+
+
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the latest-value store from the dashboards' polls, then merge each topic's newest batch into it.
 

@@ -61,3 +61,17 @@ MERGED_SNAPSHOTS = f"""
     FROM updates
     UNION ALL
     SELECT cache_key, 'kept', total_messages, {SIGNALS} FROM polls ANTI JOIN updates USING (cache_key) WHERE age = 1"""
+
+SNAPSHOT_AGES = f"""
+    WITH ages AS (
+        SELECT poll_id, polled_at AS shown_at, true AS readable,
+               CASE WHEN regexp_full_match(clock, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                    THEN (date_diff('second', clock::TIME, date_trunc('second', polled_at)::TIME) + 129600) % 86400
+                         - 43200 END AS age
+        FROM ({DECODED_SNAPSHOTS})
+    )
+    SELECT cache_key, count(*) AS poll_count, count(*) - count(readable) AS blank_polls,
+           count(readable) - count(age) AS undated_polls, count(*) FILTER (age < 5) AS fresh_polls,
+           count(*) FILTER (age >= 5) AS stale_polls, max(age) AS max_age_seconds,
+           first(shown_at ORDER BY age DESC, shown_at) FILTER (age IS NOT NULL) AS stalest_at
+    FROM signal_polls LEFT JOIN ages USING (poll_id) GROUP BY cache_key"""

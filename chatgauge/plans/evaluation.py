@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.operators import metrics
-from chatgauge.operators.model_checks import label_shift, scores_against_hand_labels
+from chatgauge.operators.alerts import Thresholds
+from chatgauge.operators.model_checks import label_shift, scores_against_hand_labels, swap_backtest, unknown_tokens
 from chatgauge.operators.outputs import labelled_examples, name_classes
 from chatgauge.plans import inputs
 from chatgauge.sources.tables import read_spread, read_table
@@ -60,3 +61,15 @@ def raw_vs_clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the labels of stored chat would shift if the live job cleaned text before scoring it."""
     history = read_spread(spark, data_dir, "chat_history")
     return label_shift(history, inputs.lexicon(spark, data_dir), inputs.served_models(spark, data_dir))
+
+
+def lexicon_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For dictionary upkeep: the tokens of cleaned chat that the served models do not know, and their spread."""
+    history, tokens = read_spread(spark, data_dir, "chat_history"), read_table(spark, data_dir, "model_tokens")
+    return unknown_tokens(history, inputs.lexicon(spark, data_dir), tokens)
+
+
+def model_swap_backtest(spark: SparkSession, data_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Which alert minutes each video would keep, lose or gain if the served models relabelled the stored chat."""
+    history = read_spread(spark, data_dir, "chat_history")
+    return swap_backtest(history, inputs.served_models(spark, data_dir), thresholds)

@@ -1,6 +1,19 @@
 """The results of :mod:`chatgauge.plans.evaluation` in DuckDB SQL."""
 
-from chatgauge.plans.shared_sql import normal, overall_scores, scored, trimmed
+from chatgauge.plans.shared_sql import (
+    ALERT_RULES,
+    HISTORY,
+    IS_ENGAGED,
+    IS_TOXIC,
+    SIGNALS,
+    labelled,
+    normal,
+    overall_scores,
+    scored,
+    trimmed,
+    utc,
+    words,
+)
 from chatgauge.plans.text_sql import cleaned
 
 _EXAMPLES = """
@@ -61,3 +74,38 @@ LABEL_SHIFTS = f"""
     LEFT JOIN top_classes of_raw ON of_raw.text = lower(message) AND of_raw.task = m.task
     LEFT JOIN top_classes of_cleaned ON of_cleaned.text = cleaned AND of_cleaned.task = m.task
     GROUP BY ALL"""
+
+_TOKENS = words(r"regexp_replace(cleaned, '<(INTENSITY|PROFANITY|LAUGH|SAD)>', ' \0 ', 'g')")
+
+UNKNOWN_TOKENS = f"""
+    WITH messages AS (SELECT *, row_number() OVER () AS row_no FROM chat_history), {cleaned("messages")}
+    SELECT token, count(*) AS occurrences, count(DISTINCT row_no) AS message_count,
+           count(DISTINCT author) AS author_count, count(DISTINCT [video_id]) AS video_count,
+           min({utc("ts")}) AS first_ts, max({utc("ts")}) AS last_ts
+    FROM (SELECT *, unnest({_TOKENS}) AS token FROM cleaned_rows) ANTI JOIN model_tokens USING (token)
+    GROUP BY token"""
+
+_CONDITIONS = f"""[interaction_type = 'technical_issue', interaction_type = 'viewer_request',
+                  interaction_type = 'performance_feedback', {IS_TOXIC}, {IS_ENGAGED}]"""
+
+ALERTS_UNDER_BOTH_LABELLINGS = f"""
+    WITH {HISTORY}, {ALERT_RULES},
+    messages AS (SELECT video_id, window_start, message, {_CONDITIONS} AS met FROM history WHERE ts IS NOT NULL),
+    {labelled("messages")},
+    cases AS (
+        SELECT video_id, window_start, unnest(string_split('{SIGNALS}', ', ')[2:]) AS signal_name,
+               unnest(met) IS TRUE AS met_before, unnest({_CONDITIONS}) IS TRUE AS met_after
+        FROM labelled
+    ),
+    minutes AS (
+        SELECT video_id, signal_name, count(*) FILTER (met_before) AS stored_count,
+               count(*) FILTER (met_after) AS new_count, count(*) FILTER (met_before != met_after) AS changed_count,
+               floor(10000 * stored_count / if(maximum = 1, count(*), 1) + 0.5) / 10000 > threshold AS alerted,
+               floor(10000 * new_count / if(maximum = 1, count(*), 1) + 0.5) / 10000 > threshold AS alerts
+        FROM cases JOIN rules USING (signal_name) GROUP BY video_id, window_start, signal_name, threshold, maximum
+    )
+    SELECT video_id, signal_name, count(*) AS active_minutes, sum(stored_count)::BIGINT AS stored_messages,
+           sum(new_count)::BIGINT AS new_messages, sum(changed_count)::BIGINT AS changed_messages,
+           count(*) FILTER (alerted AND alerts) AS kept_alerts, count(*) FILTER (alerted > alerts) AS lost_alerts,
+           count(*) FILTER (alerted < alerts) AS gained_alerts
+    FROM minutes GROUP BY ALL"""

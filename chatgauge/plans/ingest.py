@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatgauge.functions.links import VideoSite
 from chatgauge.jobs.ingest import audit_records, publish_archive, publish_history
 from chatgauge.operators import archive
+from chatgauge.operators.capture_health import capture_health
 from chatgauge.operators.chains import chain_order
 from chatgauge.operators.wire import MESSAGE_COLUMNS, POSITION, decode_records, lag_percentiles
 from chatgauge.plans.inputs import ARCHIVED_SITE
@@ -35,6 +36,11 @@ def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_order(read_spread(spark, data_dir, "chat_pages"))
 
 
+def capture_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For operators: each capture's failed polls, stalls, repeated messages and the state that it ended in."""
+    return capture_health(read_table(spark, data_dir, "captures"), read_spread(spark, data_dir, "chat_pages"))
+
+
 def _read_back(topics: FileTopics) -> DataFrame:
     """Published records decoded, beside their key and value as text."""
     return decode_records(topics.read(), keep_bytes=True).selectExpr(

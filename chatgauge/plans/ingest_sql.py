@@ -87,3 +87,35 @@ RECORD_FAULTS = f"""
            count(*) FILTER (arrived_at > ts + INTERVAL 120 SECOND) AS late,
            count(id) - count(DISTINCT (video_id, id)) FILTER (id IS NOT NULL) AS resent
     FROM decoded GROUP BY topic"""
+
+CAPTURE_HEALTH = f"""
+    WITH polls AS (
+        SELECT *, page IS NULL AS failed,
+               CASE WHEN failed THEN 5000
+                    WHEN json_type(page, '$.pollingIntervalMillis') IN ('UBIGINT', 'BIGINT')
+                        THEN (page ->> 'pollingIntervalMillis')::BIGINT
+                    ELSE 3000 END AS wait
+        FROM (SELECT DISTINCT page_id, capture_id, epoch_us(fetched_at) AS micros,
+                     CASE WHEN http_status = 200 THEN {json_object("body")} END AS page
+              FROM chat_pages)
+    ),
+    ordered AS (
+        SELECT *, lead(micros) OVER by_time - micros - 1000 * wait AS overdue, count(page) OVER by_time AS run
+        FROM polls WINDOW by_time AS (PARTITION BY capture_id ORDER BY micros, page_id)
+    ),
+    polling AS (
+        SELECT capture_id, count(*) AS polls, count(*) FILTER (failed) AS failures, max(run_length) AS longest,
+               max(overdue) AS max_overdue_micros,
+               last(CASE WHEN failed THEN 'failing' WHEN (page ->> 'nextPageToken') != '' THEN 'open' ELSE 'ended' END
+                    ORDER BY micros, page_id) AS state
+        FROM (SELECT *, count(*) FILTER (failed) OVER (PARTITION BY capture_id, run) AS run_length FROM ordered)
+        GROUP BY capture_id
+    ),
+    messages AS (
+        SELECT capture_id, count(*) AS messages, count(DISTINCT message_id) AS ids FROM ({PAGE_ITEMS}) GROUP BY ALL
+    )
+    SELECT capture_id, outcome, coalesce(polls, 0) AS poll_count, coalesce(failures, 0) AS failed_polls,
+           coalesce(longest, 0) AS longest_failure_run, coalesce(messages.messages, 0) AS message_count,
+           message_count - coalesce(ids, 0) AS repeated_messages, max_overdue_micros,
+           coalesce(state, 'no_polls') AS end_state
+    FROM ({LIVE_CHATS}) LEFT JOIN polling USING (capture_id) LEFT JOIN messages USING (capture_id)"""
