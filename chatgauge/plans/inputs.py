@@ -12,7 +12,7 @@ from chatgauge.models.stored import StoredModels
 from chatgauge.operators.lexicon import Lexicon, load_lexicon
 from chatgauge.sources.tables import read_table, table_path
 from chatgauge.sources.topics import FileTopics
-from chatgauge.streaming.replay import DEFAULT_TRIGGERS, replay
+from chatgauge.streaming.replay import Pace, replay
 
 # The video site that the links in ``captures`` point to, unless a query is told otherwise.
 ARCHIVED_SITE = VideoSite("vidtube.example", "vdt.example")
@@ -31,6 +31,6 @@ def served_models(
     return StoredModels(tokens, heads, tasks, truncate)
 
 
-def recorded_topics(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> FileTopics:
-    """The records of ``chat_wire`` as topics that take about ``triggers`` triggers to read."""
-    return replay(spark, table_path(data_dir, "chat_wire"), triggers)
+def recorded_topics(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> FileTopics:
+    """The records of ``chat_wire`` as topics that are read at the given pace."""
+    return replay(spark, table_path(data_dir, "chat_wire"), pace)

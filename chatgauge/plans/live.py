@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatgauge.functions.labels import TASKS
 from chatgauge.functions.times import DAY, MINUTE
 from chatgauge.jobs.corpus import read_chat_corpus
+from chatgauge.jobs.reports import live_chart, live_report
 from chatgauge.jobs.training import train_labelers
 from chatgauge.models.classifier import TrainedModels
 from chatgauge.operators.history import HISTORY_COLUMNS
@@ -16,49 +17,65 @@ from chatgauge.operators.snapshots import KEY_PREFIX, decode_snapshots
 from chatgauge.operators.wire import POSITION
 from chatgauge.plans import inputs
 from chatgauge.sources.storage import work_folder
-from chatgauge.sources.tables import read_table, table_path
-from chatgauge.sources.topics import FileTopics
+from chatgauge.sources.tables import read_table
 from chatgauge.stores.episode_table import EpisodeTable
+from chatgauge.stores.message_history import MessageHistory
 from chatgauge.stores.signal_table import SignalTable
 from chatgauge.stores.tables import AppendTable
 from chatgauge.streaming import drills, monitoring, windows
 from chatgauge.streaming.dedup import FirstArrivals
-from chatgauge.streaming.live import LiveTables, message_history, run_live_job, store_messages
-from chatgauge.streaming.replay import DEFAULT_TRIGGERS
+from chatgauge.streaming.live import LiveTables, run_live_job, store_messages
+from chatgauge.streaming.replay import Pace
 
 
-def chat_stream_source(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def chat_stream_source(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """What every topic partition delivered when read from its start under a rate limit, lost offsets included."""
     folder = work_folder(spark, "offsets")
     offsets = monitoring.offset_table(spark, f"{folder}/offsets")
-    records = inputs.recorded_topics(spark, data_dir, triggers).stream()
+    records = inputs.recorded_topics(spark, data_dir, pace).stream()
     monitoring.track_offsets(records, offsets, f"{folder}/checkpoint")
     return offsets.read()
 
 
-def _after_live_job(spark: SparkSession, data_dir: str, triggers: int) -> LiveTables:
+def _live_output(spark: SparkSession, data_dir: str, pace: Pace) -> str:
+    """Drain the recorded topics with the live job, and return the folder that it wrote to."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "live")
-    source = inputs.recorded_topics(spark, data_dir, triggers)
-    return run_live_job(source, models, folder, f"{folder}/checkpoint", period_seconds=DAY)
+    source = inputs.recorded_topics(spark, data_dir, pace)
+    run_live_job(source, models, folder, f"{folder}/checkpoint", period_seconds=DAY)
+    return folder
 
 
-def live_signals_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def _after_live_job(spark: SparkSession, data_dir: str, pace: Pace) -> LiveTables:
+    return LiveTables.under(spark, _live_output(spark, data_dir, pace))
+
+
+def live_signals_stream(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The whole live job; returns its signal history, one row per topic and two-second batch."""
-    batches = _after_live_job(spark, data_dir, triggers).signals.read()
+    batches = _after_live_job(spark, data_dir, pace).signals.read()
     return batches.selectExpr("topic", "window_start AS batch_start", *READING_COLUMNS)
 
 
-def live_chat_history_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def live_chat_history_stream(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The live job's message history: every streamed record with its three labels."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "live")
-    history = message_history(spark, f"{folder}/messages")
-    store_messages(inputs.recorded_topics(spark, data_dir, triggers).stream(), models, history, f"{folder}/checkpoint")
+    history = MessageHistory(spark, f"{folder}/messages")
+    store_messages(inputs.recorded_topics(spark, data_dir, pace).stream(), models, history, f"{folder}/checkpoint")
     return history.read().selectExpr(*HISTORY_COLUMNS)
 
 
-def live_snapshot_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def live_snapshot_stream(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The live job's latest-value store: each topic's newest batch, decoded from its JSON snapshot."""
-    return decode_snapshots(_after_live_job(spark, data_dir, triggers).snapshots.read()).drop("batch_start")
+    return decode_snapshots(_after_live_job(spark, data_dir, pace).snapshots.read()).drop("batch_start")
+
+
+def live_dashboard_chart(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """The dashboard's chart after the live job: the last 60 stored batches of each topic."""
+    return live_chart(spark, _live_output(spark, data_dir, pace))
+
+
+def live_history_report(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
+    """The six signals per video and day, per day and overall, of the messages that the live job stored."""
+    return live_report(spark, _live_output(spark, data_dir, pace), "history_rollup")
 
 
 def _history_totals(tables: LiveTables) -> DataFrame:
@@ -84,76 +101,76 @@ def _history_totals(tables: LiveTables) -> DataFrame:
     return messages.join(signals, "topic", "full")
 
 
-def live_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_stream_resume(spark: SparkSession, data_dir: str, pace: Pace = Pace(least_triggers=2)) -> DataFrame:
     """Each topic's stored totals after the live job was stopped halfway and restarted from its checkpoint."""
-    recording = FileTopics(spark, table_path(data_dir, "chat_wire"))
-    tables = drills.restart_drill(recording, inputs.served_models(spark, data_dir))
+    models = inputs.served_models(spark, data_dir)
+    tables = drills.restart_drill(inputs.recorded_topics(spark, data_dir, pace), models)
     snapshots = decode_snapshots(tables.snapshots.read()).selectExpr(
         f"substring(cache_key, {len(KEY_PREFIX) + 1}) AS topic", "total_messages AS snapshot_total"
     )
     return _history_totals(tables).drop("distinct_records").join(snapshots, "topic", "left")
 
 
-def live_stream_sink_failure(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def live_stream_sink_failure(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Each topic's stored totals after the live job ran with a dead snapshot store and a failed history write."""
     models = inputs.served_models(spark, data_dir)
-    tables = drills.sink_failure_drill(inputs.recorded_topics(spark, data_dir, triggers), models)
+    tables = drills.sink_failure_drill(inputs.recorded_topics(spark, data_dir, pace), models)
     return _history_totals(tables).drop("toxic_messages", "last_batch_start")
 
 
-def stream_window_signals(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def stream_window_signals(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Live signals per video and minute of the messages' own time; records over two minutes late are set aside."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "window-signals")
     minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, period_seconds=DAY)
     set_aside = AppendTable(spark, f"{folder}/set_aside", windows.SET_ASIDE_SCHEMA)
-    records = inputs.recorded_topics(spark, data_dir, triggers).stream()
+    records = inputs.recorded_topics(spark, data_dir, pace).stream()
     windows.track_window_signals(records, models, minutes, f"{folder}/checkpoint", set_aside)
     return minutes.read()
 
 
-def stream_sliding_signals(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def stream_sliding_signals(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Live signals over the last 60 seconds of each topic, refreshed every five seconds."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "sliding-signals")
     signals = SignalTable(
         spark, f"{folder}/windows", ["topic"], MINUTE, slide_seconds=windows.SLIDE_SECONDS, period_seconds=DAY
     )
-    records = inputs.recorded_topics(spark, data_dir, triggers).stream()
+    records = inputs.recorded_topics(spark, data_dir, pace).stream()
     windows.track_window_signals(records, models, signals, f"{folder}/checkpoint")
     return signals.read()
 
 
-def stream_alert_episodes(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def stream_alert_episodes(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Toxic attacks and viral moments tracked live, one row per episode."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "alert-episodes")
     minutes = SignalTable(spark, f"{folder}/minutes", ["video_id"], MINUTE, period_seconds=DAY)
     episodes = EpisodeTable(spark, f"{folder}/episodes")
-    records = inputs.recorded_topics(spark, data_dir, triggers).stream()
+    records = inputs.recorded_topics(spark, data_dir, pace).stream()
     windows.track_alert_episodes(records, models, minutes, episodes, f"{folder}/checkpoint")
     return episodes.read()
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Each streamed message's first arrival, without the copies from publisher retries."""
     folder = work_folder(spark, "first-arrivals")
     kept = FirstArrivals(spark, f"{folder}/records")
-    kept.track(inputs.recorded_topics(spark, data_dir, triggers).stream(), f"{folder}/checkpoint")
+    kept.track(inputs.recorded_topics(spark, data_dir, pace).stream(), f"{folder}/checkpoint")
     return kept.read()
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def stream_batch_metrics(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """The log of rows and labelling time per trigger, summed per topic."""
     models, folder = inputs.served_models(spark, data_dir), work_folder(spark, "trigger-metrics")
     metrics = AppendTable(spark, f"{folder}/metrics", monitoring.METRICS_SCHEMA)
-    records = inputs.recorded_topics(spark, data_dir, triggers).stream()
+    records = inputs.recorded_topics(spark, data_dir, pace).stream()
     monitoring.track_trigger_metrics(records, models, metrics, f"{folder}/checkpoint")
     return monitoring.topic_totals(metrics.read())
 
 
-def train_and_serve_stream(spark: SparkSession, data_dir: str, triggers: int = DEFAULT_TRIGGERS) -> DataFrame:
+def train_and_serve_stream(spark: SparkSession, data_dir: str, pace: Pace = Pace()) -> DataFrame:
     """Train three classifiers from the hand labels, save them, and label the stream with the reloaded models."""
     folder = work_folder(spark, "trained-labels")
     train_labelers(read_chat_corpus(spark, data_dir), read_table(spark, data_dir, "lexicon"), f"{folder}/models")
     models = TrainedModels(spark, f"{folder}/models")
-    history = message_history(spark, f"{folder}/messages")
-    store_messages(inputs.recorded_topics(spark, data_dir, triggers).stream(), models, history, f"{folder}/checkpoint")
+    history = MessageHistory(spark, f"{folder}/messages")
+    store_messages(inputs.recorded_topics(spark, data_dir, pace).stream(), models, history, f"{folder}/checkpoint")
     return history.read().selectExpr(*POSITION, *TASKS)

@@ -65,3 +65,20 @@ TOPIC_COUNTS = f"""
     SELECT topic, count(*) AS record_count, count(*) FILTER (is_malformed) AS malformed,
            count(*) FILTER ({IS_TOXIC}) AS toxic_messages
     FROM labelled GROUP BY topic"""
+
+LAST_BATCHES = f"""
+    WITH {LIVE_BATCHES}
+    SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY batch_start))::INT AS point_no, batch_start,
+           strftime(batch_start, '%H:%M:%S') AS clock, total_messages, {SIGNALS}
+    FROM (FROM batches QUALIFY row_number() OVER (PARTITION BY topic ORDER BY batch_start DESC) <= 60)"""
+
+STREAMED_SIGNALS_AT_THREE_GRAINS = f"""
+    WITH {DECODED}, {labelled("decoded")},
+    timed AS (SELECT *, ts::DATE AS chat_day, {slot("ts", 60)} AS window_start FROM labelled WHERE ts IS NOT NULL),
+    grains AS (
+        SELECT 'video_day' AS grain, * FROM timed
+        UNION ALL SELECT 'day', * REPLACE (NULL AS video_id) FROM timed
+        UNION ALL SELECT 'all', * REPLACE (NULL AS video_id, NULL AS chat_day) FROM timed
+    )
+    SELECT grain, chat_day, video_id, count(DISTINCT window_start) AS active_minutes, {readings("active_minutes")}
+    FROM grains GROUP BY grain, chat_day, video_id"""

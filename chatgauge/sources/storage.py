@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,18 @@ def materialize(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame
     return write_and_read(frame, work_folder(frame.sparkSession, purpose), *partition_by)
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file that ``DataFrame.inputFiles`` names, unpacked if it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -97,9 +110,16 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must be free."""
+        self._system.mkdirs(self._child(name).getParent())
         if self.holds(name) or not self._system.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"could not publish {self.path}/{name}; is another job writing there?")
 
+    def date_in_name_order(self) -> None:
+        """Set the times of the files a second apart, so that a file stream reads them in the order of their names."""
+        names, now = self.names(), int(time.time())
+        for second, name in enumerate(names, start=now - len(names)):
+            self._system.setTimes(self._child(name), 1000 * second, -1)
+
     def discard(self, name: str) -> None:
         """Remove a file or folder. Callers pass only names that they wrote themselves in this run."""
         self._system.delete(self._child(name), True)

@@ -8,10 +8,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatgauge.sources.tables import SCHEMAS
 
 DEFAULT_TOPIC = "live_chat"
+FILES_PER_TRIGGER = 16
+
+# A file stream skips files that are this much older than the newest that it has seen. No recording is that old.
+_OLDEST_FILE = "36500d"
 
 
 class Topics(Protocol):
@@ -30,30 +35,40 @@ class FileTopics:
 
     spark: SparkSession
     path: str
-    files_per_trigger: int = 1_000
+    files_per_trigger: int = FILES_PER_TRIGGER
+    partitions: int = 8
 
     def publish(self, records: DataFrame) -> None:
-        """Write a new folder. Records are stored by topic, so a reader of one topic skips the others' pages.
+        """Write a new folder with a subfolder per topic, so that a reader of one topic never opens the others.
 
-        A record arrives at its message's ``ts``, so the live job sees a replayed chat at its original pace.
+        As on a broker, the key decides the partition, and offsets rise with time within it. The records are sorted by
+        ranges, so one busy video still spreads over many tasks; they are read twice for that. A record arrives at its
+        message's ``ts``, so the live job sees a replayed chat at its original pace.
         """
-        records.sortWithinPartitions("topic").selectExpr(
+        placed = records.selectExpr(
             "topic",
-            "spark_partition_id() AS partition_no",
-            "monotonically_increasing_id() AS record_offset",
+            f"pmod(hash(coalesce(record_key, record_value)), {self.partitions:d}) AS partition_no",
             "coalesce(ts, current_timestamp()) AS arrived_at",
             "record_key",
             "record_value",
-        ).write.parquet(self.path)
+        )
+        in_order = placed.orderBy("topic", "partition_no", "arrived_at", "record_value")
+        numbered = in_order.withColumn("record_offset", F.monotonically_increasing_id())
+        numbered.write.partitionBy("topic").parquet(self.path)
 
     def read(self) -> DataFrame:
         """All records, as a table."""
-        return self.spark.read.schema(SCHEMAS["chat_wire"]).parquet(self.path)
+        schema = StructType.fromDDL(SCHEMAS["chat_wire"])
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+    def count_files(self) -> int:
+        """How many files hold the records."""
+        return len(self.read().inputFiles())
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Files are read oldest first, and new ones are picked up as they appear."""
-        reader = self.spark.readStream.schema(SCHEMAS["chat_wire"]).option("maxFilesPerTrigger", self.files_per_trigger)
-        records = reader.parquet(self.path)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_trigger, maxFileAge=_OLDEST_FILE)
+        records = reader.schema(SCHEMAS["chat_wire"]).parquet(self.path)
         return records if topics is None else records.where(F.col("topic").isin(list(topics)))
 
 

@@ -15,8 +15,7 @@ from chatgauge.stores.tables import Commit
 class DatabaseTable:
     """Appends rows over JDBC, from at most ``connections`` tasks at a time.
 
-    A redone trigger appends its rows again. They carry their commit, so readers can drop the copies, and can tell
-    the latest row of a batch that grew over several triggers.
+    A redone trigger appends its rows again. They carry their commit, so readers can drop the copies.
     """
 
     url: str = field(repr=False)

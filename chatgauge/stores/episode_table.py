@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatgauge.functions.times import DAY
+from chatgauge.functions.times import DAY, slot_start
 from chatgauge.operators.episodes import EPISODE_SCHEMA, join_episodes
 from chatgauge.stores.tables import Commit, MergeTable
 
@@ -12,8 +13,8 @@ from chatgauge.stores.tables import Commit, MergeTable
 class EpisodeTable:
     """A minute's counts only grow, so an episode never shrinks or splits: it is extended, raised or joined.
 
-    Episodes are filed by their end. One that ended before the earliest new minute cannot change, so a live stream
-    rewrites only the current day.
+    Episodes are filed by the day of their end, and a commit rewrites only the days on which a new episode ends, or
+    a stored one that it may touch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -26,6 +27,12 @@ class EpisodeTable:
     def absorb(self, episodes: DataFrame, commit: Commit) -> None:
         """Join new episodes with the stored ones that they touch."""
         starts = self._table.periods_of(episodes.selectExpr("episode_start AS episode_end"))
-        if starts:
-            periods = [period for period in self._table.periods() if period >= starts[0]]
-            self._table.replace(periods, join_episodes(self._table.read(periods).unionByName(episodes)), commit)
+        if not starts:
+            return
+        not_ended = self._table.read([period for period in self._table.periods() if period >= starts[0]])
+        day = slot_start("episode_start", DAY)
+        per_day = episodes.groupBy(F.expr("video_id AS video"), F.expr("alert AS kind"), day)
+        reach = per_day.agg(F.expr("min(episode_start) AS earliest"), F.expr("max(episode_end) AS latest"))
+        in_reach = F.expr("video_id <=> video AND alert = kind AND episode_start <= latest AND earliest <= episode_end")
+        periods = self._table.periods_of(not_ended.join(reach, in_reach, "semi").unionByName(episodes))
+        self._table.replace(periods, join_episodes(self._table.read(periods).unionByName(episodes)), commit)

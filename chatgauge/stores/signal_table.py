@@ -8,6 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatgauge.frames import collect_bounded
+from chatgauge.functions.common import constant
 from chatgauge.functions.times import HOUR, MINUTE, seconds_later, slot_start
 from chatgauge.operators.signals import (
     COUNT_COLUMNS,
@@ -18,7 +20,8 @@ from chatgauge.operators.signals import (
     unit_counts,
     with_signals,
 )
-from chatgauge.stores.tables import Commit, Draft, MergeTable
+from chatgauge.stores.periods import SHORTEST_PERIOD, Refiling, plan_refiling
+from chatgauge.stores.tables import MAX_PERIODS, Commit, Draft, MergeTable
 
 
 class SignalTable:
@@ -28,7 +31,8 @@ class SignalTable:
     watermark, which would make a result depend on how the stream happened to be cut.
 
     Windows last ``seconds`` of the messages' ``time_column``. With ``slide_seconds`` they overlap, one starting at
-    every multiple of it.
+    every multiple of it. The newest rows lie in short periods, so a live trigger rewrites about as many rows at any
+    time of day; older ones are folded into periods of ``period_seconds``.
     """
 
     def __init__(
@@ -42,11 +46,14 @@ class SignalTable:
         period_seconds: int = HOUR,
     ):
         self._keys = list(keys)
-        self._seconds = seconds
+        self.seconds = seconds
         self._time_column = time_column
         self._slide_seconds = slide_seconds or seconds
         if self._slide_seconds < 1 or seconds % self._slide_seconds:
             raise ValueError("a window must last a whole number of slides, each of at least a second")
+        if period_seconds < 1 or period_seconds % SHORTEST_PERIOD:
+            raise ValueError(f"a period must last a multiple of {SHORTEST_PERIOD} seconds")
+        self._period_seconds = period_seconds
         columns = [
             *(f"{key} string" for key in keys),
             "window_start timestamp, window_end timestamp",
@@ -55,7 +62,7 @@ class SignalTable:
             "changed boolean",
         ]
         meaning = f"windows of {seconds} s of {time_column} every {self._slide_seconds} s per {', '.join(keys)}"
-        self._table = MergeTable(spark, path, ", ".join(columns), "window_start", period_seconds, meaning)
+        self._table = MergeTable(spark, path, ", ".join(columns), "period_start", 1, f"{meaning}, filed by age")
         self._published = [*keys, "window_start", "window_end", *READING_COLUMNS]
 
     def has(self, commit: Commit) -> bool:
@@ -80,20 +87,30 @@ class SignalTable:
         slotted = timed.withColumn("window_start", slot_start(self._time_column, self._slide_seconds))
         window = [*self._keys, "window_start"]
         starts, counts = slotted, unit_counts(slotted, window)
-        if self._slide_seconds < self._seconds:
+        if self._slide_seconds < self.seconds:
             # Messages are counted once per slide, and only those counts are copied into the overlapping windows.
             per_slide = counts.groupBy(*window).agg(*summed_counts())
-            counts = in_overlapping_windows(per_slide, self._seconds, self._slide_seconds)
-            starts = in_overlapping_windows(slotted, self._seconds, self._slide_seconds)
+            counts = in_overlapping_windows(per_slide, self.seconds, self._slide_seconds)
+            starts = in_overlapping_windows(slotted, self.seconds, self._slide_seconds)
 
-        periods = self._table.periods_of(starts)
+        refiling = self._refiling(starts)
+        begun = F.filter(constant(refiling.starts, "array<bigint>"), lambda start: start <= F.col("second"))
         totals = (
-            self._table.read(periods)
+            self._table.read(refiling.replaced)
             .selectExpr(*window, *COUNT_COLUMNS, "false AS changed")
             .union(counts.selectExpr("*", "true AS changed"))
             .groupBy(*window)
             .agg(*summed_counts(), F.expr("bool_or(changed) AS changed"))
-            .withColumn("window_end", seconds_later("window_start", self._seconds))
+            .withColumn("window_end", seconds_later("window_start", self.seconds))
+            .withColumn("second", F.unix_seconds("window_start"))
+            .withColumn("period_start", F.timestamp_seconds(F.array_max(begun)))
         )
-        merged = self._table.draft(periods, with_signals(totals, Fraction(self._seconds, MINUTE)), commit)
+        periods = {*refiling.replaced, *refiling.starts}
+        merged = self._table.draft(periods, with_signals(totals, Fraction(self.seconds, MINUTE)), commit)
         return Draft(lambda: merged.read().where("changed").selectExpr(*self._published), merged.publish)
+
+    def _refiling(self, windows: DataFrame) -> Refiling:
+        per_period = windows.groupBy(F.unix_seconds(slot_start("window_start", SHORTEST_PERIOD)).alias("start")).count()
+        rows = collect_bounded(per_period, MAX_PERIODS, "ten-second slots in one commit")
+        touched = {row["start"]: row["count"] for row in rows}
+        return plan_refiling(self._table.periods(), touched, self._period_seconds)

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from chatgauge.operators.signals import newest_per_key
+from chatgauge.functions.times import MINUTE, utc_clock
+from chatgauge.operators.signals import COUNT_COLUMNS, newest_per_key, summed_counts, with_signals
+from chatgauge.operators.snapshots import KEY_PREFIX, snapshot_payload
 from chatgauge.stores.tables import Commit, MergeTable
 
+_ENTRY = ("cache_key", "batch_start", "payload")
+
 
 class SnapshotStore(Protocol):
     """Takes rows of ``cache_key``, ``batch_start`` and ``payload``, at most one per key."""
@@ -19,14 +25,30 @@ class SnapshotStore(Protocol):
 
 
 class SnapshotTable:
-    """Snapshots in a table on the shared file system."""
+    """Snapshots in a table on the shared file system. Those of the live job keep the counts behind their signals."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, "cache_key string, batch_start timestamp, payload string")
+        counts = ", ".join(f"{count} bigint" for count in COUNT_COLUMNS)
+        self._table = MergeTable(spark, path, f"cache_key string, batch_start timestamp, payload string, {counts}")
 
     def read(self) -> DataFrame:
         """The entries as they are now. Later commits do not change the returned frame."""
-        return self._table.read()
+        return self._table.read().select(*_ENTRY)
+
+    def add(self, counts: DataFrame, batch_seconds: int, commit: Commit) -> None:
+        """Take one trigger's counts per ``topic`` and ``window_start``, once. No history is needed for that.
+
+        Counts for the batch that an entry holds are added to it, a later batch replaces it, and earlier ones are
+        ignored.
+        """
+        key = F.concat(F.lit(KEY_PREFIX), "topic")
+        updates = counts.select(key, "window_start", F.lit(None).cast("string"), *COUNT_COLUMNS)
+        batches = self._table.read().union(updates).groupBy("cache_key", "batch_start")
+        totals = batches.agg(F.expr("max(payload) AS payload"), *summed_counts())
+        newest = with_signals(newest_per_key(totals, ["cache_key"], ["batch_start"]), Fraction(batch_seconds, MINUTE))
+        from_counts = F.when(F.isnotnull("total_messages"), snapshot_payload(utc_clock("batch_start")))
+        entries = newest.withColumn("payload", F.coalesce(from_counts, "payload"))
+        self._table.replace(self._table.periods(), entries, commit)
 
     def upsert(self, entries: DataFrame, commit: Commit) -> None:
         """Store each entry unless its key holds a later batch. A batch that has grown replaces itself."""
@@ -37,9 +59,8 @@ class SnapshotTable:
         self._merge(entries, commit, ["is_update"])
 
     def _merge(self, entries: DataFrame, commit: Commit, precedence: list[str]) -> None:
-        stored = self.read()
-        updates = entries.selectExpr(*stored.columns, "true AS is_update")
-        both = stored.selectExpr("*", "false AS is_update").union(updates)
+        updates = entries.selectExpr(*_ENTRY, "true AS is_update")
+        both = self._table.read().selectExpr("*", "false AS is_update").unionByName(updates, allowMissingColumns=True)
         self._table.replace(self._table.periods(), newest_per_key(both, ["cache_key"], precedence), commit)
 
 

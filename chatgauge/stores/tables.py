@@ -35,6 +35,11 @@ class Commit:
     writer: str
     number: int = 0
 
+    @property
+    def folder_name(self) -> str:
+        """What the folder with this commit's rows is called."""
+        return f"commit={self.writer}-{self.number:010d}"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -64,33 +69,20 @@ class AppendTable:
 
     def has(self, commit: Commit) -> bool:
         """Whether this commit is already part of the table."""
-        return self._folder.holds(self._subfolder(commit))
+        return self._folder.holds(commit.folder_name)
 
     def read(self) -> DataFrame:
         """All committed rows."""
         if not self._folder.exists():
             return empty_frame(self._spark, self._schema)
-        return self._scan(self._folder.path).drop("commit")
+        return self._spark.read.schema(self._schema).parquet(self._folder.path).drop("commit")
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add the rows, unless this commit has been stored before."""
-        self.draft(rows, commit).publish()
-
-    def draft(self, rows: DataFrame, commit: Commit) -> Draft:
-        """Prepare an append. For a commit that has been stored before, the draft is its stored rows."""
-        name = self._subfolder(commit)
-        if self.has(commit):
-            return Draft(lambda: self._scan(f"{self._folder.path}/{name}"), lambda: None)
-        draft = self._folder.draft_name()
-        rows.selectExpr(*self._schema.names).write.parquet(f"{self._folder.path}/{draft}")
-        return Draft(lambda: self._scan(f"{self._folder.path}/{draft}"), lambda: self._folder.publish(draft, name))
-
-    @staticmethod
-    def _subfolder(commit: Commit) -> str:
-        return f"commit={commit.writer}-{commit.number:010d}"
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+        if not self.has(commit):
+            draft = self._folder.draft_name()
+            rows.selectExpr(*self._schema.names).write.parquet(f"{self._folder.path}/{draft}")
+            self._folder.publish(draft, commit.folder_name)
 
 
 @dataclass(frozen=True)
@@ -138,8 +130,11 @@ class MergeTable:
         self._own_folders: dict[str, int] = {}
 
     def has(self, commit: Commit) -> bool:
-        """Whether this commit is already part of the table."""
-        return self._current().commits.get(commit.writer, -1) >= commit.number
+        """Whether this commit is already part of the table. A writer that means something else gets an error."""
+        current = self._current()
+        if current.meaning != self._blank.meaning:
+            raise ValueError(f"the table holds {current.meaning}, not {self._blank.meaning}")
+        return current.commits.get(commit.writer, -1) >= commit.number
 
     def periods(self) -> list[int]:
         """The numbers of the periods that hold rows, counted from the epoch."""
@@ -166,8 +161,6 @@ class MergeTable:
         if self.has(commit):
             raise ValueError(f"{commit} is already part of the table")
         before = self._current()
-        if before.meaning != self._blank.meaning:
-            raise ValueError(f"the table holds {before.meaning}, not {self._blank.meaning}")
         folder = f"{before.number + 1:012d}-{uuid.uuid4().hex}"
         filed = rows.selectExpr(*self._schema.names, self._period(before))
         if len(periods) > _MAX_FILES_PER_TASK:

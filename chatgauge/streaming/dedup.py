@@ -4,7 +4,8 @@
 the state holds each message's earliest arrival so far. A record is written when it becomes that, and the rare one
 that displaces a record of an earlier trigger is marked, which keeps the table append-only.
 
-Copies may be any time apart, so the state is never evicted. Use RocksDB for it, as ``build_session`` does.
+Copies may be any time apart, so the state is never evicted. It is therefore kept slim: a key, a position and a count,
+but no text, and nothing for records without an id. Use RocksDB for it, as ``build_session`` does.
 """
 
 from __future__ import annotations
@@ -21,19 +22,26 @@ from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
 _ARRIVAL = "arrived_at, topic, partition_no, record_offset"
 
 
-def _new_first_arrivals(records: DataFrame) -> DataFrame:
-    """On a stream, ``current_timestamp`` is the start of the trigger, and the same again when it is redone."""
+def _records_and_earliest(records: DataFrame) -> DataFrame:
+    """A stream of two kinds of rows: every well-formed record, and the state of each message that a trigger met."""
+    decoded = decode_records(records).where("NOT is_malformed")
+    tracked = decoded.where("id IS NOT NULL").groupBy("video_id", "id")
+    state = tracked.agg(F.expr(f"min(struct({_ARRIVAL})) AS earliest"), F.expr("count(*) AS copies"))
+    content = f"struct(struct({_ARRIVAL}) AS arrival, author, message, ts, platform) AS record"
+    return decoded.selectExpr("video_id", "id", content).unionByName(state, allowMissingColumns=True)
+
+
+def _new_first_arrivals(trigger: DataFrame) -> DataFrame:
+    """The trigger's records that are now their message's earliest, and whether an earlier trigger had a copy."""
     return (
-        decode_records(records)
-        .where("NOT is_malformed")
-        .withColumn("read_at", F.current_timestamp())
-        .groupBy("video_id", "id", F.expr(f"if(id IS NULL, struct({_ARRIVAL}), NULL) AS stand_in_id"))
+        trigger.groupBy("video_id", "id", F.expr("if(id IS NULL, record.arrival, NULL) AS stand_in_id"))
         .agg(
-            F.expr(f"min(struct({_ARRIVAL}, read_at, author, message, ts, platform)) AS earliest"),
-            F.expr("min(read_at) != max(read_at) AS displaces"),
+            F.expr("min(record) AS record"),
+            F.expr("min(earliest) AS earliest"),
+            F.expr("coalesce(max(copies) > count(record), false) AS displaces"),
         )
-        .where("earliest.read_at = current_timestamp()")
-        .selectExpr("video_id", "id", "earliest.*", "displaces")
+        .where("id IS NULL OR record.arrival = earliest")
+        .selectExpr("video_id", "id", "record.arrival.*", "record.*", "displaces")
     )
 
 
@@ -45,14 +53,14 @@ class FirstArrivals:
 
     def track(self, records: DataFrame, checkpoint: str, schedule: Schedule = DRAIN) -> None:
         """Fill the table from a stream. Malformed records are left out, and records without an id are all kept."""
-        run_stream(_new_first_arrivals(records), self._store, checkpoint, schedule, output_mode="update")
+        run_stream(_records_and_earliest(records), self._store, checkpoint, schedule, output_mode="update")
 
-    def _store(self, arrivals: DataFrame, commit: Commit) -> None:
+    def _store(self, trigger: DataFrame, commit: Commit) -> None:
         if self._table.has(commit):
             # A redone trigger has nothing to store, but Spark only saves the state of a batch that is read.
-            arrivals.write.format("noop").mode("append").save()
+            trigger.write.format("noop").mode("append").save()
         else:
-            self._table.append(arrivals, commit)
+            self._table.append(_new_first_arrivals(trigger), commit)
 
     def read(self) -> DataFrame:
         """The kept records."""

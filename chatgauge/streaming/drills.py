@@ -8,56 +8,50 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chatgauge.functions.times import DAY
 from chatgauge.models.labeler import Labeler
-from chatgauge.sources.storage import Folder, work_folder
+from chatgauge.sources.storage import work_folder
 from chatgauge.sources.topics import FileTopics
 from chatgauge.stores.signal_table import SignalTable
-from chatgauge.stores.tables import Commit, Draft
+from chatgauge.stores.tables import Commit
 from chatgauge.streaming.live import LiveJob, LiveTables, run_live_job
-from chatgauge.streaming.replay import split_recording
 from chatgauge.streaming.runner import Schedule
 
 
 class DeadSnapshotStore:
     """A snapshot store that is down."""
 
-    def upsert(self, entries: DataFrame, commit: Commit) -> None:
+    def upsert(self, *_: object) -> None:
         """Fail."""
         raise ConnectionError("drill: the snapshot store is down")
 
+    add = upsert
+
 
 class FlakySignalTable:
     """A signal history whose first write fails."""
 
     def __init__(self, table: SignalTable):
-        self.has = table.has
+        self.has, self.seconds = table.has, table.seconds
         self._table = table
         self._has_failed = False
 
-    def draft(self, labelled: DataFrame, commit: Commit) -> Draft:
-        """The table's own draft, except that the first one cannot be published."""
-        draft = self._table.draft(labelled, commit)
-        return draft if self._has_failed else replace(draft, publish=self._fail)
-
-    def _fail(self) -> None:
-        self._has_failed = True
-        raise OSError("drill: the history write failed")
-
-
-def restart_drill(recording: FileTopics, labeler: Labeler) -> LiveTables:
-    """Run the live job three times on one checkpoint: with half of the records, with all, and with nothing new."""
-    folder = work_folder(recording.spark, "restart-drill")
-    topics = Folder(recording.spark, f"{folder}/topics")
-    backlog = topics.draft_name()
-    held_back = split_recording(recording, f"{topics.path}/{backlog}", triggers=2)
-    files = Folder(recording.spark, held_back.path).names()
-    source = replace(held_back, path=topics.path)
-    for arriving in (files[: len(files) // 2], files[len(files) // 2 :], []):
-        for name in arriving:
-            topics.publish(f"{backlog}/{name}", name)
-        tables = run_live_job(source, labeler, folder, f"{folder}/checkpoint", period_seconds=DAY)
+    def add(self, labelled: DataFrame, commit: Commit) -> None:
+        """The table's own write, except that the first time its tasks fail while they compute the rows."""
+        if not self._has_failed:
+            self._has_failed = True
+            labelled = labelled.withColumn("toxicity", F.raise_error("drill: the history write failed").cast("string"))
+        self._table.add(labelled, commit)
+
+
+def restart_drill(source: FileTopics, labeler: Labeler) -> LiveTables:
+    """Run the live job three times on one checkpoint: for half of its triggers, for the rest, and with nothing new."""
+    folder = work_folder(source.spark, "restart-drill")
+    halfway = max(1, source.count_files() // source.files_per_trigger // 2)
+    for schedule in (Schedule(max_triggers=halfway), Schedule(), Schedule()):
+        tables = run_live_job(source, labeler, folder, f"{folder}/checkpoint", schedule=schedule, period_seconds=DAY)
     return tables
 
 

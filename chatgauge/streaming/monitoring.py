@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from chatgauge.operators.wire import OFFSETS_SCHEMA, add_to_offsets, decode_reco
 from chatgauge.stores.tables import Appender, Commit, MergeTable
 from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
 
+logger = logging.getLogger(__name__)
+
 METRICS_SCHEMA = (
     "trigger_id bigint, elapsed_seconds double, topic string, record_count bigint, malformed bigint, "
     "toxic_messages bigint"
@@ -34,25 +40,46 @@ def track_offsets(records: DataFrame, offsets: MergeTable, checkpoint: str, sche
     run_stream(records, update, checkpoint, schedule)
 
 
+@dataclass(frozen=True)
+class LabelledTrigger:
+    """One trigger's ``size`` labelled ``rows``, and the ``seconds`` that it took to decode and label them."""
+
+    rows: DataFrame
+    size: int
+    seconds: float
+
+    def log_to(self, metrics: Appender, commit: Commit) -> None:
+        """Append the counts per topic, each with the time of the whole trigger."""
+        per_topic = flag_messages(self.rows).groupBy("topic")
+        counts = per_topic.agg(
+            F.lit(commit.number).cast("long").alias("trigger_id"),
+            F.lit(self.seconds).alias("elapsed_seconds"),
+            F.expr("count(*) AS record_count"),
+            F.expr("count_if(is_malformed) AS malformed"),
+            F.expr("count_if(is_toxic) AS toxic_messages"),
+        )
+        metrics.append(counts, commit)
+        logger.info("trigger %d labelled %d records in %.2f s", commit.number, self.size, self.seconds)
+
+
+@contextmanager
+def labelled_once(decoded: DataFrame, labeler: Labeler) -> Iterator[LabelledTrigger]:
+    """Label a trigger's records and keep them for the length of a block. The stream's rate limit bounds them."""
+    with cached(labeler.label(decoded)) as labelled:
+        started = time.monotonic()
+        size = labelled.count()
+        yield LabelledTrigger(labelled, size, time.monotonic() - started)
+
+
 def track_trigger_metrics(
     records: DataFrame, labeler: Labeler, metrics: Appender, checkpoint: str, schedule: Schedule = DRAIN
 ) -> None:
-    """Log each non-empty trigger's counts per topic, with the time that it took to decode and label them all."""
+    """Keep only the log of the live job: each non-empty trigger's counts per topic and its labelling time."""
 
     def measure(decoded: DataFrame, commit: Commit) -> None:
-        with cached(flag_messages(labeler.label(decoded)).select("topic", "is_malformed", "is_toxic")) as labelled:
-            started = time.monotonic()
-            if not labelled.count():
-                return
-            elapsed = time.monotonic() - started
-            per_topic = labelled.groupBy("topic").agg(
-                F.lit(commit.number).cast("long").alias("trigger_id"),
-                F.lit(elapsed).alias("elapsed_seconds"),
-                F.expr("count(*) AS record_count"),
-                F.expr("count_if(is_malformed) AS malformed"),
-                F.expr("count_if(is_toxic) AS toxic_messages"),
-            )
-            metrics.append(per_topic, commit)
+        with labelled_once(decoded, labeler) as trigger:
+            if trigger.size:
+                trigger.log_to(metrics, commit)
 
     run_stream(decode_records(records).select("topic", "message", "is_malformed"), measure, checkpoint, schedule)
 

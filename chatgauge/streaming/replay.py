@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from chatgauge.sources.storage import Folder, work_folder
-from chatgauge.sources.tables import deal_out
-from chatgauge.sources.topics import FileTopics
+from chatgauge.sources.topics import FILES_PER_TRIGGER, FileTopics
 
-DEFAULT_TRIGGERS = 3
 _LEAST_FILE_BYTES = 256 << 10
 
 
-def split_recording(recording: FileTopics, path: str, triggers: int) -> FileTopics:
-    """Copy a recording into enough files for ``triggers`` triggers that each occupy the cores."""
-    size = Folder(recording.spark, recording.path).size()
-    cores = recording.spark.sparkContext.defaultParallelism
-    files_per_trigger = max(1, min(cores, size // (triggers * _LEAST_FILE_BYTES)))
-    deal_out(recording.read(), triggers * files_per_trigger).write.parquet(path)
-    return FileTopics(recording.spark, path, files_per_trigger)
+@dataclass(frozen=True)
+class Pace:
+    """A trigger reads at most ``files_per_trigger``, and fewer if that is needed to make ``least_triggers``."""
 
+    files_per_trigger: int = FILES_PER_TRIGGER
+    least_triggers: int = 3
 
-def replay(spark: SparkSession, path: str, triggers: int = DEFAULT_TRIGGERS) -> FileTopics:
-    """The records at ``path``, paced to take about ``triggers`` triggers.
+    def __post_init__(self) -> None:
+        if min(self.files_per_trigger, self.least_triggers) < 1:
+            raise ValueError("a replay takes at least one trigger, of at least one file")
 
-    A file stream takes whole files. A recording of many files is streamed where it lies, and only one of too few is
-    split first.
+
+def replay(spark: SparkSession, path: str, pace: Pace = Pace()) -> FileTopics:
+    """The records at ``path`` as topics, streamed where they lie.
+
+    A file stream takes whole files from a folder. So a single file, or fewer than triggers, is first cut by arrival.
     """
-    if triggers < 1:
-        raise ValueError("a replay takes at least one trigger")
     recording = FileTopics(spark, path)
-    files = len(recording.read().inputFiles())
-    if files > triggers:
-        return FileTopics(spark, path, math.ceil(files / triggers))
-    return split_recording(recording, work_folder(spark, "replay"), triggers)
+    files = recording.count_files()
+    if files >= max(2, pace.least_triggers):
+        return FileTopics(spark, path, min(pace.files_per_trigger, files // pace.least_triggers))
+    worthwhile = Folder(spark, path).size() // (pace.least_triggers * _LEAST_FILE_BYTES)
+    per_trigger = max(1, min(pace.files_per_trigger, spark.sparkContext.defaultParallelism, worthwhile))
+    pieces = Folder(spark, work_folder(spark, "replay"))
+    in_order = recording.read().repartitionByRange(pace.least_triggers * per_trigger, "arrived_at", "record_offset")
+    in_order.write.parquet(pieces.path)
+    pieces.date_in_name_order()
+    return FileTopics(spark, pieces.path, per_trigger)

@@ -22,13 +22,15 @@ class Schedule:
     """Trigger every ``interval_seconds`` until ``stop`` is set, or, without an interval, drain what is there.
 
     A failed query is started again from its checkpoint, which redoes the failed trigger. That happens up to
-    ``restarts`` times in a row, each after ``pause_seconds``.
+    ``restarts`` times in a row, each after ``pause_seconds``. With ``max_triggers``, the run ends after so many
+    whole triggers, and the next run goes on from there.
     """
 
     interval_seconds: int | None = None
     restarts: int = 0
     pause_seconds: float = 5.0
     stop: threading.Event = field(default_factory=threading.Event)
+    max_triggers: int | None = None
 
     @property
     def trigger(self) -> dict[str, object]:
@@ -59,14 +61,19 @@ def run_stream(
     A trigger's commit is named after the query's id, which lives in the checkpoint. A redone trigger therefore has
     the same commit, while a query with a new checkpoint is never mistaken for a redo.
     """
-    failures, newest_trigger = 0, -1
+    failures, newest_trigger, completed, is_over = 0, -1, 0, False
 
     def on_trigger(batch: DataFrame, number: int) -> None:
-        nonlocal failures, newest_trigger
+        nonlocal failures, newest_trigger, completed, is_over
+        if completed == schedule.max_triggers:
+            # Spark cannot be asked to stop between triggers. One that is refused stays planned in the checkpoint.
+            is_over = True
+            raise InterruptedError(f"the run ends as planned before trigger {number}")
         if number > newest_trigger:
             failures, newest_trigger = 0, number
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Commit(query_id, number))
+        completed += 1
 
     writer = stream.writeStream.foreachBatch(on_trigger).outputMode(output_mode).trigger(**schedule.trigger)
     while not schedule.stop.is_set():
@@ -78,6 +85,8 @@ def run_stream(
                 raise failure
             return
         except StreamingQueryException:
+            if is_over:
+                return
             failures += 1
             if failures > schedule.restarts:
                 raise

@@ -12,6 +12,7 @@ from chatgauge.functions.times import parse_instant
 from chatgauge.jobs.ingest import audit_records, publish_history
 from chatgauge.operators.archive import find_live_chats, flatten_pages
 from chatgauge.operators.chains import chain_order
+from chatgauge.operators.snapshots import decode_snapshots
 from chatgauge.operators.wire import MESSAGE_COLUMNS, decode_records
 from chatgauge.plans import ingest
 from chatgauge.sources.tables import read_table
@@ -27,6 +28,9 @@ from tests.support import (
     tuples_of,
 )
 
+# Made-up endings with which a text might try to close whatever a parser has wrapped it in.
+FORGED_ENDS = ['],"a":[1', '],"closed":true} junk', ',{"_seal":0}]}', ',{"_seal":null}],"documents":[{}']
+
 UNCHANGED = object()
 
 
@@ -72,6 +76,7 @@ def test_chat_lookup_outcomes(spark):
         (200, "{}", None, "not_found"),
         (200, f'{{"items": [{live}], "pageInfo"', None, "api_error"),
         (200, "[]", None, "api_error"),
+        *((200, f'{{"items": [{live}]}}{suffix}', None, "api_error") for suffix in FORGED_ENDS),
         (200, None, None, "api_error"),
         (403, f'{{"items": [{live}]}}', None, "api_error"),
         (None, f'{{"items": [{live}]}}', None, "api_error"),
@@ -87,6 +92,7 @@ def test_pages_keep_complete_items_under_their_original_position(spark):
     items += [{**whole, "id": 7, "authorDetails": "hidden"}, {**whole, "authorDetails": None}]
     body = json.dumps({"items": items})
     pages = [(1, 200, body), (1, 200, body), (2, 500, body), (3, None, body), (4, 200, body[:-1]), (5, 200, "{}")]
+    pages += [(page, 200, body + suffix) for page, suffix in enumerate(FORGED_ENDS, start=6)]
     frame = table(spark, "chat_pages", [(page, 9, None, at(), status, text) for page, status, text in pages])
     assert tuples_of(flatten_pages(frame), "page_id", "item_no", "message_id", "author", "message") == [
         (1, 3, "m", "", 'a "b"\n😀'),
@@ -100,6 +106,8 @@ def test_only_a_single_complete_object_is_well_formed(spark):
     broken += ['{"id": "a"} x', '{"id": "a"}}', '{"id": "a"}]}', '{"id": "a"},{"id": "b"}', '{"id": "a"}{"id": "b"}']
     broken += ['{"id": NaN}', '{"id": "a\tb"}', '{"id": "a\n}', '{"other": "\\q"}', '{"id": 01}', '\ufeff{"id": "a"}']
     broken += [b'{"id": "\xff"}', '{"id": "a"}'.encode("utf-16"), '{"a": ' * 5_000]
+    broken += [f'{{"message":"x"}}{suffix}' for suffix in FORGED_ENDS]
+    broken += ['{"id": 1.5, 2: 3}', '{"id": 1.5, "a": 01}', '{"id": 1.}', '{"id": 1.5 2}', '{"id": [.5]}', '{"id": 1e5']
     decoded = decode_records(records(spark, broken))
     assert tuples_of(decoded, *MESSAGE_COLUMNS, "is_malformed") == [(None,) * 6 + (True,)] * len(broken)
 
@@ -111,6 +119,12 @@ def test_fields_of_well_formed_records(spark):
         '{"id": null, "message_id": 12, "message": "\\u1ebf\\ud83d\\ude00\\n"}': ("12", "ế😀\n"),
         '{"ID": "a", "badge": {"id": "b", "message": "c"}, "problem": 1, "closed": 0}': (None, None),
         '{"id": true, "message": [1, {"a": null}], "timestamp": {"s": 1}}': ("true", '[1,{"a":null}]'),
+        '{"id": 1.50, "message": 1e3}': ("1.50", "1e3"),
+        '{"message_id" : 1e400 , "message": -0}': ("1e400", "-0"),
+        '{"id": 12345678901234567890.5, "message": "\\"a\\": 1.50, \\\\"}': ("12345678901234567890.5", '"a": 1.50, \\'),
+        '{"id": 7, "message": [2.0E+1, {"a": -0.10, "b": "1.50"}]}': ("7", '[2.0E+1,{"a":-0.10,"b":"1.50"}]'),
+        '{"id": 0.10, "message": "%s"}' % ("\\n1" * 50_000): ("0.10", "\n1" * 50_000),
+        '{"_seal": "x", "id": "a"}': ("a", None),
     }
     decoded = tuples_of(decode_records(records(spark, cases)), "record_offset", "id", "message", "ts", "is_malformed")
     assert [row[1:] for row in decoded] == [(*fields, None, False) for fields in cases.values()]
@@ -151,6 +165,27 @@ def test_published_json_spells_out_nulls_and_utc_and_is_never_overwritten(spark,
         publish_history(history, topics)
 
 
+def test_a_snapshot_followed_by_anything_is_unreadable(spark):
+    polls = [(number, "k", at(), "{}" + suffix) for number, suffix in enumerate(["", *FORGED_ENDS])]
+    assert tuples_of(decode_snapshots(table(spark, "signal_polls", polls)), "poll_id") == [(0,)]
+
+
+def test_each_topic_has_its_folder_and_each_video_one_partition_in_time_order(spark, tmp_path):
+    messages = spark.range(600, numPartitions=5).selectExpr(
+        "element_at(array('007', 'a/b c', 'x'), int(id % 3) + 1) AS topic",
+        "binary(string(id % 20)) AS record_key",
+        "binary(string(id)) AS record_value",
+        "timestamp_seconds(id * 37 % 600) AS ts",
+    )
+    topics = FileTopics(spark, str(tmp_path / "topics"))
+    topics.publish(messages)
+    assert len(list((tmp_path / "topics").glob("topic=*"))) == 3
+    assert_same_rows(topics.read().select("topic", "record_value"), messages.select("topic", "record_value"))
+    stored = tuples_of(topics.read(), "topic", "record_key", "partition_no", "record_offset", "arrived_at")
+    assert len({row[:3] for row in stored}) == 60 and len({(row[0], *row[2:4]) for row in stored}) == 600
+    assert stored == sorted(stored, key=lambda row: (*row[:2], row[4]))
+
+
 def test_audit_counts_faults_and_quarantines_raw_bytes(spark, tmp_path):
     def message(**fields):
         return json.dumps({"id": "a", "video_id": "v", "message": "", "timestamp": at(-2).isoformat(), **fields})

@@ -7,16 +7,20 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from chatgauge.models.stored import StoredModels
 from chatgauge.operators.archive import collected_messages
 from chatgauge.operators.cleaning import clean_text
-from chatgauge.operators.dictionary import JoinedDictionary
+from chatgauge.operators.dictionary import MAX_INLINE_ENTRIES, JoinedDictionary
 from chatgauge.operators.episodes import attack_authors
 from chatgauge.operators.fallback import fall_back
+from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.operators.wire import decode_records
 from chatgauge.plans import inputs
 from chatgauge.plans.catalog import QUERIES
 from chatgauge.sources.storage import Folder
-from tests.support import settings
+from chatgauge.sources.tables import read_table
+from chatgauge.streaming.replay import Pace
+from tests.support import assert_same_rows, settings
 
 
 def plan_of(frame):
@@ -144,9 +148,18 @@ def test_heads_and_label_maps_are_broadcast_whatever_the_session_s_threshold(spa
         assert "SortMergeJoin" not in at_scale(name)
 
 
-def test_decoding_cleaning_and_labelling_work_directly_on_a_stream(spark, tiny_dir, tmp_path):
-    topics = inputs.recorded_topics(spark, tiny_dir, triggers=1)
-    cleaned = clean_text(decode_records(topics.stream()), inputs.lexicon(spark, tiny_dir))
-    writer = inputs.served_models(spark, tiny_dir).label(cleaned).writeStream.trigger(availableNow=True)
+@pytest.mark.parametrize(("extra_terms", "max_broadcast_values"), [(0, 1 << 24), (MAX_INLINE_ENTRIES + 1, 1)])
+def test_decoding_cleaning_and_labelling_work_directly_on_a_stream_at_any_dictionary_size(
+    spark, tiny_dir, tmp_path, extra_terms, max_broadcast_values
+):
+    # Made-up terms that no message holds.
+    extra = spark.range(extra_terms).selectExpr("-1 - id", "'gamer'", "concat('unused_', id)", "'word'")
+    lexicon = load_lexicon(read_table(spark, tiny_dir, "lexicon").union(extra))
+    assert isinstance(lexicon.gamer, JoinedDictionary) == bool(extra_terms)
+    model_tables = (read_table(spark, tiny_dir, name) for name in ("model_tokens", "model_heads"))
+    models = StoredModels(*model_tables, max_broadcast_values=max_broadcast_values)
+    topics = inputs.recorded_topics(spark, tiny_dir, Pace(least_triggers=2))
+    writer = models.label(clean_text(decode_records(topics.stream()), lexicon)).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "out"), "parquet", checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "out")).count() == topics.read().count()
+    cleaned = clean_text(decode_records(topics.read()), inputs.lexicon(spark, tiny_dir))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), inputs.served_models(spark, tiny_dir).label(cleaned))

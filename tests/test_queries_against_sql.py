@@ -20,6 +20,7 @@ EXPECTED = {
     "live_chat_lookup": ingest_sql.LIVE_CHATS,
     "chat_pages_flatten": ingest_sql.PAGE_ITEMS,
     "page_chain_order": ingest_sql.PAGE_CHAINS,
+    "capture_health_report": ingest_sql.CAPTURE_HEALTH,
     "chat_ingest_publish": ingest_sql.PUBLISHED_MESSAGES,
     "chat_decode": ingest_sql.DECODED_RECORDS,
     "wire_quality_report": ingest_sql.RECORD_FAULTS,
@@ -27,6 +28,8 @@ EXPECTED = {
     "live_signals_stream": live_sql.BATCH_SIGNALS,
     "live_chat_history_stream": live_sql.MESSAGE_HISTORY,
     "live_snapshot_stream": live_sql.NEWEST_BATCHES,
+    "live_dashboard_chart": live_sql.LAST_BATCHES,
+    "live_history_report": live_sql.STREAMED_SIGNALS_AT_THREE_GRAINS,
     "live_stream_resume": live_sql.TOTALS_WITHOUT_RESTARTS,
     "live_stream_sink_failure": live_sql.TOTALS_WITHOUT_FAULTS,
     "stream_window_signals": live_sql.ON_TIME_MINUTE_SIGNALS,
@@ -48,6 +51,7 @@ EXPECTED = {
     "signal_format": dashboard_sql.FORMATTED_SNAPSHOTS,
     "dashboard_status": dashboard_sql.DASHBOARD_TILES,
     "dashboard_trailing_history": dashboard_sql.CHART_POINTS,
+    "dashboard_freshness": dashboard_sql.SNAPSHOT_AGES,
     "snapshot_upsert": dashboard_sql.MERGED_SNAPSHOTS,
     "history_rollup": history_sql.SIGNALS_AT_THREE_GRAINS,
     "video_summary": history_sql.VIDEO_REPORT_CARDS,
@@ -96,6 +100,8 @@ EXPECTED = {
     "eval_loss": evaluation_sql.MODEL_LOSSES,
     "served_model_report": evaluation_sql.SERVED_MODEL_SCORES,
     "raw_vs_clean_labels": evaluation_sql.LABEL_SHIFTS,
+    "lexicon_gap_report": evaluation_sql.UNKNOWN_TOKENS,
+    "model_swap_backtest": evaluation_sql.ALERTS_UNDER_BOTH_LABELLINGS,
 }
 
 

@@ -1,19 +1,30 @@
 """The tables that jobs keep, and the connectors to external systems. Addresses and logins are made up."""
 
+import itertools
 import json
+import random
 import shelve
+import statistics
+from collections import Counter
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chatgauge.frames import empty_frame, small_frame
-from chatgauge.functions.times import DAY
+from chatgauge.functions.labels import TASKS
+from chatgauge.functions.times import DAY, HOUR
+from chatgauge.operators.episodes import EPISODE_SCHEMA
 from chatgauge.sources.storage import work_folder
 from chatgauge.sources.tables import SCHEMAS
 from chatgauge.sources.topics import KafkaTopics
 from chatgauge.stores.database import DatabaseTable
+from chatgauge.stores.episode_table import EpisodeTable
+from chatgauge.stores.periods import plan_refiling
+from chatgauge.stores.signal_table import SignalTable
 from chatgauge.stores.snapshot_store import KeyValueSnapshots, SnapshotTable
 from chatgauge.stores.tables import AppendTable, Commit, MergeTable
 from tests.support import at, table, tuples_of
@@ -36,12 +47,78 @@ def entries(spark, *rows):
 def test_an_append_is_stored_once_and_invisible_until_published(spark, tmp_path):
     kept = AppendTable(spark, str(tmp_path / "table"), SCHEMA)
     assert values_in(kept) == []
-    abandoned = kept.draft(days(spark, d0=1), Commit("query", 0))
-    assert (values_in(abandoned), values_in(kept)) == ([1], [])
+    with pytest.raises(Exception, match="made up"):
+        kept.append(days(spark, d0=1).withColumn("value", F.raise_error("made up").cast("int")), Commit("query", 0))
+    assert values_in(kept) == []
     for value, commit in [(2, Commit("query", 0)), (3, Commit("query", 0)), (4, Commit("other query", 0))]:
         kept.append(days(spark, d0=value), commit)
     assert values_in(kept) == [2, 4]
-    assert values_in(kept.draft(days(spark, d0=5), Commit("query", 0))) == [2]
+
+
+def arrivals(spark, seconds, topics=2_000):
+    """One made-up message per topic at each of some seconds after a full hour."""
+    return spark.range(topics).selectExpr(
+        "string(id) AS topic",
+        f"explode(transform(array({', '.join(map(str, seconds))}), s -> timestamp_seconds({HOUR} + s))) AS arrived_at",
+        *(f"'' AS {task}" for task in TASKS),
+    )
+
+
+def test_a_trigger_writes_about_as_many_signal_rows_at_the_end_of_an_hour_as_at_its_start(spark, tmp_path):
+    signals, commits = SignalTable(spark, str(tmp_path), ["topic"], 2, "arrived_at"), itertools.count()
+
+    def rows_written(seconds):
+        signals.add(arrivals(spark, seconds), Commit("query", next(commits)))
+        return spark.read.parquet(str(max((tmp_path / "data").iterdir()))).count()
+
+    rows_written(range(0, 8, 2))
+    at_the_start = rows_written([8])
+    rows_written([*range(10, 3_570, 40), *range(3_570, 3_598, 2)])
+    assert rows_written([3_598]) == at_the_start == 10_000
+    rows_written([9, 3_599])
+    signals.add(arrivals(spark, [9, 3_599]), Commit("query", 4))
+    totals = signals.read().groupBy("total_messages").count()
+    assert tuples_of(totals, "*") == [(1, 2_000 * (4 + 89 + 14)), (2, 2_000 * 2)]
+
+
+def refile(periods, times, longest):
+    """Apply a commit to ``periods``, which holds each period's set of times, and return how many it wrote."""
+    plan = plan_refiling(sorted(periods), Counter(time - time % 10 for time in times), longest)
+    moved = set(times).union(*(periods.pop(start) for start in plan.replaced))
+    assert periods.keys().isdisjoint(plan.starts)
+    for time in moved:
+        periods.setdefault(max(start for start in plan.starts if start <= time), set()).add(time)
+    return len(moved)
+
+
+def test_over_live_hours_each_slot_is_written_a_few_times_and_periods_stay_few():
+    periods = {}
+    written = [refile(periods, [time - 2, time], HOUR) for time in range(2, 6 * HOUR, 2)]
+    assert statistics.median(written) <= 6 and statistics.mean(written) < 8
+    assert len(periods) < 6 + 12 + 20 + 12
+
+
+@pytest.mark.parametrize("longest", [10, 90, HOUR, DAY])
+def test_a_time_is_never_in_two_periods_however_commits_jump(longest):
+    chooser, periods, seen, now = random.Random(longest), {}, set(), -5_000
+    for _ in range(1_500):
+        now += chooser.choice([0, 2, 2, 30, 700, -400, 9_000, -8_000])
+        times = [now + chooser.choice([0, 0, -3, -100, -DAY, 3 * DAY]) for _ in range(chooser.randrange(5))]
+        refile(periods, times, longest)
+        seen.update(times)
+        assert [time for start in sorted(periods) for time in sorted(periods[start])] == sorted(seen)
+
+
+def test_an_old_episode_rewrites_only_its_own_day(spark, tmp_path):
+    def minutes(*starts):
+        rows = [("v", "TOXIC ATTACK", start, start + timedelta(minutes=1), 1, 6.0, start) for start in starts]
+        return small_frame(spark, rows, EPISODE_SCHEMA)
+
+    episodes = EpisodeTable(spark, str(tmp_path))
+    episodes.absorb(minutes(*(at(10, days=day) for day in range(5))), Commit("query", 0))
+    episodes.absorb(minutes(at(11)), Commit("query", 1))
+    assert [count for _, count in tuples_of(episodes.read(), "episode_start", "minute_count")] == [2, 1, 1, 1, 1]
+    assert len(list(max((tmp_path / "data").iterdir()).glob("period=*"))) == 1
 
 
 def test_a_merge_replaces_only_its_periods_and_survives_reopening(spark, tmp_path):

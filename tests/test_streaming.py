@@ -2,6 +2,8 @@
 
 import json
 import os
+from dataclasses import replace
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -12,13 +14,14 @@ from chatgauge.operators.wire import decode_records
 from chatgauge.plans import live, live_sql
 from chatgauge.sources.topics import FileTopics
 from chatgauge.stores.episode_table import EpisodeTable
+from chatgauge.stores.message_history import MessageHistory
 from chatgauge.stores.signal_table import SignalTable
 from chatgauge.stores.tables import AppendTable, Commit
 from chatgauge.streaming import monitoring, windows
 from chatgauge.streaming.dedup import FirstArrivals
-from chatgauge.streaming.drills import DeadSnapshotStore
+from chatgauge.streaming.drills import DeadSnapshotStore, FlakySignalTable, restart_drill
 from chatgauge.streaming.live import LiveJob, LiveTables, Mirrors, run_live_job
-from chatgauge.streaming.replay import replay
+from chatgauge.streaming.replay import Pace, replay
 from chatgauge.streaming.runner import Schedule, run_stream
 from tests.support import assert_same_rows, at, record, run_sql, table, tuples_of, write_rows
 
@@ -133,6 +136,47 @@ def test_a_failed_history_write_is_redone_without_duplicates(spark, feed, keywor
     assert_same_rows(database.append.call_args.args[0], tables.signals.read())
 
 
+def test_a_failure_in_the_signal_write_leaves_snapshot_and_messages_and_the_redo_adds_nothing(
+    spark, feed, keyword_models
+):
+    feed.add(record(0, "a", at()))
+    tables = feed.run_live_job(keyword_models)
+    feed.add(record(1, "a", at()), record(2, "b", at()))
+    job = LiveJob(keyword_models, replace(tables, signals=FlakySignalTable(tables.signals)))
+
+    def totals():
+        snapshot = json.loads(tables.snapshots.read().first()["payload"])
+        return snapshot["total_messages"], tables.messages.read().count(), tables.signals.read().first().total_messages
+
+    with pytest.raises(StreamingQueryException, match="history write failed"):
+        job.run(feed.topics.stream(), feed.checkpoint)
+    assert totals() == (3, 3, 1)
+    job.run(feed.topics.stream(), feed.checkpoint)
+    assert totals() == (3, 3, 3)
+    logged = tables.metrics.read().where("elapsed_seconds > 0")
+    assert tuples_of(logged, "trigger_id", "record_count") == [(0, 1), (1, 2)]
+
+
+def test_a_dead_message_history_does_not_freeze_the_snapshots(spark, feed, keyword_models):
+    tables = LiveTables.under(spark, feed.output)
+    job = LiveJob(keyword_models, replace(tables, messages=Mock(**{"append.side_effect": OSError("made up")})))
+    with pytest.raises(OSError):
+        job.process(decode_records(table(spark, "chat_wire", [record(0, "a", at())])), Commit("backfill"))
+    assert tuples_of(tables.snapshots.read(), "batch_start") == [(at(),)]
+
+
+def test_messages_are_filed_by_day_and_a_day_compacts_without_losing_a_row(spark, feed, keyword_models):
+    for offset in range(2):
+        feed.add(record(offset, "a", at(), message_id="m"), record(5 + offset, "b", at(3)))
+    stored, archive = feed.run_live_job(keyword_models).messages, MessageHistory(spark, f"{feed.output}/archive")
+    day = date(2024, 3, 9)
+    assert tuples_of(stored.read(last_day=day), "record_offset") == [(0,), (1,)]
+    for _ in range(2):
+        stored.compact_into(archive, day)
+    assert_same_rows(archive.read(), stored.read(day, day))
+    assert [len(history.read(day, day).inputFiles()) for history in (stored, archive)] == [2, 1]
+
+
 def test_restarts_are_counted_per_trigger(spark, feed):
     for offset in range(3):
         feed.add(record(offset, "a", at()))
@@ -207,6 +251,9 @@ def test_the_earliest_arrival_wins_in_whatever_trigger_it_is_read(spark, feed):
     feed.add(record(6, "a", at(1, 1), message_id="m"), ("t", 0, 7, at(), None, b"{"))
     kept.track(feed.topics.stream(), feed.checkpoint)
     assert [offset for (offset,) in tuples_of(kept.read(), "record_offset")] == [1, 4, 5, 10, 11, 12]
+    state = spark.read.format("statestore").load(feed.checkpoint)
+    assert tuples_of(state, "key.video_id", "key.id") == [(None, "n"), ("", "m"), ("v", "m")]
+    assert not [name for name in ("message", "author") if name in state.schema.simpleString()]
 
 
 def test_offsets_are_counted_once_when_a_trigger_is_redone(spark, feed):
@@ -229,16 +276,43 @@ def test_the_metrics_log_skips_empty_triggers(spark, feed, keyword_models):
 
 
 def test_the_metrics_log_adds_up_to_the_input(spark, data_dir):
-    totals = live.stream_batch_metrics(spark, data_dir, triggers=2).where("trigger_count IN (1, 2)")
+    totals = live.stream_batch_metrics(spark, data_dir, Pace(least_triggers=2)).where("trigger_count IN (1, 2)")
     assert_same_rows(totals.drop("trigger_count"), run_sql(live_sql.TOPIC_COUNTS, data_dir))
 
 
 @pytest.mark.parametrize("triggers", [1, 5])
 def test_the_number_of_triggers_does_not_change_the_signals(spark, tiny_dir, triggers):
-    assert_same_rows(live.live_signals_stream(spark, tiny_dir, triggers), run_sql(live_sql.BATCH_SIGNALS, tiny_dir))
+    signals = live.live_signals_stream(spark, tiny_dir, Pace(least_triggers=triggers))
+    assert_same_rows(signals, run_sql(live_sql.BATCH_SIGNALS, tiny_dir))
+
+
+def offsets_per_trigger(topics, checkpoint, schedule=Schedule()):
+    seen = []
+    run_stream(topics.stream(), lambda batch, _: seen.append(tuples_of(batch, "record_offset")), checkpoint, schedule)
+    return [[offset for (offset,) in trigger] for trigger in seen]
+
+
+def test_ten_times_the_files_give_ten_times_the_triggers_and_are_streamed_where_they_lie(spark, feed):
+    for files, triggers in ((range(4), 2), (range(4, 40), 20)):
+        for offset in files:
+            feed.add(record(offset, "a", at()))
+        topics = replay(spark, feed.topics.path, Pace(files_per_trigger=2, least_triggers=2))
+        assert topics.path == feed.topics.path
+        assert len(offsets_per_trigger(topics, f"{feed.checkpoint}-{triggers}")) == triggers
+
+
+def test_a_single_file_is_cut_by_arrival_time_and_a_run_can_end_between_triggers(spark, feed):
+    feed.add(*(record(offset, "a", at(-offset)) for offset in range(6)))
+    topics = replay(spark, feed.topics.path)
+    assert offsets_per_trigger(topics, feed.checkpoint, Schedule(max_triggers=1)) == [[4, 5]]
+    assert offsets_per_trigger(topics, feed.checkpoint) == [[2, 3], [0, 1]]
 
 
-def test_a_recording_of_many_files_is_streamed_where_it_lies(spark, feed):
-    for offset in range(7):
+def test_the_restart_drill_copies_no_records(spark, feed, keyword_models):
+    for offset in range(2):
         feed.add(record(offset, "a", at()))
-    assert replay(spark, feed.topics.path, triggers=3) == FileTopics(spark, feed.topics.path, files_per_trigger=3)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(files_under(shared))
+    assert tuples_of(restart_drill(feed.topics, keyword_models).signals.read(), "total_messages") == [(2,)]
+    written = {os.path.relpath(path, shared).split(os.sep)[2] for path in set(files_under(shared)) - before}
+    assert written == {"checkpoint", "snapshots", "messages", "signals", "metrics"}
