@@ -8,22 +8,24 @@ import os
 import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.functions.links import VideoSite
 from chatgauge.functions.times import HOUR
-from chatgauge.jobs import corpus, experiments, ingest, training
+from chatgauge.jobs import corpus, experiments, ingest, own_corpus, reports, training
 from chatgauge.models.classifier import TrainedModels
 from chatgauge.models.designs import DEFAULT_DESIGN, DESIGNS
+from chatgauge.models.examples import ModelSize
 from chatgauge.models.exported import ExportedModels
 from chatgauge.models.labeler import Labeler, ModelLoadError
 from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.datasets import DATASETS
 from chatgauge.operators.signals import SIGNAL_COLUMNS
-from chatgauge.operators.snapshots import dashboard_tiles, decode_snapshots
+from chatgauge.operators.snapshots import KEY_PREFIX, dashboard_tiles, decode_snapshots
 from chatgauge.operators.wire import BATCH_SECONDS
 from chatgauge.plans import inputs
 from chatgauge.plans.catalog import QUERIES
@@ -67,15 +69,26 @@ def _mirrors(options: Namespace) -> Mirrors:
     return Mirrors(snapshots, messages, signals)
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query, and write its result or show its first rows."""
-    result = QUERIES[options.name](spark, options.data)
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows)
 
 
+def _model_size(options: Namespace) -> ModelSize:
+    return ModelSize(options.slots, options.max_classes)
+
+
+def _dataset_names(options: Namespace) -> list[str]:
+    return options.datasets or ([] if options.corpus else list(DATASETS))
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query, and write its result or show its first rows."""
+    _deliver(QUERIES[options.name](spark, options.data), options)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Publish archived chat polls to their topics."""
     site = VideoSite(options.host, options.short_host)
@@ -111,31 +124,70 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
         tiles = dashboard_tiles(decode_snapshots(snapshots), "batch_start", thresholds)
     else:
         tiles = dashboard_status(spark, options.data, thresholds)
+    if options.topics:
+        tiles = tiles.where(tiles["cache_key"].isin([KEY_PREFIX + topic for topic in options.topics]))
     tiles.orderBy("cache_key", "signal_name").show(options.rows, truncate=False)
 
 
+def _chart(spark: SparkSession, options: Namespace) -> None:
+    """Show or write each topic's last 60 readings from the live job's signal history."""
+    _deliver(reports.live_chart(spark, options.live_output, options.topics).orderBy("topic", "point_no"), options)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run a history report on the messages that the live job stored."""
+    days = options.first_day, options.last_day
+    _deliver(reports.live_report(spark, options.live_output, options.name, options.data, *days), options)
+
+
+def _metrics(spark: SparkSession, options: Namespace) -> None:
+    """Show or write the live job's rows and labelling time per trigger and topic, newest first."""
+    log = reports.existing_tables(spark, options.live_output).metrics.read()
+    _deliver(log.orderBy(log["trigger_id"].desc(), "topic"), options)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Copy finished days of the live job's messages into large files, on which reports run as well."""
+    stored, archive = reports.existing_tables(spark, options.live_output), LiveTables.under(spark, options.output)
+    for day in options.days:
+        stored.messages.compact_into(archive.messages, day)
+
+
 def _prepare_corpus(spark: SparkSession, options: Namespace) -> None:
     """Load a labelled CSV, drop repeats and mislabelled rows, and store the rest."""
     read = read_unnumbered_csv if options.unnumbered else read_labeled_csv
-    corpus.prepare_corpus(read(spark, options.csv, "\r\n" if options.crlf else "\n"), options.output)
+    corpus.prepare_corpus(read(spark, options.csv), options.output)
 
 
 def _training_sets(spark: SparkSession, options: Namespace) -> None:
     """Write encoded train and test sets with their label maps."""
-    corpus.build_training_sets(spark, options.data, options.output, options.datasets, options.tokenizer)
+    names = _dataset_names(options)
+    corpus.build_training_sets(spark, options.data, options.output, names, options.tokenizer, options.corpus)
 
 
 def _compare(spark: SparkSession, options: Namespace) -> None:
     """Train classifier designs on datasets and compare their test scores."""
-    datasets = corpus.split_datasets(spark, options.data, options.datasets)
-    report = experiments.compare_models(datasets, {design: design for design in options.designs}, options.output)
+    datasets = corpus.split_datasets(spark, options.data, _dataset_names(options), options.corpus)
+    models = {design: design for design in options.designs}
+    report = experiments.compare_models(datasets, models, options.output, _model_size(options))
     report.orderBy("dataset", "model_name").show(truncate=False)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train and save the three classifiers that the live job can serve."""
-    chat = corpus.read_chat_corpus(spark, options.data)
-    training.train_labelers(chat, read_table(spark, options.data, "lexicon"), options.output, options.design)
+    if options.corpus:
+        chat = corpus.read_prepared_corpus(spark, options.corpus)
+    else:
+        chat = corpus.read_chat_corpus(spark, options.data)
+    lexicon = read_table(spark, options.data, "lexicon")
+    training.train_labelers(chat, lexicon, options.output, options.design, _model_size(options))
+
+
+def _train_csv(spark: SparkSession, options: Namespace) -> None:
+    """Train one classifier on a text and a label column of your own CSV files, and show its test scores."""
+    source = options.csv, options.text_column, options.label_column
+    own_corpus.train_on_csv(spark, *source, options.output, options.data, options.design, _model_size(options))
+    spark.read.parquet(f"{options.output}/report").show()
 
 
 def _query_name(name: str) -> str:
@@ -160,7 +212,7 @@ def _add_live_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--topics", nargs="+", help="default: all")
     parser.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS)
-    parser.add_argument("--period-seconds", type=int, default=HOUR, help="span of signal history rewritten at a time")
+    parser.add_argument("--period-seconds", type=int, default=HOUR, help="span of older signal history per folder")
     parser.add_argument("--per-trigger", type=int, help="most Kafka records, or files, to read in one trigger")
     parser.add_argument("--drain", action="store_true", help="stop once the topics are read to their end")
     parser.add_argument("--restarts", type=int, default=3, help="how often to redo a failing trigger")
@@ -185,7 +237,6 @@ def build_parser() -> ArgumentParser:
 
     query = command("query", _query, "--data")
     query.add_argument("name", type=_query_name)
-    query.add_argument("--output", metavar="PATH")
 
     publish = command("ingest", _ingest, "--data")
     _add_topic_options(publish)
@@ -201,20 +252,42 @@ def build_parser() -> ArgumentParser:
     for number, name in enumerate(SIGNAL_COLUMNS, start=1):
         dashboard.add_argument(f"--s{number}", dest=name, type=float, default=Thresholds()[name], help="threshold")
 
+    chart, metrics = command("chart", _chart, "--live-output"), command("metrics", _metrics, "--live-output")
+    report = command("report", _report, "--live-output")
+    report.add_argument("name", choices=reports.REPORTS)
+    report.add_argument("--data", metavar="PATH", help="lexicon and model tables, for reports that read the text")
+    report.add_argument("--first-day", type=date.fromisoformat, default=date.min, help="UTC day of arrival")
+    report.add_argument("--last-day", type=date.fromisoformat, default=date.max)
+    compact = command("compact", _compact, "--live-output", "--output")
+    compact.add_argument("--days", nargs="+", type=date.fromisoformat, required=True, help="UTC days of arrival")
+
     prepare = command("prepare-corpus", _prepare_corpus, "--csv", "--output")
-    prepare.add_argument("--unnumbered", action="store_true", help="one file without a row_id column")
-    prepare.add_argument("--crlf", action="store_true", help="rows end with a carriage return and a line feed")
+    prepare.add_argument("--unnumbered", action="store_true", help="the files have no row_id column")
 
     training_sets = command("training-sets", _training_sets, "--data", "--output")
     training_sets.add_argument("--tokenizer", metavar="PATH", help="a tokenizer.json to use instead of model_tokens")
     compare = command("compare", _compare, "--data", "--output")
     compare.add_argument("--designs", nargs="+", choices=DESIGNS, default=list(DESIGNS))
-    command("train", _train, "--data", "--output").add_argument("--design", choices=DESIGNS, default=DEFAULT_DESIGN)
-
-    for shows_rows in (query, dashboard):
-        shows_rows.add_argument("--rows", type=int, default=60, help="how many rows to show")
-    for takes_datasets in (training_sets, compare):
-        takes_datasets.add_argument("--datasets", nargs="+", choices=DATASETS, default=list(DATASETS))
+    train = command("train", _train, "--data", "--output")
+    train_csv = command("train-csv", _train_csv, "--csv", "--data", "--output")
+    train_csv.add_argument("--text-column", default="message")
+    train_csv.add_argument("--label-column", default="emotion")
+
+    for each in (query, dashboard, chart, metrics, report):
+        each.add_argument("--rows", type=int, default=60, help="how many rows to show")
+    for each in (query, chart, metrics, report):
+        each.add_argument("--output", metavar="PATH", help="write all rows there instead")
+    for each in (dashboard, chart):
+        each.add_argument("--topics", nargs="+", help="default: all")
+    for each in (training_sets, compare):
+        each.add_argument("--datasets", nargs="+", choices=DATASETS, help="default: all, or none beside a --corpus")
+    for each in (training_sets, compare, train):
+        each.add_argument("--corpus", metavar="PATH", help="output of prepare-corpus or train-csv")
+    for each in (train, train_csv):
+        each.add_argument("--design", choices=DESIGNS, default=DEFAULT_DESIGN)
+    for each in (compare, train, train_csv):
+        each.add_argument("--slots", type=int, default=ModelSize.slots, help="how many features tokens are hashed to")
+        each.add_argument("--max-classes", type=int, default=ModelSize.max_classes)
     return parser
 
 

@@ -13,13 +13,13 @@ from chatgauge.functions.labels import TASKS
 from chatgauge.models.subwords import encode_subwords
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.corpus import label_distribution, prepare_chat_corpus
-from chatgauge.operators.datasets import CHAT, DATASETS, Dataset
+from chatgauge.operators.datasets import CHAT, DATASETS, OWN, Dataset
 from chatgauge.operators.encoding import encode_tokens, label_map, load_vocabulary
 from chatgauge.operators.lexicon import load_lexicon
 from chatgauge.operators.splitting import split_rows
 from chatgauge.sources.labeled_csv import empty_as_null
 from chatgauge.sources.storage import materialize, write_and_read
-from chatgauge.sources.tables import read_spread, read_table, spread_tasks
+from chatgauge.sources.tables import SCHEMAS, read_spread, read_table, spread_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -39,20 +39,29 @@ def read_chat_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.repartition(tasks, "row_id") if tasks else corpus
 
 
-def _labelled_rows(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    source = read_chat_corpus(spark, data_dir) if dataset is CHAT else read_spread(spark, data_dir, dataset.table)
-    return dataset.harmonize(source).where("label IS NOT NULL")
+def read_prepared_corpus(spark: SparkSession, prepared: str) -> DataFrame:
+    """The corpus that :func:`prepare_corpus` wrote under ``prepared``."""
+    return spark.read.schema(SCHEMAS[CHAT.table]).parquet(f"{prepared}/{OWN.table}")
 
 
-def split_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def split_datasets(
+    spark: SparkSession, data_dir: str, names: Sequence[str], prepared: str | None = None
+) -> dict[str, DataFrame]:
     """The named datasets' labelled rows, with ``cleaned`` text and ``split_name``.
 
-    The text is cleaned once and stored, since splitting and training read it many times.
+    A corpus under ``prepared`` joins them as the dataset ``own``. The text is cleaned once and stored, since splitting
+    and training read it many times.
     """
-    if not names or not DATASETS.keys() >= set(names):
+    if not (names or prepared) or not DATASETS.keys() >= set(names):
         raise ValueError(f"choose one or more datasets from {list(DATASETS)}, not {list(names)}")
-    datasets = [DATASETS[name] for name in dict.fromkeys(names)]
-    rows = stack(_labelled_rows(spark, data_dir, dataset) for dataset in datasets)
+
+    def source(dataset: Dataset) -> DataFrame:
+        if dataset is OWN:
+            return read_prepared_corpus(spark, prepared)
+        return read_chat_corpus(spark, data_dir) if dataset is CHAT else read_spread(spark, data_dir, dataset.table)
+
+    datasets = [*(DATASETS[name] for name in dict.fromkeys(names)), *([OWN] if prepared else [])]
+    rows = stack(dataset.harmonize(source(dataset)).where("label IS NOT NULL") for dataset in datasets)
     lexicon = load_lexicon(read_table(spark, data_dir, "lexicon"))
     cleaned = materialize(clean_text(rows, lexicon, "text").drop("text"), "cleaned-datasets", "dataset")
 
@@ -71,12 +80,13 @@ def build_training_sets(
     output: str,
     names: Sequence[str] = tuple(DATASETS),
     tokenizer_file: str | None = None,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Write ``label_maps`` and ``sets``, the latter with a folder of encoded rows per dataset and split.
 
     Text is encoded with the served models' vocabulary, or with a subword tokenizer if its file is given.
     """
-    rows = stack(split_datasets(spark, data_dir, names).values())
+    rows = stack(split_datasets(spark, data_dir, names, prepared).values())
     labels = write_and_read(label_map(rows), f"{output}/label_maps")
     columns = ["dataset", "row_id", "split_name", "label", "label_id", "cleaned"]
     numbered = rows.join(broadcast_if_small(labels), ["dataset", "label"]).select(columns)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from chatgauge.frames import broadcast_if_small, empty_frame, small_frame, stack
 from chatgauge.functions.labels import TASKS
+from chatgauge.sources.storage import materialize, read_start
 from chatgauge.sources.tables import SCHEMAS
 
 # A file whose fields may hold line ends cannot be split, so a corpus is written as many files of moderate size.
 ROWS_PER_FILE = 1_000_000
 
+_MAX_HEADER_BYTES = 1 << 14
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,12 +34,14 @@ def write_labeled_csv(corpus: DataFrame, path: str) -> None:
     corpus.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    """The line end is stated, since a guessed one would also be rewritten inside quoted text.
+def _reader(spark: SparkSession, header: str) -> DataFrameReader:
+    """A reader for files with this first line, whose end shows how all records end.
 
-    A header that differs from the schema, or a row that does not fit it, fails the job rather than shifting columns.
+    The line end is stated, since one that Spark guessed would also be rewritten inside quoted text. A row that does
+    not fit the schema fails the job rather than shifting columns.
     """
-    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, mode="FAILFAST")
 
 
 def empty_as_null(rows: DataFrame) -> DataFrame:
@@ -40,14 +51,47 @@ def empty_as_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_labeled_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Load files with the columns ``row_id``, ``message`` and the three labels. Empty fields load as null."""
-    return empty_as_null(_reader(spark, line_end).csv(path, SCHEMAS["labeled_chat"]))
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` that are not empty, by their first line, as patterns that match only themselves."""
+    groups = defaultdict(list)
+    for file in spark.read.text(path).inputFiles():
+        if header := read_start(spark, file, _MAX_HEADER_BYTES).partition(b"\n")[0]:
+            groups[header.decode("utf-8-sig", "replace")].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return groups
+
 
+def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load files with the columns ``row_id``, ``message`` and the three labels. Empty fields load as null.
+
+    Each file's header shows whether its records end the Windows or the Unix way. One with other columns fails the job.
+    """
+    schema, groups = SCHEMAS["labeled_chat"], _files_by_header(spark, path)
+    parts = [_reader(spark, header).csv(files, schema, enforceSchema=False) for header, files in groups.items()]
+    return empty_as_null(stack(parts or [empty_frame(spark, schema)]))
 
-def read_unnumbered_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """Load ``message`` and the three labels from one file, by name, and number its rows from 0 in file order."""
-    rows = _reader(spark, line_end).csv(path)
-    if len(rows.inputFiles()) > 1:
-        raise ValueError("several files have no common order; give them a row_id column")
-    return empty_as_null(rows.select(F.monotonically_increasing_id().alias("row_id"), "message", *TASKS))
+
+def read_unnumbered_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] = ("message", *TASKS), first_row_id: int = 0
+) -> DataFrame:
+    """Load ``columns`` by name from files with any line ends, and number the records on through them in name order.
+
+    A task reads whole files and numbers what it reads. Those numbers are stored, and then shifted by one offset per
+    file, so the records are neither sorted nor gathered.
+    """
+    fields = [f"field_{number}" for number in range(len(columns))]
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        names = next(csv.reader([header]))
+        if missing := [name for name in columns if name not in names]:
+            raise ValueError(f"{files[0]} has no column {missing[0]!r}, only {names}")
+        rows = _reader(spark, header).csv(files, ", ".join(f"c{number} string" for number in range(len(names))))
+        parts.append(rows.select("_metadata.file_path", *(f"c{names.index(name)}" for name in columns)))
+    nothing = empty_frame(spark, ", ".join(f"{name} string" for name in ("file", *fields)))
+    loaded = empty_as_null(stack(part.toDF("file", *fields) for part in parts or [nothing]))
+    records = materialize(loaded.withColumn("place", F.monotonically_increasing_id()), "csv-records")
+    shifts, next_id = [], first_row_id
+    for file, start, size in sorted(records.groupBy("file").agg(F.min("place"), F.count("*")).collect()):
+        shifts.append((file, next_id - start))
+        next_id += size
+    shifted = records.join(broadcast_if_small(small_frame(spark, shifts, "file string, shift bigint")), "file")
+    return shifted.selectExpr("place + shift", *fields).toDF("row_id", *columns)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from chatgauge.cli import main
+from chatgauge.jobs.reports import REPORTS, live_report
 from chatgauge.plans.catalog import QUERIES
 from chatgauge.streaming.live import LiveTables
-from tests.support import at, record, write_rows
+from tests.support import at, record, tuples_of, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -46,6 +47,55 @@ def test_from_archive_and_hand_labels_to_the_dashboard(spark, tiny_dir, tmp_path
     assert "High Load" in capsys.readouterr().out
 
 
+def test_from_a_windows_csv_through_training_and_the_live_job_to_chart_metrics_and_reports(
+    spark, tiny_dir, tmp_path, caplog
+):
+    """The hand labels and the chat are made up."""
+    examples = [f"noob {n},anger,severe_toxic,other\r\nhello {n},joy,non_toxic,other\r\n" for n in range(5)]
+    (tmp_path / "chat.csv").write_bytes("".join(["message,emotion,toxicity,interaction_type\r\n", *examples]).encode())
+    (tmp_path / "topics").mkdir()
+    chat = [record(n, "noob" if n % 2 else "hello", at(seconds=2 * n)) for n in range(70)]
+    write_rows(tmp_path / "topics" / "0.parquet", "chat_wire", [*chat, record(0, "hello", at(), "other")])
+    live = f"{tmp_path}/live"
+
+    def result_of(command):
+        output = f"{tmp_path}/{command.split()[0]}"
+        run(f"{command} --output {output}")
+        return spark.read.parquet(output)
+
+    run(f"prepare-corpus --csv {tmp_path}/chat.csv --unnumbered --output {tmp_path}/prepared")
+    run(f"train --corpus {tmp_path}/prepared --data {tiny_dir} --output {tmp_path}/models")
+    run(
+        f"live --topics-folder {tmp_path}/topics --trained-models {tmp_path}/models --output {live}"
+        f" --checkpoint {tmp_path}/checkpoint --drain"
+    )
+    chart = result_of(f"chart --live-output {live} --topics t absent")
+    assert tuples_of(chart, "topic", "point_no", "batch_start", "s5_toxic_pressure") == [
+        ("t", n - 9, at(seconds=2 * n), 30 * (n % 2)) for n in range(10, 70)
+    ]
+    assert "nothing is stored for the topic 'absent'" in caplog.text
+    metrics = result_of(f"metrics --live-output {live}").where("elapsed_seconds > 0")
+    assert tuples_of(metrics, "topic", "record_count", "toxic_messages") == [("other", 1, 0), ("t", 70, 35)]
+    rollup = result_of(f"report history_rollup --live-output {live}").where("grain = 'day'")
+    assert tuples_of(rollup, "active_minutes", "total_messages", "s5_toxic_pressure") == [(1, 10, 5), (2, 61, 15)]
+    run(f"compact --live-output {live} --days 2024-03-09 2024-03-10 --output {tmp_path}/archive")
+    sizes = {name: live_report(spark, f"{tmp_path}/archive", name, tiny_dir).count() for name in REPORTS}
+    assert (sizes["signal_flags"], sizes["window_signals"], sizes["alert_episodes"]) == (71, 3, 1)
+
+
+def test_own_csv_files_are_trained_on_and_compared(spark, tiny_dir, tmp_path, capsys):
+    (tmp_path / "csv").mkdir()
+    # Made-up exports, one from Windows.
+    for word, line_end in (("bad", "\r\n"), ("good", "\n")):
+        lines = ["mood,said", *(f"{word},so {word} {number}" for number in range(20))]
+        (tmp_path / "csv" / f"{word}.csv").write_bytes(line_end.join(lines).encode())
+    columns = "--text-column said --label-column mood"
+    run(f"train-csv --csv {tmp_path}/csv {columns} --data {tiny_dir} --output {tmp_path}/own")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/own/report"), "example_count", "accuracy") == [(8, 100)]
+    run(f"compare --corpus {tmp_path}/own --data {tiny_dir} --designs naive_bayes --output {tmp_path}/comparison")
+    assert "|own    |naive_bayes|32 " in capsys.readouterr().out
+
+
 def test_the_live_job_feeds_a_key_value_store_and_a_database(tiny_dir, tmp_path, monkeypatch):
     """Both stores, their addresses and the login are made up."""
     values_path, appended = str(tmp_path / "values"), {}
@@ -76,6 +126,8 @@ def test_the_live_job_feeds_a_key_value_store_and_a_database(tiny_dir, tmp_path,
     [
         ("dashboard --data {folder} --s2 10", "s2_tech_health must lie between 0 and 1"),
         ("dashboard --live-output {folder}", "no live job has stored a snapshot"),
+        ("chart --live-output {folder}/absent", "no live job has written"),
+        ("report top_viewer_requests --live-output {folder}", "needs a data folder"),
         ("query alert_episode --data {folder}", "the closest are alert_episodes"),
         ("query alert_episodes --data {folder}", "chat_history.parquet"),
     ],

@@ -1,5 +1,6 @@
 """CSV files, tidying, splitting and encoding of labelled corpora. The hand-written rows are made up."""
 
+import gzip
 import math
 import random
 from fractions import Fraction
@@ -32,7 +33,7 @@ def test_csv_keeps_every_character(spark, tmp_path):
 def test_a_spreadsheet_export_is_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'\xef\xbb\xbfmessage,emotion,toxicity,interaction_type\r\n"z,\n""y""",joy,,other\r\na,,mild,\r\n')
-    assert tuples_of(read_unnumbered_csv(spark, str(path), "\r\n"), "*") == [
+    assert tuples_of(read_unnumbered_csv(spark, str(path)), "*") == [
         (0, 'z,\n"y"', "joy", None, "other"),
         (1, "a", None, "mild", None),
     ]
@@ -44,6 +45,22 @@ def test_an_export_may_hold_further_columns_in_any_order(spark, tmp_path):
     assert tuples_of(read_unnumbered_csv(spark, str(path)), "*") == [(0, "007", "joy", "mild", "other")]
 
 
+def test_files_with_either_line_end_are_numbered_in_name_order(spark, tmp_path):
+    (tmp_path / "b [1] 100%.csv").write_bytes(b'text,the.label\r\n"x\r\ny\nz\r",1\r\n,"2\r"\r\n')
+    (tmp_path / "a.csv").write_bytes(b'the.label,text\n3,"x\r\ny"\n4,last')
+    (tmp_path / "c.csv").write_bytes(b"")
+    (tmp_path / "d.csv").write_bytes(b"text,the.label\r\n")
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(b"text,the.label\r\n" + b"packed,5\r\n" * 2))
+    assert tuples_of(read_unnumbered_csv(spark, str(tmp_path), ["text", "the.label"], first_row_id=1), "*") == [
+        (1, "x\r\ny", "3"),
+        (2, "last", "4"),
+        (3, "x\r\ny\nz\r", "1"),
+        (4, None, "2\r"),
+        (5, "packed", "5"),
+        (6, "packed", "5"),
+    ]
+
+
 def test_a_csv_with_other_columns_is_refused(spark, tmp_path):
     path = tmp_path / "swapped.csv"
     path.write_text("row_id,message,toxicity,emotion,interaction_type\n1,a,mild,joy,other\n")
