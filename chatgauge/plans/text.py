@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chatgauge.functions import text as steps
@@ -97,9 +95,9 @@ def token_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def subword_encode(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Cleaned messages as 128 subword ids with an attention mask, for training a transformer elsewhere.
 
-    The default tokenizer is the byte-level one in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    The default tokenizer is ``tokenizer.json`` beside the tables.
     """
-    tokenizer_file = tokenizer_file or f"{os.environ.get('TOKENIZER_DIR', data_dir)}/byte_bpe_50k.json"
+    tokenizer_file = tokenizer_file or f"{data_dir}/tokenizer.json"
     return encode_subwords(clean_text(spark, data_dir), tokenizer_file).drop("cleaned")
 
 

@@ -1,7 +1,7 @@
 """Encoding with a subword tokenizer, checked by decoding the ids again."""
 
 import pytest
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers, processors, trainers
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers, processors
 
 from chatgauge.functions.text import TAGS
 from chatgauge.jobs.corpus import build_training_sets
@@ -14,13 +14,13 @@ START, PADDING, END = 0, 1, 2
 
 @pytest.fixture
 def tokenizer():
-    byte_pairs = Tokenizer(models.BPE())
+    """A made-up byte-level vocabulary with two merges."""
+    tokens = ["<s>", "<pad>", "</s>", *sorted(pre_tokenizers.ByteLevel.alphabet()), "ng", "nh"]
+    byte_pairs = Tokenizer(models.BPE({token: number for number, token in enumerate(tokens)}, [("n", "g"), ("n", "h")]))
+    byte_pairs.add_special_tokens(tokens[:3])
     byte_pairs.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     byte_pairs.decoder = decoders.ByteLevel()
     byte_pairs.post_processor = processors.BertProcessing(("</s>", END), ("<s>", START))
-    alphabet, special = pre_tokenizers.ByteLevel.alphabet(), ["<s>", "<pad>", "</s>"]
-    trainer = trainers.BpeTrainer(initial_alphabet=alphabet, special_tokens=special, show_progress=False)
-    byte_pairs.train_from_iterator(["a few made-up words"], trainer)
     return byte_pairs
 
 
