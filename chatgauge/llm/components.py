@@ -11,12 +11,12 @@ from chatgauge.llm.scratch import Store
 def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     """For every ``node`` but the smallest of its component, that smallest one as ``root``.
 
-    ``links`` has the columns ``node`` and ``other``, of any ordered type, with ``other < node``. In each round a node
+    ``links`` has the columns ``node`` and ``other``, of any ordered type, with ``other < node``. In each step a node
     takes its smallest neighbour as parent. Its link to the parent moves up to the grandparent, and its other links
     move to the parents of both ends, so paths shrink geometrically until every component is a star.
 
     Neighbours are never gathered in a list. The centre of a large star is a hot key only in the last join of a
-    round, where adaptive execution splits it.
+    step, where adaptive execution splits it.
     """
     while True:
         parents = store(links.groupBy("node").agg(F.min("other").alias("root"), F.max("other").alias("largest")))

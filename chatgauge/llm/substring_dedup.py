@@ -67,7 +67,7 @@ def remove_repeats(
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings never cross
-    documents, may overlap their earlier occurrence, and are judged on the input. With ``whole_characters``, a
+    documents, may overlap their earlier occurrence, and are found in the input. With ``whole_characters``, a
     character that is only partly covered stays, so that what is left is valid text.
 
     Every row comes back with its columns but ``text``, and with ``n_bytes``, ``n_removed``, ``removed`` (the maximal

@@ -83,7 +83,7 @@ def test_ids_decode_to_the_text_through_spark(spark, vocabulary, tokenizer):
 
 def test_any_ids_decode_as_the_library_decodes_them(spark, vocabulary, tokenizer):
     chooser = random.Random(3)
-    lists = [[chooser.choice([chooser.randrange(256), chooser.randrange(51_000)]) for _ in range(9)] for _ in range(500)]
+    lists = [[chooser.randrange(chooser.choice([256, 51_000])) for _ in range(9)] for _ in range(500)]
     frame = small_frame(spark, [(ids,) for ids in [*lists, [50256], None, [None, -1, 64]]], "ids array<int>")
     decoded = frame.select(bpe.decode(F.col("ids"), vocabulary)).toArrow().column(0).to_pylist()
     assert decoded == [*tokenizer.decode_batch(lists, skip_special_tokens=False), "<|endoftext|>", "", "a"]

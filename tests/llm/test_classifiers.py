@@ -124,7 +124,7 @@ def test_toxicity_without_labels_or_documents(spark):
     ("report", "column", "threshold", "accuracy"),
     [(queries.quality_scores, "quality", 0.3, 0.97), (queries.toxicity_scores, "toxic", 0.5, 0.93)],
 )
-def test_reports_generalise_and_never_see_held_out_labels(spark, data_dir, tmp_path, report, column, threshold, accuracy):
+def test_reports_generalise_without_held_out_labels(spark, data_dir, tmp_path, report, column, threshold, accuracy):
     truth = read_corpus_table(spark, data_dir, "labels")
     flipped = F.when(in_fold(0, 5), 1 - F.col(column)).otherwise(F.col(column))
     truth.withColumn(column, flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -132,6 +132,7 @@ def test_reports_generalise_and_never_see_held_out_labels(spark, data_dir, tmp_p
     scored = tuples_of(report(spark, data_dir), "doc_id", "held_out", "score", "predicted")
     misled = tuples_of(report(spark, str(tmp_path)), "doc_id", "score")
     assert [row[2] for row in scored] == pytest.approx([score for _, score in misled])
-    assert all(row[1] == (zlib.crc32(str(row[0]).encode()) % 5 == 0) and row[3] == (row[2] >= threshold) for row in scored)
+    assert all(row[1] == (zlib.crc32(str(row[0]).encode()) % 5 == 0) for row in scored)
+    assert all(row[3] == (row[2] >= threshold) for row in scored)
     right = dict(tuples_of(truth, "doc_id", column))
     assert np.mean([row[3] == right[row[0]] for row in scored if row[1] and row[0] in right]) >= accuracy

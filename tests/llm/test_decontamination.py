@@ -57,7 +57,8 @@ def test_odd_rows_and_columns(spark, items, block_bytes):
 
 
 def test_the_report_equals_brute_force(spark, data_dir):
-    rows, items = stored_rows(data_dir, "documents", "doc_id", "text"), stored_rows(data_dir, "benchmark", "item_id", "text")
+    rows = stored_rows(data_dir, "documents", "doc_id", "text")
+    items = stored_rows(data_dir, "benchmark", "item_id", "text")
     expected = [(*row[:3], len(row[3]), sha256(",".join(row[3])), row[2] > 0) for row in contamination(rows, items)]
     assert any(row[-1] for row in expected)
     assert tuples_of(queries.benchmark_contamination(spark, data_dir), "*") == sorted(expected)

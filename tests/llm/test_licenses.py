@@ -69,7 +69,7 @@ def test_the_report_counts_the_places_of_the_names(spark, data_dir):
     expected = []
     for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text"):
         words = bare_words(text)
-        found = {at: key for at in range(len(words)) for key, name in names.items() if words[at : at + len(name)] == name}
+        found = {n: key for n in range(len(words)) for key, name in names.items() if words[n : n + len(name)] == name}
         ends = min(found, default=None), max(found, default=None)
         expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted(set(found.values())))))
     report = tuples_of(queries.license_findings(spark, data_dir), "*")

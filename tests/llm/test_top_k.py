@@ -25,7 +25,7 @@ def search(spark, rows, **options):
 @pytest.mark.parametrize("block_rows", [25, 1000])
 def test_ties_copies_signs_and_uneven_lengths(spark, block_rows):
     chooser = random.Random(block_rows)
-    vectors = [[chooser.choice([-1, -0.001, 0, 0.5, 2]) for _ in range(chooser.choice([0, 2, 3, 3]))] for _ in range(140)]
+    vectors = [chooser.choices([-1, -0.001, 0, 0.5, 2], k=chooser.choice([0, 2, 3, 3])) for _ in range(140)]
     vectors += [[1.0, 1.0, 1.0]] * 70 + [None, [1.0, None], [math.nan, 9.0], [9.0, -math.inf]]
     rows = list(zip(chooser.sample(range(-100, 200), len(vectors)), vectors))
     assert search(spark, rows, block_rows=block_rows) == sorted(nearest(rows, lambda vec_id: vec_id % 2 == 0, 5))

@@ -33,15 +33,15 @@ def pages(spark, urls):
 
 def outcomes(spark, counts):
     """Rows from each host's numbers of bad and of good pages."""
-    rows = [(f"http://{host}/", bad) for host, (bads, goods) in counts.items() for bad in [True] * bads + [False] * goods]
+    rows = [(f"http://{host}/", bad) for host, (x, y) in counts.items() for bad in [True] * x + [False] * y]
     return small_frame(spark, rows, "url string, bad boolean")
 
 
 def test_the_longest_rule_decides_whatever_else_the_table_holds(spark):
     listed = with_clashing_columns(pages(spark, [*RULED, *RULED]), ["host", "verdict", "page", "bad"])
-    judged = records_of(filter_urls(listed, outcomes(spark, {}), queries.URL_RULES))
-    assert {row["url"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in judged} == RULED
-    assert [(row["page"], row["bad"]) for row in judged] == [("kept", "kept")] * 2 * len(RULED)
+    filtered = records_of(filter_urls(listed, outcomes(spark, {}), queries.URL_RULES))
+    assert {row["url"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in filtered} == RULED
+    assert [(row["page"], row["bad"]) for row in filtered] == [("kept", "kept")] * 2 * len(RULED)
     assert filter_urls(pages(spark, []), outcomes(spark, {})).collect() == []
 
 
@@ -58,14 +58,14 @@ def test_hosts_are_rated_by_their_relatives_until_they_have_evidence_of_their_ow
         "http://spam.org/": "block",
         "http://spam.org/fr/": "allow",
     }
-    judged = filter_urls(pages(spark, expected), outcomes(spark, counts), queries.URL_RULES)
-    assert dict(tuples_of(judged, "url", "verdict")) == expected
+    filtered = filter_urls(pages(spark, expected), outcomes(spark, counts), queries.URL_RULES)
+    assert dict(tuples_of(filtered, "url", "verdict")) == expected
 
 
 def test_a_new_host_of_a_thoroughly_bad_domain_is_blocked(spark):
     counts = {f"h{n}.{name}.com": pair for n in range(9) for name, pair in (("spam", (19, 1)), ("news", (1, 19)))}
-    judged = filter_urls(pages(spark, ["http://new.news.com/", "http://new.spam.com/"]), outcomes(spark, counts))
-    assert [verdict for _, verdict in tuples_of(judged, "url", "verdict")] == ["allow", "block"]
+    filtered = filter_urls(pages(spark, ["http://new.news.com/", "http://new.spam.com/"]), outcomes(spark, counts))
+    assert [verdict for _, verdict in tuples_of(filtered, "url", "verdict")] == ["allow", "block"]
 
 
 def test_posteriors_and_ancestors_worked_by_hand(spark):
@@ -101,7 +101,8 @@ def test_pages_take_the_labels_of_the_documents_in_their_articles(spark):
     docs = documents(spark, [(1, 'a < b & "c"\nd'), (2, "good"), (3, "good"), (4, None), (5, "unlabelled")])
     rows = [(1, 1, 0), (1, None, 1), (2, 1, None), (3, None, None), (4, 0, 1)]
     labels = small_frame(spark, rows, "doc_id bigint, quality int, toxic int")
-    articles = {"toxic": "<h1>x</h1><p>a &lt; b &amp; &quot;c&quot;<br>d</p>", "good": "good", "no": "unlabelled", "": ""}
+    articles = {"toxic": "<h1>x</h1><p>a &lt; b &amp; &quot;c&quot;<br>d</p>", "good": "good"}
+    articles |= {"unknown": "unlabelled", "empty": ""}
     html = [(url, f"<nav>n</nav><article>{body}</article>") for url, body in articles.items()]
     found = page_outcomes(small_frame(spark, [*html, ("null", None)], "url string, html string"), docs, labels)
     assert tuples_of(found, "*") == [("good", False), ("toxic", True)]
