@@ -67,7 +67,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic. Rows marked ``held_out`` show how well that generalises."""
     scored = score_toxicity(_documents(spark, data_dir), _training_labels(spark, data_dir))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "n_windows", "n_toxic_windows")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "n_windows", "bytes_saved")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +129,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(_documents(spark, data_dir), learn_from=~in_fold(2, 7))
     counts = "n_tokens", "n_known", "train_tokens"
     return scored.selectExpr("doc_id", "NOT learned AS held_out", *counts, "base_score", "score", "bits_per_byte")
+
+
+REPORTS = (
+    token_digests,
+    toxicity_scores,
+    benchmark_contamination,
+    near_duplicate_groups,
+    license_findings,
+    nearest_embeddings,
+    url_verdicts,
+    repeated_substrings,
+    quality_scores,
+    language_model_scores,
+)

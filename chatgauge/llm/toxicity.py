@@ -1,7 +1,8 @@
 """Toxicity by compression: a window of text is toxic if a toxic dictionary packs it tighter than an ordinary one.
 
-Two zstandard dictionaries are trained, on toxic and on ordinary documents. Every window is compressed with both. How
-many bytes the toxic one must save, and how many such windows make a document toxic, is calibrated on the labels.
+Two zstandard dictionaries are trained, on toxic and on ordinary documents. Every window is compressed with both, and a
+document is rated by its worst stretch of windows, so that length cannot hide a toxic passage. How many bytes a window
+must save to count, and how many a stretch must save to be toxic, is calibrated on the labels.
 
 A toxic document is nearly all ordinary words, and on raw bytes a short insult saves less than chance matches do. Two
 steps remove that noise. Each word is written as two codes of eight bytes, for its stem and for all of it, so a match
@@ -24,6 +25,7 @@ from chatgauge.llm.scratch import lasting
 from chatgauge.llm.texts import ALPHANUMERIC, Columns, Texts, Words, annotate, hash_spans
 
 WINDOW_WORDS = 16
+STRETCH_WINDOWS = 16
 MAX_SAVING = 16
 
 _STEM_BYTES, _CODE_BYTES, _CODES_PER_WORD = 6, 8, 2
@@ -34,6 +36,8 @@ _SEGMENT_BYTES = 32
 # zstandard stores a block raw unless compression gains a few bytes, and never matches at the very end of its input.
 # So a window stands between a run that always compresses and a tail that never does.
 _LEAD, _TRAIL = bytes(32), bytes(range(2, 14))
+# About what one known word saves.
+_WORD_SAVING = 10
 _RIDGE, _NEWTON_STEPS, _BINS_PER_DOUBLING = 0.1, 100, 4
 
 
@@ -159,8 +163,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def compare_windows(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Compress all windows of every ``text`` with both dictionaries, without a shuffle.
 
-    Adds ``n_windows`` and ``windows_saving``, whose element ``i`` counts the windows that the toxic dictionary makes
-    more than ``i`` bytes shorter than the ordinary one does. These replace columns of the same names.
+    A window *saves* the bytes by which the toxic dictionary makes it shorter than the ordinary one does. Adds
+    ``n_windows`` and ``savings``, whose element ``i`` is the most that any stretch saves in those of its windows that
+    save more than ``i`` bytes. These replace columns of the same names.
     """
     compressors = []
 
@@ -169,31 +174,34 @@ def compare_windows(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
             compressors.extend(map(_compressor, (dictionaries.ordinary, dictionaries.toxic)))
         words = Words(texts, ALPHANUMERIC)
         counts = np.maximum(1, -(-words.counts // WINDOW_WORDS))
-        firsts = np.append(words.offsets[owners(counts)] + WINDOW_WORDS * ranges(0, counts), words.offsets[-1])
+        rows, offsets = owners(counts), offsets_of(counts)
+        firsts = np.append(words.offsets[rows] + WINDOW_WORDS * ranges(0, counts), words.offsets[-1])
         coded = Texts(_codes(words).ravel().view(np.uint8), firsts * _CODES_PER_WORD * _CODE_BYTES)
         windows = [_LEAD + window + _TRAIL for window in coded.to_arrow().to_pylist()]
         ordinary, toxic = (np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in compressors)
-        saves = (ordinary - toxic)[:, None] > np.arange(MAX_SAVING)
-        saving = np.add.reduceat(saves, offsets_of(counts)[:-1], dtype=np.int32)
-        return {"n_windows": counts, "windows_saving": pa.FixedSizeListArray.from_arrays(saving.ravel(), MAX_SAVING)}
+        saved = np.append(0, ordinary - toxic)[:, None]
+        before = np.cumsum(saved * (saved > np.arange(MAX_SAVING)), axis=0)
+        stretch_ends = np.minimum(np.arange(len(rows)) + STRETCH_WINDOWS, offsets[rows + 1])
+        most = np.maximum.reduceat(before[stretch_ends] - before[:-1], offsets[:-1])
+        return {"n_windows": counts, "savings": pa.FixedSizeListArray.from_arrays(most.ravel(), MAX_SAVING)}
 
-    return annotate(docs, measure, "n_windows bigint, windows_saving array<int>")
+    return annotate(docs, measure, "n_windows bigint, savings array<int>")
 
 
-def _features(toxic_windows: Column) -> list[Column]:
-    size = F.col("n_windows") + 1
-    return [F.lit(1.0), F.log(toxic_windows + 0.5), F.log(size), toxic_windows / size]
+def _features(saved: Column) -> list[Column]:
+    words, size = saved / _WORD_SAVING, F.least("n_windows", F.lit(STRETCH_WINDOWS)) + 1
+    return [F.lit(1.0), F.log(words + 0.5), F.log(size), words / size]
 
 
 def calibrate(compared: DataFrame, labels: DataFrame, column: str = "toxic") -> Calibration:
     """Fit a logistic model for each possible saving, on all labelled rows, and take the likeliest; the first in a tie.
 
-    The rows are first reduced to bins of logarithmic width, of which there are at most a few hundred thousand.
+    The rows are first reduced to bins by length and saving, of which there are fewer than 30,000.
     """
-    rows = compared.select("doc_id", "n_windows", "windows_saving").join(agreed_labels(labels, column), "doc_id")
-    cases = rows.select("label", "n_windows", F.posexplode("windows_saving").alias("place", "toxic_windows"))
-    bins = [F.floor(_BINS_PER_DOUBLING * F.log2(F.col(name) + 1)) for name in ("n_windows", "toxic_windows")]
-    features = _features(F.col("toxic_windows"))
+    rows = compared.select("doc_id", "n_windows", "savings").join(agreed_labels(labels, column), "doc_id")
+    cases = rows.select("label", "n_windows", F.posexplode("savings").alias("place", "saved"))
+    bins = F.least("n_windows", F.lit(STRETCH_WINDOWS)), F.floor(_BINS_PER_DOUBLING * F.log2(F.col("saved") + 1))
+    features = _features(F.col("saved"))
     means = F.array(*map(F.avg, features)).alias("features")
     table = cases.groupBy("place", "label", *bins).agg(F.count("*").alias("rows"), means).toArrow()
     inputs = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(features))
@@ -217,9 +225,9 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, sizes: np.ndarray) ->
 
 
 def classify(compared: DataFrame, calibration: Calibration, threshold: float = 0.5) -> DataFrame:
-    """Add ``n_toxic_windows``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), replacing namesakes."""
-    toxic_windows = F.element_at("windows_saving", calibration.least_saving).cast("bigint")
-    logit = sum(weight * feature for weight, feature in zip(calibration.weights, _features(toxic_windows)))
+    """Add ``bytes_saved``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), replacing namesakes."""
+    saved = F.element_at("savings", calibration.least_saving).cast("bigint")
+    logit = sum(weight * feature for weight, feature in zip(calibration.weights, _features(saved)))
     score = 1 / (1 + F.exp(-logit))
     predicted = (score >= threshold).cast("int")
-    return compared.withColumns({"n_toxic_windows": toxic_windows, "score": score, "predicted": predicted})
+    return compared.withColumns({"bytes_saved": saved, "score": score, "predicted": predicted})

@@ -96,11 +96,12 @@ def insulting(spark):
     return rows, labels(spark, [(number, int(number % 4 == 0)) for number in range(300)], "toxic")
 
 
-def test_held_out_insults_are_found_among_odd_rows(spark, insulting):
+def test_held_out_insults_are_found_among_odd_rows_and_in_a_long_text(spark, insulting):
     rows, known = insulting
+    rows = [*rows, (400, f"{prose(1, 50_000)} zulf grobnak snerkle")]
     docs = with_clashing_columns(documents(spark, [*rows, *ODD_ROWS], 2), ["score", "label", "n_windows", "place"])
     scored = toxicity.score_toxicity(docs, known)
-    assert tuples_of(scored.where("predicted = 1"), "doc_id") == [(number,) for number in range(0, 400, 4)]
+    assert tuples_of(scored.where("predicted = 1"), "doc_id") == [(number,) for number in range(0, 401, 4)]
     assert scored.where("score BETWEEN 0 AND 1 AND label = 'kept'").count() == len(rows) + len(ODD_ROWS)
 
 
@@ -109,8 +110,8 @@ def test_the_last_window_of_a_long_text_counts_and_a_known_look_alike_does_not(s
     dictionaries = toxicity.train_dictionaries(documents(spark, rows), known)
     texts = [f"{prose(1, 160_000)} ZULF!", "ka grobnaberry lo", "ka grobnator lo"]
     compared = toxicity.compare_windows(documents(spark, list(enumerate(texts))), dictionaries).collect()
-    assert [(row.n_windows, row.windows_saving[1]) for row in compared] == [(10_001, 1), (1, 0), (1, 1)]
-    added = ["n_windows", "windows_saving"]
+    assert [(row.n_windows, row.savings[1] > 0) for row in compared] == [(10_001, True), (1, False), (1, True)]
+    added = ["n_windows", "savings"]
     assert_adds_columns(spark, lambda docs: toxicity.compare_windows(docs, dictionaries), added)
 
 

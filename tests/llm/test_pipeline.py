@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chatgauge.llm.__main__ import main
 from chatgauge.llm.scratch import scratch
 from chatgauge.llm.tables import read_corpus_table
 from tests.llm.plain import contamination, jaccard_groups
@@ -63,3 +64,11 @@ def test_scratch_tables_go_even_after_an_error(spark):
         assert files and all(map(os.path.exists, files))
         raise ZeroDivisionError
     assert not any(map(os.path.exists, files))
+
+
+def test_a_report_runs_from_the_command_line(spark, tiny_dir, tmp_path, capsys):
+    main(f"license_findings --data {tiny_dir} --output {tmp_path}/found".split())
+    assert spark.read.parquet(f"{tmp_path}/found").count() == len(stored_rows(tiny_dir, "documents", "doc_id"))
+    with pytest.raises(SystemExit):
+        main(f"license_findings --data {tmp_path}".split())
+    assert "documents.parquet" in capsys.readouterr().err
