@@ -73,14 +73,14 @@ HOURLY_SIGNALS = f"""
 
 REPAIRED_HISTORY = f"""
     WITH {_STORED},
-    judged AS (
+    flagged AS (
         SELECT *, message IS NOT NULL AND (emotion IS NULL OR toxicity IS NULL OR interaction_type IS NULL
                                            OR {normal("toxicity")} = 'unknown') AS relabelled
         FROM stored_rows
     ),
-    broken AS (SELECT id, video_id, author, message, ts, platform FROM judged WHERE relabelled),
+    broken AS (SELECT id, video_id, author, message, ts, platform FROM flagged WHERE relabelled),
     {labelled("broken")}
-    SELECT * FROM judged WHERE NOT relabelled UNION ALL SELECT *, true FROM labelled"""
+    SELECT * FROM flagged WHERE NOT relabelled UNION ALL SELECT *, true FROM labelled"""
 
 COMPACTED_HISTORY = f"""
     WITH {_STORED}
