@@ -9,9 +9,11 @@ from chatgauge.operators.alerts import Thresholds
 from chatgauge.operators.model_checks import label_shift, scores_against_hand_labels, swap_backtest, unknown_tokens
 from chatgauge.operators.outputs import labelled_examples, name_classes
 from chatgauge.plans import inputs
+from chatgauge.sources.storage import materialize
 from chatgauge.sources.tables import read_spread, read_table
 
 _MODEL = ["task", "model_name"]
+_EVERY_CLASS = "explode(sequence(0, width - 1)) AS label"
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +28,10 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support for every class of each evaluated model, unused classes included."""
-    examples = _examples(spark, data_dir)
-    widths = examples.selectExpr(*_MODEL, "size(logits) AS width").distinct()
-    classes = widths.selectExpr(*_MODEL, "explode(sequence(0, width - 1)) AS label")
-    report = metrics.class_report(metrics.class_tallies(examples, _MODEL), classes, _MODEL)
+    examples = _examples(spark, data_dir).selectExpr("*", "size(logits) AS width")
+    tallies = materialize(metrics.class_tallies(examples, [*_MODEL, "width"]), "class-tallies")
+    classes = tallies.selectExpr(*_MODEL, "width").distinct().selectExpr(*_MODEL, _EVERY_CLASS)
+    report = metrics.class_report(tallies.drop("width"), classes, _MODEL)
     named = name_classes(report, read_table(spark, data_dir, "model_heads"), "label", "class_name")
     return named.selectExpr(
         *_MODEL, "label AS class_index", "class_name", "* EXCEPT (task, model_name, label, class_name)"

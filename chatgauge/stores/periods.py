@@ -8,7 +8,7 @@ and for an hour. A live trigger thus rewrites a few slots, and every row is move
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -29,16 +29,16 @@ class Refiling:
     starts: list[int]
 
 
-def plan_refiling(stored: Sequence[int], touched: Mapping[int, int], longest: int) -> Refiling:
-    """Plan a commit, from the sorted ``stored`` periods and its numbers of rows per shortest period.
+def plan_refiling(stored: Sequence[int], touched: Sequence[tuple[int, int, int]], longest: int) -> Refiling:
+    """Plan a commit, given the sorted ``stored`` periods. Old periods last ``longest`` seconds.
 
-    Old periods last ``longest`` seconds, a multiple of the shortest.
+    ``touched`` says where the commit's rows lie, as short stretches of a first second, a last one and a row count.
     """
     if not touched:
         return Refiling([], [])
-    times = sorted(touched)
-    running = list(accumulate(touched[time] for time in times))
-    present = times[bisect_right(running, _PRESENT_SHARE * running[-1])]
+    firsts, lasts, sizes = zip(*sorted(touched))
+    newest = lasts[bisect_right(list(accumulate(sizes)), _PRESENT_SHARE * sum(sizes))]
+    present = newest - newest % SHORTEST_PERIOD
     short_spans = [span for span in _SHORT_SPANS if span < longest and longest % span == 0]
 
     def folded(start: int) -> int:
@@ -47,8 +47,13 @@ def plan_refiling(stored: Sequence[int], touched: Mapping[int, int], longest: in
 
     gone = [start for start in stored if folded(start) != start]
     near_present = [present, *(present - span - present % span for span in short_spans)]
-    cuts = sorted({*map(folded, stored), *near_present, *(time - time % longest for time in times)})
-    receiving = {_holder(cuts, time) for time in (*times, *gone)}
+    regular = (cut for first, last in zip(firsts, lasts) for cut in range(first - first % longest, last + 1, longest))
+    cuts = sorted({*map(folded, stored), *near_present, *regular})
+    receiving = {
+        cut
+        for first, last in (*zip(firsts, lasts), *zip(gone, gone))
+        for cut in cuts[bisect_right(cuts, first) - 1 : bisect_right(cuts, last)]
+    }
     replaced = {*gone, *(_holder(stored, cut) for cut in receiving)} - {None}
     return Refiling(sorted(replaced), [cut for cut in cuts if cut in receiving or _holder(stored, cut) in replaced])
 

@@ -23,6 +23,9 @@ from chatgauge.operators.signals import (
 from chatgauge.stores.periods import SHORTEST_PERIOD, Refiling, plan_refiling
 from chatgauge.stores.tables import MAX_PERIODS, Commit, Draft, MergeTable
 
+# How finely a commit's times are summarised to plan its periods.
+_STRETCH_SECONDS = 10 * MINUTE
+
 
 class SignalTable:
     """Rows keep their counts beside their signals, so messages can be added to a window however late they come.
@@ -110,7 +113,8 @@ class SignalTable:
         return Draft(lambda: merged.read().where("changed").selectExpr(*self._published), merged.publish)
 
     def _refiling(self, windows: DataFrame) -> Refiling:
-        per_period = windows.groupBy(F.unix_seconds(slot_start("window_start", SHORTEST_PERIOD)).alias("start")).count()
-        rows = collect_bounded(per_period, MAX_PERIODS, "ten-second slots in one commit")
-        touched = {row["start"]: row["count"] for row in rows}
+        second = F.unix_seconds("window_start")
+        stretches = windows.groupBy(slot_start("window_start", _STRETCH_SECONDS).alias("stretch"))
+        extents = stretches.agg(F.min(second), F.max(second), F.count("*")).drop("stretch")
+        touched = [tuple(row.values()) for row in collect_bounded(extents, MAX_PERIODS, "stretches in one commit")]
         return plan_refiling(self._table.periods(), touched, self._period_seconds)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatgauge.models.stored import StoredModels
+from chatgauge.operators import chains
 from chatgauge.operators.archive import collected_messages
 from chatgauge.operators.cleaning import clean_text
 from chatgauge.operators.dictionary import MAX_INLINE_ENTRIES, JoinedDictionary
@@ -121,8 +122,28 @@ def messages_of_failed_batches(rows):
     return fall_back(labelled, rows.selectExpr("id AS hot_key"), ["hot_key"])
 
 
+def pages_of_tokens(rows):
+    body = """printf('{"nextPageToken": "%d"}', id) AS body"""
+    columns = ["id AS page_id", "0L AS capture_id", "string(hot_key) AS page_token", "200 AS http_status", body]
+    return chains._links(rows.selectExpr(*columns))
+
+
+def pages_of_ancestors(rows):
+    columns = ["id AS page_id", "0L AS capture_id", "hot_key AS ancestor", "1L AS depth"]
+    links = rows.selectExpr(*columns, "false AS rooted", "false AS from_start")
+    return chains._jump_across_blocks(links, links)
+
+
 @pytest.mark.parametrize(
-    "join", [looked_up_texts, messages_of_captures, authors_of_attacks, messages_of_failed_batches]
+    "join",
+    [
+        looked_up_texts,
+        messages_of_captures,
+        authors_of_attacks,
+        messages_of_failed_batches,
+        pages_of_tokens,
+        pages_of_ancestors,
+    ],
 )
 def test_a_join_key_with_a_third_of_the_rows_is_split(spark, join):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(

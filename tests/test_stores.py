@@ -5,7 +5,6 @@ import json
 import random
 import shelve
 import statistics
-from collections import Counter
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -83,7 +82,8 @@ def test_a_trigger_writes_about_as_many_signal_rows_at_the_end_of_an_hour_as_at_
 
 def refile(periods, times, longest):
     """Apply a commit to ``periods``, which holds each period's set of times, and return how many it wrote."""
-    plan = plan_refiling(sorted(periods), Counter(time - time % 10 for time in times), longest)
+    stretches = [list(own) for _, own in itertools.groupby(sorted(times), lambda time: time // 600)]
+    plan = plan_refiling(sorted(periods), [(own[0], own[-1], len(own)) for own in stretches], longest)
     moved = set(times).union(*(periods.pop(start) for start in plan.replaced))
     assert periods.keys().isdisjoint(plan.starts)
     for time in moved:
