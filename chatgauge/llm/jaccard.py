@@ -4,7 +4,8 @@ The overlaps of all pairs are the entries of ``A @ A.T``. Bounds that follow fro
 product to compute. With threshold ``t``, a set of size ``n`` must share ``ceil(t * n)`` shingles with any partner:
 
 1. Columns with a single entry add to no overlap. They go, and so do the rows that are then too short.
-2. Equal rows become one. The others form blocks of bounded size, with similar rows together.
+2. Rows that are now equal and had the same size become one: copies, but also a template's pages that differ only in
+   words of their own. The others form blocks of bounded size, with similar rows together.
 3. Two partners share a column among the ``n - ceil(t * n) + 1`` rarest of each. Only pairs of blocks with such a
    column, and with sizes within a factor ``t``, become tiles. So a line in a third of all documents does no harm.
 4. Each tile is multiplied in one task. It returns a count of links and a spanning star per row, never the pairs.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from chatgauge.llm.arrays import GOLDEN, distinct_pairs, lists_by, mix, offsets_of, owners, ranges, sum_by
 from chatgauge.llm.components import smallest_reachable
 from chatgauge.llm.scratch import Store, lasting, scratch
-from chatgauge.llm.shards import SHARD_BYTES, Shards, answers, row_numbers
+from chatgauge.llm.shards import Sharding, Shards, answers, row_numbers
 from chatgauge.llm.tables import LAST_ID, carrying, restoring
 from chatgauge.llm.texts import NON_SPACE, Columns, Texts, Words, arrow_schema, as_table
 
@@ -38,7 +39,7 @@ _PANEL_CELLS = 1 << 20
 _NODE = "struct<doc_id: bigint, row: bigint>"
 _ROWS = (
     "shard bigint, row bigint, doc_id bigint, n_shingles bigint, set_key binary, "
-    "anchor bigint, rarest array<bigint>, entries binary"
+    "anchor bigint, twins_link boolean, rarest array<bigint>, entries binary"
 )
 _TILE_LINKS = f"node {_NODE}, other {_NODE}, n_links bigint"
 
@@ -49,7 +50,7 @@ def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    shard_bytes: int = SHARD_BYTES,
+    sharding: Sharding = Sharding(),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
@@ -62,11 +63,11 @@ def jaccard_join(
 
     Null, empty and blank texts have no shingles and no links. Repeated rows are documents of their own, linked with
     each other. A null id is larger than any other, so ``component_id`` is null only if all ids of the component are.
-    Other columns are ignored, and an empty table gives an empty result. A task's memory follows ``shard_bytes`` or
+    Other columns are ignored, and an empty table gives an empty result. A task's memory follows the shard size or
     the longest text, whichever is larger.
     """
     with scratch(docs.sparkSession) as store:
-        shards = Shards.of(docs.select(F.col("doc_id").cast("bigint"), "text"), store, shard_bytes)
+        shards = Shards.of(docs.select(F.col("doc_id").cast("bigint"), "text"), store, sharding)
         groups = _group_rows(shards, shingle_words, _exact(threshold), block_rows, store)
         return lasting(groups.select("doc_id", "n_shingles", "component_id", "n_links"))
 
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    shard_bytes: int = SHARD_BYTES,
+    sharding: Sharding = Sharding(),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Keep one row of each component of ``jaccard_join``, the one with the smallest id, with all its columns.
@@ -83,7 +84,7 @@ def drop_near_duplicates(
     Of repeated rows one stays. Texts without words are linked with nothing, so they all stay.
     """
     packed = carrying(docs)
-    shards = Shards.of(packed, lasting, shard_bytes)
+    shards = Shards.of(packed, lasting, sharding)
     with scratch(docs.sparkSession) as store:
         groups = _group_rows(shards, shingle_words, _exact(threshold), block_rows, store)
         dropped = lasting(groups.where("NOT is_first").select("shard", "row"))
@@ -114,14 +115,15 @@ def _group_rows(shards: Shards, shingle_words: int, threshold: Fraction, block_r
 
     node = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "row")
     rows = store(shards.deliver(shards.totals(tally), describe, _ROWS))
-    equal_rows = rows.where("anchor IS NOT NULL").groupBy("set_key", "n_shingles", "anchor")
+    equal_rows = rows.where("anchor IS NOT NULL").groupBy("set_key", "n_shingles", "anchor", "twins_link")
     sets = store(equal_rows.agg(F.min(node).alias("node"), F.count("*").alias("copies")))
     matrix = store(_assign_blocks(sets, block_rows, store).join(rows.select("row", "rarest", "entries"), "row"))
     links = store(_multiply_tiles(matrix, _tiles(matrix, threshold), threshold))
     roots = smallest_reachable(links.where("other != node").select("node", "other"), store)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("degree"))
-    linked = sets.join(degrees, "node", "left").where("copies > 1 OR degree > 0").join(roots, "node", "left")
-    outcomes = linked.selectExpr("set_key", "nvl(root, node) AS root", "nvl(degree, 0) + copies - 1 AS n_links")
+    n_links = F.expr("nvl(degree, 0) + if(twins_link, copies - 1, 0)")
+    linked = sets.join(degrees, "node", "left").withColumn("n_links", n_links).where("n_links > 0")
+    outcomes = linked.join(roots, "node", "left").selectExpr("set_key", "nvl(root, node) AS root", "n_links")
     return rows.join(store(outcomes), "set_key", "left").selectExpr(
         "shard",
         "row",
@@ -152,14 +154,19 @@ def _incidence(texts: Texts, size: int) -> tuple[np.ndarray, Entries]:
 
 
 def _prune(shingles: np.ndarray, entries: Entries, frequencies: np.ndarray, count: int, threshold: Fraction) -> dict:
-    """Describe each row by its size and a 128-bit key, and keep the shared entries of the rows that can have a link."""
+    """Keep the shared entries of the rows that can have a link.
+
+    Rows with one 128-bit ``set_key`` are twins: they have the same size and shared entries, and so the same partners.
+    """
     rows, columns = entries
     sizes = np.bincount(rows, minlength=count)
-    keys = np.column_stack([sum_by(rows, hashes[columns], count) for hashes in (shingles, mix(shingles))])
     shared = frequencies[columns] > 1
     needed = -(-sizes * threshold.numerator // threshold.denominator)
-    spare = np.bincount(rows[shared], minlength=count) - needed
+    n_shared = np.bincount(rows[shared], minlength=count)
+    spare = n_shared - needed
     viable = (spare >= 0) & (sizes > 0)
+    telling = shingles[columns] * (shared | ~viable[rows])
+    keys = np.column_stack([sum_by(rows, telling, count), sum_by(rows, mix(telling), count) + sizes.view(np.uint64)])
 
     kept = np.flatnonzero(shared & viable[rows])
     kept = kept[np.argsort(rows[kept] << 32 | frequencies[columns[kept]], kind="stable")]
@@ -177,6 +184,7 @@ def _prune(shingles: np.ndarray, entries: Entries, frequencies: np.ndarray, coun
         "n_shingles": sizes,
         "set_key": Texts(keys.view(np.uint8).ravel(), 16 * np.arange(count + 1)).to_arrow(),
         "anchor": pa.array(anchors, mask=~viable),
+        "twins_link": n_shared * threshold.denominator >= (2 * sizes - n_shared) * threshold.numerator,
         "rarest": lists_by(rows[rarest], hashes[rarest], count),
         "entries": Texts(hashes.view(np.uint8), 8 * offsets).to_arrow(),
     }

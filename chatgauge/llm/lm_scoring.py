@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chatgauge.llm.arrays import mix, octets, offsets_of, owners, ranges
 from chatgauge.llm.context_tree import code_lengths
 from chatgauge.llm.scratch import lasting, scratch
-from chatgauge.llm.shards import SHARD_BYTES, Shards, answers
+from chatgauge.llm.shards import Sharding, Shards, answers
 from chatgauge.llm.texts import NON_SPACE, Columns, Texts, Words
 
 MAX_DEPTH = 6
@@ -30,7 +30,7 @@ _SCORES = (
 )
 
 
-def score_texts(docs: DataFrame, learn_from: Column, depth: int = 3, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, depth: int = 3, sharding: Sharding = Sharding()) -> DataFrame:
     """Learn from all rows that meet ``learn_from``, then score every whole ``text``, with A-Z lowered.
 
     Returns for every row its ``doc_id``, whether it was ``learned`` from, and:
@@ -58,7 +58,7 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = 3, shard_bytes
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
     with scratch(docs.sparkSession) as store:
-        shards = Shards.of(rows, store, shard_bytes)
+        shards = Shards.of(rows, store, sharding)
         partial = shards.map(count, "key bigint, gram bigint, count bigint")
         counts = store(partial.groupBy("key", "gram").agg(F.sum("count").alias("count")))
         tokens = counts.where("gram IS NULL")

@@ -2,7 +2,8 @@
 
 A row per shingle or byte position would be many times larger than the text, and a common key would send a good part
 of all rows to one task. Instead each shard names each of its distinct keys once, in one packed request per range of
-keys, and gets packed answers back in the same order. The hottest key then costs one entry per shard.
+keys, and gets packed answers back in the same order. In a very large corpus, groups of shards first pool their
+requests at *hubs*, which ask on their behalf. So requests stay well filled, and no task hears of a key too often.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +22,24 @@ from chatgauge.llm.arrays import portions, run_heads, sum_by
 from chatgauge.llm.scratch import Store
 from chatgauge.llm.texts import Columns, Texts, arrow_schema, as_table
 
-SHARD_BYTES = 4 << 20
-
 _ROW_BITS, _SHARD_BITS = 18, 18
 _MAX_TOTAL = np.iinfo(np.uint32).max
+_REQUEST = "shard bigint, key_range bigint, keys binary, counts binary"
 _REPLY = "shard bigint, key_range bigint, answers binary"
 
+Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Shards hold at most ``shard_bytes``, and a task hears from about ``fan_in`` of them at most.
+
+    The defaults suit corpora of up to a petabyte. No setting changes a result.
+    """
+
+    shard_bytes: int = 4 << 20
+    fan_in: int = 1 << 14
+
 
 def row_numbers(shard: int, count: int) -> np.ndarray:
     """Numbers for the rows of a shard that no other shard uses."""
@@ -49,13 +62,28 @@ def answers(mail: pa.Table, dtype: type) -> np.ndarray:
     return unpack(mail.sort_by("key_range")["answers"], dtype)
 
 
-def _range_of(keys: np.ndarray, count: int) -> np.ndarray:
+def range_of(keys: np.ndarray, count: int) -> np.ndarray:
+    """In which of ``count`` equal ranges each 64-bit hash lies."""
     return ((keys >> 32) * np.uint64(count) >> 32).view(np.int64)
 
 
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, key_ranges: int, key_type: type) -> Columns:
+    addresses = range_of(keys, key_ranges)
+    used, packed_keys = parcels(keys.astype(key_type), addresses)
+    _, packed_counts = parcels(counts.astype(np.uint32), addresses)
+    return {"shard": np.full(len(used), asker), "key_range": used, "keys": packed_keys, "counts": packed_counts}
+
+
+def _pool(requests: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys of some requests, their total counts, and which of them each requested key is."""
+    keys, numbers = np.unique(unpack(requests["keys"], key_type), return_inverse=True)
+    sums = sum_by(numbers, unpack(requests["counts"], np.uint32).astype(np.int64), len(keys))
+    return keys, np.minimum(sums, _MAX_TOTAL).astype(np.uint32), numbers
+
+
 def _reply(requests: pa.Table, values: np.ndarray) -> pa.Table:
-    """Return to each request its part of the values, which are as wide as its keys."""
-    packed = Texts(values.view(np.uint8), Texts.of(requests["keys"]).offsets).to_arrow()
+    """Return to each request its part of the values."""
+    packed = Texts(values.view(np.uint8), Texts.of(requests["counts"]).offsets // 4 * values.itemsize).to_arrow()
     return requests.select(["shard", "key_range"]).append_column("answers", packed.cast(pa.binary()))
 
 
@@ -89,13 +117,17 @@ def _deserialize(content: pa.Scalar) -> pa.Table:
 
 @dataclass(frozen=True)
 class Shards:
-    """A stored table with one row per shard. A shard holds whole documents, ordered by ``doc_id``, nulls last."""
+    """A stored table with one row per shard. A shard holds whole documents, ordered by ``doc_id``, nulls last.
+
+    A shard deals its keys into ``key_ranges``. If there are several ``hubs``, they cut each range into as many again.
+    """
 
     table: DataFrame
     key_ranges: int
+    hubs: int
 
     @classmethod
-    def of(cls, docs: DataFrame, store: Store, shard_bytes: int = SHARD_BYTES) -> Shards:
+    def of(cls, docs: DataFrame, store: Store, sharding: Sharding) -> Shards:
         """Cut ``docs`` into shards where they lie, without a shuffle, so that no key can make a shard large.
 
         A shard has at most ``shard_bytes``, or is one longer document. Storing the shards fixes what each holds, so
@@ -103,14 +135,21 @@ class Shards:
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, rows in enumerate(_gather(batches, shard_bytes)):
+            for number, rows in enumerate(_gather(batches, sharding.shard_bytes)):
                 if number >> _SHARD_BITS:
                     raise ValueError("an input partition makes too many shards; raise shard_bytes")
                 shard = TaskContext.get().partitionId() << _SHARD_BITS | number
                 yield pa.record_batch({"shard": [shard], "content": [_serialize(rows.sort_by("doc_id"))]})
 
         table = store(docs.mapInArrow(pack, "shard bigint, content binary"))
-        return cls(table, table.count() // 2 + 1)
+        count = table.count()
+        hubs = count // sharding.fan_in + 1
+        return cls(table, count // (2 * hubs) + 1, hubs)
+
+    @property
+    def hub(self) -> Column:
+        """The hub of a row's ``shard``."""
+        return F.pmod(F.xxhash64("shard"), F.lit(self.hubs))
 
     def map(self, work: Callable[[int, pa.Table], Iterable[Columns]], columns: str) -> DataFrame:
         """The rows that ``work`` yields from each shard's number and documents."""
@@ -137,48 +176,62 @@ class Shards:
         addressed = mail.withColumnRenamed("shard", "addressee").groupBy("addressee")
         return self.table.groupBy("shard").cogroup(addressed).applyInArrow(run, columns)
 
-    def totals(self, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def totals(self, tally: Tally) -> DataFrame:
         """Mail with an upper bound, as ``uint32``, of how often each of a shard's keys occurs in the whole corpus.
 
         ``tally`` gives a shard's sorted distinct 64-bit hashes and their counts. Only a hash's range and its low 32
-        bits travel, so now and then two keys are counted together. A key's total is the same in every shard, and a
-        total of one proves the key unique.
+        bits are compared, so now and then two keys are counted together. A key's total is the same in every shard,
+        and a total of one proves the key unique.
         """
-        key_ranges = self.key_ranges
-
-        def ask(shard: int, docs: pa.Table) -> Iterator[Columns]:
-            keys, counts = tally(docs)
-            addresses = _range_of(keys, key_ranges)
-            used, packed_keys = parcels(keys.astype(np.uint32), addresses)
-            _, packed_counts = parcels(counts.astype(np.uint32), addresses)
-            yield {"shard": np.full(len(used), shard), "key_range": used, "keys": packed_keys, "counts": packed_counts}
 
         def add_up(requests):
-            keys, numbers = np.unique(unpack(requests["keys"], np.uint32), return_inverse=True)
-            sums = sum_by(numbers, unpack(requests["counts"], np.uint32).astype(np.int64), len(keys))
-            return _reply(requests, np.minimum(sums, _MAX_TOTAL).astype(np.uint32)[numbers])
+            _, totals, numbers = _pool(requests, np.uint32)
+            return _reply(requests, totals[numbers])
 
-        requests = self.map(ask, "shard bigint, key_range bigint, keys binary, counts binary")
-        return requests.groupBy("key_range").applyInArrow(add_up, _REPLY)
+        return self._ask(tally, np.uint32, np.uint32, lambda per_range: per_range.applyInArrow(add_up, _REPLY))
 
     def look_up(self, keys_of: Callable[[pa.Table], np.ndarray], table: DataFrame) -> DataFrame:
         """Mail with the ``value`` of each of a shard's keys, as ``float64``, from a table of any size.
 
         ``keys_of`` gives a shard's sorted distinct 64-bit hashes. Each must be a ``key`` of the table, as a bigint.
         """
-        key_ranges = self.key_ranges
 
-        def ask(shard: int, docs: pa.Table) -> Iterator[Columns]:
+        def uncounted(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             keys = keys_of(docs)
-            used, packed = parcels(keys, _range_of(keys, key_ranges))
-            yield {"shard": np.full(len(used), shard), "key_range": used, "keys": packed}
+            return keys, np.zeros(len(keys), np.uint32)
 
         def answer(requests, entries):
             entries = entries.sort_by("key")
             places = np.searchsorted(entries["key"].to_numpy(), unpack(requests["keys"], np.int64))
             return _reply(requests, entries["value"].to_numpy()[places])
 
-        home = F.shiftright(F.shiftrightunsigned("key", 32) * key_ranges, 32).alias("home")
-        entries = table.select(home, "key", F.col("value").cast("double")).groupBy("home")
-        requests = self.map(ask, "shard bigint, key_range bigint, keys binary")
-        return requests.groupBy("key_range").cogroup(entries).applyInArrow(answer, _REPLY)
+        def resolve(per_range: GroupedData) -> DataFrame:
+            home = F.shiftright(F.shiftrightunsigned("key", 32) * (self.key_ranges * self.hubs), 32).alias("home")
+            entries = table.select(home, "key", F.col("value").cast("double")).groupBy("home")
+            return per_range.cogroup(entries).applyInArrow(answer, _REPLY)
+
+        return self._ask(uncounted, np.uint64, np.float64, resolve)
+
+    def _ask(
+        self, tally: Tally, key_type: type, value_type: type, resolve: Callable[[GroupedData], DataFrame]
+    ) -> DataFrame:
+        """Take all requests to ``resolve``, grouped by range, and its replies back, by way of the hubs if need be."""
+        key_ranges, hubs, schema = self.key_ranges, self.hubs, arrow_schema(_REQUEST)
+
+        def ask(shard: int, docs: pa.Table) -> Iterator[Columns]:
+            yield _requests(shard, *tally(docs), key_ranges, key_type if hubs == 1 else np.uint64)
+
+        def pass_on(requests):
+            keys, totals, _ = _pool(requests, np.uint64)
+            return as_table(_requests(requests["hub"][0].as_py(), keys, totals, key_ranges * hubs, key_type), schema)
+
+        def hand_back(requests, mail):
+            return _reply(requests, answers(mail, value_type)[_pool(requests, np.uint64)[2]])
+
+        requests = self.map(ask, _REQUEST)
+        if hubs == 1:
+            return resolve(requests.groupBy("key_range"))
+        pooled = requests.withColumn("hub", self.hub).groupBy("hub", "key_range")
+        replies = resolve(pooled.applyInArrow(pass_on, _REQUEST).groupBy("key_range"))
+        returning = replies.selectExpr("shard AS asker", f"key_range div {hubs} AS wide_range", "key_range", "answers")
+        return pooled.cogroup(returning.groupBy("asker", "wide_range")).applyInArrow(hand_back, _REPLY)

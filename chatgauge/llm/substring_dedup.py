@@ -11,19 +11,20 @@ smallest hash, so equal windows have equal anchors, and neighbouring windows mos
 4. The repeats return to their shards, which cut them out.
 
 Hashes only decide what is looked at, and where; every match is made on the bytes. The windows of a very common
-anchor travel one by one, each by its own hash, so that they spread over all tasks.
+anchor travel one by one, each by its own hash, so that they spread over all tasks. In a very large corpus the runs are
+merged in two steps, first at hubs, so that no task gets a piece from every shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
 from chatgauge.llm.arrays import (
@@ -40,7 +41,7 @@ from chatgauge.llm.arrays import (
     true_runs,
 )
 from chatgauge.llm.scratch import lasting
-from chatgauge.llm.shards import SHARD_BYTES, Shards, answers, parcels, unpack
+from chatgauge.llm.shards import Sharding, Shards, answers, parcels, range_of, unpack
 from chatgauge.llm.suffix_arrays import is_smallest, merge_runs, repeated_windows
 from chatgauge.llm.tables import LAST_ID, carrying
 from chatgauge.llm.texts import Columns, Texts, arrow_schema, as_table, hash_spans
@@ -48,8 +49,8 @@ from chatgauge.llm.texts import Columns, Texts, arrow_schema, as_table, hash_spa
 HOT_ANCHOR = 1 << 14
 
 _RESULT = f"n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
-_PIECES = "key_range bigint, shard bigint, pieces binary, repeats binary"
-_REPEATS = "shard bigint, repeats binary"
+# A row holds either a sorted run of pieces for a key range, or repeats on their way to a shard.
+_MAIL = "key_range bigint, shard bigint, pieces binary, repeats binary"
 _RUN = np.dtype([("start", np.uint32), ("windows", np.uint32)])
 
 _PLACES_AT_ONCE = 1 << 15
@@ -61,7 +62,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 100,
     whole_characters: bool = False,
-    shard_bytes: int = SHARD_BYTES,
+    sharding: Sharding = Sharding(),
     hot_anchor: int = HOT_ANCHOR,
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which also starts earlier.
@@ -75,25 +76,31 @@ def remove_repeats(
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Null ids come last. Rows with the same
     id count in input order, so of repeated rows only one keeps its text. An empty table gives an empty result. A
-    task's memory follows ``shard_bytes`` or the longest text, whichever is larger. Anchors that occur more than
+    task's memory follows the shard size or the longest text, whichever is larger. Anchors that occur more than
     ``hot_anchor`` times are split. Neither setting changes the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     results = StructType.fromDDL(_RESULT)
     packed = carrying(docs, without=results.names)
-    shards = Shards.of(packed, lasting, shard_bytes)
-    search = _Search(min_bytes, hot_anchor, shards.key_ranges, arrow_schema(_REPEATS))
+    shards = Shards.of(packed, lasting, sharding)
+    search, schema = _Search(min_bytes, hot_anchor, shards.key_ranges, shards.hubs), arrow_schema(_MAIL)
 
-    def merge(received):
-        return search.across_shards(received)
+    def merged(groups: GroupedData, step: Callable[[pa.Table], Iterator[Columns]]) -> DataFrame:
+        def merge(received):
+            passing = received.filter(received["repeats"].is_valid())
+            return pa.concat_tables([as_table(columns, schema) for columns in (passing, *step(received))])
+
+        return groups.applyInArrow(merge, _MAIL)
 
     def cut(_: int, rows: pa.Table, mail: pa.Table) -> Iterator[Columns]:
         runs = unpack(mail["repeats"], _RUN)
         yield {"carried": rows["carried"]} | _cut_out(Texts.of(rows["text"]), runs, min_bytes, whole_characters)
 
-    pieces = shards.deliver(shards.totals(search.tally), search.within_shard, _PIECES)
-    repeats = lasting(pieces.groupBy("key_range").applyInArrow(merge, _REPEATS))
+    mail = shards.deliver(shards.totals(search.tally), search.within_shard, _MAIL)
+    if shards.hubs > 1:
+        mail = merged(mail.withColumn("hub", shards.hub).groupBy("hub", "key_range"), search.at_hub)
+    repeats = lasting(merged(mail.groupBy("key_range"), search.across_shards).select("shard", "repeats"))
     result = shards.deliver(repeats, cut, StructType([packed.schema["carried"], *results]))
     return result.select("carried.*", *results.names)
 
@@ -105,7 +112,7 @@ class _Search:
     length: int
     hot_anchor: int
     key_ranges: int
-    repeats_schema: pa.Schema
+    hubs: int
 
     @property
     def anchor_length(self) -> int:
@@ -120,7 +127,8 @@ class _Search:
     def piece(self) -> np.dtype:
         """A travelling piece. Its first two fields together are its sort key."""
         content = [("bytes", np.uint8, self.piece_width), ("windows", ">u4")]
-        return np.dtype([*content, ("anchor", np.uint32), ("doc_id", np.int64), ("start", np.uint32)])
+        origin = [("doc_id", np.int64), ("shard", np.int64), ("start", np.uint32)]
+        return np.dtype([*content, ("anchor", np.uint64), *origin])
 
     def tally(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct anchors, and at how many places each stands."""
@@ -151,8 +159,7 @@ class _Search:
         eligible = covered(starts, ends, len(data))
         repeated, ranks = repeated_windows(data, eligible, self.length)
         run_starts, run_ends = true_runs(repeated)
-        repeats = _runs(origins[run_starts], run_ends - run_starts).tobytes()
-        yield {"key_range": [shard % self.key_ranges], "shard": [shard], "pieces": [None], "repeats": [repeats]}
+        yield _post_repeats(np.full(len(run_starts), shard), origins[run_starts], run_ends - run_starts)
 
         first = eligible & ~repeated
         breaks = np.append(covered(starts[hot], ends[hot], len(data)) | run_heads(first), True)
@@ -170,56 +177,63 @@ class _Search:
             pieces = np.empty(len(batch), self.piece)
             pieces["windows"], pieces["anchor"], pieces["start"] = windows[batch], keys, origins[places[batch]]
             pieces["bytes"] = padded[places[batch]] * self._occupied(pieces)
-            pieces["doc_id"] = doc_ids[texts.rows_at(pieces["start"])]
-            yield self._post(shard, pieces, (keys >> 32).view(np.int64) % self.key_ranges)
+            pieces["doc_id"], pieces["shard"] = doc_ids[texts.rows_at(pieces["start"])], shard
+            yield _post_pieces(pieces, self.key_ranges)
 
     def _occupied(self, pieces: np.ndarray) -> np.ndarray:
         return np.arange(self.piece_width, dtype=np.uint32) < pieces["windows"][:, None] + (self.length - 1)
 
-    @staticmethod
-    def _post(shard: int, pieces: np.ndarray, addresses: np.ndarray) -> Columns:
-        order = np.argsort(addresses, kind="stable")
-        used, packed = parcels(pieces[order], addresses[order])
-        compressed = list(map(zstandard.ZstdCompressor(level=1).compress, packed.to_pylist()))
-        return {"key_range": used, "shard": [shard] * len(used), "pieces": compressed, "repeats": [None] * len(used)}
-
-    def across_shards(self, received: pa.Table) -> pa.Table:
-        """Mail for the shards: the repeats among the pieces of one key range, and those that only pass through."""
-        passing = received.filter(received["repeats"].is_valid())
-        posted = received.filter(received["pieces"].is_valid())
-        runs = list(map(zstandard.ZstdDecompressor().decompress, posted["pieces"].to_pylist()))
-        counts = np.array([len(run) // self.piece.itemsize for run in runs], np.int64)
-        pieces, shards = np.frombuffer(b"".join(runs), self.piece), np.repeat(posted["shard"].to_numpy(), counts)
-        by_age = np.lexsort((pieces["start"], shards, pieces["doc_id"]))
-
+    def _merge(self, received: pa.Table) -> tuple[np.ndarray, Columns]:
+        """Merge the received runs. Returns the earliest of each set of equal pieces, in order, and the others' mail."""
+        runs = list(map(zstandard.ZstdDecompressor().decompress, received["pieces"].drop_null().to_pylist()))
+        pieces = np.frombuffer(b"".join(runs), self.piece)
         keys = pieces.getfield(f"S{self.piece_width + 4}")
-        merged = merge_runs(keys, offsets_of(counts))
-        earliest = np.empty(len(pieces), bool)
-        earliest[merged] = is_smallest(np.argsort(by_age)[merged], run_heads(keys[merged]))
-        originals = by_age[earliest[by_age]]
-        _, groups, sizes = np.unique(pieces["anchor"][originals], return_inverse=True, return_counts=True)
+        order = merge_runs(keys, offsets_of([len(run) // self.piece.itemsize for run in runs]))
+        earliest = is_smallest(np.argsort(_by_age(pieces))[order], run_heads(keys[order]))
+        later = order[~earliest]
+        return pieces[order[earliest]], _post_repeats(*(pieces[name][later] for name in ("shard", "start", "windows")))
+
+    def at_hub(self, received: pa.Table) -> Iterator[Columns]:
+        """Settle the equal pieces of a group of shards, and pass the rest on to narrower key ranges."""
+        originals, repeats = self._merge(received)
+        yield repeats
+        yield _post_pieces(originals, self.key_ranges * self.hubs)
+
+    def across_shards(self, received: pa.Table) -> Iterator[Columns]:
+        """Settle all pieces of a key range: the equal ones, and then the windows of those that share an anchor."""
+        originals, repeats = self._merge(received)
+        yield repeats
+        _, groups, sizes = np.unique(originals["anchor"], return_inverse=True, return_counts=True)
         rivals = originals[sizes[groups] > 1]
-        numbers, parts = self._repeated_parts(pieces[rivals])
-
-        repeats = np.concatenate([_runs(pieces["start"][~earliest], pieces["windows"][~earliest]), parts])
-        addresses = np.concatenate([shards[~earliest], shards[rivals[numbers]]])
-        order = np.lexsort((repeats["start"], addresses))
-        found = dict(zip(("shard", "repeats"), parcels(repeats[order], addresses[order])))
-        return pa.concat_tables([as_table(columns, self.repeats_schema) for columns in (passing, found)])
-
-    def _repeated_parts(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The runs of windows that an earlier one of these pieces also has, and the piece that each lies in."""
-        texts = Texts(pieces["bytes"][self._occupied(pieces)], offsets_of(pieces["windows"] + (self.length - 1)))
-        eligible = covered(texts.offsets[:-1], texts.offsets[:-1] + pieces["windows"], len(texts.data))
+        rivals = rivals[_by_age(rivals)]
+        texts = Texts(rivals["bytes"][self._occupied(rivals)], offsets_of(rivals["windows"] + (self.length - 1)))
+        eligible = covered(texts.offsets[:-1], texts.offsets[:-1] + rivals["windows"], len(texts.data))
         starts, ends = true_runs(repeated_windows(texts.data, eligible, self.length)[0])
         numbers = texts.rows_at(starts)
-        return numbers, _runs(pieces["start"][numbers] + starts - texts.offsets[numbers], ends - starts)
+        in_shard = rivals["start"][numbers] + starts - texts.offsets[numbers]
+        yield _post_repeats(rivals["shard"][numbers], in_shard, ends - starts)
+
+
+def _by_age(pieces: np.ndarray) -> np.ndarray:
+    return np.lexsort((pieces["start"], pieces["shard"], pieces["doc_id"]))
+
+
+def _post_pieces(pieces: np.ndarray, key_ranges: int) -> Columns:
+    """Deal sorted pieces into one compressed run per range of their anchors."""
+    addresses = range_of(pieces["anchor"], key_ranges)
+    order = np.argsort(addresses, kind="stable")
+    used, packed = parcels(pieces[order], addresses[order])
+    runs = list(map(zstandard.ZstdCompressor(level=1).compress, packed.to_pylist()))
+    return {"key_range": used, "shard": pieces["shard"][: len(used)], "pieces": runs, "repeats": pa.nulls(len(used))}
 
 
-def _runs(starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def _post_repeats(shards: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> Columns:
+    """Address runs of repeated windows to their shards. They pass through any merge under a range of their own."""
     runs = np.empty(len(starts), _RUN)
     runs["start"], runs["windows"] = starts, windows
-    return runs
+    order = np.lexsort((starts, shards))
+    used, packed = parcels(runs[order], shards[order])
+    return {"key_range": -1 - used, "shard": used, "pieces": pa.nulls(len(used)), "repeats": packed}
 
 
 def _anchor_changes(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from chatgauge.llm import queries
 from chatgauge.llm.components import smallest_reachable
 from chatgauge.llm.jaccard import drop_near_duplicates, jaccard_join, sparse_product
 from chatgauge.llm.scratch import scratch
+from chatgauge.llm.shards import Sharding
 from tests.llm.plain import jaccard_groups
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import tuples_of
@@ -31,10 +32,10 @@ def families(seed, count):
     return list(zip(chooser.sample(range(count), count), texts))
 
 
-@pytest.mark.parametrize(("size", "threshold"), [(4, 0.85), (2, 0.5)])
-def test_many_small_shards_and_blocks_find_every_link(spark, size, threshold):
+@pytest.mark.parametrize(("size", "threshold", "fan_in"), [(4, 0.85, 1000), (2, 0.5, 7)])
+def test_many_small_shards_and_blocks_find_every_link(spark, size, threshold, fan_in):
     rows = [*families(size, 400), *ODD_ROWS, (None, "WORD"), (None, "a text without an id")]
-    joined = jaccard_join(documents(spark, rows, 3), size, threshold, shard_bytes=6000, block_rows=8)
+    joined = jaccard_join(documents(spark, rows, 3), size, threshold, Sharding(6000, fan_in), block_rows=8)
     assert Counter(tuples_of(joined, "*")) == Counter(jaccard_groups(rows, size, threshold))
 
 
@@ -50,12 +51,23 @@ def test_a_similarity_exactly_at_the_threshold_links_and_long_texts_count_whole(
 
 def test_a_third_of_the_rows_as_copies_and_another_as_near_copies(spark):
     base = prose(1, 120)
-    texts = [[prose(0, 50), f"{base} edit{number}", prose(number, 30)][number % 3] for number in range(3000)]
+    texts = [[prose(0, 50), f"{base} edit{number // 6}", prose(number, 30)][number % 3] for number in range(3000)]
     joined = jaccard_join(documents(spark, list(enumerate(texts)), 4), block_rows=128)
     expected = [(number, *[(0, 999), (1, 999), (number, 0)][number % 3]) for number in range(3000)]
     assert tuples_of(joined, "doc_id", "component_id", "n_links") == expected
 
 
+def test_pages_of_one_template_count_as_one_row_whether_or_not_they_link(spark):
+    def page(template, number, own_words):
+        return number, " ".join([*(f"{template}{n}" for n in range(20)), *(f"{number}:{n}" for n in range(own_words))])
+
+    rows = [page("a", number, 2) for number in range(30_000)]
+    rows += [page("b", -1, 3), page("b", -2, 3), page("c", -3, 0), page("c", -4, 3), page("c", -5, 3)]
+    expected = [(-5, -5, 1), (-4, -5, 1), (-3, -5, 2), (-2, -2, 0), (-1, -1, 0)]
+    joined = jaccard_join(documents(spark, rows, 4), shingle_words=1, block_rows=8)
+    assert tuples_of(joined, "doc_id", "component_id", "n_links") == expected + [(n, 0, 29_999) for n in range(30_000)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [*ODD_ROWS, (3, prose(1, 99)), (2, prose(1, 100)), (None, prose(1, 98)), (905, "")]
     docs = with_clashing_columns(documents(spark, rows, 2), ["carried", "row", "shard", "component_id"])

@@ -10,6 +10,7 @@ from chatgauge.frames import small_frame
 from chatgauge.llm import queries
 from chatgauge.llm.context_tree import log_gamma
 from chatgauge.llm.lm_scoring import score_texts
+from chatgauge.llm.shards import Sharding
 from chatgauge.llm.tables import read_corpus_table
 from tests.llm.plain import SequentialContextTree, unigram_scores
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
@@ -18,11 +19,11 @@ from tests.support import assert_same_rows, tuples_of
 BASE = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double"
 
 
-@pytest.mark.parametrize("depth", [0, 3])
-def test_scores_equal_the_sequential_definition(spark, depth):
+@pytest.mark.parametrize(("depth", "fan_in"), [(0, 1000), (3, 3)])
+def test_scores_equal_the_sequential_definition(spark, depth, fan_in):
     rows = [*((number, prose(number, 6, 30).title()) for number in range(12)), *ODD_ROWS]
     docs = with_clashing_columns(documents(spark, rows, 2), ["learned", "score", "key", "shard"])
-    scored = score_texts(docs, F.col("doc_id") % 2 == 0, depth, shard_bytes=150)
+    scored = score_texts(docs, F.col("doc_id") % 2 == 0, depth, Sharding(150, fan_in))
 
     def is_learned(doc_id):
         return doc_id is not None and doc_id % 2 == 0
@@ -36,7 +37,7 @@ def test_scores_equal_the_sequential_definition(spark, depth):
 
 def test_without_training_every_byte_of_a_long_text_costs_eight_bits(spark):
     text = prose(1, 200_000)
-    (row,) = score_texts(documents(spark, [(1, text)]), F.lit(False), depth=1, shard_bytes=1000).collect()
+    (row,) = score_texts(documents(spark, [(1, text)]), F.lit(False), depth=1, sharding=Sharding(1000)).collect()
     assert (row.n_bytes, row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (len(text), 200_001, 0, 0, 0)
     assert row.bits_per_byte == pytest.approx(8)
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chatgauge.llm import queries
+from chatgauge.llm.shards import Sharding
 from chatgauge.llm.substring_dedup import remove_repeats
 from chatgauge.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tests.llm.plain import sha256, without_repeats
@@ -56,11 +57,12 @@ def results_of(frame):
 
 
 @pytest.mark.parametrize(
-    ("length", "shard_bytes", "hot_anchor"), [(100, 4000, 10_000), (100, 4000, 5), (100, 1 << 20, 1), (7, 9000, 50)]
+    ("length", "sharding", "hot_anchor"),
+    [(100, Sharding(4000), 9999), (100, Sharding(4000, 8), 5), (100, Sharding(), 1), (7, Sharding(9000, 4), 50)],
 )
-def test_shards_and_hot_anchors_do_not_change_the_result(spark, length, shard_bytes, hot_anchor):
+def test_shards_hubs_and_hot_anchors_do_not_change_the_result(spark, length, sharding, hot_anchor):
     rows = [*patchwork(length + hot_anchor, 300), *ODD_ROWS]
-    result = remove_repeats(documents(spark, rows, 3), length, shard_bytes=shard_bytes, hot_anchor=hot_anchor)
+    result = remove_repeats(documents(spark, rows, 3), length, sharding=sharding, hot_anchor=hot_anchor)
     assert results_of(result) == sorted(map(repr, without_repeats(rows, length)))
 
 
@@ -79,7 +81,7 @@ def test_a_partly_covered_character_can_be_kept_whole(spark):
 def test_texts_longer_than_a_shard_are_searched_to_their_ends(spark):
     numbers = " ".join(map(str, range(200_000)))
     rows = [(1, numbers), (2, "x" * 300_000), (3, f"<{numbers[-150:]}>")]
-    result = remove_repeats(documents(spark, rows), shard_bytes=1 << 16)
+    result = remove_repeats(documents(spark, rows), sharding=Sharding(1 << 16))
     assert tuples_of(result, "doc_id", "kept") == [(1, numbers.encode()), (2, b"x"), (3, b"<>")]
 
 
