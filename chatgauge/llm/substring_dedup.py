@@ -10,9 +10,11 @@ smallest hash, so equal windows have equal anchors, and neighbouring windows mos
    pieces all but the earliest are repeats; different pieces with one anchor go through a last suffix array.
 4. The repeats return to their shards, which cut them out.
 
-Hashes only decide what is looked at, and where; every match is made on the bytes. The windows of a very common
-anchor travel one by one, each by its own hash, so that they spread over all tasks. In a very large corpus the runs are
-merged in two steps, first at hubs, so that no task gets a piece from every shard.
+Hashes only decide what is looked at, and where; every match is made on the bytes.
+
+A very common anchor would overload its task. Its pieces travel by their own hashes instead, and the distinct ones then
+take step 3 again, window by window. In a very large corpus runs are first merged at hubs, so that no task gets a piece
+from every shard.
 """
 
 from __future__ import annotations
@@ -98,9 +100,11 @@ def remove_repeats(
         yield {"carried": rows["carried"]} | _cut_out(Texts.of(rows["text"]), runs, min_bytes, whole_characters)
 
     mail = shards.deliver(shards.totals(search.tally), search.within_shard, _MAIL)
-    if shards.hubs > 1:
-        mail = merged(mail.withColumn("hub", shards.hub).groupBy("hub", "key_range"), search.at_hub)
-    repeats = lasting(merged(mail.groupBy("key_range"), search.across_shards).select("shard", "repeats"))
+    for _ in ("all pieces", "the windows of hot pieces"):
+        if shards.hubs > 1:
+            mail = merged(mail.withColumn("hub", shards.hub).groupBy("hub", "key_range"), search.at_hub)
+        mail = merged(mail.groupBy("key_range"), search.across_shards)
+    repeats = lasting(mail.select("shard", "repeats"))
     result = shards.deliver(repeats, cut, StructType([packed.schema["carried"], *results]))
     return result.select("carried.*", *results.names)
 
@@ -125,10 +129,10 @@ class _Search:
 
     @property
     def piece(self) -> np.dtype:
-        """A travelling piece. Its first two fields together are its sort key."""
+        """A travelling piece. Its first two fields together are its sort key, and ``route`` decides its task."""
         content = [("bytes", np.uint8, self.piece_width), ("windows", ">u4")]
         origin = [("doc_id", np.int64), ("shard", np.int64), ("start", np.uint32)]
-        return np.dtype([*content, ("anchor", np.uint64), *origin])
+        return np.dtype([*content, ("route", np.uint64), ("hot", bool), *origin])
 
     def tally(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct anchors, and at how many places each stands."""
@@ -162,23 +166,30 @@ class _Search:
         yield _post_repeats(np.full(len(run_starts), shard), origins[run_starts], run_ends - run_starts)
 
         first = eligible & ~repeated
-        breaks = np.append(covered(starts[hot], ends[hot], len(data)) | run_heads(first), True)
+        breaks = np.append(run_heads(first), True)
         breaks[starts] = True
         cuts = np.flatnonzero(breaks)
         places, windows = cuts[:-1][first[cuts[:-1]]], np.diff(cuts)[first[cuts[:-1]]]
-        padded = sliding_window_view(np.append(data, np.zeros(self.piece_width, np.uint8)), self.piece_width)
         doc_ids = docs["doc_id"].fill_null(LAST_ID).to_numpy()
+        for at, pieces in self._sorted_pieces(data, ranks, places, windows):
+            segments = np.searchsorted(starts, at, "right") - 1
+            pieces["doc_id"], pieces["shard"], pieces["start"] = doc_ids[texts.rows_at(origins[at])], shard, origins[at]
+            pieces["hot"], pieces["route"] = hot[segments], np.where(hot[segments], pieces["route"], anchors[segments])
+            yield _post_pieces(pieces, self.key_ranges)
+
+    def _sorted_pieces(
+        self, data: np.ndarray, ranks: np.ndarray, places: np.ndarray, windows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded batches of places in suffix order, with the pieces that start there, routed by their own hashes."""
+        padded = sliding_window_view(np.append(data, np.zeros(self.piece_width, np.uint8)), self.piece_width)
         in_suffix_order = np.argsort(ranks[places])
         for done in range(0, len(places), _PIECES_AT_ONCE):
             batch = in_suffix_order[done : done + _PIECES_AT_ONCE]
-            segments = np.searchsorted(starts, places[batch], "right") - 1
-            keys, single = anchors[segments], hot[segments]
-            keys[single] = hash_spans(data, places[batch][single], np.full(single.sum(), self.length))
-            pieces = np.empty(len(batch), self.piece)
-            pieces["windows"], pieces["anchor"], pieces["start"] = windows[batch], keys, origins[places[batch]]
+            pieces = np.zeros(len(batch), self.piece)
+            pieces["windows"] = windows[batch]
             pieces["bytes"] = padded[places[batch]] * self._occupied(pieces)
-            pieces["doc_id"], pieces["shard"] = doc_ids[texts.rows_at(pieces["start"])], shard
-            yield _post_pieces(pieces, self.key_ranges)
+            pieces["route"] = hash_spans(data, places[batch], windows[batch] + self.length - 1)
+            yield places[batch], pieces
 
     def _occupied(self, pieces: np.ndarray) -> np.ndarray:
         return np.arange(self.piece_width, dtype=np.uint32) < pieces["windows"][:, None] + (self.length - 1)
@@ -200,18 +211,27 @@ class _Search:
         yield _post_pieces(originals, self.key_ranges * self.hubs)
 
     def across_shards(self, received: pa.Table) -> Iterator[Columns]:
-        """Settle all pieces of a key range: the equal ones, and then the windows of those that share an anchor."""
+        """Settle a key range's equal pieces, then the windows of those with one anchor. Hot windows travel on."""
         originals, repeats = self._merge(received)
         yield repeats
-        _, groups, sizes = np.unique(originals["anchor"], return_inverse=True, return_counts=True)
-        rivals = originals[sizes[groups] > 1]
+        _, groups, sizes = np.unique(originals["route"], return_inverse=True, return_counts=True)
+        rivals = originals[(sizes[groups] > 1) | originals["hot"]]
         rivals = rivals[_by_age(rivals)]
         texts = Texts(rivals["bytes"][self._occupied(rivals)], offsets_of(rivals["windows"] + (self.length - 1)))
         eligible = covered(texts.offsets[:-1], texts.offsets[:-1] + rivals["windows"], len(texts.data))
-        starts, ends = true_runs(repeated_windows(texts.data, eligible, self.length)[0])
-        numbers = texts.rows_at(starts)
-        in_shard = rivals["start"][numbers] + starts - texts.offsets[numbers]
-        yield _post_repeats(rivals["shard"][numbers], in_shard, ends - starts)
+        repeated, ranks = repeated_windows(texts.data, eligible, self.length)
+
+        def origin(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            numbers = texts.rows_at(places)
+            in_shard = rivals["start"][numbers] + places - texts.offsets[numbers]
+            return rivals["doc_id"][numbers], rivals["shard"][numbers], in_shard
+
+        starts, ends = true_runs(repeated)
+        yield _post_repeats(*origin(starts)[1:], ends - starts)
+        unsettled = np.flatnonzero(eligible & ~repeated & np.repeat(rivals["hot"], texts.lengths))
+        for at, pieces in self._sorted_pieces(texts.data, ranks, unsettled, np.ones_like(unsettled)):
+            pieces["doc_id"], pieces["shard"], pieces["start"] = origin(at)
+            yield _post_pieces(pieces, self.key_ranges)
 
 
 def _by_age(pieces: np.ndarray) -> np.ndarray:
@@ -219,8 +239,8 @@ def _by_age(pieces: np.ndarray) -> np.ndarray:
 
 
 def _post_pieces(pieces: np.ndarray, key_ranges: int) -> Columns:
-    """Deal sorted pieces into one compressed run per range of their anchors."""
-    addresses = range_of(pieces["anchor"], key_ranges)
+    """Deal sorted pieces into one compressed run per range of their routes."""
+    addresses = range_of(pieces["route"], key_ranges)
     order = np.argsort(addresses, kind="stable")
     used, packed = parcels(pieces[order], addresses[order])
     runs = list(map(zstandard.ZstdCompressor(level=1).compress, packed.to_pylist()))
