@@ -10,29 +10,31 @@ from __future__ import annotations
 
 import json
 import math
-import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatgauge.llm.arrays import distinct, offsets_of
+from chatgauge.llm.arrays import offsets_of, run_heads
+from chatgauge.llm.bpe_pieces import split_pieces
 from chatgauge.llm.texts import Columns, Texts, annotate
 from chatgauge.sources.storage import Folder
 
 MAX_FILE_BYTES = 64 << 20
 
-# How byte-level tokenizers split a text into the pieces that are encoded separately.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The bytes that such a vocabulary writes as themselves; the others, in order, are written as U+0100 and up.
+# The bytes that a byte-level vocabulary writes as themselves; the others, in order, are written as U+0100 and up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_REMEMBERED = 1 << 17
+_SEPARATOR = 0x100
+_REMEMBERED_PAIRS = 1 << 18
+_FEWEST_IN_STEP = 64
+# Each distinct piece of a chunk is encoded once, so large chunks save work.
+_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -115,77 +117,88 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         raise ValueError("only plain byte-level BPE is supported: no normalizer, prefix space, affixes or dropout")
 
 
-def _pieces_of(text: str) -> list[str]:
-    """Split a text before encoding.
-
-    Regular-expression engines disagree on whether the newest characters of Unicode are letters. The rare text with
-    one that Python does not know is split by the engine that ``tokenizer.json`` files are written for.
-    """
-    if text.isascii() or text.isprintable() or "Cn" not in map(unicodedata.category, text):
-        return _PIECES.findall(text)
-    from tokenizers import Regex, pre_tokenizers
-
-    return [piece for piece, _ in pre_tokenizers.Split(Regex(_PIECES.pattern), "isolated").pre_tokenize_str(text)]
-
-
 class Codec:
-    """Encodes and decodes in one task. The automaton and its bounded caches are built on first use."""
+    """Encodes and decodes in one task. The automaton and a bounded cache of pair tests are built on first use."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self._spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+        self._sizes = Texts.of(self._spellings).lengths
 
     @cached_property
-    def _encode_piece(self) -> Callable[[str], bytes]:
-        spellings, automaton = self.vocabulary.spellings, ahocorasick.Automaton()
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
         for token in self.vocabulary.origins:
-            automaton.add_word(spellings[token].decode("latin-1"), (token, len(spellings[token])))
+            automaton.add_word(self.vocabulary.spellings[token].decode("latin-1"), token)
         automaton.make_automaton()
-        compatible = lru_cache(_REMEMBERED)(self.vocabulary.compatible)
-
-        @lru_cache(_REMEMBERED)
-        def encode_piece(piece: str) -> bytes:
-            last_tokens = []
-            for end, (token, size) in automaton.iter(piece.encode().decode("latin-1")):
-                if end == len(last_tokens) and (size > end or compatible(last_tokens[end - size], token)):
-                    last_tokens.append(token)
-            backwards, end = [], len(last_tokens) - 1
-            while end >= 0:
-                backwards.append(last_tokens[end].to_bytes(4, "little"))
-                end -= len(spellings[last_tokens[end]])
-            return b"".join(backwards[::-1])
-
-        return encode_piece
+        return automaton
 
     @cached_property
-    def _encode_fragment(self) -> Callable[[bytes], bytes]:
-        added, encode_piece = self.vocabulary.added, self._encode_piece
-        longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)"
-        split_at_added = regex.compile(f"({longest_first})").split
-
-        @lru_cache(_REMEMBERED)
-        def encode_fragment(fragment: bytes) -> bytes:
-            ids = []
-            for part in split_at_added(fragment.decode(errors="replace")):
-                ids += [added[part].to_bytes(4, "little")] if part in added else map(encode_piece, _pieces_of(part))
-            return b"".join(ids)
-
-        return encode_fragment
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        return pa.array([*self.vocabulary.spellings, b""], pa.large_binary())
+    def _compatible(self) -> Callable[[int, int], bool]:
+        return lru_cache(_REMEMBERED_PAIRS)(self.vocabulary.compatible)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and the offsets of the texts among them."""
-        # A space beside a visible ASCII character always starts a piece. Cutting there gives short fragments, most
-        # of which have been seen before.
-        visible = (texts.data > 0x20) & (texts.data < 0x7F)
-        spaces = 1 + np.flatnonzero((texts.data[1:-1] == 0x20) & (visible[:-2] | visible[2:]))
-        cuts = distinct(np.concatenate([texts.offsets, spaces]))
-        fragments = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        encodings = pa.array(map(self._encode_fragment, fragments.dictionary.to_pylist()), pa.large_binary())
-        ids = Texts.of(encodings.take(fragments.indices))
-        return ids.data.view("<i4"), ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4
+        texts = Texts.of(pa.array([text.decode(errors="replace") for text in texts.to_arrow().to_pylist()]))
+        added = {token.encode(): id_ for token, id_ in self.vocabulary.added.items()}
+        pieces = split_pieces(texts, added)
+        uses = pieces.to_arrow().dictionary_encode()
+        listed = Texts.of(uses.dictionary)
+        last_tokens = self._last_tokens(listed)
+        for token, id_ in added.items():
+            if (number := uses.dictionary.index(token).as_py()) >= 0:
+                last_tokens[listed.offsets[number + 1] - 1] = id_
+        ids = Texts.of(self._read_back(listed, last_tokens).take(uses.indices))
+        return ids.data.view("<i4"), ids.offsets[np.searchsorted(pieces.offsets, texts.offsets)] // 4
+
+    def _matches(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that end at each byte of the pieces, one byte after another, and where each byte's begin."""
+        apart = np.insert(pieces.data.astype("<u2"), pieces.offsets[1:], _SEPARATOR).tobytes().decode("utf-16-le")
+        ends, tokens = np.fromiter(chain.from_iterable(self._automaton.iter(apart)), np.int32).reshape(-1, 2).T
+        return tokens, np.flatnonzero(run_heads(ends))
+
+    def _last_tokens(self, pieces: Texts) -> np.ndarray:
+        """The last token of the encoding of every prefix of every piece.
+
+        The pieces advance together, a byte at a time, for as long as there are many. The few longer ones finish alone.
+        """
+        tokens, first_matches = self._matches(pieces)
+        last_tokens = np.zeros(len(pieces.data), "<i4")
+        starts, ends, length = pieces.offsets[:-1], pieces.offsets[1:], 0
+        while len(starts) >= _FEWEST_IN_STEP:
+            places = starts + length
+            matches, length = first_matches[places], length + 1
+            while len(places):
+                last_tokens[places] = tried = tokens[matches]
+                wrong = self._sizes[tried] < length
+                before = last_tokens[places[wrong] - self._sizes[tried[wrong]]]
+                wrong[wrong.copy()] = ~self._all_compatible(before, tried[wrong])
+                places, matches = places[wrong], matches[wrong] + 1
+            starts, ends = [bounds[ends - starts > length] for bounds in (starts, ends)]
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            for place in range(start + length, end):
+                for token in map(int, tokens[first_matches[place] :]):
+                    before = place - len(self.vocabulary.spellings[token])
+                    if before < start or self._compatible(int(last_tokens[before]), token):
+                        last_tokens[place] = token
+                        break
+        return last_tokens
+
+    def _all_compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = pa.array(lefts.astype(np.int64) << 32 | rights).dictionary_encode()
+        halves = (half.tolist() for half in np.divmod(pairs.dictionary.to_numpy(), 1 << 32))
+        return np.fromiter(map(self._compatible, *halves), bool)[pairs.indices.to_numpy()]
+
+    def _read_back(self, pieces: Texts, last_tokens: np.ndarray) -> pa.Array:
+        """The packed ids of each piece. From its end, each last token points to the prefix before it."""
+        chosen = np.zeros(len(last_tokens), bool)
+        starts, places = pieces.offsets[:-1], pieces.offsets[1:] - 1
+        while len(places):
+            chosen[places] = True
+            places = places - self._sizes[last_tokens[places]]
+            starts, places = [bounds[places >= starts] for bounds in (starts, places)]
+        places = np.flatnonzero(chosen)
+        return Texts(last_tokens[places].view(np.uint8), 4 * np.searchsorted(places, pieces.offsets)).to_arrow()
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The texts that ids stand for. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
@@ -217,7 +230,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_
         return {"token_ids": token_ids, "n_tokens": np.diff(offsets), **decoded}
 
     columns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return annotate(docs, measure, f"{columns}, decoded string" if round_trip else columns)
+    return annotate(docs, measure, f"{columns}, decoded string" if round_trip else columns, _CHUNK_BYTES)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:

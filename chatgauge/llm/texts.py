@@ -142,7 +142,9 @@ def arrow_schema(columns: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
 
 
-def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], columns: str) -> DataFrame:
+def annotate(
+    docs: DataFrame, measure: Callable[[Texts], Columns], columns: str, chunk_bytes: int = _CHUNK_BYTES
+) -> DataFrame:
     """Add ``columns``, which ``measure`` computes from chunks of the column ``text``, without a shuffle.
 
     Every row stays, with all its columns but those that a new one replaces. Only the text is sent to Python.
@@ -151,7 +153,7 @@ def annotate(docs: DataFrame, measure: Callable[[Texts], Columns], columns: str)
 
     def measure_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for chunk in Texts.of(batch).chunks():
+            for chunk in Texts.of(batch).chunks(chunk_bytes):
                 yield as_table(measure(chunk), schema).to_struct_array().combine_chunks()
 
     # Catalyst would copy a deterministic function into every filter on its results, and so run it twice.
