@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 Result = TypeVar("Result")
 
@@ -61,9 +62,18 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
     return table.to_pylist()
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow join side for broadcast once a count has shown it to be small; otherwise it is shuffled."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
+def broadcast_if_small(
+    frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a join side for broadcast once its rows and bytes are counted and few; otherwise it is shuffled."""
+
+    def size_of(name: str, kind: str) -> Column:
+        if kind in ("string", "binary"):
+            return F.octet_length(frame[name])
+        return F.octet_length(F.to_json(frame[name])) if "<" in kind else F.lit(8)
+
+    rows, *sizes = frame.agg(F.count("*"), *(F.sum(size_of(*column)) for column in frame.dtypes)).first()
+    return F.broadcast(frame) if rows <= max_rows and sum(filter(None, sizes)) <= max_bytes else frame
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from chatgauge.frames import broadcast_if_small
 from chatgauge.models.stored import StoredModels
 from chatgauge.operators import chains
 from chatgauge.operators.archive import collected_messages
@@ -169,6 +170,13 @@ def test_heads_and_label_maps_are_broadcast_whatever_the_session_s_threshold(spa
         assert "SortMergeJoin" not in at_scale(name)
 
 
+@pytest.mark.parametrize(("value", "is_small"), [("'x'", True), ("space(999)", False), ("sequence(1, 999)", False)])
+def test_few_but_wide_rows_are_not_broadcast(spark, value, is_small):
+    side = broadcast_if_small(spark.range(3).selectExpr("id", f"{value} AS value"), max_bytes=1_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert ("BroadcastHashJoin" in plan_of(spark.range(9).join(side, "id"))) == is_small
+
+
 @pytest.mark.parametrize(("extra_terms", "max_broadcast_values"), [(0, 1 << 24), (MAX_INLINE_ENTRIES + 1, 1)])
 def test_decoding_cleaning_and_labelling_work_directly_on_a_stream_at_any_dictionary_size(
     spark, tiny_dir, tmp_path, extra_terms, max_broadcast_values
