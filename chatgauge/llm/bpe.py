@@ -31,10 +31,10 @@ MAX_FILE_BYTES = 64 << 20
 # The bytes that a byte-level vocabulary writes as themselves; the others, in order, are written as U+0100 and up.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _SEPARATOR = 0x100
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 _FEWEST_IN_STEP = 64
-# Each distinct piece of a chunk is encoded once, so large chunks save work.
-_CHUNK_BYTES = 6 << 20
+# Each distinct piece of a chunk is encoded once, so larger chunks trade memory for time.
+_CHUNK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
