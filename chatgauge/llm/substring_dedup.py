@@ -35,6 +35,7 @@ from chatgauge.llm.arrays import (
     covered,
     distinct,
     merge_spans,
+    mix,
     octets,
     offsets_of,
     run_heads,
@@ -163,7 +164,7 @@ class _Search:
         eligible = covered(starts, ends, len(data))
         repeated, ranks = repeated_windows(data, eligible, self.length)
         run_starts, run_ends = true_runs(repeated)
-        yield _post_repeats(np.full(len(run_starts), shard), origins[run_starts], run_ends - run_starts)
+        yield self._post_repeats(np.full(len(run_starts), shard), origins[run_starts], run_ends - run_starts)
 
         first = eligible & ~repeated
         breaks = np.append(run_heads(first), True)
@@ -194,6 +195,15 @@ class _Search:
     def _occupied(self, pieces: np.ndarray) -> np.ndarray:
         return np.arange(self.piece_width, dtype=np.uint32) < pieces["windows"][:, None] + (self.length - 1)
 
+    def _post_repeats(self, shards: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> Columns:
+        """Address runs of repeated windows to their shards. They pass through later merges, spread over all ranges."""
+        runs = np.empty(len(starts), _RUN)
+        runs["start"], runs["windows"] = starts, windows
+        order = np.lexsort((starts, shards))
+        used, packed = parcels(runs[order], shards[order])
+        on_the_way = range_of(mix(used.view(np.uint64)), self.key_ranges * self.hubs)
+        return {"key_range": on_the_way, "shard": used, "pieces": pa.nulls(len(used)), "repeats": packed}
+
     def _merge(self, received: pa.Table) -> tuple[np.ndarray, Columns]:
         """Merge the received runs. Returns the earliest of each set of equal pieces, in order, and the others' mail."""
         runs = list(map(zstandard.ZstdDecompressor().decompress, received["pieces"].drop_null().to_pylist()))
@@ -201,8 +211,8 @@ class _Search:
         keys = pieces.getfield(f"S{self.piece_width + 4}")
         order = merge_runs(keys, offsets_of([len(run) // self.piece.itemsize for run in runs]))
         earliest = is_smallest(np.argsort(_by_age(pieces))[order], run_heads(keys[order]))
-        later = order[~earliest]
-        return pieces[order[earliest]], _post_repeats(*(pieces[name][later] for name in ("shard", "start", "windows")))
+        later = (pieces[name][order[~earliest]] for name in ("shard", "start", "windows"))
+        return pieces[order[earliest]], self._post_repeats(*later)
 
     def at_hub(self, received: pa.Table) -> Iterator[Columns]:
         """Settle the equal pieces of a group of shards, and pass the rest on to narrower key ranges."""
@@ -227,7 +237,7 @@ class _Search:
             return rivals["doc_id"][numbers], rivals["shard"][numbers], in_shard
 
         starts, ends = true_runs(repeated)
-        yield _post_repeats(*origin(starts)[1:], ends - starts)
+        yield self._post_repeats(*origin(starts)[1:], ends - starts)
         unsettled = np.flatnonzero(eligible & ~repeated & np.repeat(rivals["hot"], texts.lengths))
         for at, pieces in self._sorted_pieces(texts.data, ranks, unsettled, np.ones_like(unsettled)):
             pieces["doc_id"], pieces["shard"], pieces["start"] = origin(at)
@@ -247,15 +257,6 @@ def _post_pieces(pieces: np.ndarray, key_ranges: int) -> Columns:
     return {"key_range": used, "shard": pieces["shard"][: len(used)], "pieces": runs, "repeats": pa.nulls(len(used))}
 
 
-def _post_repeats(shards: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> Columns:
-    """Address runs of repeated windows to their shards. They pass through any merge under a range of their own."""
-    runs = np.empty(len(starts), _RUN)
-    runs["start"], runs["windows"] = starts, windows
-    order = np.lexsort((starts, shards))
-    used, packed = parcels(runs[order], shards[order])
-    return {"key_range": -1 - used, "shard": used, "pieces": pa.nulls(len(used)), "repeats": packed}
-
-
 def _anchor_changes(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows whose anchor stands elsewhere than that of the window before, and where; the leftmost wins a tie."""
     changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
