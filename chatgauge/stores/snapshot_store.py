@@ -36,7 +36,7 @@ class SnapshotTable:
         return self._table.read().select(*_ENTRY)
 
     def add(self, counts: DataFrame, batch_seconds: int, commit: Commit) -> None:
-        """Take one trigger's counts per ``topic`` and ``window_start``, once. No history is needed for that.
+        """Take one trigger's rows of counts, each with a ``topic`` and ``window_start``, once. No history is needed.
 
         Counts for the batch that an entry holds are added to it, a later batch replaces it, and earlier ones are
         ignored.
