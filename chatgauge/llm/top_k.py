@@ -5,6 +5,8 @@ the candidates are sorted once per dimension. The lists are read from their best
 scored in full. The values at the depth reached bound the score of all others, so a query stops as soon as that bound
 cannot beat its k-th result. How early that is depends on the data: soon if a few dimensions dominate, and hardly
 before the end on dense vectors without structure.
+
+Ties go to the smaller id, so of equal vectors only the first k + 1 can be anyone's result. The others are not searched.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from chatgauge.llm.scratch import lasting
 from chatgauge.llm.texts import arrow_schema, as_table
 
 BLOCK_ROWS = 16_384
+BLOCK_CELLS = 1 << 22
 
 _QUERIES_AT_ONCE = 128
 _NO_SCORE = -(2**63) + 1
@@ -42,18 +45,25 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(
+    vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = BLOCK_ROWS, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
     """For each row that meets ``is_query``, the ``k`` other rows with the highest inner product.
 
     ``vectors`` has a unique ``vec_id`` and an integer ``vector``, as ``quantize`` makes them; shorter vectors are
     padded with zeros. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. Ties go to the smaller id.
     With fewer than ``k`` other rows all are returned, and without queries nothing is. Other columns are ignored.
+
+    A block holds about ``block_rows`` vectors, or fewer if they would have more than ``block_cells`` components, so a
+    task's memory does not grow with the number of dimensions. Neither setting changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     rows = lasting(vectors.select("vec_id", "vector", is_query.alias("is_query")))
-    counts = rows.agg(F.count_if("is_query"), F.count("*")).first()
-    query_blocks, candidate_blocks = (max(1, math.ceil(count / block_rows)) for count in counts)
+    contenders = lasting(top_per_group(rows.drop("is_query"), ["vector"], ["vec_id"], k + 1).drop("place"))
+    n_queries, width = rows.agg(F.count_if("is_query"), F.max(F.size("vector"))).first()
+    height = max(1, min(block_rows, block_cells // (width or 1)))
+    query_blocks, candidate_blocks = (max(1, math.ceil(count / height)) for count in (n_queries, contenders.count()))
     schema = arrow_schema(_SCORES)
 
     def own(blocks: int) -> Column:
@@ -66,7 +76,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = BL
         return as_table(_search_blocks(asked, offered.sort_by("vec_id"), k), schema)
 
     queries = rows.where("is_query").select(own(query_blocks), each(candidate_blocks), "vec_id", "vector")
-    candidates = rows.select(each(query_blocks), own(candidate_blocks), "vec_id", "vector")
+    candidates = contenders.select(each(query_blocks), own(candidate_blocks), "vec_id", "vector")
     asking = queries.toDF("own_block", "searched_block", "query_id", "query").groupBy("own_block", "searched_block")
     offering = candidates.toDF("asking_block", "block", "vec_id", "vector").groupBy("asking_block", "block")
     scores = asking.cogroup(offering).applyInArrow(search, _SCORES)

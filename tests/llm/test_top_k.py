@@ -31,6 +31,17 @@ def test_ties_copies_signs_and_uneven_lengths(spark, block_rows):
     assert search(spark, rows, block_rows=block_rows) == sorted(nearest(rows, lambda vec_id: vec_id % 2 == 0, 5))
 
 
+def test_a_large_group_of_copies_is_answered_by_its_first_ids(spark):
+    copies = spark.range(200_000).selectExpr("id AS vec_id", "array(3L, 4L) AS vector")
+    found = top_k(copies, F.col("vec_id").isin(1, 199_999), k=2, block_rows=4)
+    assert tuples_of(found, "*") == [(1, 1, 0, 25), (1, 2, 2, 25), (199_999, 1, 0, 25), (199_999, 2, 1, 25)]
+
+
+def test_wide_vectors_are_searched_in_smaller_blocks(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(40, 500)).tolist()))
+    assert search(spark, rows, block_cells=4000) == sorted(nearest(rows, lambda vec_id: vec_id % 2 == 0, 5))
+
+
 def test_few_rows_huge_scores_and_odd_ids(spark):
     rows = [(0, [2.0**22 + 1 / 256, 1 / 256]), (1, [2.0**22 + 1 / 256, 0.0]), (3, [2.0**22 + 1 / 256, 1 / 256])]
     left_out = [(None, [1.0]), (5, [1e30]), rows[0], (1, [2.0**22 + 1])]
