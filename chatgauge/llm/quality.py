@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chatgauge.llm.arrays import mix, offsets_of, owners, ranges, run_heads
 from chatgauge.llm.labelled import agreed_labels, bounded_sample, sigmoid
+from chatgauge.llm.model_files import load_arrays, save_arrays
 from chatgauge.llm.texts import NON_SPACE, Columns, Texts, Words, annotate
 
 # The kinds of bytes that are counted: each of these groups, each punctuation mark, and all the rest as one.
@@ -152,6 +153,19 @@ def initial_weights(features: int, good_share: float, random: np.random.Generato
     )
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Keep a model in ``folder``, to rate later corpora by the same standard."""
+    scaling = {"passage_bytes": model.passage_bytes, "centre": model.centre, "spread": model.spread}
+    save_arrays(spark, folder, "quality", scaling | model.weights._asdict())
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that ``save_quality_model`` kept in ``folder``."""
+    arrays = load_arrays(spark, folder, "quality")
+    weights = Weights(*(arrays[name] for name in Weights._fields))
+    return QualityModel(int(arrays["passage_bytes"]), arrays["centre"], arrays["spread"], weights)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Score every passage of every ``text``, without a shuffle.
 

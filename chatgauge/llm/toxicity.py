@@ -11,16 +11,17 @@ is a whole stem or word and always pays. And a dictionary is trained only on the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatgauge.llm.arrays import distinct_pairs, mix, offsets_of, owners, ranges
 from chatgauge.llm.labelled import agreed_labels, bounded_sample, sigmoid
+from chatgauge.llm.model_files import load_arrays, save_arrays
 from chatgauge.llm.scratch import lasting
 from chatgauge.llm.texts import ALPHANUMERIC, Columns, Texts, Words, annotate, hash_spans
 
@@ -57,6 +58,14 @@ class Calibration:
     weights: tuple[float, ...]
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """All that is needed to score texts that were not there when it was fitted."""
+
+    dictionaries: Dictionaries
+    calibration: Calibration
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxic", threshold: float = 0.5) -> DataFrame:
     """Learn from the labels in ``column`` (1 is toxic) and score every whole ``text``, compressing it only once.
 
@@ -68,6 +77,30 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxic", th
     return classify(compared, calibrate(compared, labels, column), threshold)
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxic") -> ToxicityModel:
+    """The model that ``score_toxicity`` learns, for use on other texts."""
+    dictionaries = train_dictionaries(docs, labels, column)
+    return ToxicityModel(dictionaries, calibrate(compare_windows(docs, dictionaries), labels, column))
+
+
+def apply_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """Score as ``score_toxicity`` does, but with a given model and keeping the text. It works on a stream too."""
+    return classify(compare_windows(docs, model.dictionaries), model.calibration, threshold)
+
+
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Keep a model in ``folder``, to rate later corpora by the same standard."""
+    contents = {name: np.frombuffer(content, np.uint8) for name, content in asdict(model.dictionaries).items()}
+    save_arrays(spark, folder, "toxicity", contents | asdict(model.calibration))
+
+
+def load_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``save_toxicity_model`` kept in ``folder``."""
+    arrays = load_arrays(spark, folder, "toxicity")
+    dictionaries = Dictionaries(arrays["toxic"].tobytes(), arrays["ordinary"].tobytes())
+    return ToxicityModel(dictionaries, Calibration(int(arrays["least_saving"]), tuple(arrays["weights"].tolist())))
+
+
 def train_dictionaries(
     docs: DataFrame,
     labels: DataFrame,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatgauge.frames import small_frame
-from chatgauge.llm import queries, toxicity
+from chatgauge.llm import quality, queries, toxicity
 from chatgauge.llm.labelled import agreed_labels, bounded_sample
 from chatgauge.llm.quality import Pass, Weights, fit_quality, initial_weights, score_quality
 from chatgauge.llm.tables import in_fold, read_corpus_table
@@ -115,6 +115,32 @@ def test_the_last_window_of_a_long_text_counts_and_a_known_look_alike_does_not(s
     assert_adds_columns(spark, lambda docs: toxicity.compare_windows(docs, dictionaries), added)
 
 
+def test_saved_models_filter_a_stream_of_new_documents(spark, quality_model, insulting, tmp_path):
+    rows, known = insulting
+    fitted, folder = toxicity.fit_toxicity(documents(spark, rows), known), f"{tmp_path}/models"
+    toxicity.save_toxicity_model(spark, fitted, folder)
+    quality.save_quality_model(spark, quality_model, folder)
+    assert toxicity.load_toxicity_model(spark, folder) == fitted
+
+    new = documents(spark, [(1, prose(-1, 900)), (2, prose(-2, 900) + JUNK), (3, with_inserted(-3, 900, INSULTS))])
+    new.write.parquet(f"{tmp_path}/new")
+    stream = spark.readStream.schema(new.schema).parquet(f"{tmp_path}/new")
+    good = score_quality(stream, quality.load_quality_model(spark, folder)).where("predicted = 1")
+    kept = toxicity.apply_toxicity(good.withColumnRenamed("score", "quality"), fitted).where("predicted = 0")
+    writer = kept.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/kept", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    _, text, score = tuples_of(score_quality(new, quality_model), "doc_id", "text", "score")[0]
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/kept"), "text", "quality") == [(text, pytest.approx(score))]
+
+
+def test_a_saved_model_is_never_replaced_and_a_missing_one_is_named(spark, quality_model, tmp_path):
+    quality.save_quality_model(spark, quality_model, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        quality.save_quality_model(spark, quality_model, str(tmp_path))
+    with pytest.raises(ValueError, match="no toxicity model"):
+        toxicity.load_toxicity_model(spark, str(tmp_path))
+
+
 def test_toxicity_without_labels_or_documents(spark):
     for rows in (ODD_ROWS, []):
         scored = toxicity.score_toxicity(documents(spark, rows), labels(spark, [], "toxic"))
