@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from chatgauge.sources.storage import Folder, work_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RESULT_STORE: ContextVar[Store | None] = ContextVar("result_store", default=None)
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
@@ -27,8 +29,9 @@ def _write(frame: DataFrame, path: str) -> DataFrame:
 
 
 def lasting(frame: DataFrame) -> DataFrame:
-    """Store a table that an operator's result is read from. It stays under ``spark.checkpoint.dir``."""
-    return _write(frame, work_folder(frame.sparkSession, "corpus"))
+    """Store a table that an operator's result is read from. Outside of ``consuming``, it is never removed."""
+    store = _RESULT_STORE.get()
+    return store(frame) if store else _write(frame, work_folder(frame.sparkSession, "corpus"))
 
 
 @contextmanager
@@ -45,3 +48,17 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield store
     finally:
         Folder(spark, parent).discard(name)
+
+
+@contextmanager
+def consuming(spark: SparkSession) -> Iterator[None]:
+    """A block that writes out the results of the operators that it calls, so that their tables go when it ends.
+
+    Those of the two deduplications hold a compressed copy of the whole corpus.
+    """
+    with scratch(spark) as store:
+        token = _RESULT_STORE.set(store)
+        try:
+            yield
+        finally:
+            _RESULT_STORE.reset(token)

@@ -3,10 +3,16 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder, which holds the labels and
 the benchmark. All but the last return the columns of their input, whatever these are called, and every stage turns
 an empty table into an empty table.
+
+As a script, it keeps every stage's table under ``--output``, and goes on after the last one if it is started again.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +21,11 @@ from chatgauge.llm.decontamination import find_contamination
 from chatgauge.llm.jaccard import drop_near_duplicates
 from chatgauge.llm.quality import score_quality
 from chatgauge.llm.queries import standard_quality_model, standard_vocabulary
-from chatgauge.llm.scratch import lasting, scratch
+from chatgauge.llm.scratch import consuming, lasting, scratch
+from chatgauge.llm.stages import StagedRun
 from chatgauge.llm.substring_dedup import remove_repeats
 from chatgauge.llm.tables import carrying, read_corpus_table, restoring
+from chatgauge.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +86,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with scratch(spark) as store:
         for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
+            with consuming(spark):
+                docs = store(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume all stages, and show how many documents and bytes each has left."""
+    parser = ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="PATH", help="folder for the table of every stage")
+    parser.add_argument("--dropped", metavar="PATH", help="also write which stage dropped which document")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(parser.prog)
+    try:
+        staged = StagedRun(spark, STAGES, options.data, options.output)
+        staged.finish()
+        staged.funnel().show(truncate=False)
+        if options.dropped:
+            staged.dropped().write.parquet(options.dropped)
+    except (AnalysisException, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ def with_lengths(spark, rows):
     return documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def work_folders(spark):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("chatgauge/*"))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, tiny_dir, name, stage):
     good = {doc_id for doc_id, quality in stored_rows(tiny_dir, "labels", "doc_id", "quality") if quality}
@@ -47,8 +52,10 @@ def test_only_documents_that_quote_the_benchmark_go(spark, tiny_dir):
     assert tuples_of(kept, "*") == rows[1:]
 
 
-def test_what_comes_out_is_clean_distinct_and_encoded(spark, data_dir):
+def test_what_comes_out_is_clean_distinct_and_encoded_and_nothing_else_stays(spark, data_dir):
+    before = work_folders(spark)
     result = corpus_pipeline.run(spark, data_dir)
+    assert len(work_folders(spark) - before) == 1
     rows, originals = tuples_of(result, "doc_id", "text"), dict(stored_rows(data_dir, "documents", "doc_id", "text"))
     assert 0.7 * len(originals) < len(rows) < 0.9 * len(originals)
     assert result.where("round_trips AND n_tokens = size(token_ids) AND n_chars = length(text)").count() == len(rows)
@@ -58,6 +65,15 @@ def test_what_comes_out_is_clean_distinct_and_encoded(spark, data_dir):
     assert Counter(text == originals[doc_id] for doc_id, text in rows).keys() == {True, False}
 
 
+def test_the_script_accounts_for_every_document(spark, tiny_dir, tmp_path, capsys):
+    before = work_folders(spark)
+    corpus_pipeline.main(f"--data {tiny_dir} --output {tmp_path}/run --dropped {tmp_path}/dropped".split())
+    assert "suffix_array_dedup" in capsys.readouterr().out and work_folders(spark) == before
+    kept, dropped = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("run/5_bpe_encoding", "dropped"))
+    both = tuples_of(kept, "doc_id") + tuples_of(dropped, "doc_id")
+    assert sorted(both) == sorted(stored_rows(tiny_dir, "documents", "doc_id"))
+
+
 def test_scratch_tables_go_even_after_an_error(spark):
     with pytest.raises(ZeroDivisionError), scratch(spark) as store:
         files = [name.removeprefix("file://") for name in store(spark.range(3)).inputFiles()]
