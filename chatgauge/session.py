@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job adds artifacts to its session, so a stream may reuse the Python workers and the generated code there are.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs milliseconds each, in every streaming trigger.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            # Lets the many short streaming queries share their generated code.
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             # Half an hour off the full hour and with daylight saving, to expose any use of local time.
