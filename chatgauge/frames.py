@@ -116,3 +116,12 @@ def in_parallel(work: Callable[[str], Result], names: Collection[str]) -> dict[s
     with ThreadPoolExecutor(len(names)) as pool:
         futures = {name: pool.submit(inheriting(work), name) for name in names}
     return {name: future.result() for name, future in futures.items()}
+
+
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Run independent Spark jobs while a block runs, and wait for them. The block's error goes before theirs."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(work))
+        yield
+    future.result()

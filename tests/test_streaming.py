@@ -165,6 +165,18 @@ def test_a_dead_message_history_does_not_freeze_the_snapshots(spark, feed, keywo
     assert tuples_of(tables.snapshots.read(), "batch_start") == [(at(),)]
 
 
+def test_a_dead_metrics_log_fails_the_trigger_but_holds_up_no_history(spark, feed, keyword_models):
+    tables = LiveTables.under(spark, feed.output)
+    dead = Mock(**{"has.return_value": False, "append.side_effect": OSError("made up")})
+    decoded = decode_records(table(spark, "chat_wire", [record(0, "a", at())]))
+    with pytest.raises(OSError):
+        LiveJob(keyword_models, replace(tables, metrics=dead)).process(decoded, Commit("backfill"))
+    assert tuples_of(tables.signals.read(), "total_messages") == [(1,)]
+    LiveJob(keyword_models, tables).process(decoded, Commit("backfill"))
+    assert tuples_of(tables.signals.read(), "total_messages") == [(1,)]
+    assert tuples_of(tables.metrics.read(), "record_count") == [(1,)]
+
+
 def test_messages_are_filed_by_day_and_a_day_compacts_without_losing_a_row(spark, feed, keyword_models):
     for offset in range(2):
         feed.add(record(offset, "a", at(), message_id="m"), record(5 + offset, "b", at(3)))
