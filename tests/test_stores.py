@@ -18,7 +18,7 @@ from chatgauge.functions.labels import TASKS
 from chatgauge.functions.times import DAY, HOUR
 from chatgauge.operators.episodes import EPISODE_SCHEMA
 from chatgauge.sources.storage import work_folder
-from chatgauge.sources.tables import SCHEMAS
+from chatgauge.sources.tables import LABEL_SCHEMA, SCHEMAS
 from chatgauge.sources.topics import KafkaTopics
 from chatgauge.stores.database import DatabaseTable
 from chatgauge.stores.episode_table import EpisodeTable
@@ -26,7 +26,8 @@ from chatgauge.stores.periods import plan_refiling
 from chatgauge.stores.signal_table import SignalTable
 from chatgauge.stores.snapshot_store import KeyValueSnapshots, SnapshotTable
 from chatgauge.stores.tables import AppendTable, Commit, MergeTable
-from tests.support import at, table, tuples_of
+from chatgauge.streaming.live import LiveTables
+from tests.support import assert_same_rows, at, table, tuples_of
 
 SCHEMA = "ts timestamp, value int"
 
@@ -80,6 +81,38 @@ def test_a_trigger_writes_about_as_many_signal_rows_at_the_end_of_an_hour_as_at_
     assert tuples_of(totals, "*") == [(1, 2_000 * (4 + 89 + 14)), (2, 2_000 * 2)]
 
 
+def test_backlog_triggers_over_the_same_hours_write_each_signal_row_once(spark, tmp_path):
+    signals = LiveTables.under(spark, str(tmp_path)).signals
+    for number in range(4):
+        signals.add(arrivals(spark, range(2 * number, 2 * HOUR, 60), topics=5), Commit("query", number))
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "signals" / "data"))
+    assert written.count() == signals.read().count() == 4 * 120 * 5
+
+
+def test_stragglers_wrong_clocks_and_a_short_catch_up_leave_nothing_to_add_up(spark, tmp_path):
+    signals = LiveTables.under(spark, str(tmp_path)).signals
+    for number, seconds in enumerate([[0], range(0, 300, 2), [300, 400 * DAY], [302, 10, -DAY], [304, -DAY]]):
+        signals.add(arrivals(spark, seconds, topics=1), Commit("query", number))
+    assert all("/period=" in path for path in signals.read().inputFiles())
+
+
+def test_a_history_with_backlogs_reads_as_a_merged_one_with_nulls_repeats_and_redone_commits(spark, tmp_path):
+    def messages(seconds):
+        """Made-up messages that all come twice, some without a topic, a time or labels."""
+        labels = [(None, None, None), ("excitement", "severe_toxic", "technical_issue"), ("", "", " Viewer_Request")]
+        times = [None, *(at(seconds=second) for second in seconds)]
+        rows = [(topic, time, *labels[place % 3]) for topic in ("t", "", None) for place, time in enumerate(times)]
+        return small_frame(spark, 2 * rows, f"topic string, arrived_at timestamp, {LABEL_SCHEMA}")
+
+    merged = SignalTable(spark, str(tmp_path / "merged"), ["topic"], 7, "arrived_at")
+    for number, seconds in enumerate([range(0, HOUR, 50), range(0, HOUR, 75), [], [150, HOUR], range(-900, 900, 30)]):
+        for signals in (merged, *(LiveTables.under(spark, str(tmp_path), 7).signals for _ in range(2))):
+            signals.add(messages(seconds), Commit("query", number))
+    history = LiveTables.under(spark, str(tmp_path)).signals.read()
+    assert not all("/period=" in path for path in history.inputFiles())
+    assert_same_rows(history, merged.read())
+
+
 def refile(periods, times, longest):
     """Apply a commit to ``periods``, which holds each period's set of times, and return how many it wrote."""
     stretches = [list(own) for _, own in itertools.groupby(sorted(times), lambda time: time // 600)]
@@ -157,6 +190,16 @@ def test_a_table_removes_only_superseded_files_of_its_own_run(spark, tmp_path):
     assert sorted(int(path.stem) for path in (tmp_path / "versions").glob("*.json")) == [1, 4, 5]
 
 
+def test_an_addition_is_invisible_until_published_and_outlasts_later_commits(spark, tmp_path):
+    kept = MergeTable(spark, str(tmp_path), SCHEMA, "ts", DAY, retained=1)
+    addition = kept.draft_addition(days(spark, d0=9), Commit("query", 0))
+    assert values_in(kept) == []
+    addition.publish()
+    for number in (1, 2):
+        kept.replace(kept.periods(), days(spark, d0=number), Commit("query", number))
+    assert values_in(kept) == [2, 9]
+
+
 def test_an_older_batch_never_replaces_a_snapshot(spark, tmp_path):
     store = SnapshotTable(spark, str(tmp_path))
     store.upsert(entries(spark, ("a", at(3), "a1"), ("b", at(3), "b1"), ("c", at(3), "c1")), Commit("query", 0))
