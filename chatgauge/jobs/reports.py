Add up only the batches that a chart shows

Symptom: After a backlog, live_dashboard_chart shuffled and summed every stored batch again, only to keep the last 60 of each topic.
Evidence: On 750,000 records (the large input) the chart's own three stages shuffled all 481,845 stored rows and then 213,105 of them again, 12.1 MB for 45,272 points.
Fix: Each task keeps only a topic's newest batches before the shuffle, and their parts are summed in the order that ranks them. The chart takes one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 873 s, shuffle 0.91 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.58 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 7701 -> 3194 s, shuffle 25.13 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 34.52 -> 27.49 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 996 -> 980 s, shuffle 0.92 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.58 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -93,10 +93,12 @@ def live_chart(
 
     A chosen topic without data has no rows, and is reported in the log.
     """
-    batches = existing_tables(spark, live_output).signals.read().withColumnRenamed("window_start", "batch_start")
+    history = existing_tables(spark, live_output).signals
+    batches = history.read(newest=points).withColumnRenamed("window_start", "batch_start")
     if topics is not None:
-        batches = batches.where(F.col("topic").isin(list(topics)))
-        for silent in sorted(set(topics) - {row["topic"] for row in batches.select("topic").distinct().collect()}):
+        is_chosen = F.col("topic").isin(list(topics))
+        batches = batches.where(is_chosen)
+        for silent in sorted(set(topics) - {row["topic"] for row in history.stored_keys().where(is_chosen).collect()}):
             logger.warning("nothing is stored for the topic %r", silent)
     chart = trailing_points(batches, "topic", ["batch_start"], points).withColumn("clock", utc_clock("batch_start"))
     return chart.select("topic", "point_no", "batch_start", "clock", *signals.READING_COLUMNS)

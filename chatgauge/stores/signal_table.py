@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatgauge.frames import collect_bounded
@@ -79,10 +79,16 @@ class SignalTable:
         """Whether this commit's messages have been added."""
         return self._table.has(commit)
 
-    def read(self) -> DataFrame:
-        """The current signal rows."""
+    def stored_keys(self) -> DataFrame:
+        """The keys that have signal rows."""
+        return self._table.read().select(*self._keys).distinct()
+
+    def read(self, newest: int | None = None) -> DataFrame:
+        """The current signal rows: all of them, or those of each key's ``newest`` windows."""
         rows = self._table.read()
-        if self._table.has_additions():
+        if newest is not None:
+            rows = self._signal_rows(self._newest_totals(rows, newest))
+        elif self._table.has_additions():
             rows = self._signal_rows(rows.groupBy(*self._keys, "window_start").agg(*summed_counts()))
         return rows.selectExpr(*self._published)
 
@@ -133,6 +139,19 @@ class SignalTable:
         periods = {*refiling.replaced, *refiling.starts}
         return self._table.draft(periods, self._signal_rows(totals), commit)
 
+    def _newest_totals(self, parts: DataFrame, windows: int) -> DataFrame:
+        """The counts of each key's last windows.
+
+        Every task drops its older windows before the shuffle, and the parts of the rest are added up in the order that
+        ranks them, which takes no further shuffle or sort.
+        """
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("window_start"))
+        same_window = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+        kept = parts.withColumn("age", F.dense_rank().over(newest_first)).where(f"age <= {windows:d}")
+        totals = {count: F.sum(count).over(same_window) for count in COUNT_COLUMNS}
+        is_first_part = F.row_number().over(newest_first) == F.rank().over(newest_first)
+        return kept.withColumns({**totals, "is_first_part": is_first_part}).where("is_first_part")
+
     def _signal_rows(self, totals: DataFrame) -> DataFrame:
         """Complete rows of counts. The table says how long its windows last, since a reader need not know."""
         seconds = int(re.match(r"windows of (\d+) s", self._table.meaning())[1])

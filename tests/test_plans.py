@@ -7,7 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from chatgauge.frames import broadcast_if_small
+from chatgauge.frames import broadcast_if_small, small_frame, stack
+from chatgauge.jobs.reports import live_chart
 from chatgauge.models.stored import StoredModels
 from chatgauge.operators import chains
 from chatgauge.operators.archive import collected_messages
@@ -16,13 +17,17 @@ from chatgauge.operators.dictionary import MAX_INLINE_ENTRIES, JoinedDictionary
 from chatgauge.operators.episodes import attack_authors
 from chatgauge.operators.fallback import fall_back
 from chatgauge.operators.lexicon import load_lexicon
+from chatgauge.operators.signals import READING_COLUMNS, window_signals
+from chatgauge.operators.snapshots import trailing_points
 from chatgauge.operators.wire import decode_records
 from chatgauge.plans import inputs
 from chatgauge.plans.catalog import QUERIES
 from chatgauge.sources.storage import Folder
-from chatgauge.sources.tables import read_table
+from chatgauge.sources.tables import LABEL_SCHEMA, read_table
+from chatgauge.stores.tables import Commit
+from chatgauge.streaming.live import LiveTables
 from chatgauge.streaming.replay import Pace
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, at, settings, tuples_of
 
 
 def plan_of(frame):
@@ -170,6 +175,29 @@ def test_heads_and_label_maps_are_broadcast_whatever_the_session_s_threshold(spa
         assert "SortMergeJoin" not in at_scale(name)
 
 
+def test_a_chart_adds_up_only_the_batches_that_it_shows_in_one_shuffle(spark, tmp_path, caplog):
+    def messages(step, toxicity):
+        """Made-up messages over the same 70 minutes, among them some without a topic."""
+        rows = [(topic, at(minute), None, toxicity, None) for topic in ("t", None) for minute in range(0, 71, step)]
+        return small_frame(spark, rows, f"topic string, arrived_at timestamp, {LABEL_SCHEMA}")
+
+    assert live_chart(spark, str(tmp_path)).isEmpty()
+    triggers = [messages(1, None), messages(2, "severe_toxic"), messages(2, "severe_toxic")]
+    for number, labelled in enumerate(triggers):
+        LiveTables.under(spark, str(tmp_path), batch_seconds=10).signals.add(labelled, Commit("query", number))
+    chart = live_chart(spark, str(tmp_path), points=5)
+    plan = plan_of(chart)
+    assert (shuffles(plan), plan.count("Sort ["), plan.count("Aggregate")) == (1, 2, 0)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+    whole = trailing_points(window_signals(stack(triggers), ["topic"], 10, "arrived_at"), "topic", ["window_start"], 5)
+    expected = whole.selectExpr("topic", "point_no", "window_start AS batch_start", *READING_COLUMNS)
+    assert_same_rows(chart.drop("clock"), expected)
+    chosen = live_chart(spark, str(tmp_path), ["t", "silent"], points=3)
+    assert tuples_of(chosen, "topic", "point_no", "total_messages") == [("t", 1, 3), ("t", 2, 1), ("t", 3, 3)]
+    assert "topic 'silent'" in caplog.text and "topic 't'" not in caplog.text
+
+
 @pytest.mark.parametrize(("value", "is_small"), [("'x'", True), ("space(999)", False), ("sequence(1, 999)", False)])
 def test_few_but_wide_rows_are_not_broadcast(spark, value, is_small):
     side = broadcast_if_small(spark.range(3).selectExpr("id", f"{value} AS value"), max_bytes=1_000)
