Count a trigger and find its times in one pass

Symptom: In live_stream_resume every trigger scanned its labelled records once to count them and again to find the times that they cover.
Evidence: On 750,000 records (the large input) two triggers made 12 scans of their cached records, and the count alone took two stages in each.
Fix: The pass that labels a trigger now returns both its size and its extent in time, and the signal history reuses that extent.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 989 -> 1010 s, shuffle 0.90 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.59 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 169 MB; at 6 GB of input CPU 7101 -> 3586 s, shuffle 24.98 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 34.56 -> 27.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 883 -> 969 s, shuffle 0.90 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 4.59 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 403 -> 169 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,19 @@ from chatgauge.stores.tables import MAX_PERIODS, Commit, Draft, MergeTable
 _STRETCH_SECONDS = 10 * MINUTE
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Where the windows of ``size`` messages start. A message without a time counts only in ``size``.
+
+    ``stretches`` are short spans of a first second, a last one and a row count. ``slots`` is about the number of
+    different starts, or 0 in a table without ``backlog_slots``.
+    """
+
+    size: int
+    stretches: list[tuple[int, int, int]]
+    slots: int
+
+
 class SignalTable:
     """Rows keep their counts beside their signals, so messages can be added to a window however late they come.
 
@@ -92,31 +106,49 @@ class SignalTable:
             rows = self._signal_rows(rows.groupBy(*self._keys, "window_start").agg(*summed_counts()))
         return rows.selectExpr(*self._published)
 
-    def add(self, labelled: DataFrame, commit: Commit) -> None:
+    def extent_of(self, messages: DataFrame) -> Extent:
+        """Count the messages and find their windows, in one pass over their times. Nothing stored is read."""
+        windows = self._slotted(messages)
+        if self._slide_seconds < self.seconds:
+            windows = in_overlapping_windows(windows, self.seconds, self._slide_seconds)
+        second = F.unix_seconds("window_start")
+        slots = F.lit(0) if self._backlog_slots is None else F.approx_count_distinct(second)
+        stretches = windows.groupBy(slot_start("window_start", _STRETCH_SECONDS).alias("stretch")).agg(
+            F.min(second).alias("first"),
+            F.max(second).alias("last"),
+            F.count("*").alias("size"),
+            slots.alias("slots"),
+        )
+        rows = collect_bounded(stretches.drop("stretch"), MAX_PERIODS, "stretches in one commit")
+        return Extent(
+            size=sum(row["size"] for row in rows) // (self.seconds // self._slide_seconds),
+            stretches=[(row["first"], row["last"], row["size"]) for row in rows if row["first"] is not None],
+            slots=sum(row["slots"] for row in rows),
+        )
+
+    def add(self, labelled: DataFrame, commit: Commit, extent: Extent | None = None) -> None:
         """Count labelled messages into their windows, unless this commit was added before."""
         if not self.has(commit):
-            self.draft(labelled, commit).publish()
+            self.draft(labelled, commit, extent).publish()
 
-    def draft(self, labelled: DataFrame, commit: Commit) -> Draft:
+    def draft(self, labelled: DataFrame, commit: Commit, extent: Extent | None = None) -> Draft:
         """Prepare an :meth:`add` for a commit that is new. The draft reads as the rows that it changes.
 
         In a table with ``backlog_slots``, such a row may be only a part of its window. The messages are scanned twice,
-        the first time only for their times.
+        the first time only for their times, unless the caller already has their :meth:`extent_of`.
         """
         timed = labelled.where(f"{self._time_column} IS NOT NULL")
-        slotted = timed.withColumn("window_start", slot_start(self._time_column, self._slide_seconds))
         window = [*self._keys, "window_start"]
-        starts, counts = slotted, unit_counts(slotted, window)
+        counts = unit_counts(self._slotted(timed), window)
         if self._slide_seconds < self.seconds:
             # Messages are counted once per slide, and only those counts are copied into the overlapping windows.
             per_slide = counts.groupBy(*window).agg(*summed_counts())
             counts = in_overlapping_windows(per_slide, self.seconds, self._slide_seconds)
-            starts = in_overlapping_windows(slotted, self.seconds, self._slide_seconds)
 
-        touched, slots = self._extents(starts)
+        extent = extent or self.extent_of(timed)
         stored = self._table.periods()
-        refiling = plan_refiling(stored, touched, self._period_seconds)
-        is_backlog = self._backlog_slots is not None and slots > self._backlog_slots
+        refiling = plan_refiling(stored, extent.stretches, self._period_seconds)
+        is_backlog = self._backlog_slots is not None and extent.slots > self._backlog_slots
         if is_backlog and rewrites_long_period(stored, refiling):
             own = counts.groupBy(*window).agg(*summed_counts(), F.expr("true AS changed"))
             written = self._table.draft_addition(self._signal_rows(own), commit)
@@ -124,6 +156,9 @@ class SignalTable:
             written = self._draft_merge(counts, refiling, commit)
         return Draft(lambda: written.read().where("changed").selectExpr(*self._published), written.publish)
 
+    def _slotted(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn("window_start", slot_start(self._time_column, self._slide_seconds))
+
     def _draft_merge(self, counts: DataFrame, refiling: Refiling, commit: Commit) -> Draft:
         window = [*self._keys, "window_start"]
         begun = F.filter(constant(refiling.starts, "array<bigint>"), lambda start: start <= F.col("second"))
@@ -157,17 +192,3 @@ class SignalTable:
         seconds = int(re.match(r"windows of (\d+) s", self._table.meaning())[1])
         bounded = totals.withColumn("window_end", seconds_later("window_start", seconds))
         return with_signals(bounded, Fraction(seconds, MINUTE))
-
-    def _extents(self, windows: DataFrame) -> tuple[list[tuple[int, int, int]], int]:
-        """The stretches of time that the windows start in and, with ``backlog_slots``, about how many starts differ."""
-        second = F.unix_seconds("window_start")
-        slots = F.lit(0) if self._backlog_slots is None else F.approx_count_distinct(second)
-        stretches = windows.groupBy(slot_start("window_start", _STRETCH_SECONDS).alias("stretch"))
-        extents = stretches.agg(
-            F.min(second).alias("first"),
-            F.max(second).alias("last"),
-            F.count("*").alias("size"),
-            slots.alias("slots"),
-        )
-        rows = collect_bounded(extents.drop("stretch"), MAX_PERIODS, "stretches in one commit")
-        return [(row["first"], row["last"], row["size"]) for row in rows], sum(row["slots"] for row in rows)

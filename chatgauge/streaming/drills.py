@@ -14,7 +14,7 @@ from chatgauge.functions.times import DAY
 from chatgauge.models.labeler import Labeler
 from chatgauge.sources.storage import work_folder
 from chatgauge.sources.topics import FileTopics
-from chatgauge.stores.signal_table import SignalTable
+from chatgauge.stores.signal_table import Extent, SignalTable
 from chatgauge.stores.tables import Commit
 from chatgauge.streaming.live import LiveJob, LiveTables, run_live_job
 from chatgauge.streaming.runner import Schedule
@@ -34,16 +34,16 @@ class FlakySignalTable:
     """A signal history whose first write fails."""
 
     def __init__(self, table: SignalTable):
-        self.has, self.seconds = table.has, table.seconds
+        self.has, self.seconds, self.extent_of = table.has, table.seconds, table.extent_of
         self._table = table
         self._has_failed = False
 
-    def add(self, labelled: DataFrame, commit: Commit) -> None:
+    def add(self, labelled: DataFrame, commit: Commit, extent: Extent | None = None) -> None:
         """The table's own write, except that the first time its tasks fail while they compute the rows."""
         if not self._has_failed:
             self._has_failed = True
             labelled = labelled.withColumn("toxicity", F.raise_error("drill: the history write failed").cast("string"))
-        self._table.add(labelled, commit)
+        self._table.add(labelled, commit, extent)
 
 
 def restart_drill(source: FileTopics, labeler: Labeler) -> LiveTables:

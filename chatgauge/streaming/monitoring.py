@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from chatgauge.frames import cached
 from chatgauge.models.labeler import Labeler
 from chatgauge.operators.signals import flag_messages
 from chatgauge.operators.wire import OFFSETS_SCHEMA, add_to_offsets, decode_records
+from chatgauge.stores.signal_table import Extent
 from chatgauge.stores.tables import Appender, Commit, MergeTable
 from chatgauge.streaming.runner import DRAIN, Schedule, run_stream
 
@@ -47,6 +48,7 @@ class LabelledTrigger:
     rows: DataFrame
     size: int
     seconds: float
+    extent: Extent | None = None
 
     def log_to(self, metrics: Appender, commit: Commit) -> None:
         """Append the counts per topic, each with the time of the whole trigger."""
@@ -63,12 +65,18 @@ class LabelledTrigger:
 
 
 @contextmanager
-def labelled_once(decoded: DataFrame, labeler: Labeler) -> Iterator[LabelledTrigger]:
-    """Label a trigger's records and keep them for the length of a block. The stream's rate limit bounds them."""
+def labelled_once(
+    decoded: DataFrame, labeler: Labeler, extent_of: Callable[[DataFrame], Extent] | None = None
+) -> Iterator[LabelledTrigger]:
+    """Label a trigger's records and keep them for the length of a block. The stream's rate limit bounds them.
+
+    With ``extent_of``, the pass that labels and counts them also finds their ``extent`` for a signal table.
+    """
     with cached(labeler.label(decoded)) as labelled:
         started = time.monotonic()
-        size = labelled.count()
-        yield LabelledTrigger(labelled, size, time.monotonic() - started)
+        extent = extent_of(labelled) if extent_of else None
+        size = extent.size if extent else labelled.count()
+        yield LabelledTrigger(labelled, size, time.monotonic() - started, extent)
 
 
 def track_trigger_metrics(

@@ -4,7 +4,7 @@ import json
 import os
 from dataclasses import replace
 from datetime import date
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -177,6 +177,32 @@ def test_a_dead_metrics_log_fails_the_trigger_but_holds_up_no_history(spark, fee
     assert tuples_of(tables.metrics.read(), "record_count") == [(1,)]
 
 
+def test_a_trigger_makes_one_pass_over_its_records_besides_its_writes(spark, feed, keyword_models):
+    tables = LiveTables.under(spark, feed.output)
+    decoded = decode_records(table(spark, "chat_wire", [record(0, "a", at()), record(1, "b", at(30))]))
+
+    def watched(action):
+        return patch.object(type(decoded), action, autospec=True, side_effect=getattr(type(decoded), action))
+
+    with watched("count") as count, watched("collect") as collect, watched("toArrow") as to_arrow:
+        LiveJob(keyword_models, tables).process(decoded, Commit("backfill"))
+    assert count.call_count + collect.call_count + to_arrow.call_count == 1
+    assert tuples_of(tables.signals.read(), "window_start", "total_messages") == [(at(), 1), (at(30), 1)]
+
+
+def test_only_a_trigger_without_records_is_empty_whatever_they_lack(spark, feed, keyword_models):
+    tables = LiveTables.under(spark, feed.output)
+    timeless, nameless = record(0, "a", None, ts=at()), record(1, None, at(), topic=None)
+    for number, records in enumerate([[], [timeless], [timeless, nameless, nameless]]):
+        decoded = decode_records(table(spark, "chat_wire", records))
+        LiveJob(keyword_models, tables).process(decoded, Commit("query", number))
+        assert bool(files_under(feed.output)) == bool(records)
+    logged = tuples_of(tables.metrics.read(), "trigger_id", "topic", "record_count")
+    assert logged == [(1, "t", 1), (2, None, 2), (2, "t", 1)]
+    assert tuples_of(tables.signals.read(), "topic", "window_start", "total_messages") == [(None, at(), 2)]
+    assert tuples_of(tables.snapshots.read(), "cache_key", "batch_start") == [(None, at()), ("live_signals_t", None)]
+
+
 def test_messages_are_filed_by_day_and_a_day_compacts_without_losing_a_row(spark, feed, keyword_models):
     for offset in range(2):
         feed.add(record(offset, "a", at(), message_id="m"), record(5 + offset, "b", at(3)))
